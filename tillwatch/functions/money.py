@@ -18,9 +18,19 @@ def discounted_total(price: Column, quantity: Column, discount_percentage: Colum
     return F.round(price * quantity * (100 - discount_percentage) * exact("0.01"), 2)
 
 
-def sum_or_zero(values: Column | str, data_type: str) -> Column:
-    """The sum of the non-null values as `data_type`, or 0 without any."""
-    return F.coalesce(F.sum(values), F.lit(0)).cast(data_type)
+def sum_or_zero(values: Column | str) -> Column:
+    """The sum of the non-null values, or 0 without any."""
+    return F.coalesce(F.sum(values), F.lit(0))
+
+
+def sum_in_cents(amounts: str) -> Column:
+    """The exact sum of a column of dollars and cents as decimal(20,2), or 0 without any.
+
+    Summing whole cents keeps the aggregate's buffer a long. Spark's own decimal(20,2) buffer is an
+    arbitrary-precision number, which slows an aggregate with distinct counts down by half.
+    """
+    cents = F.sum((F.col(amounts) * 100).cast("bigint"))
+    return (F.coalesce(cents, F.lit(0)) * exact("0.01")).cast("decimal(20,2)")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int) -> Column:

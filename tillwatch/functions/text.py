@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LETTER_OR_DIGIT = r"\p{L}\p{N}"
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+_SEPARATOR = r"[^\p{L}\p{N}]"
 
 
 def is_filled(text: Column) -> Column:
@@ -31,16 +32,17 @@ def words(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters and digits: "o'ra-LEE" gives "O'Ra-Lee".
 
-    Spark's `initcap` starts words only after spaces, so it serves just the texts that have no other
-    separators, which are most.
+    Spark's `initcap` won't do, as it starts words only after spaces. Most names are one word and skip the split.
     """
 
-    def capitalise(run: Column) -> Column:
-        capitalised = F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
-        return F.when(run.rlike(f"^[{_LETTER_OR_DIGIT}]"), capitalised).otherwise(F.lower(run))
+    def capitalised(word: Column) -> Column:
+        return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
 
-    runs = F.regexp_extract_all(text, F.lit(f"[{_LETTER_OR_DIGIT}]+|[^{_LETTER_OR_DIGIT}]+"), 0)
-    return F.when(text.rlike("[^A-Za-z ]"), F.array_join(F.transform(runs, capitalise), "")).otherwise(F.initcap(text))
+    def recased(run: Column) -> Column:
+        return F.when(run.rlike(_SEPARATOR), F.lower(run)).otherwise(capitalised(run))
+
+    runs = F.regexp_extract_all(text, F.lit(f"{_LETTER_OR_DIGIT}+|{_SEPARATOR}+"), 0)
+    return F.when(text.rlike(_SEPARATOR), F.array_join(F.transform(runs, recased), "")).otherwise(capitalised(text))
 
 
 def strict_date(text: Column) -> Column:

@@ -16,7 +16,9 @@ from tillwatch.functions.geo import sales_region
 from tillwatch.ingest import flatten, load, merge, privacy, responses
 from tillwatch.monitoring.journal import FAILED, SUCCESS, Journal
 from tillwatch.operators.caching import cached
-from tillwatch.settings import BUSINESS_DATE, Masking
+from tillwatch.operators.totals import stack
+from tillwatch.settings import BUSINESS_DATE, Settings
+from tillwatch.sources.folders import materialize
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
 
@@ -62,15 +64,22 @@ def ingest_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
         return store.replace("ingest_summary", responses.extract_summary(*pages))
 
 
-def mask_users(spark: SparkSession, data_dir: str, masking: Masking = Masking()) -> DataFrame:
+def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the responses that ingestion sets aside, with the reason and whether the page must be fetched again."""
+    landed = read_table(spark, data_dir, "api_responses")
+    pages = (responses.parse_pages(landed, endpoint).drop("documents") for endpoint in responses.ENDPOINTS)
+    return responses.failed_attempts(materialize(stack(pages)))
+
+
+def mask_users(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Hash each user document's email and mask its email, phone and names."""
-    users = privacy.masked_users(read_table(spark, data_dir, "api_users"), masking)
+    users = privacy.masked_users(read_table(spark, data_dir, "api_users"), settings.masking)
     return users.select("doc_seq", "id", "email_hash", "email", "phone", "first_name", "last_name")
 
 
-def mask_addresses(spark: SparkSession, data_dir: str, masking: Masking = Masking()) -> DataFrame:
+def mask_addresses(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Hide the house number of every stored street address."""
-    return privacy.masked_addresses(read_table(spark, data_dir, "raw_customers"), masking)
+    return privacy.masked_addresses(read_table(spark, data_dir, "raw_customers"), settings.masking)
 
 
 def region_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import moment
 from tillwatch.functions.labels import first_match
-from tillwatch.functions.money import sum_or_zero
+from tillwatch.functions.money import sum_in_cents, sum_or_zero
 from tillwatch.ingest import flatten
 from tillwatch.ingest.load import stamped_orders
 from tillwatch.operators.latest import latest_per_key
@@ -93,8 +93,8 @@ def cart_changes(merged: DataFrame, stored: DataFrame, taken_carts: DataFrame) -
         evidence.groupBy("cart_id")
         .agg(
             F.count("is_line").alias("line_count"),
-            sum_or_zero("quantity", "bigint").alias("total_quantity"),
-            sum_or_zero("line_total", "decimal(20,2)").alias("cart_total"),
+            sum_or_zero("quantity").alias("total_quantity"),
+            sum_in_cents("line_total").alias("cart_total"),
             change.alias("change_type"),
         )
         .where(F.col("line_count") > 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.labels import first_match
 from tillwatch.functions.money import sum_or_zero
 from tillwatch.operators.latest import latest_per_key
+from tillwatch.operators.skew import lookup
 from tillwatch.sources.schemas import CART_FIELDS, USER_FIELDS
 
 _STRICT_JSON = {
@@ -80,6 +81,15 @@ def unusable(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("problem").isNotNull()).select(*_RESPONSE_COLUMNS, "problem")
 
 
+def failed_attempts(pages: DataFrame) -> DataFrame:
+    """The unusable responses; `needs_refetch` says that no other attempt at their page was usable either."""
+    keyed = pages.withColumn("page", F.concat_ws("/", "endpoint", "request_id"))
+    outcomes = keyed.groupBy("page").agg(F.count("problem").alias("failures"), F.count("*").alias("attempts"))
+    troubled = outcomes.where("failures > 0").selectExpr("page", "failures = attempts AS needs_refetch")
+    failed = lookup(keyed.where(F.col("problem").isNotNull()), troubled, "page", spread_by="response_id")
+    return failed.select(*_RESPONSE_COLUMNS, "problem", "needs_refetch")
+
+
 def documents(pages: DataFrame) -> DataFrame:
     """One row per document of each request's last usable response, with its `doc_index` on the page."""
     usable = pages.where(F.col("problem").isNull()).select("request_id", "response_id", "documents")
@@ -116,11 +126,11 @@ def extract_summary(user_pages: DataFrame, cart_pages: DataFrame) -> DataFrame:
         requests.unionByName(every_endpoint, allowMissingColumns=True)
         .groupBy("endpoint")
         .agg(
-            sum_or_zero("responses", "bigint").alias("responses"),
-            sum_or_zero("unusable", "bigint").alias("unusable_responses"),
+            sum_or_zero("responses").alias("responses"),
+            sum_or_zero("unusable").alias("unusable_responses"),
             F.count("request_id").alias("requests"),
             (F.count("request_id") - F.count("size")).alias("unanswered_requests"),
-            sum_or_zero("size", "bigint").alias("documents"),
+            sum_or_zero("size").alias("documents"),
         )
         .withColumn("status", F.when(F.col("documents") > 0, "success").otherwise("empty"))
     )

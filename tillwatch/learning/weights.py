@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.risk.backtest import verdicts
 from tillwatch.risk.levels import SCORE
 from tillwatch.risk.rules import COMPONENTS, DIMENSIONS
 from tillwatch.settings import RiskWeights
-from tillwatch.sources.folders import materialize
 from tillwatch.sources.tables import literal_table
 
 # The loss is the mean log loss plus this times the sum of the squared coefficients.
@@ -21,23 +18,32 @@ PENALTY = 0.0005
 def fit_weights(scores: DataFrame, fraud_cases: DataFrame, hand_set: RiskWeights = RiskWeights()) -> DataFrame:
     """A logistic regression of fraud on the six component scores, beside the hand-set weights.
 
-    Components take few values, so customers are first counted per combination of scores and label. The
-    weighted fit on those counts has the same minimum, and its iterations cost nothing at any scale.
-    There are no rows unless both labels occur.
+    The fit needs only the number of customers per label and combination of scores. Spark counts these in
+    one pass, and there are at most 2 ** (rules + 1) of them however many customers there are, so no
+    iteration touches the data again. There are no rows unless both labels occur.
     """
-    cells = materialize(scores.join(verdicts(fraud_cases), "customer_id").groupBy(*COMPONENTS, "is_fraud").count())
+    counts = scores.join(verdicts(fraud_cases), "customer_id").groupBy(*COMPONENTS, "is_fraud").count().collect()
     terms = []
-    if cells.select("is_fraud").distinct().count() == 2:
-        examples = cells.select(
-            array_to_vector(F.array(*COMPONENTS).cast("array<double>")).alias("features"),
-            F.col("is_fraud").cast("double").alias("label"),
-            "count",
-        )
-        # MLlib halves its penalty, and would otherwise apply it to standardised coefficients.
-        regression = LogisticRegression(
-            weightCol="count", regParam=2 * PENALTY, standardization=False, tol=1e-14, maxIter=500
-        )
-        model = regression.fit(examples)
-        defaults = (getattr(hand_set, dimension) for dimension in DIMENSIONS)
-        terms = [("intercept", model.intercept, None), *zip(COMPONENTS, model.coefficients.toArray().tolist(), defaults)]
+    if len({cell.is_fraud for cell in counts}) == 2:
+        cells = np.array(counts, dtype=float)
+        coefficients = _minimise(cells[:, :-2], cells[:, -2], cells[:, -1] / cells[:, -1].sum())
+        defaults = [None, *(getattr(hand_set, dimension) for dimension in DIMENSIONS)]
+        terms = list(zip(["intercept", *COMPONENTS], coefficients.tolist(), defaults))
     return literal_table(scores.sparkSession, terms, f"term string, coefficient double, default_weight {SCORE}")
+
+
+def _minimise(scores: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The intercept and coefficients by Newton's method; MLlib's L-BFGS stalls about 1e-7 short of them."""
+    inputs = np.column_stack([np.ones(len(scores)), scores])
+    ridge = np.diag([0.0] + [2 * PENALTY] * scores.shape[1])
+    coefficients = np.zeros(inputs.shape[1])
+    for _ in range(200):
+        chance = 1 / (1 + np.exp(-inputs @ coefficients))
+        slope = inputs.T @ (shares * (chance - labels)) + ridge @ coefficients
+        step = np.linalg.solve((inputs.T * shares * chance * (1 - chance)) @ inputs + ridge, slope)
+        # No log-odds moves by more than 1 at a time, which keeps the steps from overshooting.
+        largest_move = np.abs(inputs @ step).max()
+        coefficients -= step / max(largest_move, 1)
+        if largest_move < 1e-8:
+            return coefficients
+    raise ArithmeticError("the regression did not converge")

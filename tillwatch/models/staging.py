@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import first_match
-from tillwatch.functions.money import discounted_total, exact, sum_or_zero
+from tillwatch.functions.money import discounted_total, exact, sum_in_cents
 from tillwatch.functions.text import is_filled, lower_trimmed, strict_date, title_case
 
-SPEND = "decimal(20,2)"
-
 # The least spend and number of orders of each segment above 'new'.
 SEGMENT_FLOORS = {"premium": (2000, 5), "regular": (500, 2)}
 ENTRY_SEGMENT = "new"
@@ -69,12 +67,11 @@ def order_totals(order_lines: DataFrame) -> DataFrame:
     Spark shuffles each distinct count by (customer, value) before adding up per customer, so the
     lines of a very large customer are spread over all tasks and never gathered into a set.
     """
+    spent = sum_in_cents("line_total")
     return order_lines.groupBy("customer_id").agg(
         F.count_distinct("cart_id").alias("total_orders"),
-        sum_or_zero("line_total", SPEND).alias("total_spent"),
-        F.coalesce(F.try_divide(F.sum("line_total").cast("double"), F.count("line_total")), F.lit(0.0)).alias(
-            "avg_order_value"
-        ),
+        spent.alias("total_spent"),
+        (spent.cast("double") / F.greatest(F.count("line_total"), F.lit(1))).alias("avg_order_value"),
         F.count_distinct("product_id").alias("total_products"),
         F.sum("quantity").alias("total_quantity"),
         F.count_distinct("product_category").alias("unique_categories"),

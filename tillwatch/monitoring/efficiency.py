@@ -40,3 +40,22 @@ def cost_per_record(job_costs: DataFrame) -> DataFrame:
     """Each job run's bill with its exact cost per record; null where that can't be stated."""
     unit_cost = rounded_ratio(F.col("cost_usd"), F.col("records_processed"), 10, 6)
     return job_costs.drop("created_at").withColumn("cost_per_record", unit_cost)
+
+
+def daily_service_levels(task_runs: DataFrame, targets: RunTargets = RunTargets()) -> DataFrame:
+    """Per task and day: the runs, how many broke the time limit, the longest, and the overall rate.
+
+    The rate is taken over the runs that have both a positive duration and a record count.
+    """
+    minutes, records = F.col("execution_time_minutes"), F.col("records_processed")
+    measured = (minutes > 0) & records.isNotNull()
+    return (
+        task_runs.distinct()
+        .groupBy("task_id", F.col("logged_at").cast("date").alias("run_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(minutes > targets.max_minutes).alias("late_runs"),
+            F.max(minutes).alias("longest_minutes"),
+            (F.sum(F.when(measured, records)) / F.sum(F.when(measured, minutes))).alias("records_per_minute"),
+        )
+    )

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.monitoring import efficiency
-from tillwatch.settings import RunTargets
+from tillwatch.settings import Settings
 from tillwatch.sources.tables import read_table
 
 
-def run_metrics(spark: SparkSession, data_dir: str, targets: RunTargets = RunTargets()) -> DataFrame:
+def run_metrics(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Rate each task run against the throughput target and the time limit."""
-    return efficiency.rate_runs(read_table(spark, data_dir, "task_runs"), targets)
+    return efficiency.rate_runs(read_table(spark, data_dir, "task_runs"), settings.targets)
 
 
 def run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the cost per record of each job run."""
     return efficiency.cost_per_record(read_table(spark, data_dir, "job_costs"))
+
+
+def task_service_levels(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Show for each task and day how often it broke the time limit and how fast it worked."""
+    return efficiency.daily_service_levels(read_table(spark, data_dir, "task_runs"), settings.targets)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.totals import stack
 from tillwatch.plans.refresh import refresh
 from tillwatch.settings import Masking, Settings
-from tillwatch.sources.folders import work_folder
+from tillwatch.sources.folders import job_folder
 from tillwatch.sources.tables import literal_table
 
 REFRESHED_TABLES = (
@@ -31,7 +31,7 @@ def full_run(
 
     Returns each customer as the three marts see them, or no rows if a check stopped the run.
     """
-    outcome = refresh(spark, data_dir, output_dir or work_folder(spark, "full_run").path, settings)
+    outcome = refresh(spark, data_dir, job_folder(spark, "full_run", output_dir).path, settings)
     nobody = literal_table(spark, [], _OVERVIEW)
     if not outcome.succeeded:
         return nobody
@@ -52,7 +52,7 @@ def resume_full_run(
     Returns the size of each written table and the attempt that wrote it, which shows that the restart
     repeated no finished stage and doubled no rows.
     """
-    output_dir = output_dir or work_folder(spark, "resume_full_run").path
+    output_dir = job_folder(spark, "resume_full_run", output_dir).path
     refresh(spark, data_dir, output_dir, settings, stop_after="scoring")
     store = refresh(spark, data_dir, output_dir, settings).store
     sizes = [
@@ -75,7 +75,7 @@ def gated_run_status(
     settings: Settings = Settings(masking=Masking(enabled=False)),
 ) -> DataFrame:
     """Run the refresh on parsed documents and report how far the gate and the tests let it go."""
-    output_dir = output_dir or work_folder(spark, "gated_run_status").path
+    output_dir = job_folder(spark, "gated_run_status", output_dir).path
     stages = refresh(spark, data_dir, output_dir, settings, from_documents=True).stages
     rows = [(number, stage.task, stage.status, stage.problems) for number, stage in enumerate(stages, start=1)]
     return literal_table(spark, rows, _STATUS)

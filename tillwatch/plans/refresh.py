@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from tillwatch.errors import CheckFailed
 from tillwatch.functions.clock import utc_now
-from tillwatch.monitoring.journal import SKIPPED, SUCCESS, Entry, Journal
+from tillwatch.monitoring.journal import FAILED, SKIPPED, SUCCESS, Entry, Journal
 from tillwatch.plans.stages import Stages
 from tillwatch.quality.constraints import Constraint
 from tillwatch.settings import Settings
@@ -45,6 +45,12 @@ class Outcome:
         """Whether every stage has finished."""
         return all(stage.status == SUCCESS for stage in self.stages)
 
+    def raise_if_failed(self) -> None:
+        """Raise CheckFailed if a check stopped the run."""
+        for stage in self.stages:
+            if stage.status == FAILED:
+                raise CheckFailed(f"{stage.task} failed: {stage.message}", stage.problems)
+
 
 def refresh(
     spark: SparkSession,

@@ -18,40 +18,40 @@ from tillwatch.operators.totals import stack
 from tillwatch.plans.shop import Shop
 from tillwatch.quality import audits, constraints, gate
 from tillwatch.quality.constraints import Constraint
-from tillwatch.settings import GateLimits
+from tillwatch.settings import Settings
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
 
 
-def dq_measures(spark: SparkSession, data_dir: str, limits: GateLimits = GateLimits()) -> DataFrame:
+def dq_measures(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Profile the loaded tables: missing contact data, invalid lines and price levels."""
-    return gate.measures(*_raw_tables(spark, data_dir), limits).drop("missing_customer_id")
+    return gate.measures(*_raw_tables(spark, data_dir), settings.gate).drop("missing_customer_id")
 
 
-def dq_checks(spark: SparkSession, data_dir: str, limits: GateLimits = GateLimits()) -> DataFrame:
+def dq_checks(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Run the completeness and integrity checks behind the quality gate."""
-    return gate.verdicts(*_raw_tables(spark, data_dir), limits).select(F.inline("checks"))
+    return gate.verdicts(*_raw_tables(spark, data_dir), settings.gate).select(F.inline("checks"))
 
 
 def quality_gate(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    limits: GateLimits = GateLimits(),
+    settings: Settings = Settings(),
     strict: bool = False,
 ) -> DataFrame:
     """Decide whether the loaded tables are good enough to go on, and store the verdict with every check."""
     store = TableStore.for_job(spark, "quality_gate", output_dir)
     with reported(strict), Journal.of(store).task("quality_gate") as entry:
-        verdict = gate.record_verdict(store, *_raw_tables(spark, data_dir), limits)
+        verdict = gate.record_verdict(store, *_raw_tables(spark, data_dir), settings.gate)
         entry.records = verdict.rows_validated
         gate.require_open(verdict)
     return store.read("quality_gate").select(*gate.VERDICT_COLUMNS, "profile_readiness", "fraud_detection_readiness")
 
 
-def daily_quality_gate(spark: SparkSession, data_dir: str, limits: GateLimits = GateLimits()) -> DataFrame:
+def daily_quality_gate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Apply the quality gate to each load day, to show trends and find the bad loads."""
-    return gate.verdicts(*_raw_tables(spark, data_dir), limits, daily=True).select(
+    return gate.verdicts(*_raw_tables(spark, data_dir), settings.gate, daily=True).select(
         "load_date",
         F.col("total_customers").alias("customer_rows"),
         F.col("total_transactions").alias("order_rows"),
@@ -59,9 +59,9 @@ def daily_quality_gate(spark: SparkSession, data_dir: str, limits: GateLimits =
     )
 
 
-def dq_recommendations(spark: SparkSession, data_dir: str, limits: GateLimits = GateLimits()) -> DataFrame:
+def dq_recommendations(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Turn the warnings of each accepted load day into recommended actions."""
-    days = gate.verdicts(*_raw_tables(spark, data_dir), limits, daily=True)
+    days = gate.verdicts(*_raw_tables(spark, data_dir), settings.gate, daily=True)
     return days.select("load_date", F.posexplode(gate.recommendations()).alias("position", "advice")).select(
         "load_date",
         "advice.recommendation",

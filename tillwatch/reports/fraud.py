@@ -24,12 +24,15 @@ def risk_distribution(fraud_mart: DataFrame) -> DataFrame:
     )
 
 
-def riskiest_customers(fraud_mart: DataFrame, count: int = 20) -> DataFrame:
+def riskiest_customers(fraud_mart: DataFrame, segmentation: DataFrame | None = None, count: int = 20) -> DataFrame:
     """The customers with the highest scores, whatever their level.
 
-    The fraud mart carries the same spend as the segmentation mart and holds no customer that the latter
-    lacks, so the two need no join.
+    Given a stored `segmentation` mart, only its customers are listed, with its spend. Marts planned from
+    the same metrics agree on both, and need no join.
     """
+    if segmentation is not None:
+        spend = segmentation.select("customer_id", "total_spent")
+        fraud_mart = fraud_mart.drop("total_spent").join(spend, "customer_id")
     score = F.col("composite_risk_score").alias("risk_score")
     shown = fraud_mart.select("customer_id", "full_name", "risk_level", score, "action_required", "total_spent")
     return top(shown, count, F.desc("risk_score"), "customer_id")

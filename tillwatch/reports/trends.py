@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import sum_or_zero
-from tillwatch.models.staging import ENTRY_SEGMENT, SEGMENTS, SPEND, sales, segment
+from tillwatch.functions.money import sum_in_cents, sum_or_zero
+from tillwatch.models.staging import ENTRY_SEGMENT, SEGMENTS, sales, segment
 from tillwatch.operators.slices import BEFORE, SO_FAR
 from tillwatch.operators.totals import stack
 from tillwatch.sources.folders import materialize
@@ -26,7 +26,7 @@ def regional_revenue(raw_orders: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"),
             F.count_distinct("cart_id").alias("carts"),
             F.count_distinct("customer_id").alias("customers"),
-            sum_or_zero("line_total", SPEND).alias("revenue"),
+            sum_in_cents("line_total").alias("revenue"),
         )
     )
 
@@ -48,7 +48,7 @@ def segment_migration(profiles: DataFrame, raw_orders: DataFrame) -> DataFrame:
             profiles.agg(F.lit(ENTRY_SEGMENT).alias("segment"), F.count("*").alias("arrived")),
         ]
     )
-    arrived, departed = sum_or_zero("arrived", "bigint"), sum_or_zero("departed", "bigint")
+    arrived, departed = sum_or_zero("arrived"), sum_or_zero("departed")
     earlier = Window.partitionBy("segment").orderBy("load_month").rowsBetween(*BEFORE)
     stayed = (
         ledger.groupBy("load_month", "segment")
@@ -66,7 +66,7 @@ def _moves(profiles: DataFrame, raw_orders: DataFrame) -> DataFrame:
     monthly = (
         stack([lines.select("customer_id", "load_month", "line_total"), carts])
         .groupBy("customer_id", "load_month")
-        .agg(sum_or_zero("line_total", SPEND).alias("spent"), F.count("cart_id").alias("orders"))
+        .agg(sum_in_cents("line_total").alias("spent"), F.count("cart_id").alias("orders"))
         .join(profiles.select("customer_id"), "customer_id")
     )
     so_far = Window.partitionBy("customer_id").orderBy("load_month").rowsBetween(*SO_FAR)

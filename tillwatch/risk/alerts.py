@@ -1,4 +1,4 @@
-"""What the fraud team gets from a scoring run: alerts, a work queue and a summary."""
+"""What the fraud team gets from a scoring run: alerts, dossiers, a work queue and a summary."""
 
 from __future__ import annotations
 
@@ -45,6 +45,20 @@ def alerts(assessed: DataFrame) -> DataFrame:
     )
 
 
+def dossiers(assessed: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """All that is known about each customer in one row: value, checkout history, risk and what to do."""
+    spans = checkouts.groupBy("customer_id").agg(
+        F.min("event_at").alias("first_transaction"), F.max("event_at").alias("last_transaction")
+    )
+    return assessed.join(spans, "customer_id", "left").select(
+        "customer_id", "full_name", "email", "country", "customer_segment", "total_orders", "total_spent",
+        "first_transaction", "last_transaction", "max_daily", "avg_daily",
+        "composite_risk_score", "risk_level", "confidence",
+        indicator_types().alias("indicator_types"),
+        *advice(),
+    )
+
+
 def investigation_queue(fraud_mart: DataFrame) -> DataFrame:
     """All customers above low risk in the order to work through them, with the spend covered so far."""
     columns = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import exact, sum_or_zero
 from tillwatch.operators.totals import stack
 from tillwatch.risk.levels import SCORE
+from tillwatch.risk.rules import RULES, Rule
 
 
 def verdicts(fraud_cases: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def precision_and_recall(scores: DataFrame, fraud_cases: DataFrame, step_percent
     flagged, fraud = F.col("composite_risk_score") >= cutoff, F.col("is_fraud")
 
     def customers(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("count")), "bigint")
+        return sum_or_zero(F.when(condition, F.col("count")))
 
     return (
         steps.groupBy(cutoff.alias("cutoff"))
@@ -44,3 +45,31 @@ def precision_and_recall(scores: DataFrame, fraud_cases: DataFrame, step_percent
         )
         .orderBy("cutoff")
     )
+
+
+def rule_precision(assessed: DataFrame, fraud_cases: DataFrame) -> DataFrame:
+    """For each rule, how often it fires and how often the decided customers it fires for are fraudulent.
+
+    `lift` is that share over the share among all decided customers; a rule near 1 says nothing.
+    """
+    fraud = F.col("is_fraud")
+    base_rate = F.try_divide(F.count_if(fraud), F.count(fraud))
+
+    def figures(rule: Rule) -> Column:
+        fired = F.col(rule.flag)
+        decided, fraudulent = F.count_if(fired & fraud.isNotNull()), F.count_if(fired & fraud)
+        return F.struct(
+            F.lit(rule.indicator_type).alias("indicator_type"),
+            F.count_if(fired).alias("customers"),
+            decided.alias("decided"),
+            fraudulent.alias("fraudulent"),
+        )
+
+    precision = F.try_divide("fraudulent", "decided")
+    return (
+        assessed.join(verdicts(fraud_cases), "customer_id", "left")
+        .agg(F.array(*map(figures, RULES)).alias("rules"), base_rate.alias("base_rate"))
+        .select(F.inline("rules"), "base_rate")
+        .withColumns({"precision_rate": precision, "lift": F.try_divide(precision, "base_rate")})
+        .drop("base_rate")
+    )

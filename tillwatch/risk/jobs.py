@@ -11,7 +11,7 @@ from tillwatch.models.staging import with_completeness
 from tillwatch.plans.shop import Shop
 from tillwatch.risk import alerts, backtest, features, links, patterns, scoring
 from tillwatch.risk.signals import with_ratios, with_signals
-from tillwatch.settings import ALERTING, BUSINESS_DATE, PatternLimits, Settings
+from tillwatch.settings import ALERTING, BUSINESS_DATE, Settings
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
 
@@ -88,6 +88,12 @@ def fraud_alerts(
     return alerts.alerts(Shop(spark, data_dir, settings, run_time).assessed)
 
 
+def customer_dossiers(spark: SparkSession, data_dir: str, settings: Settings = ALERTING) -> DataFrame:
+    """Gather each customer's value, checkout history, risk and recommended action in one row."""
+    shop = Shop(spark, data_dir, settings)
+    return alerts.dossiers(shop.assessed, shop.table("checkouts"))
+
+
 def investigation_queue(spark: SparkSession, data_dir: str, settings: Settings = ALERTING) -> DataFrame:
     """Order all flagged customers into one work queue, with the spend covered up to each place."""
     return alerts.investigation_queue(Shop(spark, data_dir, settings).fraud_analytics)
@@ -104,6 +110,12 @@ def threshold_backtest(spark: SparkSession, data_dir: str, settings: Settings =
     return backtest.precision_and_recall(shop.assessed, shop.table("fraud_cases"))
 
 
+def rule_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Measure each rule's precision and lift against decided cases, to see which rules earn their points."""
+    shop = Shop(spark, data_dir, settings)
+    return backtest.rule_precision(shop.assessed, shop.table("fraud_cases"))
+
+
 def velocity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each customer's busiest day and mean checkouts per active day."""
     shop = Shop(spark, data_dir)
@@ -115,31 +127,34 @@ def transaction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.timeline(read_table(spark, data_dir, "checkouts"))
 
 
-def pattern_high_velocity(spark: SparkSession, data_dir: str, limits: PatternLimits = PatternLimits()) -> DataFrame:
+def pattern_high_velocity(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Find checkouts that make five or more by one customer within 24 hours."""
-    return patterns.high_velocity(read_table(spark, data_dir, "checkouts"), limits)
+    return patterns.high_velocity(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
-def pattern_impossible_travel(spark: SparkSession, data_dir: str, limits: PatternLimits = PatternLimits()) -> DataFrame:
+def pattern_impossible_travel(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Find consecutive checkouts of one customer at least 1000 km and at most 6 hours apart."""
-    return patterns.impossible_travel(read_table(spark, data_dir, "checkouts"), limits)
+    return patterns.impossible_travel(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
-def pattern_amount_spike(spark: SparkSession, data_dir: str, limits: PatternLimits = PatternLimits()) -> DataFrame:
+def pattern_amount_spike(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Find checkouts above three times the customer's earlier mean amount."""
-    return patterns.amount_spikes(read_table(spark, data_dir, "checkouts"), limits)
+    return patterns.amount_spikes(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
-def pattern_new_customer_activity(
-    spark: SparkSession, data_dir: str, limits: PatternLimits = PatternLimits()
-) -> DataFrame:
+def pattern_new_customer_activity(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Find customers who bought often and much in their first 30 days."""
-    return patterns.early_activity(read_table(spark, data_dir, "checkouts"), limits)
+    return patterns.early_activity(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
-def pattern_off_hours(spark: SparkSession, data_dir: str, limits: PatternLimits = PatternLimits()) -> DataFrame:
+def pattern_off_hours(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Find customers who make at least half of their checkouts at night."""
-    return patterns.off_hours(read_table(spark, data_dir, "checkouts"), limits)
+    return patterns.off_hours(read_table(spark, data_dir, "checkouts"), settings.patterns)
+
+
+def advisory_indicators(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Report amount spikes and heavy early buying per customer; neither changes the score."""
+    return patterns.advisory_indicators(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

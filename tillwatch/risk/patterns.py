@@ -137,3 +137,19 @@ def off_hours(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) ->
         .withColumn("off_hours_share", F.col("off_hours_checkouts") / F.col("total_checkouts"))
         .where(F.col("off_hours_share") >= limits.off_hours_share)
     )
+
+
+def advisory_indicators(
+    checkouts: DataFrame, limits: PatternLimits = PatternLimits(), confidence: float = 0.6
+) -> DataFrame:
+    """The two patterns that no rule gives points for, as one indicator per customer and pattern."""
+    spiking = amount_spikes(checkouts, limits).groupBy("customer_id").agg(
+        F.lit("AMOUNT_SPIKE").alias("indicator_type"),
+        F.count("*").alias("checkouts"),
+        F.sum("amount").alias("amount"),
+        F.min("event_at").alias("since"),
+    )
+    eager = early_activity(checkouts, limits).select(
+        "customer_id", F.lit("NEW_CUSTOMER_HIGH_ACTIVITY"), "early_checkouts", "early_spent", "first_checkout_at"
+    )
+    return spiking.union(eager).withColumns({"severity": F.lit("medium"), "confidence": F.lit(confidence)})

@@ -82,22 +82,21 @@ class RunTargets:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that decides the results of a refresh."""
+    """All tunable values. A job reads only the groups that concern it."""
 
     masking: Masking = Masking()
     weights: RiskWeights = RiskWeights()
     cutoffs: RiskCutoffs = RiskCutoffs()
     patterns: PatternLimits = PatternLimits()
     gate: GateLimits = GateLimits()
+    targets: RunTargets = RunTargets()
 
-    @classmethod
-    def from_toml(cls, text: str) -> Settings:
-        """Override the defaults with one TOML table per group, such as `[cutoffs]`."""
-        defaults = cls()
+    def with_toml(self, text: str) -> Settings:
+        """These settings overridden by one TOML table per group, such as `[cutoffs]`."""
         groups = tomllib.loads(text)
-        if unknown := groups.keys() - asdict(defaults).keys():
+        if unknown := groups.keys() - asdict(self).keys():
             raise ValueError(f"unknown settings groups: {sorted(unknown)}")
-        return cls(**{name: replace(getattr(defaults, name), **values) for name, values in groups.items()})
+        return replace(self, **{name: replace(getattr(self, name), **values) for name, values in groups.items()})
 
 
 # Under the default weights no score exceeds 0.75, so nobody reaches the default 'high' cutoff.

@@ -38,15 +38,14 @@ class Folder:
 
     def write_record(self, name: str, record: dict[str, Any]) -> None:
         """Add a JSON record. It gets its name only when complete, so nobody reads half of it."""
-        file_system, draft = self._locate(f"_draft-{uuid4().hex}")
-        _, path = self._locate(name)
-        stream = file_system.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        file_system, path = self._locate(draft)
+        stream = file_system.create(path, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(f"{self.path}/{name} exists; is another job writing to this folder?")
+        (self / draft).move_to(self / name)
 
     def signature(self, name: str) -> tuple[int, int, int]:
         """The file count, size and modification time of an entry, which change when its data does."""
@@ -60,6 +59,14 @@ class Folder:
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path)
         return written.get["rows"]
 
+    def move_to(self, target: Folder) -> None:
+        """Give this folder or record a new path, which must not exist yet."""
+        file_system, source = self._locate("")
+        _, destination = target._locate("")
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(source, destination):
+            raise FileExistsError(f"{target.path} exists; is another job writing there?")
+
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path((self / name).path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -76,6 +83,11 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root) / "tillwatch" / f"{purpose}-{uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> Folder:
+    """Where a job writes: `output_dir`, or a new work folder if the caller names none."""
+    return Folder(spark, output_dir) if output_dir else work_folder(spark, job)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute rows once into the shared folder; return them, cut from their lineage, and their number.
 

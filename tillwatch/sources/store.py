@@ -20,7 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.folders import Folder, work_folder
+from tillwatch.sources.folders import Folder, job_folder
 
 T = TypeVar("T")
 
@@ -73,7 +73,7 @@ class TableStore:
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None = None) -> TableStore:
         """The store in `output_dir`, or in a new work folder if the caller names none."""
-        return cls(Folder(spark, output_dir) if output_dir else work_folder(spark, job))
+        return cls(job_folder(spark, job, output_dir))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table itself, its new content, and read it back."""

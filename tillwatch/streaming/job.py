@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import SCHEMAS
 
+_PLAN = "plan.json"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and output tables live in one folder.
@@ -55,31 +58,37 @@ class StreamJob(ABC):
         )
 
     def drain(self, landing: Folder) -> None:
-        """Process the Parquet files that have landed in a folder since the last call."""
-        stream = self.folder.spark.readStream.schema(SCHEMAS[self.source_table]).parquet(landing.path)
-        self.start(stream).awaitTermination()
+        """Process the Parquet files that have landed anywhere under a folder since the last call."""
+        reader = self.folder.spark.readStream.schema(SCHEMAS[self.source_table])
+        self.start(reader.parquet(landing.path, recursiveFileLookup=True)).awaitTermination()
 
 
-def deliveries(rows: DataFrame, arrival_column: str, count: int) -> list[DataFrame]:
-    """Cut a table into `count` parts of about equal size that follow each other in arrival order."""
-    arrival, data_type = F.col(arrival_column), rows.schema[arrival_column].dataType
-    (quantiles,) = rows.agg(F.percentile_approx(arrival, [part / count for part in range(count)], 1000)).first()
-    limits = [None, *(F.lit(str(value)).cast(data_type) for value in (quantiles or ())[1:]), None]
+def replay(job: StreamJob, rows: DataFrame, batches: int = 3) -> DataFrame:
+    """Run a job over a stored table: land it part by part in arrival order, drain each, and return the result.
 
-    def between(low, high) -> DataFrame:
-        later = rows if low is None else rows.where(arrival > low)
-        return later if high is None else later.where(arrival <= high)
+    Called again on the same folder, it goes on from where it stopped and lands no part twice.
+    """
+    landing, outbox = job.folder / "_landing", job.folder / "_outbox"
+    if not outbox.names(_PLAN):
+        outbox.write_record(_PLAN, {"limits": _arrival_limits(rows, job.arrival_column, batches)})
+    *earlier, last = _parts(rows, job.arrival_column, outbox.read_record(_PLAN)["limits"])
+    for number, part in enumerate((*earlier, job.ended(last))):
+        name = f"{number:04d}"
+        if not landing.names(name):
+            parcel = outbox / uuid4().hex
+            part.write.parquet(parcel.path)
+            parcel.move_to(landing / name)
+        job.drain(landing)
+    return job.result()
 
-    return [between(low, high) for low, high in pairwise(limits)]
 
+def _arrival_limits(rows: DataFrame, arrival_column: str, count: int) -> list[str]:
+    """The values, as text, that cut a table into `count` parts of about equal size."""
+    (quantiles,) = rows.agg(F.percentile_approx(arrival_column, [part / count for part in range(count)], 1000)).first()
+    return [str(value) for value in (quantiles or ())[1:]]
 
-def replay(job: StreamJob, rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Backfill a new job from a stored table: land it in arrival order, drain each delivery, and return the result."""
-    landing = job.folder / "_landing"
-    if landing.names():
-        raise FileExistsError(f"{job.folder.path} already holds a replay; a second one would deliver every row twice")
-    *earlier, last = deliveries(rows, job.arrival_column, batches)
-    for delivery in (*earlier, job.ended(last)):
-        delivery.write.mode("append").parquet(landing.path)
-        job.drain(landing)
-    return job.result()
+
+def _parts(rows: DataFrame, arrival_column: str, limits: list[str]) -> list[DataFrame]:
+    data_type = rows.schema[arrival_column].dataType
+    beyond = [F.col(arrival_column) > F.lit(limit).cast(data_type) for limit in limits]
+    return [rows.where(begun & ~over) for begun, over in pairwise([F.lit(True), *beyond, F.lit(False)])]

@@ -1,68 +1,62 @@
 """The streaming jobs, each replayed over a stored table. This is how to backfill or check one.
 
-Replay delivers the table in `batches` parts and restarts the job from its checkpoint for each. To run a
-job on live data, create it the same way and call its `start` or `drain`.
+A replay delivers the table in several parts and restarts the job from its checkpoint for each. To run
+a job on live data, create it the same way and call its `start` or `drain`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans.shop import Shop
-from tillwatch.sources.folders import Folder, work_folder
+from tillwatch.settings import Settings
+from tillwatch.sources.folders import job_folder
 from tillwatch.sources.tables import read_table
 from tillwatch.streaming.alerts import AmountSpike, HighVelocity, ImpossibleTravel
-from tillwatch.streaming.job import StreamJob, replay
+from tillwatch.streaming.job import replay
 from tillwatch.streaming.orders import CartLoad, CustomerTotals
 from tillwatch.streaming.scores import LiveScores
 
 
-def stream_cart_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_cart_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load cart documents into order lines as they land, each exactly once."""
-    job = partial(CartLoad, users=read_table(spark, data_dir, "api_users"))
-    return _replayed(job, spark, data_dir, output_dir, batches)
+    job = CartLoad(job_folder(spark, "stream_cart_load", output_dir), read_table(spark, data_dir, "api_users"))
+    return replay(job, read_table(spark, data_dir, "api_carts"))
 
 
-def stream_customer_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
-) -> DataFrame:
+def stream_customer_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each customer's totals and segment current as order lines arrive."""
-    return _replayed(CustomerTotals, spark, data_dir, output_dir, batches)
+    job = CustomerTotals(job_folder(spark, "stream_customer_metrics", output_dir))
+    return replay(job, read_table(spark, data_dir, "raw_orders"))
 
 
 def stream_fraud_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Keep every customer's fraud score current as checkouts arrive, however late."""
-    return _replayed(partial(LiveScores, metrics=Shop(spark, data_dir).metrics), spark, data_dir, output_dir, batches)
+    job = LiveScores(job_folder(spark, "stream_fraud_scores", output_dir), Shop(spark, data_dir).metrics, settings)
+    return replay(job, read_table(spark, data_dir, "checkouts"))
 
 
 def stream_high_velocity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Alert on customers with five or more checkouts in a 24-hour window that slides by the hour."""
-    return _replayed(HighVelocity, spark, data_dir, output_dir, batches)
+    job = HighVelocity(job_folder(spark, "stream_high_velocity", output_dir), settings.patterns)
+    return replay(job, read_table(spark, data_dir, "checkouts"))
 
 
 def stream_impossible_travel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Alert on impossible travel, although checkouts arrive out of order."""
-    return _replayed(ImpossibleTravel, spark, data_dir, output_dir, batches)
+    job = ImpossibleTravel(job_folder(spark, "stream_impossible_travel", output_dir), settings.patterns)
+    return replay(job, read_table(spark, data_dir, "checkouts"))
 
 
 def stream_amount_spike(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Alert on checkouts far above the customer's running mean."""
-    return _replayed(AmountSpike, spark, data_dir, output_dir, batches)
-
-
-def _replayed(
-    make_job: Callable[[Folder], StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, batches: int
-) -> DataFrame:
-    job = make_job(Folder(spark, output_dir) if output_dir else work_folder(spark, "stream"))
-    return replay(job, read_table(spark, data_dir, job.source_table), batches)
+    job = AmountSpike(job_folder(spark, "stream_amount_spike", output_dir), settings.patterns)
+    return replay(job, read_table(spark, data_dir, "checkouts"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import sum_or_zero
+from tillwatch.functions.money import sum_in_cents
 from tillwatch.ingest import flatten
-from tillwatch.models.staging import SPEND, sales, segment
+from tillwatch.models.staging import sales, segment
 from tillwatch.operators.caching import cached
 from tillwatch.operators.totals import stack
 from tillwatch.sources.folders import Folder, materialize
@@ -57,7 +57,7 @@ class CustomerTotals(StreamJob):
             .groupBy("customer_id")
             .agg(
                 F.count("cart_id").alias("total_orders"),
-                sum_or_zero("line_total", SPEND).alias("total_spent"),
+                sum_in_cents("line_total").alias("total_spent"),
                 F.sum("quantity").alias("total_quantity"),
             )
             .withColumn("customer_segment", segment(F.col("total_spent"), F.col("total_orders")))
