@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import arrow_table, write_tables
+from tests.support import arrow_table, session_settings, write_tables
 from tillwatch.session import build_session
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.store import TableStore
@@ -57,3 +57,15 @@ def table(spark):
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(Folder(spark, str(tmp_path / "output")))
+
+
+@pytest.fixture
+def plan(spark, capsys):
+    """Returns the physical plan of a DataFrame as text."""
+
+    def explain(frame) -> str:
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            frame.explain()
+        return capsys.readouterr().out
+
+    return explain

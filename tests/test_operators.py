@@ -10,8 +10,8 @@ from tests.support import assert_same_rows, rows_of, session_settings
 from tillwatch.operators import slices
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.ranking import with_ntiles, with_running_sums
-from tillwatch.operators.skew import HotKeys, lookup
-from tillwatch.operators.slices import BEFORE, SLICE, SO_FAR, Slices
+from tillwatch.operators.skew import SAMPLES_PER_PORTION, HotKeys, balance_sample, lookup
+from tillwatch.operators.slices import BEFORE, SLICE, SO_FAR, SlicedTable
 
 ROWS = 30_000
 
@@ -30,8 +30,7 @@ def skewed(spark):
 def test_sliced_measures_equal_plain_windows(skewed):
     value = F.col("value")
     marked = F.when(value.isNotNull(), F.struct("instant", "id"))
-    sliced = Slices.fit(skewed, "key", ["instant", "id"]).measure(
-        skewed,
+    sliced = SlicedTable.cut(skewed, "key", ["instant", "id"]).measure(
         total=slices.running_sum(value),
         previous=slices.greatest_before(marked),
         least=slices.overall_min(F.col("id")),
@@ -51,19 +50,37 @@ def test_sliced_measures_equal_plain_windows(skewed):
 
 
 def test_no_slice_is_large_even_within_one_instant(skewed):
-    fitted = Slices.fit(skewed, "key", ["instant", "id"])
-    largest = fitted.assign(skewed).groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
-    assert {cut[0] for cut in fitted.cuts} == {0}
+    sliced = SlicedTable.cut(skewed, "key", ["instant", "id"])
+    largest = sliced.rows.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
+    assert sliced.rows.where(sliced.is_cut).select("key").distinct().collect() == [(0,)]
     assert largest < ROWS / 25
 
 
-def test_cuts_from_other_rows_are_still_right(skewed):
+def test_cuts_from_other_rows_are_still_right(skewed, monkeypatch):
     few = skewed.where("id % 999 = 0")
-    sliced = Slices.fit(skewed, "key", ["instant", "id"]).measure(few, place=slices.running_sum(F.lit(1)))
+    monkeypatch.setattr(slices, "balance_sample", lambda rows, *arguments: balance_sample(skewed, *arguments))
+    sliced = SlicedTable.cut(few, "key", ["instant", "id"]).measure(place=slices.running_sum(F.lit(1)))
     plain = few.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("instant", "id")))
     assert_same_rows(rows_of(sliced), rows_of(plain))
 
 
+def test_thousands_of_cuts_as_on_a_large_cluster(spark, skewed):
+    rows = skewed.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(8)))).where("key = 0")
+    order = ["instant", "id", "part"]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        sliced = SlicedTable.cut(rows, "key", order)
+    numbers = [row[SLICE] for row in sliced.rows.orderBy(*order).select(SLICE).collect()]
+    assert numbers == [place // SAMPLES_PER_PORTION for place in range(80_000)]
+
+
+@pytest.mark.parametrize(("copied", "copies", "merged_first"), [("id % 50 = 0", 2, False), ("id = 6", 15_000, True)])
+def test_copies_are_dropped_and_a_flood_of_them_is_merged_before_the_shuffle(skewed, plan, copied, copies, merged_first):
+    with_copies = skewed.withColumn("copy", F.expr(f"explode(sequence(1, if({copied}, {copies}, 1)))")).drop("copy")
+    sliced = SlicedTable.cut(with_copies, "key", ["instant", "id"], distinct=True)
+    assert sliced.rows.drop(SLICE).orderBy("id").collect() == skewed.orderBy("id").collect()
+    assert ("HashAggregate" in plan(sliced.rows)) == merged_first
+
+
 @pytest.mark.parametrize("size", [0, 1, 3, 5, 7, 4003])
 def test_ntiles_equal_the_window_function(skewed, size):
     rows = skewed.where(F.col("id") < size)

@@ -6,23 +6,12 @@ import re
 
 import pytest
 
-from tests.support import session_settings
 from tillwatch.catalog import all_jobs
 from tillwatch.ingest import responses
 from tillwatch.plans.shop import Shop
 from tillwatch.quality import constraints
 
 
-@pytest.fixture
-def plan(spark, capsys):
-    def explain(frame) -> str:
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-            frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def shop(spark, sample_dir):
     return Shop(spark, sample_dir)
@@ -45,6 +34,11 @@ def test_scoring_scans_each_table_once_and_stays_in_the_jvm(shop, plan):
     assert not re.search("Python|Pandas|SinglePartition|CartesianProduct|NestedLoop", text)
 
 
+def test_signals_shuffle_and_sort_the_checkouts_once(shop, plan):
+    below_the_daily_counts = plan(shop.signals).rpartition("HashAggregate")[2]
+    assert re.findall(r"(Sort|Exchange) ", below_the_daily_counts) == ["Sort", "Exchange"]
+
+
 def test_all_tests_of_a_table_share_one_scan_and_need_no_join(shop, plan):
     tables = {**shop.models(["raw_customers", "raw_orders"]), "fraud_scores": None}
     text = plan(constraints.evaluate(constraints.declared("source"), tables))

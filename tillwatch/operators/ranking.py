@@ -4,56 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.slices import Slices, running_sum
+from tillwatch.operators.slices import SLICE, SO_FAR, SlicedTable, running_sum
 from tillwatch.sources.folders import materialize_counted
 
 
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """The first `count` rows with their `place` from 1. Each task sends on only its own best."""
+    """The first `count` rows with their `place` from 1.
+
+    Each task sends on only its own best, and the window that numbers them sees just `count` rows.
+    """
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
 def with_running_sums(rows: DataFrame, order: Sequence[Column], **values: Column) -> DataFrame:
-    """Add the running sum of each value along an ascending order without nulls or ties."""
+    """Add the running sum of each value along an ascending order without nulls or ties.
+
+    The whole table is treated as one hot key, so it is cut into ranges that are summed side by side.
+    """
     keys = {f"_order_{index}": column for index, column in enumerate(order)}
     stored, row_count = materialize_counted(rows.withColumns({"_everything": F.lit(0), **keys}))
-    slices = Slices.fit(stored, "_everything", list(keys), row_count)
+    ranges = SlicedTable.cut(stored, "_everything", list(keys), row_count=row_count)
     sums = {name: running_sum(value) for name, value in values.items()}
-    return slices.measure(stored, **sums).drop("_everything", *keys)
+    return ranges.measure(**sums).drop("_everything", *keys)
 
 
 def with_ntiles(rows: DataFrame, tiles: int, id_column: str, rankings: Mapping[str, Column]) -> DataFrame:
     """Add a column per ranking, equal to `ntile(tiles) OVER (ORDER BY value DESC NULLS LAST, id)`.
 
-    Values are whole numbers or decimals of up to six places. Only (value, id) pairs are sorted, for
-    all rankings in one sliced pass, to find the row that opens each tile. Every row then compares
-    itself with those few openers, so the wide table isn't shuffled at all.
+    Values are whole numbers or decimals of up to six places. The table is neither sorted nor shuffled:
+    it is enough to find the row that opens each tile, and to let every row compare itself with those few.
     """
     stored, row_count = materialize_counted(rows)
     keys = {name: _sort_key(value, id_column) for name, value in rankings.items()}
     entries = F.array(*(F.struct(F.lit(name).alias("ranking"), key.alias("key")) for name, key in keys.items()))
-    pairs = stored.select(F.inline(entries)).select("ranking", "key.*")
-    order = pairs.columns[1:]
+    all_keys = stored.select(F.inline(entries)).select("ranking", "key.*")
+    key_type = all_keys.drop("ranking").schema
 
     size, larger_tiles = divmod(row_count, tiles)
     opening_places = [tile * size + min(tile, larger_tiles) + 1 for tile in range(1, tiles)]
-    openers = (
-        Slices.fit(pairs, "ranking", order, row_count * len(rankings))
-        .measure(pairs, place=running_sum(F.lit(1)))
-        .where(F.col("place").isin(opening_places))
+    ranges = SlicedTable.cut(all_keys, "ranking", key_type.names, row_count=row_count * len(rankings))
+
+    tile_numbers = dict.fromkeys(rankings, F.lit(1))
+    for opener in _rows_at(ranges, opening_places):
+        start = F.struct(*(F.lit(opener[name]) for name in key_type.names)).cast(key_type)
+        tile_numbers[opener.ranking] += (keys[opener.ranking] >= start).cast("int")
+    return stored.withColumns(tile_numbers)
+
+
+def _rows_at(ranges: SlicedTable, places: Sequence[int]) -> list[Row]:
+    """The rows at these places of each ranking. The slices are counted, and only those holding a place are sorted."""
+    so_far = Window.partitionBy(ranges.key).orderBy(SLICE).rowsBetween(*SO_FAR)
+    first, last = F.col("first_place"), F.col("last_place")
+    holding_a_place = (
+        ranges.rows.groupBy(ranges.key, SLICE)
+        .count()
+        .withColumn("last_place", F.sum("count").over(so_far))
+        .withColumn("first_place", last - F.col("count") + 1)
+        .where(F.exists(F.lit(list(places)), lambda place: place.between(first, last)))
+    )
+    # At most one slice per ranking and place is broadcast, and as many rows are collected.
+    return (
+        ranges.rows.join(F.broadcast(holding_a_place), [ranges.key, SLICE])
+        .withColumn("place", first - 1 + F.row_number().over(ranges.window()))
+        .where(F.col("place").isin(list(places)))
         .collect()
     )
 
-    def tile(ranking: str) -> Column:
-        starts = (F.struct(*(F.lit(row[name]) for name in order)) for row in openers if row.ranking == ranking)
-        return sum(((keys[ranking] >= start.cast(pairs.schema[1:])).cast("int") for start in starts), F.lit(1))
-
-    return stored.withColumns({ranking: tile(ranking) for ranking in rankings})
-
 
 def _sort_key(value: Column, id_column: str) -> Column:
     """A struct without nulls that ascends as the value descends, missing values last."""

@@ -1,19 +1,17 @@
 """Ordered windows per key that never give a whole hot key to one task.
 
 A plain window sorts all rows of a key in one task, and a shop's guest account can hold a third of
-all checkouts. `Slices` cuts the history of each hot key into consecutive slices of about one portion
-(see `skew`), runs the window inside each slice, and carries one summary row per slice across the
-cuts. The cuts follow the data rather than the calendar, and they may fall between rows of the same
+all checkouts. `SlicedTable` cuts the history of each hot key into consecutive slices of about one
+portion (see `skew`), runs the window inside each slice, and carries one summary row per slice across
+the cuts. The cuts follow the data rather than the calendar, and they may fall between rows of the same
 instant, so a flood within one second is split as evenly as a steady year.
-
-There are at most about as many slices of hot keys as portions, which bounds what is broadcast.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,6 +23,7 @@ from tillwatch.operators.skew import SAMPLES_PER_PORTION, balance_sample
 
 SLICE = "_slice"
 
+# Window frames, as arguments of `rowsBetween`.
 BEFORE = (Window.unboundedPreceding, -1)
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -65,45 +64,41 @@ def overall_max(value: Column) -> Measure:
 
 
 @dataclass(frozen=True)
-class Slices:
-    """Where the hot keys of a table are cut. Key and order columns must not be null."""
+class SlicedTable:
+    """`rows` with a SLICE column that never falls along a key's order. `is_cut` is true for the hot keys."""
 
-    columns: StructType
-    cuts: tuple[tuple, ...]
+    rows: DataFrame
+    key: str
+    order: Sequence[str]
+    is_cut: Column
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, order: Sequence[str], row_count: int | None = None) -> Slices:
-        """Choose cuts from a sample of `rows`; `order` ascends and ends in a column that breaks all ties.
-
-        Any cuts give right results, so fit on the cheapest table that is spread like the real one.
+    def cut(
+        cls, rows: DataFrame, key: str, order: Sequence[str], *, distinct: bool = False, row_count: int | None = None
+    ) -> SlicedTable:
+        """Slice the hot keys along `order`, which ascends and breaks all ties. None of these columns may be null.
+
+        With `distinct`, exact copies of a row are dropped. That normally costs no shuffle of its own, since
+        the window's sort puts them next to each other. But no cut can part copies, so if the sample shows
+        enough of them to overload a slice, they are merged by an aggregate first.
         """
         columns = [key, *order]
-        sample = sorted({tuple(row) for row in balance_sample(rows, columns, row_count)})
-        histories = (list(history) for _, history in groupby(sample, itemgetter(0)))
+        sample = [tuple(row) for row in balance_sample(rows, columns, row_count)]
+        positions = sorted(set(sample))
+        histories = (list(history) for _, history in groupby(positions, itemgetter(0)))
         cuts = [cut for history in histories for cut in history[SAMPLES_PER_PORTION::SAMPLES_PER_PORTION]]
-        return cls(rows.select(*columns).schema, tuple(cuts))
-
-    @property
-    def key(self) -> str:
-        """The name of the key column."""
-        return self.columns.names[0]
-
-    def is_cut(self) -> Column:
-        """Whether the row's key is cut into several slices."""
-        keys = sorted({cut[0] for cut in self.cuts})
-        return F.col(self.key).isin(keys) if keys else F.lit(False)
+        is_cut = F.col(key).isin(sorted({cut[0] for cut in cuts})) if cuts else F.lit(False)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the SLICE column, which never falls along a key's order and is 0 for keys left whole."""
-        return rows.withColumn(SLICE, F.when(self.is_cut(), self._cuts_passed()).otherwise(0))
+        merge_first = distinct and len(sample) - len(positions) > SAMPLES_PER_PORTION
+        table = cls(_with_slice(rows.distinct() if merge_first else rows, columns, cuts, is_cut), key, order, is_cut)
+        return table._without_adjacent_copies() if distinct and not merge_first else table
 
     def window(self) -> WindowSpec:
         """The ordered window inside one slice."""
-        return Window.partitionBy(self.key, SLICE).orderBy(*self.columns.names[1:])
+        return Window.partitionBy(self.key, SLICE).orderBy(*self.order)
 
-    def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add a column per measure, equal to what a window over the whole key would give."""
-        sliced = self.assign(rows)
+    def measure(self, **measures: Measure) -> DataFrame:
+        """The rows with a column per measure, equal to what a window over the whole key would give."""
         inside, across = self.window(), Window.partitionBy(self.key).orderBy(SLICE)
         own, carried, combined = {}, {}, {}
         for name, measure in measures.items():
@@ -113,27 +108,41 @@ class Slices:
             carried[f"_carried_{name}"] = measure.aggregate(total).over(other_slices)
             combined[name] = measure.combine(F.col(name), F.col(f"_carried_{name}"))
         summaries = (
-            sliced.where(self.is_cut())
+            self.rows.where(self.is_cut)
             .groupBy(self.key, SLICE)
             .agg(*(column.alias(name) for name, column in carried.items()))
         )
+        # There are at most two summaries per cut, and the size of the sample limits the cuts.
         return (
-            sliced.withColumns(own)
+            self.rows.withColumns(own)
             .join(F.broadcast(summaries), [self.key, SLICE], "left")
             .withColumns(combined)
             .drop(SLICE, *carried)
         )
 
-    def _cuts_passed(self) -> Column:
-        """The number of cuts at or before the row, by binary search in one array literal."""
-        as_text = ArrayType(StructType([StructField(field.name, StringType()) for field in self.columns]))
-        typed = ArrayType(StructType([StructField(field.name, field.dataType) for field in self.columns]))
-        records = json.dumps([dict(zip(self.columns.names, map(str, cut))) for cut in self.cuts])
-        cuts = F.sort_array(F.from_json(F.lit(records), as_text).cast(typed))
-        row = F.struct(*self.columns.names)
-        strides = F.lit([2**power for power in range(len(self.cuts).bit_length(), -1, -1)])
+    def _without_adjacent_copies(self) -> SlicedTable:
+        position = F.struct(*self.order)
+        marked = self.rows.withColumn("_is_copy", position.eqNullSafe(F.lag(position).over(self.window())))
+        return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
+
+
+def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: Sequence[tuple], is_cut: Column) -> DataFrame:
+    """Add SLICE: the number of the sorted `cuts` at or before a row of a hot key, and 0 for other rows.
+
+    This is a binary search with one projection per level, each of which adds a bit to the number. Unlike a
+    higher-order function it is compiled, and unlike a CASE it doesn't grow with the number of cuts.
+    """
+    schema, position, so_far = rows.select(*columns).schema, F.struct(*columns), F.col(SLICE)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        midpoints = _array_literal(cuts[2**level - 1 :: 2 ** (level + 1)], schema)
+        passed = is_cut & (F.get(midpoints, so_far) <= position)
+        rows = rows.withColumn(SLICE, 2 * so_far + F.when(passed, 1).otherwise(0))
+    return rows
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + stride) <= row, passed + stride).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), advance)
+def _array_literal(values: Sequence[tuple], schema: StructType) -> Column:
+    """Tuples as a constant array of structs. As JSON they reach the JVM in one call, not one per value."""
+    records = json.dumps([dict(zip(schema.names, map(str, value))) for value in values])
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    return F.from_json(F.lit(records), ArrayType(as_text)).cast(ArrayType(schema.toNullable()))

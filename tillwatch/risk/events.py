@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import hours
 from tillwatch.functions.geo import great_circle_km, is_on_earth
-from tillwatch.operators.slices import Slices
+from tillwatch.operators.slices import SlicedTable
 from tillwatch.settings import PatternLimits
 
 EVENT_ORDER = ("event_at", "checkout_id")
@@ -18,17 +18,19 @@ def is_attributable() -> Column:
     return F.col("customer_id").isNotNull() & F.col("event_at").isNotNull()
 
 
-def events(checkouts: DataFrame, *details: str) -> DataFrame:
-    """Each attributable checkout once, with the named detail columns.
+def attributable(checkouts: DataFrame, *details: str) -> DataFrame:
+    """The id, customer, time and named detail columns of the attributable checkouts, copies included."""
+    return checkouts.where(is_attributable()).select("checkout_id", "customer_id", "event_at", *details)
 
-    Copies are exact, so `distinct` over just the needed columns removes them, mostly before the shuffle.
-    """
-    return checkouts.where(is_attributable()).select("checkout_id", "customer_id", "event_at", *details).distinct()
 
+def events(checkouts: DataFrame) -> DataFrame:
+    """Each attributable checkout once. Copies are exact, so `distinct` merges most of them before the shuffle."""
+    return attributable(checkouts).distinct()
 
-def histories(checkouts: DataFrame) -> Slices:
-    """How to cut the customers' time-ordered histories so that none overloads a task."""
-    return Slices.fit(checkouts.where(is_attributable()), "customer_id", EVENT_ORDER)
+
+def histories(checkouts: DataFrame, *details: str) -> SlicedTable:
+    """Each attributable checkout once, in time order per customer, and sliced so that no customer overloads a task."""
+    return SlicedTable.cut(attributable(checkouts, *details), "customer_id", EVENT_ORDER, distinct=True)
 
 
 def is_paid() -> Column:

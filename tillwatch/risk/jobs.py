@@ -10,7 +10,7 @@ from tillwatch.errors import reported
 from tillwatch.models.staging import with_completeness
 from tillwatch.plans.shop import Shop
 from tillwatch.risk import alerts, backtest, features, links, patterns, scoring
-from tillwatch.risk.signals import with_ratios, with_signals
+from tillwatch.risk.signals import with_night_flag, with_signals
 from tillwatch.settings import ALERTING, BUSINESS_DATE, Settings
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
@@ -65,7 +65,8 @@ def risk_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_temporal(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Score customers who mostly transact at night."""
     shop = Shop(spark, data_dir, settings)
-    facts = with_ratios(with_signals(shop.profiles, shop.signals), settings.patterns)
+    night_counts = patterns.night_counts(shop.table("checkouts"), settings.patterns)
+    facts = with_night_flag(shop.profiles.join(night_counts, "customer_id", "left"), settings.patterns)
     return scoring.dimension_scores(facts, "temporal")
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import hours, seconds_between
 from tillwatch.functions.geo import great_circle_km
+from tillwatch.functions.labels import recode
 from tillwatch.functions.money import exact
-from tillwatch.operators.slices import Slices, greatest_before, overall_max, overall_min, running_sum
+from tillwatch.operators.slices import SlicedTable, greatest_before, overall_max, overall_min, running_sum
 from tillwatch.risk.events import (
+    attributable,
     events,
     histories,
-    is_attributable,
     is_impossible_trip,
     is_located,
     is_off_hours,
@@ -31,7 +32,6 @@ _ENTER, _PROBE, _LEAVE = range(3)
 def timeline(checkouts: DataFrame) -> DataFrame:
     """Every checkout with its place in the customer's history and that history's first and last moment."""
     numbered = histories(checkouts).measure(
-        events(checkouts),
         sequence_no=running_sum(F.lit(1)),
         first_transaction=overall_min(F.col("event_at")),
         last_transaction=overall_max(F.col("event_at")),
@@ -60,27 +60,23 @@ def high_velocity(checkouts: DataFrame, limits: PatternLimits = PatternLimits())
     account. Instead each checkout enters a running count when it happens and leaves it one window
     later, and a probe reads the count after all entries and before all exits of its instant.
     """
-
-    def marks(rows: DataFrame) -> DataFrame:
-        steps = rows.select("*", F.explode(F.sequence(F.lit(_ENTER), F.lit(_LEAVE))).alias("step"))
-        delay = F.when(F.col("step") == _LEAVE, hours(limits.burst_hours)).otherwise(hours(0))
-        return steps.withColumn("event_at", F.col("event_at") + delay)
-
-    slices = Slices.fit(marks(checkouts.where(is_attributable())), "customer_id", ("event_at", "step", "checkout_id"))
-    counted = slices.measure(marks(events(checkouts)), checkouts_24h=running_sum(_PROBE - F.col("step")))
-    bursts = counted.where((F.col("step") == _PROBE) & (F.col("checkouts_24h") >= limits.burst_checkouts))
+    step = F.col("step")
+    marks = (
+        attributable(checkouts)
+        .withColumn("step", F.explode(F.lit([_ENTER, _PROBE, _LEAVE])))
+        .withColumn("event_at", F.col("event_at") + recode(step, {_LEAVE: hours(limits.burst_hours)}, hours(0)))
+    )
+    ordered = SlicedTable.cut(marks, "customer_id", ("event_at", "step", "checkout_id"), distinct=True)
+    counted = ordered.measure(checkouts_24h=running_sum(recode(step, {_ENTER: 1, _LEAVE: -1}, 0)))
+    bursts = counted.where((step == _PROBE) & (F.col("checkouts_24h") >= limits.burst_checkouts))
     return bursts.select("checkout_id", "customer_id", "event_at", "checkouts_24h")
 
 
 def impossible_travel(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
     """The located checkouts that lie too far from the customer's previous one for the time between them."""
-    located = checkouts.where(is_located())
+    located = histories(checkouts.where(is_located()), "latitude", "longitude")
+    pairs = located.measure(previous=greatest_before(sighting())).withColumn("here", sighting())
     here, previous = F.col("here"), F.col("previous")
-    pairs = (
-        histories(located)
-        .measure(events(located, "latitude", "longitude"), previous=greatest_before(sighting()))
-        .withColumn("here", sighting())
-    )
     return pairs.where(is_impossible_trip(previous, here, limits)).select(
         "checkout_id",
         "customer_id",
@@ -93,8 +89,8 @@ def impossible_travel(checkouts: DataFrame, limits: PatternLimits = PatternLimit
 
 def with_prior_spend(checkouts: DataFrame) -> DataFrame:
     """Each paid checkout with `prior_count` and `prior_spent` over the customer's earlier ones."""
-    paid, amount = checkouts.where(is_paid()), F.col("amount")
-    running = histories(paid).measure(events(paid, "amount"), count=running_sum(F.lit(1)), spent=running_sum(amount))
+    paid, amount = histories(checkouts.where(is_paid()), "amount"), F.col("amount")
+    running = paid.measure(count=running_sum(F.lit(1)), spent=running_sum(amount))
     before = {"prior_count": F.col("count") - 1, "prior_spent": F.col("spent") - amount}
     return running.withColumns(before).drop("count", "spent")
 
@@ -116,10 +112,10 @@ def amount_spikes(checkouts: DataFrame, limits: PatternLimits = PatternLimits())
 
 def early_activity(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
     """The customers who bought often and much within the first days after their first purchase."""
-    paid, at = checkouts.where(is_paid()), F.col("event_at")
+    at = F.col("event_at")
     return (
-        histories(paid)
-        .measure(events(paid, "amount"), first_checkout_at=overall_min(at))
+        histories(checkouts.where(is_paid()), "amount")
+        .measure(first_checkout_at=overall_min(at))
         .where(at - F.col("first_checkout_at") < hours(24 * limits.early_days))
         .groupBy("customer_id", "first_checkout_at")
         .agg(F.count("*").alias("early_checkouts"), F.sum("amount").alias("early_spent"))
@@ -128,12 +124,19 @@ def early_activity(checkouts: DataFrame, limits: PatternLimits = PatternLimits()
     )
 
 
-def off_hours(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
-    """The customers who make a large share of their checkouts at night."""
+def night_counts(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
+    """How many checkouts each customer made in all, and how many of them at night."""
     return (
         events(checkouts)
         .groupBy("customer_id")
         .agg(F.count("*").alias("total_checkouts"), F.count_if(is_off_hours(limits)).alias("off_hours_checkouts"))
+    )
+
+
+def off_hours(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
+    """The customers who make a large share of their checkouts at night."""
+    return (
+        night_counts(checkouts, limits)
         .withColumn("off_hours_share", F.col("off_hours_checkouts") / F.col("total_checkouts"))
         .where(F.col("off_hours_share") >= limits.off_hours_share)
     )

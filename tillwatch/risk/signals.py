@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import hours
 from tillwatch.operators.slices import BEFORE, SLICE, WHOLE
-from tillwatch.risk.events import EVENT_ORDER, events, histories, is_impossible_trip, is_off_hours, sighting
+from tillwatch.risk.events import EVENT_ORDER, histories, is_impossible_trip, is_off_hours, sighting
 from tillwatch.settings import PatternLimits
 
 # The signals, with their values for a customer without checkouts.
@@ -47,7 +47,7 @@ def _previous(value: Column, window: WindowSpec) -> Column:
 
 
 def _condensed_slices(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
-    slices = histories(checkouts)
+    slices = histories(checkouts, "latitude", "longitude")
     inside, reach = slices.window(), limits.burst_checkouts - 1
     here, previous = F.col("here"), F.col("previous")
     neighbours = {
@@ -58,10 +58,9 @@ def _condensed_slices(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
     }
     opens_slice = here.isNotNull() & previous.isNull()
     on_edge = F.col("run_start").isNull() | F.col("run_end").isNull() | opens_slice | (here == F.col("final"))
-    edge = F.when(slices.is_cut() & on_edge, F.struct(*EVENT_ORDER, here, opens_slice.alias("opens_slice")))
+    edge = F.when(slices.is_cut & on_edge, F.struct(*EVENT_ORDER, here, opens_slice.alias("opens_slice")))
     return (
-        slices.assign(events(checkouts, "latitude", "longitude"))
-        .withColumn("here", sighting())
+        slices.rows.withColumn("here", sighting())
         .withColumns(neighbours)
         .groupBy("customer_id", SLICE, F.col("event_at").cast("date").alias("day"), edge.alias("edge"))
         .agg(
@@ -94,12 +93,13 @@ def with_signals(customers: DataFrame, signals: DataFrame) -> DataFrame:
     return customers.join(signals, "customer_id", "left").fillna(NO_SIGNALS)
 
 
-def with_ratios(customers: DataFrame, limits: PatternLimits) -> DataFrame:
-    """Add `avg_daily` and `mostly_off_hours` to rows that hold signals."""
+def with_night_flag(customers: DataFrame, limits: PatternLimits) -> DataFrame:
+    """Add `mostly_off_hours` to rows that count each customer's checkouts; it is null without any."""
     night_share = F.try_divide("off_hours_checkouts", "total_checkouts")
-    return customers.withColumns(
-        {
-            "avg_daily": F.coalesce(F.try_divide("total_checkouts", "active_days"), F.lit(0.0)),
-            "mostly_off_hours": night_share >= limits.off_hours_share,
-        }
-    )
+    return customers.withColumn("mostly_off_hours", night_share >= limits.off_hours_share)
+
+
+def with_ratios(customers: DataFrame, limits: PatternLimits) -> DataFrame:
+    """Add `mostly_off_hours` and `avg_daily` to rows that hold signals."""
+    avg_daily = F.coalesce(F.try_divide("total_checkouts", "active_days"), F.lit(0.0))
+    return with_night_flag(customers, limits).withColumn("avg_daily", avg_daily)
