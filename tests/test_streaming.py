@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tillwatch.plain_sql import statement
 from tillwatch.plans.shop import Shop
-from tillwatch.sources.store import run_together
+from tillwatch.session import run_together
 from tillwatch.streaming.alerts import AmountSpike, HighVelocity, ImpossibleTravel
-from tillwatch.streaming.job import replay
 from tillwatch.streaming.orders import CartLoad, CustomerTotals
+from tillwatch.streaming.replay import replay
 from tillwatch.streaming.scores import LiveScores
 
 NOON = datetime(2025, 3, 8, 12)

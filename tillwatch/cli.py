@@ -26,6 +26,7 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import literal_table, table_path
+from tillwatch.streaming.jobs import STREAMS
 
 logger = logging.getLogger("tillwatch")
 
@@ -68,6 +69,8 @@ def _refresh(args: argparse.Namespace) -> None:
     ratings = rate_runs(outcome.journal.task_runs()).orderBy("log_id")
     ratings.select("task_id", "records_processed", "processing_rate_per_minute", "sla_compliance").show(100)
     outcome.raise_if_failed()
+    if args.database and outcome.succeeded:
+        outcome.store.publish_views(args.database)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -85,14 +88,32 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(job(_session(args), args.input, **options), args)
 
 
+def _stream(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    shop = Shop(spark, args.input, _settings(args, Settings()))
+    job = STREAMS[args.stream].for_shop(Folder(spark, args.output), shop)
+    trigger = {"processingTime": f"{args.every} seconds"} if args.every else {}
+    job.start(job.landed(Folder(spark, args.landing)), **trigger).awaitTermination()
+    if (rows := job.result()) is not None:
+        _deliver(rows, args)
+
+
 def _report(args: argparse.Namespace) -> None:
-    _deliver(stored_report(TableStore(Folder(_session(args), args.output)), args.report), args)
+    _deliver(stored_report(_store(args), args.report), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
-    spark = _session(args)
-    register_views(TableStore(Folder(spark, args.output)))
-    _deliver(spark.sql(args.query), args)
+    register_views(_store(args))
+    _deliver(_session(args).sql(args.query), args)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    for path in _store(args).superseded():
+        print(path)
+
+
+def _store(args: argparse.Namespace) -> TableStore:
+    return TableStore(Folder(_session(args), args.output))
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -144,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("output", help="folder of the refreshed tables")
     whole.add_argument("--from-documents", action="store_true", help="start from api_users and api_carts")
     whole.add_argument("--stop-after", metavar="STAGE", help="pause after this stage")
+    whole.add_argument("--database", help="once every test has passed, point this database's views at the tables")
 
     single = command("run", _run, "run one job on the input tables", tuning, result)
     single.add_argument("job", choices=all_jobs(), metavar="job", help="a name that `jobs` lists")
@@ -151,6 +173,13 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--output", help="folder for the tables that the job maintains")
     single.add_argument("--run-time", type=datetime.fromisoformat, help="time to stamp on merges and alerts (now)")
 
+    live = command("stream", _stream, "run a streaming job on Parquet files as they land", tuning, result)
+    live.add_argument("stream", choices=STREAMS, metavar="stream", help=", ".join(STREAMS))
+    live.add_argument("input", help="folder of the input tables that the job looks customers up in")
+    live.add_argument("landing", help="folder in which the files land")
+    live.add_argument("output", help="folder of this job's checkpoint and tables")
+    live.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of stopping when caught up")
+
     report = command("report", _report, "show a report from the refreshed marts", result)
     report.add_argument("report", choices=REPORTS, metavar="report", help=", ".join(REPORTS))
     report.add_argument("output", help="folder of the refreshed tables")
@@ -158,4 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "query the refreshed tables with Spark SQL", result)
     sql.add_argument("output", help="folder of the refreshed tables")
     sql.add_argument("query")
+
+    superseded = command("superseded", _superseded, "list the folders of replaced tables, which may be removed")
+    superseded.add_argument("output", help="folder of the refreshed tables")
     return parser

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.learning.points import BUYING_AXES, log_scaled
+from tillwatch.session import run_together
 from tillwatch.sources.folders import materialize
-from tillwatch.sources.store import run_together
 
 # k-means can end in a poor local optimum, so the best of several starts is kept.
 STARTS = 3

@@ -1,11 +1,16 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and running several actions in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # These only affect speed: every job gives the same rows in any session.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -24,3 +29,10 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or join a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("tillwatch").config(map={**SESSION_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that none waits for the last tasks of another."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

@@ -103,6 +103,9 @@ class Settings:
 # Alerts and work queues therefore use these lower cutoffs.
 ALERTING = Settings(cutoffs=RiskCutoffs(medium=0.3, high=0.4, critical=0.5))
 
+# For jobs that work beside raw tables that were loaded in the clear.
+UNMASKED = Settings(masking=Masking(enabled=False))
+
 # The run time of merges and alerts whose caller passes none. These jobs stamp it into rows and ids,
 # so it is a fixed date rather than the clock: running one again then gives the same rows.
 BUSINESS_DATE = datetime(2025, 7, 8)

@@ -22,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same folder in any other session."""
+        file_system, path = self._locate("")
+        return file_system.makeQualified(path).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is missing."""
         file_system, path = self._locate(pattern)

@@ -10,27 +10,17 @@ follow the markers only, so a job that stops midway leaves the earlier table in
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from functools import partial
-from typing import Any, TypeVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwatch.session import run_together
 from tillwatch.sources.folders import Folder, job_folder
 
-T = TypeVar("T")
-
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that none waits for the last tasks of another."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
-
 
 class Editions:
     """The numbered, write-once Parquet folders of one table."""
@@ -107,9 +97,31 @@ class TableStore:
         """The names of all tables."""
         return [name for name in self.folder.names("[a-z]*") if self.exists(name)]
 
+    def location(self, table: str) -> str:
+        """The Parquet folder that holds the current content of a table, for readers outside this library."""
+        editions, name = self._current(table)
+        return (editions.folder / name).path
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier contents. They are kept for rollback and running readers until someone removes them."""
+        earlier = {table: list(Editions(self.folder / table).published().values())[:-1] for table in self.tables()}
+        return [(self.folder / table / name).path for table, names in earlier.items() for name in names]
+
+    def publish_views(self, database: str) -> None:
+        """Point a lasting view per table at its current content, so that dashboards find it in the catalog."""
+        spark = self.folder.spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for table in self.tables():
+            view, location = f"{_quoted(database)}.{_quoted(table)}", Folder(spark, self.location(table)).uri()
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(location)}")
+
     def _current(self, table: str) -> tuple[Editions, str]:
         editions = Editions(self.folder / table)
         published = editions.published()
         if not published:
             raise FileNotFoundError(f"table {table} has not been written in {self.folder.path}")
         return editions, published[max(published)]
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -8,6 +8,7 @@ written once and never has to be taken back.
 from __future__ import annotations
 
 from abc import abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillwatch.operators.caching import cached
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.skew import HotKeys, lookup
 from tillwatch.operators.totals import stack
+from tillwatch.plans.shop import Shop
 from tillwatch.risk import patterns
 from tillwatch.risk.events import EVENT_ORDER, is_attributable, is_located, is_paid
 from tillwatch.settings import PatternLimits
@@ -43,6 +45,10 @@ class CheckoutAlerts(StreamJob):
         self.alerts = AppendTable(folder / "alerts")
         self.late = AppendTable(folder / "late_checkouts")
 
+    @classmethod
+    def for_shop(cls, folder: Folder, shop: Shop) -> Self:
+        return cls(folder, shop.settings.patterns)
+
     @abstractmethod
     def hold(self, on_time: DataFrame) -> DataFrame:
         """An aggregate on the watermarked `event_time`, whose rows Spark releases once they are final."""
@@ -83,7 +89,7 @@ class CheckoutAlerts(StreamJob):
         schema = "customer_id bigint, event_at timestamp_ntz, received_at timestamp_ntz"
         return stack([last_rows, literal_table(self.folder.spark, [(0, _END_OF_TIME, _END_OF_TIME)], schema)])
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.alerts.read()
 
 
@@ -97,10 +103,12 @@ class HighVelocity(CheckoutAlerts):
     """Alerts on each window, sliding by the hour, in which a customer checked out too often."""
 
     def hold(self, on_time: DataFrame) -> DataFrame:
+        """Two chained aggregates: the first merges copies, and unlike `dropDuplicates` does so before the shuffle."""
+        sliding = F.window("hour", f"{self.limits.burst_hours} hours", "1 hour")
         counts = (
-            on_time.select("checkout_id", "customer_id", "event_time")
-            .dropDuplicates()
-            .groupBy("customer_id", F.window("event_time", f"{self.limits.burst_hours} hours", "1 hour"))
+            on_time.groupBy(F.window("event_time", "1 hour").alias("hour"), "customer_id", "checkout_id")
+            .count()
+            .groupBy("customer_id", sliding)
             .agg(F.count("*").alias("checkout_count"))
         )
         return counts.where(F.col("checkout_count") >= self.limits.burst_checkouts)
@@ -152,6 +160,7 @@ class AmountSpike(CheckoutAlerts):
         hot = HotKeys.find(paid, "customer_id")
         joined = lookup(patterns.with_prior_spend(paid), past, "customer_id", spread_by="checkout_id", hot=hot)
         whole_past = {
-            f"prior_{name}": F.col(f"prior_{name}") + F.coalesce(f"past_{name}", F.lit(0)) for name in ("count", "spent")
+            "prior_count": F.col("prior_count") + F.zeroifnull("past_count"),
+            "prior_spent": F.col("prior_spent") + F.zeroifnull("past_spent"),
         }
         return patterns.spikes(joined.withColumns(whole_past), self.limits)

@@ -1,20 +1,17 @@
-"""What all streaming jobs share, and replaying a stored table through one."""
+"""What all streaming jobs share."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
-from uuid import uuid4
+from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.plans.shop import Shop
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import SCHEMAS
 
-_PLAN = "plan.json"
-
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and output tables live in one folder.
@@ -23,6 +20,7 @@ class StreamJob(ABC):
     a second time, so a batch reads only what earlier batches wrote and writes under its own id.
     """
 
+    # The input table whose rows the stream carries, and the column that rises as they arrive.
     source_table: str
     arrival_column: str
     output_mode = "append"
@@ -30,6 +28,11 @@ class StreamJob(ABC):
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
+    @classmethod
+    @abstractmethod
+    def for_shop(cls, folder: Folder, shop: Shop) -> Self:
+        """The job with the shop's settings and whichever of its tables the job looks things up in."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as stream operators, with their state in Spark's state store."""
         return stream
@@ -39,13 +42,18 @@ class StreamJob(ABC):
         """Apply one batch of the transformed stream to the output tables."""
 
     @abstractmethod
-    def result(self) -> DataFrame:
-        """The main output table as it stands."""
+    def result(self) -> DataFrame | None:
+        """The main output table as it stands; None before anything was written."""
 
     def ended(self, last_rows: DataFrame) -> DataFrame:
         """The last delivery of a stream, with whatever tells the job that nothing will follow."""
         return last_rows
 
+    def landed(self, landing: Folder) -> DataFrame:
+        """The Parquet files that land anywhere under a folder, as a stream with the source table's schema."""
+        reader = self.folder.spark.readStream.schema(SCHEMAS[self.source_table])
+        return reader.parquet(landing.path, recursiveFileLookup=True)
+
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run on a stream of any source. Without a `trigger`, process what is available and stop."""
         return (
@@ -58,37 +66,5 @@ class StreamJob(ABC):
         )
 
     def drain(self, landing: Folder) -> None:
-        """Process the Parquet files that have landed anywhere under a folder since the last call."""
-        reader = self.folder.spark.readStream.schema(SCHEMAS[self.source_table])
-        self.start(reader.parquet(landing.path, recursiveFileLookup=True)).awaitTermination()
-
-
-def replay(job: StreamJob, rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Run a job over a stored table: land it part by part in arrival order, drain each, and return the result.
-
-    Called again on the same folder, it goes on from where it stopped and lands no part twice.
-    """
-    landing, outbox = job.folder / "_landing", job.folder / "_outbox"
-    if not outbox.names(_PLAN):
-        outbox.write_record(_PLAN, {"limits": _arrival_limits(rows, job.arrival_column, batches)})
-    *earlier, last = _parts(rows, job.arrival_column, outbox.read_record(_PLAN)["limits"])
-    for number, part in enumerate((*earlier, job.ended(last))):
-        name = f"{number:04d}"
-        if not landing.names(name):
-            parcel = outbox / uuid4().hex
-            part.write.parquet(parcel.path)
-            parcel.move_to(landing / name)
-        job.drain(landing)
-    return job.result()
-
-
-def _arrival_limits(rows: DataFrame, arrival_column: str, count: int) -> list[str]:
-    """The values, as text, that cut a table into `count` parts of about equal size."""
-    (quantiles,) = rows.agg(F.percentile_approx(arrival_column, [part / count for part in range(count)], 1000)).first()
-    return [str(value) for value in (quantiles or ())[1:]]
-
-
-def _parts(rows: DataFrame, arrival_column: str, limits: list[str]) -> list[DataFrame]:
-    data_type = rows.schema[arrival_column].dataType
-    beyond = [F.col(arrival_column) > F.lit(limit).cast(data_type) for limit in limits]
-    return [rows.where(begun & ~over) for begun, over in pairwise([F.lit(True), *beyond, F.lit(False)])]
+        """Process the files that have landed since the last call, and stop."""
+        self.start(self.landed(landing)).awaitTermination()

@@ -1,7 +1,7 @@
-"""The streaming jobs, each replayed over a stored table. This is how to backfill or check one.
+"""The streaming jobs, each backfilled from a stored table.
 
-A replay delivers the table in several parts and restarts the job from its checkpoint for each. To run
-a job on live data, create it the same way and call its `start` or `drain`.
+A backfill delivers the table in several parts and restarts the job from its checkpoint for each. For
+live data, take a class from STREAMS and call its `start`, or use the `stream` command.
 """
 
 from __future__ import annotations
@@ -11,52 +11,78 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.plans.shop import Shop
 from tillwatch.settings import Settings
 from tillwatch.sources.folders import job_folder
-from tillwatch.sources.tables import read_table
 from tillwatch.streaming.alerts import AmountSpike, HighVelocity, ImpossibleTravel
-from tillwatch.streaming.job import replay
+from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.orders import CartLoad, CustomerTotals
+from tillwatch.streaming.replay import replay
 from tillwatch.streaming.scores import LiveScores
 
+STREAMS: dict[str, type[StreamJob]] = {
+    "cart_load": CartLoad,
+    "customer_metrics": CustomerTotals,
+    "fraud_scores": LiveScores,
+    "high_velocity": HighVelocity,
+    "impossible_travel": ImpossibleTravel,
+    "amount_spike": AmountSpike,
+}
+
 
 def stream_cart_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load cart documents into order lines as they land, each exactly once."""
-    job = CartLoad(job_folder(spark, "stream_cart_load", output_dir), read_table(spark, data_dir, "api_users"))
-    return replay(job, read_table(spark, data_dir, "api_carts"))
+    """Append the lines of each cart as its document lands, so that sales show before the next refresh.
+
+    Returns the order lines. Lines of unknown users or with impossible amounts go to `quarantined_lines`.
+    """
+    return _backfill(CartLoad, Shop(spark, data_dir), output_dir)
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each customer's totals and segment current as order lines arrive."""
-    job = CustomerTotals(job_folder(spark, "stream_customer_metrics", output_dir))
-    return replay(job, read_table(spark, data_dir, "raw_orders"))
+    """Update a buyer's orders, spend and segment with every new line, so that an upgrade takes effect at once.
+
+    Returns one row per buyer, with or without a profile. A cart that is spread over batches is one order.
+    """
+    return _backfill(CustomerTotals, Shop(spark, data_dir), output_dir)
 
 
 def stream_fraud_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Keep every customer's fraud score current as checkouts arrive, however late."""
-    job = LiveScores(job_folder(spark, "stream_fraud_scores", output_dir), Shop(spark, data_dir).metrics, settings)
-    return replay(job, read_table(spark, data_dir, "checkouts"))
+    """Rescore customers whenever they check out, so that risk rises while an attack is still going on.
+
+    Returns the scores of all customers, which equal those of batch scoring however late a checkout came.
+    """
+    return _backfill(LiveScores, Shop(spark, data_dir, settings), output_dir)
 
 
 def stream_high_velocity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Alert on customers with five or more checkouts in a 24-hour window that slides by the hour."""
-    job = HighVelocity(job_folder(spark, "stream_high_velocity", output_dir), settings.patterns)
-    return replay(job, read_table(spark, data_dir, "checkouts"))
+    """Report every hour who checked out five times or more in the past day, the usual sign of card testing.
+
+    Returns one row per customer and 24-hour window. Checkouts over an hour late go to `late_checkouts`.
+    """
+    return _backfill(HighVelocity, Shop(spark, data_dir, settings), output_dir)
 
 
 def stream_impossible_travel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Alert on impossible travel, although checkouts arrive out of order."""
-    job = ImpossibleTravel(job_folder(spark, "stream_impossible_travel", output_dir), settings.patterns)
-    return replay(job, read_table(spark, data_dir, "checkouts"))
+    """Flag an account within about an hour of its use in two distant places, before more is spent on it.
+
+    Returns the later checkout of each such pair. Checkouts over an hour late go to `late_checkouts`.
+    """
+    return _backfill(ImpossibleTravel, Shop(spark, data_dir, settings), output_dir)
 
 
 def stream_amount_spike(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Alert on checkouts far above the customer's running mean."""
-    job = AmountSpike(job_folder(spark, "stream_amount_spike", output_dir), settings.patterns)
-    return replay(job, read_table(spark, data_dir, "checkouts"))
+    """Flag a payment far beyond the customer's habit while the order can still be held back.
+
+    Returns each such checkout with the mean it exceeds. Checkouts over an hour late go to `late_checkouts`.
+    """
+    return _backfill(AmountSpike, Shop(spark, data_dir, settings), output_dir)
+
+
+def _backfill(kind: type[StreamJob], shop: Shop, output_dir: str | None) -> DataFrame:
+    job = kind.for_shop(job_folder(shop.spark, "stream", output_dir), shop)
+    return replay(job, shop.table(job.source_table))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import Self
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +14,18 @@ from tillwatch.ingest import flatten
 from tillwatch.models.staging import sales, segment
 from tillwatch.operators.caching import cached
 from tillwatch.operators.totals import stack
+from tillwatch.plans.shop import Shop
 from tillwatch.sources.folders import Folder, materialize
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.tables import AppendTable, UpsertTable
 
 
 class CartLoad(StreamJob):
-    """Turns landed cart documents into order lines, by the same steps as the batch load."""
+    """Turns landed cart documents into order lines, by the same steps as the batch load.
+
+    It needs no state to load each document once: the checkpoint gives every landed file to one batch,
+    and a batch that is written again counts once.
+    """
 
     source_table, arrival_column = "api_carts", "doc_seq"
 
@@ -26,12 +35,16 @@ class CartLoad(StreamJob):
         self.quarantine = AppendTable(folder / "quarantined_lines")
         self._owners = materialize(flatten.user_countries(users))
 
+    @classmethod
+    def for_shop(cls, folder: Folder, shop: Shop) -> Self:
+        return cls(folder, shop.table("api_users"))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(flatten.cart_lines(flatten.with_regions(batch, self._owners))) as lines:
             self.lines.append(batch_id, flatten.loadable(lines))
             self.quarantine.append(batch_id, flatten.set_aside(lines))
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.lines.read()
 
 
@@ -49,9 +62,13 @@ class CustomerTotals(StreamJob):
         super().__init__(folder)
         self.totals = UpsertTable(folder / "customer_totals", "customer_id")
 
+    @classmethod
+    def for_shop(cls, folder: Folder, shop: Shop) -> Self:
+        return cls(folder)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = sales(stream)
-        new_carts = lines.select("customer_id", "cart_id").dropDuplicates()
+        new_carts = _thinned(lines.select("customer_id", "cart_id").dropna()).dropDuplicates()
         return (
             stack([lines.select("customer_id", "line_total", "quantity"), new_carts])
             .groupBy("customer_id")
@@ -66,5 +83,18 @@ class CustomerTotals(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.upsert(batch_id, batch)
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.totals.read()
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats inside each Arrow batch.
+
+    On a stream `dropDuplicates` shuffles every row, so all lines of an enormous cart would meet in one task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from math import ceil
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_now
+from tillwatch.operators.caching import cached
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.totals import stack
-from tillwatch.risk.events import is_attributable
+from tillwatch.plans.shop import Shop
+from tillwatch.risk.events import attributable
 from tillwatch.risk.scoring import SCORE_COLUMNS, assess
 from tillwatch.risk.signals import NO_SIGNALS, checkout_signals
 from tillwatch.settings import Settings
-from tillwatch.sources.folders import Folder, materialize
+from tillwatch.sources.folders import Folder
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.tables import AppendTable, UpsertTable
 
@@ -43,23 +46,23 @@ class LiveScores(StreamJob):
             no_counts = {name: F.lit(0).cast("bigint") for name in NO_SIGNALS}
             self.scores.seed(self._scored(metrics.withColumns({**no_counts, "has_burst": F.lit(False)})))
 
+    @classmethod
+    def for_shop(cls, folder: Folder, shop: Shop) -> Self:
+        return cls(folder, shop.metrics, shop.settings)
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        day = F.col("event_at").cast("date").alias("day")
-        return stream.where(is_attributable()).select(
-            "checkout_id", "customer_id", "event_at", "latitude", "longitude", day
-        )
+        return attributable(stream, "latitude", "longitude").withColumn("day", F.col("event_at").cast("date"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._history.append(batch_id, batch)
-        changes = self._signal_changes(arrived, self._history.read(before=batch_id))
-        customers = self.scores.read(before=batch_id, keys=arrived).select(self._facts).join(changes, "customer_id")
-        updated = customers.withColumns(
-            {
-                **{name: F.col(name) + F.col(f"change.{name}") for name in _ADDITIVE},
-                **{name: F.greatest(name, f"change.{name}") for name in _PEAKS},
-            }
-        )
-        self.scores.upsert(batch_id, self._scored(updated))
+        limits = self.settings.patterns
+        arrived, history = self._history.append(batch_id, batch), self._history.read(before=batch_id)
+        if history is None:
+            self._rescore(batch_id, arrived, checkout_signals(arrived, limits))
+            return
+        with cached(self._nearby(arrived, history)) as nearby:
+            with_arrivals = checkout_signals(stack([nearby, arrived]), limits)
+            minus_without = checkout_signals(nearby, limits).withColumns({name: -F.col(name) for name in _ADDITIVE})
+            self._rescore(batch_id, arrived, stack([with_arrivals, minus_without]))
 
     def result(self) -> DataFrame:
         return self.scores.read().select(*SCORE_COLUMNS)
@@ -67,29 +70,29 @@ class LiveScores(StreamJob):
     def _scored(self, facts: DataFrame) -> DataFrame:
         return assess(facts, self.settings, utc_now()).select(*self._facts, *SCORE_COLUMNS[1:], "analyzed_at")
 
-    def _signal_changes(self, arrived: DataFrame, history: DataFrame | None) -> DataFrame:
-        """Per customer, a struct `change` with the growth of each additive signal and the local peaks."""
-        limits = self.settings.patterns
-        if history is None:
-            terms = checkout_signals(arrived, limits)
-        else:
-            nearby = materialize(self._nearby(arrived, history))
-            before = checkout_signals(nearby, limits).withColumns({name: -F.col(name) for name in _ADDITIVE})
-            terms = stack([checkout_signals(stack([nearby, arrived]), limits), before])
+    def _rescore(self, batch_id: int, arrived: DataFrame, signal_changes: DataFrame) -> None:
+        """Fold rows of signals into the stored signals of the batch's customers, and store their new scores."""
         sums, peaks = (F.sum(name).alias(name) for name in _ADDITIVE), (F.max(name).alias(name) for name in _PEAKS)
-        return terms.groupBy("customer_id").agg(F.struct(*sums, *peaks).alias("change"))
+        changes = signal_changes.groupBy("customer_id").agg(F.struct(*sums, *peaks).alias("change"))
+        customers = self.scores.read(before=batch_id, keys=arrived).select(self._facts).join(changes, "customer_id")
+        updated = customers.withColumns(
+            {
+                **{name: F.col(name) + F.col(f"change.{name}") for name in _ADDITIVE},
+                **{name: F.greatest(name, f"change.{name}") for name in _PEAKS},
+            }
+        )
+        self.scores.upsert(batch_id, self._scored(updated))
 
     def _nearby(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
         """The stored checkouts of the same customers on the days that a new one's trips and bursts can touch."""
-
-        def customer_day() -> Column:
-            # A collision only brings in another whole day, which counts the same before and after.
-            return F.xxhash64("customer_id", "day").alias("customer_day")
-
+        # A collision only brings in another whole day, which counts the same with and without the arrivals.
+        customer_day = F.xxhash64("customer_id", "day").alias("customer_day")
         reach = ceil(max(self.settings.patterns.burst_hours, self.settings.patterns.travel_hours) / 24)
-        around = arrived.withColumn("day", F.explode(F.array(*(F.date_add("day", n) for n in range(-reach, reach + 1)))))
+        days_in_reach = F.array(*(F.date_add("day", offset) for offset in range(-reach, reach + 1)))
+        around = arrived.withColumn("day", F.explode(days_in_reach))
+
         # The list is bounded by the calendar, and as a filter it lets Parquet skip the files of other days.
         days = [F.date_from_unix_date(F.lit(day)) for (day,) in around.select(F.unix_date("day")).distinct().collect()]
-        candidates = history.where(F.col("day").isin(days)).select("*", customer_day())
-        wanted = around.select(customer_day()).distinct()
+        candidates = history.where(F.col("day").isin(days)).select("*", customer_day)
+        wanted = around.select(customer_day).distinct()
         return lookup(candidates, wanted, "customer_day", spread_by="checkout_id", how="left_semi").drop("customer_day")
