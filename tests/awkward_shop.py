@@ -6,6 +6,7 @@ broken on purpose.
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 import re
@@ -94,7 +95,11 @@ def _raw_orders(pick) -> list[dict]:
                 "created_at": None if day is None else START + timedelta(days=day, hours=2),
             }
         )
-    return lines
+    reloaded = [line for line in lines if line["cart_id"] in (3, 101) and line["created_at"]]
+    return lines + [
+        {**line, "order_id": 1000 + number, "created_at": line["created_at"] + timedelta(hours=1)}
+        for number, line in enumerate(reloaded)
+    ]
 
 
 def _checkouts(pick) -> list[dict]:
@@ -107,6 +112,7 @@ def _checkouts(pick) -> list[dict]:
         latitude, longitude = pick(PLACES)
         row = {
             "checkout_id": checkout_id,
+            "cart_id": checkout_id % 900 or None,
             "customer_id": customer,
             "event_at": pick([at] * 60 + [None, None, datetime(9999, 12, 30)]),
             "received_at": at + pick(DELAYS),
@@ -190,15 +196,38 @@ def _responses(pick) -> list[dict]:
     return rows
 
 
+def _task_runs() -> list[dict]:
+    figures = itertools.product([None, -0.25, 0.0, 0.5, 1.0, 2.675, 15.0, 15.01], [None, -3, 0, 200, 10_000])
+    runs = [
+        {
+            "log_id": number,
+            "task_id": "load",
+            "logged_at": START,
+            "execution_time_minutes": minutes,
+            "records_processed": records,
+        }
+        for number, (minutes, records) in enumerate(figures)
+    ]
+    return runs + runs[:7]
+
+
+def _job_costs() -> list[dict]:
+    bills = itertools.product(_money(None, "0", "0.0001", "-0.0001", "1", "999999.9999"), [None, 0, 3, 200, -7])
+    return [
+        {
+            "cost_id": number,
+            "job_name": "load",
+            "execution_date": START + timedelta(days=number * number),
+            "cost_usd": cost,
+            "records_processed": records,
+        }
+        for number, (cost, records) in enumerate(bills)
+    ]
+
+
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every input table."""
     pick = random.Random(seed).choice
-    runs = [
-        {"log_id": 10 * i + j, "task_id": "load", "logged_at": START, "execution_time_minutes": m, "records_processed": r}
-        for i, m in enumerate([None, -0.25, 0.0, 0.5, 1.0, 2.675, 15.0, 15.01])
-        for j, r in enumerate([None, -3, 0, 200, 10_000])
-    ]
-    bills = [(c, r) for c in _money(None, "0", "0.0001", "-0.0001", "1", "999999.9999") for r in (None, 0, 3, 200, -7)]
     return {
         "api_responses": _responses(pick),
         "api_users": _users(pick),
@@ -215,9 +244,6 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             }
             for case_id in range(80)
         ],
-        "task_runs": runs + runs[:7],
-        "job_costs": [
-            {"cost_id": number, "job_name": "load", "execution_date": START, "cost_usd": cost, "records_processed": count}
-            for number, (cost, count) in enumerate(bills)
-        ],
+        "task_runs": _task_runs(),
+        "job_costs": _job_costs(),
     }

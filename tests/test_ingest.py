@@ -6,7 +6,10 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tillwatch.errors import EmptyInput
 from tillwatch.ingest import flatten, jobs, responses
 from tillwatch.ingest.files import read_page_files
 from tillwatch.monitoring.journal import Journal
@@ -58,6 +61,8 @@ def test_without_a_usable_response_only_the_cart_extract_fails(spark, store, tmp
     assert [entry.status for entry in Journal.of(store).entries()] == ["success", "failed"]
     (quarantined,) = store.read("quarantined_carts_responses").collect()
     assert quarantined.problem == "malformed_json" and "maria" not in str(quarantined)
+    with pytest.raises(EmptyInput):
+        jobs.ingest_carts(spark, data_dir, strict=True)
 
 
 def test_page_files_are_numbered_by_the_time_they_were_saved(spark, tmp_path):
@@ -124,6 +129,13 @@ def test_upserting_the_same_users_again_changes_nothing(spark, store, awkward_di
     assert_same_rows(rows_of(again.drop("change_type")), rows_of(first.drop("change_type")))
 
 
+def test_a_masked_table_stays_masked_through_an_upsert(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path, api_users=[{"doc_seq": 1, "id": 1, "email": "maria@shop.example"}])
+    jobs.load_raw_customers(spark, data_dir, store.folder.path, Settings())
+    merged = jobs.upsert_customers(spark, data_dir, store.folder.path, settings=Settings())
+    assert merged.select("email", "change_type").collect() == [("m***a@shop.example", "unchanged")]
+
+
 def test_merging_keeps_untouched_lines_and_can_be_repeated(spark, store, awkward_dir):
     first = jobs.merge_orders(spark, awkward_dir, store.folder.path)
     lines = rows_of(store.read("raw_orders"))

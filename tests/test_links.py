@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import run_sql
 from tillwatch.operators import graph
+from tillwatch.plain_sql import statement
 from tillwatch.risk import jobs
 
 
@@ -48,9 +50,12 @@ def memberships(spark):
     return lambda rows: spark.createDataFrame(rows, "member bigint, shared string")
 
 
-@pytest.mark.parametrize("shop", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_linked_accounts(spark, request, shop):
-    data_dir = request.getfixturevalue(shop)
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def account_groups(data_dir: str) -> set[frozenset[int]]:
     shared = [
         (row["customer_id"], ("device", row["device_token"]))
         for row in run_sql(data_dir, "FROM checkouts SEMI JOIN raw_customers USING (customer_id)")
@@ -63,13 +68,29 @@ def test_linked_accounts(spark, request, shop):
             shared.append((row["customer_id"], ("email", email)))
         if len(phone) >= 7 and int(phone):
             shared.append((row["customer_id"], ("phone", phone)))
-    expected = [(member, min(group), len(group)) for group in groups(shared) for member in group]
+    return groups(shared)
+
+
+def test_linked_accounts(spark, data_dir):
+    expected = [(member, min(group), len(group)) for group in account_groups(data_dir) for member in group]
     assert sorted(jobs.linked_accounts(spark, data_dir).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("shop", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_fraud_proximity(spark, request, shop):
-    data_dir = request.getfixturevalue(shop)
+def test_fraud_rings(spark, data_dir):
+    dossiers = {row["customer_id"]: row for row in run_sql(data_dir, statement("customer_dossiers"))}
+    confirmed = {row["customer_id"] for row in run_sql(data_dir, "FROM fraud_cases WHERE is_fraud")}
+    expected = []
+    for group in account_groups(data_dir):
+        scored = [dossiers[member] for member in group & dossiers.keys()]
+        alarming = sum(each["risk_level"] in ("high", "critical") for each in scored)
+        if len(group) > 1 and (alarming or group & confirmed):
+            highest = max((each["composite_risk_score"] for each in scored), default=None)
+            spent = sum(each["total_spent"] for each in scored if each["customer_id"] not in confirmed)
+            expected.append((min(group), len(group), len(group & confirmed), alarming, highest, spent))
+    assert sorted(jobs.fraud_rings(spark, data_dir).collect()) == sorted(expected)
+
+
+def test_fraud_proximity(spark, data_dir):
     uses = run_sql(data_dir, "FROM checkouts WHERE customer_id IS NOT NULL AND device_token <> ''")
     confirmed = {row["customer_id"] for row in run_sql(data_dir, "FROM fraud_cases WHERE is_fraud")}
     expected = search([(row["customer_id"], row["device_token"]) for row in uses], confirmed)
@@ -99,3 +120,12 @@ def test_a_component_too_large_for_one_task_goes_on_by_hops(spark, memberships):
         memberships(rows), spark.createDataFrame(zip(seeds), "member bigint"), long_chain_hops=1, task_memberships=20
     )
     assert sorted(nearest.collect()) == sorted((member, *best) for member, best in search(rows, seeds).items())
+
+
+def test_a_long_chain_beyond_a_crowd_takes_no_job_per_link(spark, memberships, monkeypatch):
+    rows = chain(range(3)) + [(member, "kiosk") for member in (1, *range(100, 300))] + chain(range(299, 330))
+    next_level = Mock(wraps=graph._next_level)
+    monkeypatch.setattr(graph, "_next_level", next_level)
+    nearest = graph.nearest_seeds(memberships(rows), spark.range(1).toDF("member"), 2, task_memberships=100)
+    assert sorted(nearest.collect()) == sorted((member, *best) for member, best in search(rows, [0]).items())
+    assert next_level.call_count == 4

@@ -74,7 +74,7 @@ def test_thousands_of_cuts_as_on_a_large_cluster(spark, skewed):
 
 
 @pytest.mark.parametrize(("copied", "copies", "merged_first"), [("id % 50 = 0", 2, False), ("id = 6", 15_000, True)])
-def test_copies_are_dropped_and_a_flood_of_them_is_merged_before_the_shuffle(skewed, plan, copied, copies, merged_first):
+def test_copies_are_dropped_and_a_flood_of_them_is_merged_first(skewed, plan, copied, copies, merged_first):
     with_copies = skewed.withColumn("copy", F.expr(f"explode(sequence(1, if({copied}, {copies}, 1)))")).drop("copy")
     sliced = SlicedTable.cut(with_copies, "key", ["instant", "id"], distinct=True)
     assert sliced.rows.drop(SLICE).orderBy("id").collect() == skewed.orderBy("id").collect()
@@ -101,7 +101,8 @@ def test_running_sums_over_a_whole_table(skewed):
 def test_lookup_equals_a_plain_join(spark, skewed, how):
     rows = skewed.withColumn("key", F.when(F.col("id") % 7 > 0, F.col("key")))
     names = spark.range(0, 3000, 2).selectExpr("int(id) AS key", "string(id) AS name")
-    assert_same_rows(rows_of(lookup(rows, names, "key", spread_by="id", how=how)), rows_of(rows.join(names, "key", how)))
+    salted = lookup(rows, names, "key", spread_by="id", how=how)
+    assert_same_rows(rows_of(salted), rows_of(rows.join(names, "key", how)))
 
 
 def test_lookup_spreads_hot_and_null_keys(spark, skewed):

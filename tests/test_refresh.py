@@ -13,7 +13,7 @@ import pytest
 from tests.awkward_shop import page
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 from tillwatch import cli
-from tillwatch.errors import GateClosed
+from tillwatch.errors import ConstraintsViolated, GateClosed
 from tillwatch.monitoring.efficiency import rate_runs
 from tillwatch.plans.jobs import REFRESHED_TABLES
 from tillwatch.plans.refresh import refresh
@@ -149,6 +149,15 @@ def test_a_restart_meets_the_failed_check_again(spark, landed, tmp_path, script)
     assert calls == {"ingest": 1, "load": 1, "quality_gate": 2}
 
 
+def test_views_are_published_only_after_every_test_has_passed(spark, landed, store, script):
+    _, errors = script
+    errors["mart_tests"] = [ConstraintsViolated("failed")]
+    store.replace("customer_segmentation", spark.range(41))
+    command = ["refresh", landed, store.folder.path, "--database", "refresh_test"]
+    assert (cli.main(command), spark.catalog.databaseExists("refresh_test")) == (1, False)
+    assert (cli.main(command), spark.table("refresh_test.customer_segmentation").count()) == (0, 41)
+
+
 def test_only_an_unfinished_run_on_the_same_inputs_and_settings_is_resumed(spark, tmp_path, script):
     data_dir = documents(tmp_path / "input")
 
@@ -167,7 +176,8 @@ def test_reports_and_sql_are_served_from_the_stored_marts(uninterrupted, tmp_pat
     empty = [name for name in REPORTS if not stored_report(uninterrupted.store, name).collect()]
     assert empty == ["report_top_risk", "report_high_risk", "report_vip_at_risk"]
 
-    assert cli.main(["sql", output, "SELECT full_name FROM high_value_customers JOIN stg_orders USING (customer_id)"]) == 0
+    query = "SELECT full_name FROM high_value_customers JOIN stg_orders USING (customer_id)"
+    assert cli.main(["sql", output, query]) == 0
     assert "M*** L***" in capsys.readouterr().out
     assert cli.main(["report", "dash_lifecycle", output, "--save", str(tmp_path / "csv"), "--format", "csv"]) == 0
     assert "1 - New,1,2500.50,1" in "".join(file.read_text() for file in (tmp_path / "csv").glob("*.csv"))

@@ -108,10 +108,9 @@ def test_the_level_goes_by_the_unrounded_score(assessed):
 def test_an_unscored_customer_is_low_risk_and_not_in_the_fraud_mart(assessed):
     scored = assessed({"total_spent": Decimal(2500)})
     customers = marts.with_scores(scored.select("customer_id", *HARMLESS), scored.limit(0))
-    assert marts.customer_segmentation(customers).select("risk_level", "fraud_risk_score", "is_high_risk").collect() == [
-        ("low", 0, 0)
-    ]
-    assert marts.high_value_customers(customers).select("risk_level", "retention_status").collect() == [("low", "Stable")]
+    segmentation, big_spenders = marts.customer_segmentation(customers), marts.high_value_customers(customers)
+    assert segmentation.select("risk_level", "fraud_risk_score", "is_high_risk").collect() == [("low", 0, 0)]
+    assert big_spenders.select("risk_level", "retention_status").collect() == [("low", "Stable")]
     assert marts.fraud_analytics(customers).isEmpty()
 
 
@@ -125,8 +124,8 @@ def test_optional_corrections(assessed):
 
 def test_a_burst_may_last_exactly_one_window(table):
     def run(customer: int, last: timedelta) -> list[dict]:
-        times = [NOON] * 4 + [NOON + last]
-        return [{"checkout_id": 10 * customer + n, "customer_id": customer, "event_at": at} for n, at in enumerate(times)]
+        times = enumerate([NOON] * 4 + [NOON + last], start=10 * customer)
+        return [{"checkout_id": number, "customer_id": customer, "event_at": at} for number, at in times]
 
     checkouts = table("checkouts", run(1, timedelta(hours=24)) + run(2, timedelta(hours=24, microseconds=1)) * 2)
     assert patterns.high_velocity(checkouts).select("checkout_id", "checkouts_24h").collect() == [(14, 5)]

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from tillwatch import cli
 from tillwatch.sources.folders import work_folder
 from tillwatch.streaming.tables import AppendTable, UpsertTable
 
@@ -41,6 +42,23 @@ def test_replacing_removes_nothing(spark, store):
     assert store.read("numbers").dtypes == [("id", "bigint")]
 
 
+def test_only_replaced_contents_are_listed_as_superseded(spark, store, capsys):
+    store.replace("numbers", spark.range(3))
+    earlier = store.location("numbers")
+    store.replace_all({"numbers": spark.range(4), "others": spark.range(5)})
+    assert cli.main(["superseded", store.folder.path]) == 0
+    assert capsys.readouterr().out.split() == [earlier]
+
+
+def test_a_published_view_shows_new_content_only_once_it_is_published_again(spark, store):
+    store.replace("numbers", spark.range(3))
+    store.publish_views("views_test")
+    store.replace("numbers", spark.range(0))
+    assert spark.table("views_test.numbers").count() == 3
+    store.publish_views("views_test")
+    assert spark.table("views_test.numbers").count() == 0
+
+
 def test_a_record_is_never_overwritten(store):
     store.folder.write_record("note.json", {"try": 1})
     with pytest.raises(FileExistsError):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tillwatch import cli
 from tillwatch.plain_sql import statement
 from tillwatch.plans.shop import Shop
 from tillwatch.session import run_together
@@ -74,7 +76,8 @@ def test_every_job_survives_a_stop_between_writing_a_batch_and_committing_it(spa
 
     jobs = dict(zip(makers, run_together(spark, (partial(stop_and_resume, name) for name in makers))))
 
-    late = run_sql(awkward_dir, "FROM checkouts WHERE customer_id NOT NULL AND received_at > event_at + INTERVAL 1 HOUR")
+    is_late = "customer_id NOT NULL AND received_at > event_at + INTERVAL 1 HOUR"
+    late = run_sql(awkward_dir, f"FROM checkouts WHERE {is_late}")
     for name in ("stream_high_velocity", "stream_impossible_travel", "stream_amount_spike"):
         assert_same_rows(rows_of(jobs[name].late.read()), late)
     (summary,) = run_sql(awkward_dir, statement("transform_summary"))
@@ -97,3 +100,20 @@ def test_a_late_checkout_can_lower_a_score(spark, store, awkward_dir, deliver):
     (travelled,) = deliver(job, checkout(1, 11, 11), checkout(3, 13, 13, longitude=10)).collect()
     (explained,) = deliver(job, checkout(2, 11.5, 90, longitude=5), checkout(1, 11, 11)).collect()
     assert travelled.geographic_risk > quiet.geographic_risk == explained.geographic_risk
+
+
+def test_a_flood_of_copies_is_kept_once_for_rescoring(spark, store, awkward_dir, deliver):
+    job = LiveScores(store.folder, Shop(spark, awkward_dir).metrics)
+    deliver(job, *[checkout(1, 11, 11)] * 500)
+    assert job.history.read().count() == 1
+
+
+def test_the_command_line_catches_up_with_landed_files(table, empty_dir, tmp_path, capsys):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "totals")
+    line = {"customer_id": 1, "quantity": 1, "price": Decimal(200), "line_total": Decimal(200)}
+    shown = []
+    for carts in ([10], [10, 11]):
+        table("raw_orders", [{**line, "cart_id": cart} for cart in carts]).write.mode("append").parquet(landing)
+        assert cli.main(["stream", "customer_metrics", empty_dir, landing, output]) == 0
+        shown.append(capsys.readouterr().out.replace(" ", ""))
+    assert "|1|1|200.00|1|new|" in shown[0] and "|1|2|600.00|3|regular|" in shown[1]

@@ -11,13 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.errors import EmptyInput, reported
 from tillwatch.functions.clock import utc_now
 from tillwatch.functions.geo import sales_region
 from tillwatch.ingest import flatten, load, merge, privacy, responses
-from tillwatch.monitoring.journal import FAILED, SUCCESS, Journal
-from tillwatch.operators.caching import cached
+from tillwatch.ingest.responses import CARTS, ENDPOINTS, USERS
+from tillwatch.monitoring.journal import Journal
 from tillwatch.operators.totals import stack
-from tillwatch.settings import BUSINESS_DATE, Settings
+from tillwatch.settings import BUSINESS_DATE, UNMASKED, Settings
 from tillwatch.sources.folders import materialize
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
@@ -26,71 +27,92 @@ logger = logging.getLogger(__name__)
 
 
 def ingest_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read landed user pages into typed documents. If no response is usable, warn and go on."""
-    return _ingest(spark, data_dir, output_dir, responses.USERS, required=False)
-
+    """Parse the feed's user pages, so that one broken or repeated response never spoils an extract.
+
+    Returns one nested row per document of each page's last usable response, stored as `api_users` and not yet
+    masked. Unusable responses are quarantined with their reason; if all are, the job only warns.
+    """
+    store = TableStore.for_job(spark, "ingest_users", output_dir)
+    with Journal.of(store).task("ingest_users") as entry:
+        users, entry.records = load.replace_documents(store, read_table(spark, data_dir, "api_responses"), USERS)
+        if not entry.records:
+            logger.warning("no user response is usable")
+    return users
 
-def ingest_carts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read landed cart pages into typed documents. If no response is usable, record the extract as failed."""
-    return _ingest(spark, data_dir, output_dir, responses.CARTS, required=True)
 
+def ingest_carts(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Parse the feed's cart pages into one row per cart, with its products as a list.
 
-def _ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None, endpoint: responses.Endpoint, required: bool
-) -> DataFrame:
-    job = f"ingest_{endpoint.name}"
-    store = TableStore.for_job(spark, job, output_dir)
-    parsed = responses.parse_pages(read_table(spark, data_dir, "api_responses"), endpoint)
-    with Journal.of(store).task(job) as entry, cached(parsed) as pages:
-        entry.records = pages.where(F.col("problem").isNull()).count()
-        documents, _ = store.replace_all(
-            {
-                f"api_{endpoint.name}": responses.documents(pages),
-                f"quarantined_{endpoint.name}_responses": responses.unusable(pages),
-            }
-        ).values()
+    Pages count as in `ingest_users`, and the documents are stored as `api_carts`. Without carts there is
+    nothing to analyse, so if no response is usable the journal records a failure, which `strict` also raises.
+    """
+    store = TableStore.for_job(spark, "ingest_carts", output_dir)
+    with reported(strict), Journal.of(store).task("ingest_carts") as entry:
+        carts, entry.records = load.replace_documents(store, read_table(spark, data_dir, "api_responses"), CARTS)
         if not entry.records:
-            entry.status, entry.message = FAILED if required else SUCCESS, f"no usable {endpoint.name} response"
-            logger.log(logging.ERROR if required else logging.WARNING, entry.message)
-    return documents
+            raise EmptyInput("no cart response is usable")
+    return carts
 
 
 def ingest_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sum up an extract per endpoint, and record how long that took."""
+    """Show at a glance whether an extract is complete enough to load.
+
+    Returns a row each for users and carts, with the responses that failed, the pages that never got a usable
+    answer and the documents that came. The journal records how long the parse took.
+    """
     store = TableStore.for_job(spark, "ingest_summary", output_dir)
     landed = read_table(spark, data_dir, "api_responses")
     with Journal.of(store).task("ingest_summary"):
-        pages = (responses.parse_pages(landed, endpoint) for endpoint in responses.ENDPOINTS)
+        pages = (responses.parse_pages(landed, endpoint) for endpoint in ENDPOINTS)
         return store.replace("ingest_summary", responses.extract_summary(*pages))
 
 
 def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the responses that ingestion sets aside, with the reason and whether the page must be fetched again."""
+    """Tell whoever runs the feed which responses failed, why, and which pages to fetch again.
+
+    Returns one row per unusable response; `needs_refetch` is true if no other attempt at its page worked.
+    """
     landed = read_table(spark, data_dir, "api_responses")
-    pages = (responses.parse_pages(landed, endpoint).drop("documents") for endpoint in responses.ENDPOINTS)
+    pages = (responses.parse_pages(landed, endpoint).drop("documents") for endpoint in ENDPOINTS)
     return responses.failed_attempts(materialize(stack(pages)))
 
 
 def mask_users(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Hash each user document's email and mask its email, phone and names."""
+    """Make user documents safe to show to analysts: names, emails and phones are masked.
+
+    Returns one row per document. `email_hash` is a salted pseudonym of the real email, so that a person's
+    records can still be joined. `settings.masking` holds the salt and the switch.
+    """
     users = privacy.masked_users(read_table(spark, data_dir, "api_users"), settings.masking)
     return users.select("doc_seq", "id", "email_hash", "email", "phone", "first_name", "last_name")
 
 
 def mask_addresses(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Hide the house number of every stored street address."""
+    """Blank out the house number in each customer's address, which leaves the street but not the door.
+
+    Returns one row per stored customer.
+    """
     return privacy.masked_addresses(read_table(spark, data_dir, "raw_customers"), settings.masking)
 
 
 def region_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user document the sales region of its country."""
+    """Show which sales region each user's orders will be booked to.
+
+    Returns one row per user document. Only exact country names match, so the rows in OTHER reveal misspellings.
+    """
     users = read_table(spark, data_dir, "api_users").select("doc_seq", "id", "address.country")
     return users.withColumn("region", sales_region(F.col("country")))
 
 
-def load_raw_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the raw customer table from the user documents; without any, leave it as it is."""
-    users = read_table(spark, data_dir, "api_users")
+def load_raw_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = UNMASKED
+) -> DataFrame:
+    """Rebuild `raw_customers` from each user's newest document, flattened and without full account numbers.
+
+    Returns the new table. Documents without an id go to `quarantined_users`. An empty input more likely means a
+    broken feed than a shop without customers, so it leaves the earlier table in place.
+    """
+    users = privacy.protected_users(read_table(spark, data_dir, "api_users"), settings.masking)
     if users.isEmpty():
         logger.warning("no user documents; raw_customers is left as it is")
         return flatten.customer_rows(users)
@@ -99,7 +121,11 @@ def load_raw_customers(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def load_raw_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the raw order table from the cart documents; without carts or users, leave it as it is."""
+    """Rebuild `raw_orders` with one priced line per product of each cart, booked to the buyer's region.
+
+    Returns the new table. Lines of unknown users and lines whose amounts don't fit their columns go to
+    `quarantined_lines`, and their numbers are logged. Without carts or users the earlier table stays.
+    """
     users, carts = read_table(spark, data_dir, "api_users"), read_table(spark, data_dir, "api_carts")
     if users.isEmpty() or carts.isEmpty():
         logger.warning("no user or no cart documents; raw_orders is left as it is")
@@ -109,22 +135,36 @@ def load_raw_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cart lines that a load drops because their customer is missing or unknown."""
+    """Find the cart lines that cannot be loaded until their buyer's document turns up.
+
+    Returns one row per line; `reason` says whether the cart names no user or an unknown one.
+    """
     orphans = _cart_lines(spark, data_dir).where(F.col("region").isNull())
     return orphans.select("doc_seq", "line_no", "cart_id", "customer_id", "product_id", "reason")
 
 
 def transform_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every document and line of a load: saved, defaulted, orphaned or rejected."""
+    """Balance the books of a load, to prove that no line vanished on the way.
+
+    Returns one row of counts, in which the orphaned, rejected and saved lines add up to all lines.
+    """
     return flatten.load_summary(read_table(spark, data_dir, "api_users"), read_table(spark, data_dir, "api_carts"))
 
 
 def upsert_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = BUSINESS_DATE,
+    settings: Settings = UNMASKED,
 ) -> DataFrame:
-    """Merge the user documents into the stored customers, and say what happened to each."""
+    """Apply a delivery of user documents to `raw_customers`, keeping the customers that it doesn't mention.
+
+    Returns the merged table, with each row marked inserted, updated or unchanged. The first run starts from the
+    input table and later ones from `output_dir`. Turn masking on if the stored table is masked.
+    """
     store = TableStore.for_job(spark, "upsert_customers", output_dir)
-    users = read_table(spark, data_dir, "api_users")
+    users = privacy.protected_users(read_table(spark, data_dir, "api_users"), settings.masking)
     merged = merge.merged_customers(_stored(store, data_dir, "raw_customers"), users, run_time)
     tables = {"raw_customers": merged, "quarantined_users": load.users_without_id(users)}
     return store.replace_all(tables)["raw_customers"]
@@ -133,7 +173,11 @@ def upsert_customers(
 def merge_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = BUSINESS_DATE
 ) -> DataFrame:
-    """Merge new and amended carts into the stored order lines, and sum up each cart of the result."""
+    """Apply a delivery of carts to `raw_orders`; an amended cart replaces all of its stored lines.
+
+    Returns one row per cart of the merged table, marked inserted, replaced or unchanged. Carts without an id or
+    a known buyer are listed in `skipped_carts`. Merging a delivery twice changes no total.
+    """
     store = TableStore.for_job(spark, "merge_orders", output_dir)
     stored = _stored(store, data_dir, "raw_orders").drop("doc_seq", "line_no")
     taken, skipped = merge.sort_carts(

@@ -1,4 +1,4 @@
-"""Fully refreshing the raw customer and order tables."""
+"""Fully refreshing the document tables and the raw customer and order tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import moment
-from tillwatch.ingest import flatten
+from tillwatch.ingest import flatten, responses
 from tillwatch.ingest.privacy import without_account_numbers
 from tillwatch.operators.caching import cached
 from tillwatch.sources.store import TableStore
@@ -38,6 +38,14 @@ def users_without_id(users: DataFrame) -> DataFrame:
     return without_account_numbers(users.where(F.col("id").isNull())).withColumn("reason", F.lit("missing_id"))
 
 
+def replace_documents(store: TableStore, landed: DataFrame, endpoint: responses.Endpoint) -> tuple[DataFrame, int]:
+    """Replace an endpoint's documents and quarantined responses; return the former and the usable responses' count."""
+    with cached(responses.parse_pages(landed, endpoint)) as pages:
+        documents = store.replace(f"api_{endpoint.name}", responses.documents(pages))
+        store.replace(f"quarantined_{endpoint.name}_responses", responses.unusable(pages))
+        return documents, pages.where(F.col("problem").isNull()).count()
+
+
 def replace_customers(store: TableStore, users: DataFrame, run_time: datetime) -> DataFrame:
     """Replace `raw_customers` and `quarantined_users`, and return the former."""
     tables = {"raw_customers": stamped_customers(users, run_time), "quarantined_users": users_without_id(users)}
@@ -47,9 +55,8 @@ def replace_customers(store: TableStore, users: DataFrame, run_time: datetime) -
 def replace_orders(store: TableStore, carts: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:
     """Replace `raw_orders` and `quarantined_lines`, and return the former."""
     with cached(flatten.cart_lines(flatten.with_regions(carts, customers))) as lines:
-        counts = lines.agg(*flatten.line_counts()).first()
-        tables = {"raw_orders": stamped_orders(lines, run_time), "quarantined_lines": flatten.set_aside(lines)}
-        orders = store.replace_all(tables)["raw_orders"]
+        orders = store.replace("raw_orders", stamped_orders(lines, run_time))
+        counts = store.replace("quarantined_lines", flatten.set_aside(lines)).agg(*flatten.line_counts()).first()
     if counts.orphan_lines or counts.rejected_lines:
         logger.warning("quarantined %d orphan and %d rejected lines", counts.orphan_lines, counts.rejected_lines)
     return orders

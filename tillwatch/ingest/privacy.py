@@ -23,6 +23,11 @@ def without_account_numbers(users: DataFrame) -> DataFrame:
     return users.withColumn("bank", bank.withField("iban", F.substring("bank.iban", 1, 2)))
 
 
+def protected_users(users: DataFrame, masking: Masking) -> DataFrame:
+    """User documents as they may be stored: never with full account numbers, and masked if masking is on."""
+    return masked_users(without_account_numbers(users), masking)
+
+
 def masked_addresses(customers: DataFrame, masking: Masking = Masking()) -> DataFrame:
     """Each customer's street address, without its house number if masking is on."""
     address = F.col("full_address")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,17 @@ _QUALITY = "model_path string, test_customers bigint, test_fraudulent bigint, mo
 _CLUSTER_MODEL = "axes array<string>, means array<double>, scales array<double>, centres array<array<double>>"
 
 
-def fraud_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a fraud model on decided cases and give every customer a probability.
+def fraud_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: datetime = classifier.TEST_FROM
+) -> DataFrame:
+    """Learn from investigators' verdicts what fraud looks like, and give every customer a probability.
 
-    The model is saved under `models/`, and `fraud_model_quality` holds its test result beside the rules'.
+    Cases decided before `test_from` train the model, and later ones test it. It is saved under `models/`, and
+    the table `fraud_model_quality` holds its test result beside that of the rule score.
     """
     shop, store = Shop(spark, data_dir), TableStore.for_job(spark, "fraud_classifier", output_dir)
     model_path = (store.folder / "models" / f"fraud-{uuid4().hex}").path
-    customers = materialize(classifier.examples(shop.assessed, shop.table("fraud_cases")))
+    customers = materialize(classifier.examples(shop.assessed, shop.table("fraud_cases"), test_from))
     scored = classifier.train_and_score(customers, model_path)
     stored = store.replace(
         "fraud_probabilities", scored.select("customer_id", "data_split", "label", "fraud_probability", "rule_score")
@@ -40,13 +44,20 @@ def fraud_classifier(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def learned_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn weights for the six risk dimensions from decided cases, to compare with the hand-set ones."""
+    """Check the hand-set weights against the evidence, by regressing verdicts on the six dimension scores.
+
+    Returns the intercept and a coefficient per dimension, or nothing unless both verdicts occur.
+    """
     shop = Shop(spark, data_dir)
     return weights.fit_weights(shop.assessed, shop.table("fraud_cases"), shop.settings.weights)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn five behavioural segments beside the rule-based ones, and save the model as `cluster_model`."""
+    """Let the data suggest five groups of buyers, as a second opinion on the fixed segments.
+
+    Returns each customer's cluster and distance from its centre. Scaling and centres are saved as
+    `cluster_model`.
+    """
     customers, model = clusters.cluster(Shop(spark, data_dir).metrics)
     saved = literal_table(spark, [(list(BUYING_AXES), model.means, model.scales, model.centres)], _CLUSTER_MODEL)
     TableStore.for_job(spark, "customer_clusters", output_dir).replace("cluster_model", saved)
@@ -54,5 +65,9 @@ def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def customer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each customer lies from typical behaviour, to catch what the fixed rules miss."""
+    """Find customers whose mix of orders, spend and pace is rare, which needs neither rules nor verdicts.
+
+    Returns each customer's squared Mahalanobis distance from the mean, and whether it is far enough to look
+    into.
+    """
     return anomalies.anomaly_scores(feature_rows(Shop(spark, data_dir).assessed))

@@ -11,48 +11,75 @@ from tillwatch.sources.store import TableStore
 
 
 def stg_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and type the raw customers that have a plausible email, and expose them as a view."""
+    """Give later models customers whose names, places, phones and birth dates are written one way.
+
+    Returns one row per customer whose email has an '@', also registered as a view of the same name.
+    """
     return _exposed(Shop(spark, data_dir).profiles, "stg_customer_profiles")
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep and clean the valid order lines, and expose them as a view."""
+    """Give later models only the lines that are real sales, with categories spelled one way.
+
+    Returns each line with a customer and a positive quantity and price, also as a view of the same name. The
+    total that its figures give stands beside the stored one.
+    """
     return _exposed(Shop(spark, data_dir).orders, "stg_orders")
 
 
 def stg_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each customer's totals, segment, completeness and activity score, and expose them as a view."""
+    """Condense each profile and its orders into the figures that scoring, marts and reports all build on.
+
+    Returns one row per profile, with zeros for those who never bought, also as a view of the same name.
+    """
     return _exposed(Shop(spark, data_dir).metrics, "stg_customer_metrics")
 
 
 def order_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the orders of every buyer, including those without a usable profile."""
+    """Total the orders of every buyer, which shows the revenue that the metrics miss for want of a profile.
+
+    Returns one row per customer id with a sale.
+    """
     return staging.order_totals(Shop(spark, data_dir).orders)
 
 
 def customer_segmentation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Replace the segmentation mart: metrics, risk, value tier, frequency and monetary fifths, and flags."""
+    """Rebuild the mart from which marketing picks its audiences.
+
+    Returns the stored mart: every customer with their metrics, fraud risk, value tier, and fifths by orders and
+    by spend, 1 being the best.
+    """
     return _replaced(Shop(spark, data_dir, settings).customer_segmentation, "customer_segmentation", output_dir)
 
 
 def fraud_analytics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Replace the fraud mart: scores with the required action, priority and main risk factor."""
+    """Rebuild the mart that tells the fraud team what to do about whom.
+
+    Returns the stored mart: every scored customer with the action their level calls for, a priority that puts
+    big spenders first, and the dimension that stands out, if any.
+    """
     return _replaced(Shop(spark, data_dir, settings).fraud_analytics, "fraud_analytics", output_dir)
 
 
 def high_value_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Replace the mart of big spenders with their tier and retention status."""
+    """Rebuild the mart from which account managers see which big spenders they might lose.
+
+    Returns the stored mart: every customer who spent 2000 dollars or more, with a tier and a retention status.
+    """
     return _replaced(Shop(spark, data_dir, settings).high_value_customers, "high_value_customers", output_dir)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers into exact fifths by recency, frequency and spend."""
+    """Grade customers from 1 (best) to 5 by how lately, how often and how much they bought, for campaigns.
+
+    Returns one row per customer. The fifths are exact and equally large; ties go by customer id.
+    """
     shop = Shop(spark, data_dir)
     return marts.rfm_scores(shop.metrics, shop.table("checkouts"))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import rounded_ratio
+from tillwatch.functions.money import rounded_ratio, sum_or_zero
 from tillwatch.settings import RunTargets
 
 MAX_RATE_SCORE = 2.0
@@ -42,6 +42,24 @@ def cost_per_record(job_costs: DataFrame) -> DataFrame:
     return job_costs.drop("created_at").withColumn("cost_per_record", unit_cost)
 
 
+def monthly_costs(job_costs: DataFrame) -> DataFrame:
+    """Per job and month: the runs, their cost, its change from the month before, and the cost per record.
+
+    The cost per record is taken over the runs that have both a cost and a positive record count. The
+    change is null if the job didn't run in the month before.
+    """
+    cost, records, month = F.col("cost_usd"), F.col("records_processed"), F.col("month")
+    measured = cost.isNotNull() & (records > 0)
+    unit_cost = rounded_ratio(F.sum(F.when(measured, cost)), F.sum(F.when(measured, records)), 10, 6)
+    by_month = Window.partitionBy("job_name").orderBy(month)
+    follows_directly = F.lag(month).over(by_month) == F.add_months(month, -1)
+    return (
+        job_costs.groupBy("job_name", F.trunc(F.col("execution_date").cast("date"), "month").alias("month"))
+        .agg(F.count("*").alias("runs"), sum_or_zero(cost).alias("cost_usd"), unit_cost.alias("cost_per_record"))
+        .withColumn("cost_change_usd", F.when(follows_directly, cost - F.lag(cost).over(by_month)))
+    )
+
+
 def daily_service_levels(task_runs: DataFrame, targets: RunTargets = RunTargets()) -> DataFrame:
     """Per task and day: the runs, how many broke the time limit, the longest, and the overall rate.
 

@@ -10,15 +10,32 @@ from tillwatch.sources.tables import read_table
 
 
 def run_metrics(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Rate each task run against the throughput target and the time limit."""
+    """Show which task runs were slow: each is scored for its pace and its duration, 1 being on target.
+
+    Returns one row per logged run; `sla_compliance` says whether it kept the time limit.
+    """
     return efficiency.rate_runs(read_table(spark, data_dir, "task_runs"), settings.targets)
 
 
 def run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the cost per record of each job run."""
+    """Put the bills of large and small runs on one scale by dividing each by the records it processed.
+
+    Returns one row per bill; the unit cost is null where it cannot be stated.
+    """
     return efficiency.cost_per_record(read_table(spark, data_dir, "job_costs"))
 
 
+def monthly_job_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which jobs drive the bill, and whether a rise comes from more data or from dearer records.
+
+    Returns one row per job and month.
+    """
+    return efficiency.monthly_costs(read_table(spark, data_dir, "job_costs"))
+
+
 def task_service_levels(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Show for each task and day how often it broke the time limit and how fast it worked."""
+    """Show whether a task is getting slower from day to day.
+
+    Returns one row per task and day, with the runs that broke the time limit and the overall pace.
+    """
     return efficiency.daily_service_levels(read_table(spark, data_dir, "task_runs"), settings.targets)

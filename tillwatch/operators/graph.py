@@ -80,50 +80,64 @@ def nearest_seeds(
 ) -> DataFrame:
     """`member`, `hops` to the nearest of the distinct `seeds` and the least `seed` that near, if any is in reach.
 
-    A breadth-first search from all seeds at once, with one Spark job per hop and no limit on hops. Since
-    a long chain would take a job per link, the search pauses once, after `long_chain_hops`, and finishes
-    each remaining component of at most `task_memberships` in a task of its own. Larger ones go on by hops.
+    A breadth-first search from all seeds at once, with one Spark job per hop and no limit on hops. Since a
+    long chain would take a job per link, the search pauses after `long_chain_hops`, and again whenever the
+    hops have doubled. What lies ahead then falls into components: each one of at most `task_memberships`
+    is finished in a task of its own, and only the larger ones are searched further by hops.
     """
     links, link_count = materialize_counted(_anchored(memberships).select("member", "shared"))
-    hot_members, hot_values = (HotKeys.find(links, column, link_count) for column in ("member", "shared"))
-
+    hot = _hot_ends(links, link_count)
     start = seeds.select("member", F.lit(0).alias("hops"), F.col("member").alias("seed"))
     frontier, frontier_size = materialize_counted(start)
-    found, behind, hops = [frontier], frontier, 0
-    while frontier_size:
-        if hops == long_chain_hops:
-            finished, frontier = _finish_small_components(links, stack(found), frontier, task_memberships)
-            found.append(finished)
+
+    found, behind, hops, next_pause = [frontier], frontier, 0, long_chain_hops
+    while frontier_size and link_count:
         hops += 1
-        touched = lookup(links, frontier, "member", spread_by="shared", how="inner", hot=hot_members)
-        offers = touched.groupBy("shared").agg(F.min("seed").alias("seed"))
-        reached = lookup(links, offers, "shared", spread_by="member", how="inner", hot=hot_values)
-        # A neighbour of the frontier that was reached earlier lies in one of the last two levels.
-        fresh = (
-            stack([reached.withColumn("hops", F.lit(hops)), frontier, behind])
-            .groupBy("member")
-            .agg(F.min("hops").alias("hops"), F.min("seed").alias("seed"))
-            .where(F.col("hops") == hops)
-        )
+        level = _next_level(links, hot, frontier, behind, hops)
         behind = frontier
-        frontier, frontier_size = materialize_counted(fresh)
+        frontier, frontier_size = materialize_counted(level)
         found.append(frontier)
+        if frontier_size and hops == next_pause:
+            ahead, is_small = _components_ahead(links, stack(found), frontier), F.col("size") <= task_memberships
+            found.append(materialize(_search_each_component(ahead.where(is_small))))
+            links, link_count = materialize_counted(ahead.where(~is_small).select("member", "shared"))
+            hot, next_pause = _hot_ends(links, link_count), 2 * hops
         if len(found) >= _LEVELS_PER_TABLE:
             found = [materialize(stack(found))]
     return stack(found)
 
 
-def _finish_small_components(
-    links: DataFrame, found: DataFrame, frontier: DataFrame, task_memberships: int
-) -> tuple[DataFrame, DataFrame]:
-    """The members still to be found in small components, and the part of the frontier in large ones."""
+def _hot_ends(links: DataFrame, link_count: int) -> dict[str, HotKeys]:
+    return {column: HotKeys.find(links, column, link_count) for column in ("member", "shared")}
+
+
+def _next_level(
+    links: DataFrame, hot: dict[str, HotKeys], frontier: DataFrame, behind: DataFrame, hops: int
+) -> DataFrame:
+    """The neighbours of the frontier that are new. One that isn't lies in the frontier or the level `behind` it."""
+    touched = lookup(links, frontier, "member", spread_by="shared", how="inner", hot=hot["member"])
+    offers = touched.groupBy("shared").agg(F.min("seed").alias("seed"))
+    reached = lookup(links, offers, "shared", spread_by="member", how="inner", hot=hot["shared"])
+    return (
+        stack([reached.withColumn("hops", F.lit(hops)), frontier, behind])
+        .groupBy("member")
+        .agg(F.min("hops").alias("hops"), F.min("seed").alias("seed"))
+        .where(F.col("hops") == hops)
+    )
+
+
+def _components_ahead(links: DataFrame, found: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The links still in reach, with their `component` and its `size`; the frontier's also have `hops` and `seed`."""
     passed = found.select("member").join(frontier, "member", "left_anti")
     ahead = materialize(lookup(links, passed, "member", spread_by="shared", how="left_anti"))
     members = connected_components(ahead).join(frontier, "member", "left")
     placed = materialize(lookup(ahead, members, "member", spread_by="shared", how="inner"))
     sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("seed").alias("entrances"))
-    in_reach = materialize(lookup(placed, sizes.where("entrances > 0"), "component", spread_by="member", how="inner"))
-    is_small = F.col("size") <= task_memberships
+    return materialize(lookup(placed, sizes.where("entrances > 0"), "component", spread_by="member", how="inner"))
+
+
+def _search_each_component(small_components: DataFrame) -> DataFrame:
+    """The members beyond the frontier, for rows of `_components_ahead` whose size was checked."""
 
     def search(component: pd.DataFrame) -> pd.DataFrame:
         values_of, members_of = {}, {}
@@ -142,7 +156,5 @@ def _finish_small_components(
         return pd.DataFrame(queue[len(entrances) :], columns=["member", "hops", "seed"])
 
     # Nulls would make pandas turn the ids into floats.
-    small = in_reach.where(is_small).withColumn("is_entrance", F.col("seed").isNotNull()).fillna(0, ["hops", "seed"])
-    finished = small.groupBy("component").applyInPandas(search, "member bigint, hops int, seed bigint")
-    unfinished = in_reach.where(~is_small & F.col("seed").isNotNull()).select("member", "hops", "seed").distinct()
-    return materialize(finished), materialize(unfinished)
+    filled = small_components.withColumn("is_entrance", F.col("seed").isNotNull()).fillna(0, ["hops", "seed"])
+    return filled.groupBy("component").applyInPandas(search, "member bigint, hops int, seed bigint")

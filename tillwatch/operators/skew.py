@@ -17,9 +17,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# A key is hot if it holds more than one portion: a quarter of an average shuffle partition.
+# A key is hot if it holds more than one portion: a quarter of an average shuffle partition. The lower limit
+# keeps portions small enough to even out over few partitions; the upper one holds the sample to 400,000 rows.
 PORTIONS_PER_PARTITION = 4
-MIN_PORTIONS = 64
+MIN_PORTIONS = 256
 MAX_PORTIONS = 20_000
 SAMPLES_PER_PORTION = 20
 

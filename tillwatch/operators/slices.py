@@ -10,6 +10,7 @@ instant, so a flood within one second is split as evenly as a steady year.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -83,13 +84,12 @@ class SlicedTable:
         enough of them to overload a slice, they are merged by an aggregate first.
         """
         columns = [key, *order]
-        sample = [tuple(row) for row in balance_sample(rows, columns, row_count)]
-        positions = sorted(set(sample))
-        histories = (list(history) for _, history in groupby(positions, itemgetter(0)))
-        cuts = [cut for history in histories for cut in history[SAMPLES_PER_PORTION::SAMPLES_PER_PORTION]]
+        sample = sorted(tuple(row) for row in balance_sample(rows, columns, row_count))
+        histories = (list(history) for _, history in groupby(sample, itemgetter(0)))
+        cuts = sorted({cut for history in histories for cut in history[SAMPLES_PER_PORTION::SAMPLES_PER_PORTION]})
         is_cut = F.col(key).isin(sorted({cut[0] for cut in cuts})) if cuts else F.lit(False)
 
-        merge_first = distinct and len(sample) - len(positions) > SAMPLES_PER_PORTION
+        merge_first = distinct and max(Counter(sample).values(), default=0) > SAMPLES_PER_PORTION
         table = cls(_with_slice(rows.distinct() if merge_first else rows, columns, cuts, is_cut), key, order, is_cut)
         return table._without_adjacent_copies() if distinct and not merge_first else table
 

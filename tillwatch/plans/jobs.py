@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.totals import stack
 from tillwatch.plans.refresh import refresh
-from tillwatch.settings import Masking, Settings
+from tillwatch.settings import UNMASKED, Settings
 from tillwatch.sources.folders import job_folder
 from tillwatch.sources.tables import literal_table
 
@@ -27,9 +27,10 @@ _STATUS = "stage_no int, stage string, status string, problems bigint"
 def full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Run the whole refresh, from landed responses to tested marts.
+    """Take the shop from raw feed responses to tested marts; this is the job to schedule.
 
-    Returns each customer as the three marts see them, or no rows if a check stopped the run.
+    Returns each customer as the three marts see them, or no rows if a check stopped the run. See
+    `plans.refresh` for restarts and retries, and `plans.stages` for what each stage stores.
     """
     outcome = refresh(spark, data_dir, job_folder(spark, "full_run", output_dir).path, settings)
     nobody = literal_table(spark, [], _OVERVIEW)
@@ -49,8 +50,8 @@ def resume_full_run(
 ) -> DataFrame:
     """Rehearse a restart: stop a refresh after scoring and start it again.
 
-    Returns the size of each written table and the attempt that wrote it, which shows that the restart
-    repeated no finished stage and doubled no rows.
+    Returns the size of each written table and the attempt that wrote it, which shows that the restart repeated
+    no finished stage and doubled no rows.
     """
     output_dir = job_folder(spark, "resume_full_run", output_dir).path
     refresh(spark, data_dir, output_dir, settings, stop_after="scoring")
@@ -69,12 +70,12 @@ def resume_full_run(
 
 
 def gated_run_status(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = Settings(masking=Masking(enabled=False)),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = UNMASKED
 ) -> DataFrame:
-    """Run the refresh on parsed documents and report how far the gate and the tests let it go."""
+    """Refresh from documents that are already parsed, and tell the operator where the run ended.
+
+    Returns one row per stage: whether it succeeded, failed or was skipped, and how many problems it found.
+    """
     output_dir = job_folder(spark, "gated_run_status", output_dir).path
     stages = refresh(spark, data_dir, output_dir, settings, from_documents=True).stages
     rows = [(number, stage.task, stage.status, stage.problems) for number, stage in enumerate(stages, start=1)]

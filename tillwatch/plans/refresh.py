@@ -9,7 +9,7 @@ import hashlib
 import logging
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,7 @@ from tillwatch.quality.constraints import Constraint
 from tillwatch.settings import Settings
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.store import TableStore
+from tillwatch.sources.tables import files_digest
 
 logger = logging.getLogger(__name__)
 
@@ -72,8 +73,8 @@ def refresh(
     """
     output = Folder(spark, output_dir)
     sources = ("api_users", "api_carts") if from_documents else ("api_responses",)
-    signatures = [Folder(spark, input_dir).signature(f"{name}.parquet") for name in (*sources, "checkouts")]
-    fingerprint = _fingerprint(str(input_dir), signatures, settings, settings.masking.salt, list(extra_tests))
+    inputs = files_digest(spark, input_dir, (*sources, "checkouts"))
+    fingerprint = _fingerprint(inputs, asdict(settings), list(extra_tests))
     run, attempt, run_time = _begin_attempt(output / "_runs", fingerprint)
 
     store, journal = TableStore(output, attempt=attempt), Journal(run / "journal")

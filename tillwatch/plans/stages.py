@@ -13,6 +13,7 @@ from tillwatch.ingest import privacy, responses
 from tillwatch.ingest.load import replace_customers, replace_orders
 from tillwatch.models import marts, staging
 from tillwatch.operators.caching import cached
+from tillwatch.operators.totals import stack
 from tillwatch.quality import constraints, gate
 from tillwatch.quality.constraints import Constraint
 from tillwatch.risk import scoring
@@ -46,13 +47,9 @@ class Stages:
             cached(responses.parse_pages(landed, responses.USERS)) as user_pages,
             cached(responses.parse_pages(landed, responses.CARTS)) as cart_pages,
         ):
-            self.store.replace_all(
-                {
-                    "api_users": self._protected(responses.documents(user_pages)),
-                    "api_carts": responses.documents(cart_pages),
-                    "quarantined_responses": responses.unusable(user_pages).union(responses.unusable(cart_pages)),
-                }
-            )
+            users, carts = responses.documents(user_pages), responses.documents(cart_pages)
+            self.store.replace_all({"api_users": self._protected(users), "api_carts": carts})
+            self.store.replace("quarantined_responses", stack(map(responses.unusable, (user_pages, cart_pages))))
         return self._rows("api_users", "api_carts")
 
     def load(self) -> int:
@@ -117,7 +114,7 @@ class Stages:
         return stored_model(self.store, name)
 
     def _protected(self, users: DataFrame) -> DataFrame:
-        return privacy.masked_users(privacy.without_account_numbers(users), self.settings.masking)
+        return privacy.protected_users(users, self.settings.masking)
 
     def _rows(self, *tables: str) -> int:
         return sum(map(self.store.row_count, tables))

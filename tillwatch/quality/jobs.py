@@ -24,12 +24,18 @@ from tillwatch.sources.tables import read_table
 
 
 def dq_measures(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Profile the loaded tables: missing contact data, invalid lines and price levels."""
+    """Take the raw counts on which the gate rests, for charting or for choosing its limits.
+
+    Returns one row: missing contact fields, invalid or undated lines, and the mean and highest price.
+    """
     return gate.measures(*_raw_tables(spark, data_dir), settings.gate).drop("missing_customer_id")
 
 
 def dq_checks(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Run the completeness and integrity checks behind the quality gate."""
+    """Show why the gate is open or closed.
+
+    Returns one row per check, with its status and the number and share of offending rows.
+    """
     return gate.verdicts(*_raw_tables(spark, data_dir), settings.gate).select(F.inline("checks"))
 
 
@@ -40,7 +46,11 @@ def quality_gate(
     settings: Settings = Settings(),
     strict: bool = False,
 ) -> DataFrame:
-    """Decide whether the loaded tables are good enough to go on, and store the verdict with every check."""
+    """Keep a bad load away from the marts: any critical issue, or too few passed checks, closes the gate.
+
+    Returns the verdict in one row. The stored table `quality_gate` adds every check and the advice, and the
+    journal holds the rows validated and the time taken.
+    """
     store = TableStore.for_job(spark, "quality_gate", output_dir)
     with reported(strict), Journal.of(store).task("quality_gate") as entry:
         verdict = gate.record_verdict(store, *_raw_tables(spark, data_dir), settings.gate)
@@ -50,7 +60,10 @@ def quality_gate(
 
 
 def daily_quality_gate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Apply the quality gate to each load day, to show trends and find the bad loads."""
+    """Judge each day's load on its own, to find the day on which bad data came in.
+
+    Returns the gate's verdict per load date; undated rows form a day of their own.
+    """
     return gate.verdicts(*_raw_tables(spark, data_dir), settings.gate, daily=True).select(
         "load_date",
         F.col("total_customers").alias("customer_rows"),
@@ -60,7 +73,10 @@ def daily_quality_gate(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def dq_recommendations(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Turn the warnings of each accepted load day into recommended actions."""
+    """Tell the data owners what to improve about the loads that passed the gate.
+
+    Returns numbered advice per load date, with that for warnings first.
+    """
     days = gate.verdicts(*_raw_tables(spark, data_dir), settings.gate, daily=True)
     return days.select("load_date", F.posexplode(gate.recommendations()).alias("position", "advice")).select(
         "load_date",
@@ -72,17 +88,26 @@ def dq_recommendations(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def source_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Run the declared tests of the raw tables and the score table."""
+    """Check that the raw tables and the score table hold the keys and values that the models assume.
+
+    Returns one row per declared test, with its number of failures.
+    """
     return _test(Shop(spark, data_dir), "source_tests", ["source"], output_dir, strict).drop("layer", "rows_tested")
 
 
 def staging_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Run the declared tests of the three staging models."""
+    """Check that cleaning left unique, complete and plausible rows to score.
+
+    Returns one row per declared test of the three staging models, with its number of failures.
+    """
     return _test(Shop(spark, data_dir), "staging_tests", ["staging"], output_dir, strict).drop("layer", "rows_tested")
 
 
 def mart_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Run the declared tests of the three marts."""
+    """Check the marts before anyone reads them: keys, labels, ranges, and no negative revenue.
+
+    Returns one row per declared test, with its number of failures.
+    """
     shop = Shop(spark, data_dir).scored_once()
     return _test(shop, "mart_tests", ["mart"], output_dir, strict).drop("layer", "rows_tested")
 
@@ -94,13 +119,19 @@ def quality_suite(
     extra_tests: Sequence[Constraint] = (),
     strict: bool = False,
 ) -> DataFrame:
-    """Run the declared tests of all three layers, and any `extra_tests`, into one stored report."""
+    """Give the health of all layers in one stored report, without stopping at the first that fails.
+
+    Returns one row per test of `declared_tests.toml` and of `extra_tests`, with the size of the tested table.
+    """
     shop = Shop(spark, data_dir).scored_once()
     return _test(shop, "quality_suite", ["source", "staging", "mart"], output_dir, strict, extra_tests)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw and staged rows behind failed null, relationship and range tests, for repair."""
+    """Hand over the ids of the raw and staged rows that break a null, relationship or range test.
+
+    Returns one row per test and offending row, as a work list for repairs.
+    """
     row_ids = {
         **dict.fromkeys(("raw_orders", "stg_orders"), "order_id"),
         **dict.fromkeys(("raw_customers", "stg_customer_profiles", "stg_customer_metrics"), "customer_id"),
@@ -114,7 +145,10 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find user and cart ids that arrived more than once, and tell plain resends from conflicts."""
+    """Show which users and carts the feed sent several times, and whether the copies disagree.
+
+    Returns one row per repeated id. More than one version means that the order of arrival decides what is kept.
+    """
     return stack(
         audits.repeated_ids(read_table(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
         for table in ("api_users", "api_carts")
@@ -122,15 +156,38 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find values of incoming customers that don't fit the declared column widths."""
+    """Warn of incoming customer text that a database with fixed column widths would refuse.
+
+    Returns one row per customer and column, with the length found and the length allowed.
+    """
     return audits.overlong(customer_rows(read_table(spark, data_dir, "api_users")))
 
 
 def line_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find order lines whose stored total disagrees with price, quantity and discount."""
+    """Recompute every sale, since all revenue figures trust the total that was stored with it.
+
+    Returns the lines whose total is missing, cannot be checked or is off by a cent or more.
+    """
     return audits.unconfirmed_totals(Shop(spark, data_dir).orders)
 
 
+def reloaded_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the carts that were loaded again under new keys, which no key test sees and every total counts twice.
+
+    Returns one row per such cart, with when it was loaded and by how much it inflates revenue.
+    """
+    return audits.reloads(Shop(spark, data_dir).orders)
+
+
+def payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match what was sold against what was charged, since revenue is booked from order lines alone.
+
+    Returns one row per cart that is unpaid, underpaid or paid from another account.
+    """
+    shop = Shop(spark, data_dir)
+    return audits.unsettled_carts(shop.orders, shop.table("checkouts"))
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "raw_customers"), read_table(spark, data_dir, "raw_orders")
 

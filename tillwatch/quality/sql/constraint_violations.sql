@@ -8,7 +8,8 @@ WITH tested AS (
             customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM raw_customers)
     } AS fails FROM raw_orders
     UNION ALL
-    SELECT 'stg_customer_profiles', customer_id, MAP {'full_name not_null': full_name IS NULL} FROM stg_customer_profiles
+    SELECT 'stg_customer_profiles', customer_id, MAP {'full_name not_null': full_name IS NULL}
+    FROM stg_customer_profiles
     UNION ALL
     SELECT 'stg_orders', order_id, MAP {'line_total not_null': line_total IS NULL} FROM stg_orders
     UNION ALL

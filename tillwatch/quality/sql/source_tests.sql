@@ -1,7 +1,8 @@
 -- uses: fraud_scores
 WITH failures AS (
     SELECT 'raw_customers' AS table_name, MAP {
-        'customer_id unique': (SELECT count(*) FROM (SELECT 1 FROM raw_customers GROUP BY customer_id HAVING count(*) > 1)),
+        'customer_id unique':
+            (SELECT count(*) FROM (SELECT 1 FROM raw_customers GROUP BY customer_id HAVING count(*) > 1)),
         'customer_id not_null': count(*) - count(customer_id)
     } AS by_test FROM raw_customers
     UNION ALL
@@ -11,7 +12,8 @@ WITH failures AS (
         'customer_id not_null': count(*) - count(customer_id),
         'quantity not_null': count(*) - count(quantity),
         'price not_null': count(*) - count(price),
-        'customer_id relationships': (SELECT count(customer_id) FROM raw_orders ANTI JOIN raw_customers USING (customer_id))
+        'customer_id relationships':
+            (SELECT count(customer_id) FROM raw_orders ANTI JOIN raw_customers USING (customer_id))
     } FROM raw_orders
     UNION ALL
     SELECT 'fraud_scores', MAP {

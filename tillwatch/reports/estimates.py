@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.models.staging import sales
 from tillwatch.reports.figures import head_count
-from tillwatch.reports.trends import load_month
+from tillwatch.reports.trends import dated_sales
 from tillwatch.sources.folders import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -24,9 +23,8 @@ def distinct_buyers(raw_orders: DataFrame) -> DataFrame:
     """
     counted = {"buyers": "customer_id", "carts": "cart_id"}
     monthly = (
-        sales(raw_orders)
-        .where(F.col("created_at").isNotNull())
-        .groupBy("product_category", load_month())
+        dated_sales(raw_orders)
+        .groupBy("product_category", "load_month")
         .agg(
             F.count("*").alias("line_count"),
             *(F.hll_sketch_agg(column, HLL_PRECISION).alias(name) for name, column in counted.items()),

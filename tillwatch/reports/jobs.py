@@ -1,7 +1,7 @@
 """Dashboard tiles and reports as jobs that work from a folder of input tables.
 
-To serve them from marts that a refresh has stored, pass those tables to the functions in `value`,
-`fraud` and `retention` instead.
+Each computes from the raw tables just what it shows. Once a refresh has stored the marts, `stored`
+serves the same reports from those at a fraction of the cost.
 """
 
 from __future__ import annotations
@@ -15,116 +15,127 @@ from tillwatch.sources.tables import read_table
 
 
 def dash_customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers in each segment."""
+    """How is the customer base split into premium, regular and new? One row per segment, largest first."""
     return value.customers_by_segment(Shop(spark, data_dir).metrics)
 
 
 def dash_revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show revenue and customers per value tier."""
+    """Which value tiers bring in the money, and with how many customers? One row per tier."""
     return value.revenue_by_tier(Shop(spark, data_dir).tiered_metrics)
 
 
 def dash_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten customers who spent most."""
+    """Who are the best customers? The ten with the highest spend, ties going to the lower id."""
     return value.top_spenders(Shop(spark, data_dir).metrics)
 
 
 def dash_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers in each activity band."""
+    """How engaged are the customers? One row per band of the activity score."""
     return value.activity_bands(Shop(spark, data_dir).metrics)
 
 
 def dash_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show customers, revenue and mean activity for each segment and value tier."""
+    """Where do loyalty and spend meet? One row per segment and value tier, with mean activity."""
     return value.segment_matrix(Shop(spark, data_dir).tiered_metrics)
 
 
 def dash_lifecycle(spark: SparkSession, data_dir: str, separate_non_buyers: bool = False) -> DataFrame:
-    """Show customers and revenue per lifecycle stage."""
+    """How far have customers come since their first order? One row per stage, earliest first.
+
+    Customers without orders land in the last stage unless `separate_non_buyers` gives them their own.
+    """
     return value.lifecycle(Shop(spark, data_dir).metrics, separate_non_buyers)
 
 
 def report_revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break revenue and revenue per customer down by segment and value tier."""
+    """What does a customer of each segment and value tier bring in? One row per pair, by revenue."""
     return value.revenue_breakdown(Shop(spark, data_dir).tiered_metrics)
 
 
 def report_segment_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the mean lifetime value of each segment."""
+    """What is a customer of each segment worth so far? The mean spend, counting non-buyers as 0."""
     return value.segment_lifetime_value(Shop(spark, data_dir).metrics)
 
 
 def dash_risk_distribution(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Show customers and mean score per risk level, most severe first."""
+    """How many customers sit at each risk level, and with what mean score? The worst level first."""
     return fraud.risk_distribution(Shop(spark, data_dir, settings).fraud_analytics)
 
 
 def dash_top_risk_customers(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """List the twenty riskiest customers with the required action and their spend."""
+    """Who scores highest, even if nobody is alarming yet? Twenty customers, with action and spend."""
     return fraud.riskiest_customers(Shop(spark, data_dir, settings).fraud_analytics)
 
 
 def dash_risk_factors(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Compare the mean score of the six risk dimensions."""
+    """Which kind of risk drives the scores? The mean of each of the six dimensions, highest first."""
     return fraud.risk_factors(Shop(spark, data_dir, settings).fraud_analytics)
 
 
 def dash_fraud_summary(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Show the headline fraud figures in one row."""
+    """How bad is fraud overall? One row: customers scored, the share at high risk and the mean score."""
     return fraud.headline(Shop(spark, data_dir, settings).fraud_analytics)
 
 
 def report_top_risk(spark: SparkSession, data_dir: str, settings: Settings = ALERTING) -> DataFrame:
-    """List the ten customers who most urgently need blocking or review, under the alerting cutoffs."""
+    """Whom should the fraud team take first? Ten customers to block or review, by the alerting cutoffs."""
     return fraud.most_urgent(Shop(spark, data_dir, settings).fraud_analytics)
 
 
 def report_high_risk(spark: SparkSession, data_dir: str, settings: Settings = ALERTING) -> DataFrame:
-    """List every customer at high or critical risk under the alerting cutoffs."""
+    """Who is at high or critical risk by the alerting cutoffs? All of them, highest score first."""
     return fraud.alarming_customers(Shop(spark, data_dir, settings).fraud_analytics)
 
 
 def dash_vip_analysis(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Show big spenders and their revenue by tier and retention status."""
+    """How safe is each tier of big spenders? One row per tier and retention status, by revenue."""
     return retention.tiers_by_status(Shop(spark, data_dir, settings).high_value_customers)
 
 
 def dash_revenue_at_risk(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Show the revenue of big spenders who aren't stable."""
+    """How much have the big spenders paid whom the shop might lose? One row per reason for doubt."""
     return retention.revenue_at_risk(Shop(spark, data_dir, settings).high_value_customers)
 
 
 def report_retention(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Report the revenue behind each retention status and customer tier."""
+    """Where would a retention campaign pay most? The revenue per retention status and tier."""
     return retention.statuses_by_tier(Shop(spark, data_dir, settings).high_value_customers)
 
 
 def report_vip_at_risk(spark: SparkSession, data_dir: str, settings: Settings = ALERTING) -> DataFrame:
-    """List big spenders who are a high fraud risk under the alerting cutoffs."""
+    """Which big spenders look fraudulent by the alerting cutoffs? Blocking these wrongly costs most."""
     return retention.suspected_of_fraud(Shop(spark, data_dir, settings).high_value_customers)
 
 
 def regional_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly revenue, carts and buyers by sales region and product category."""
+    """What sells where, and when? Lines, carts, buyers and revenue per region, category and month."""
     return trends.regional_revenue(read_table(spark, data_dir, "raw_orders"))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how customers move between segments from month to month."""
+    """Are customers moving up? For each month, how many went from each segment to each, or stayed."""
     shop = Shop(spark, data_dir)
     return trends.segment_migration(shop.profiles, shop.table("raw_orders"))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do first-time buyers come back? For each month's newcomers, the share who bought in each later month."""
+    return trends.cohort_retention(read_table(spark, data_dir, "raw_orders"))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct buyers and carts per product category, by month and overall."""
+    """How wide is each category's reach? Estimated buyers and carts, per month and over all months.
+
+    Sketches keep the error near one percent and spare the shuffle that exact counts would need.
+    """
     return estimates.distinct_buyers(read_table(spark, data_dir, "raw_orders"))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate spend percentiles per segment, to set tier and alert limits."""
+    """Where should tier and alert limits lie? Five estimated percentiles of spend in each segment."""
     return estimates.spend_quantiles(Shop(spark, data_dir).metrics)
 
 
 def approx_value_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer an approximate spend fifth, with equal spend always scored alike."""
+    """Roughly which fifth by spend is each customer in? Unlike exact fifths, these never split a tie."""
     return estimates.spend_fifths(Shop(spark, data_dir).metrics)

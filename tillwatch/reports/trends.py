@@ -17,6 +17,11 @@ def load_month() -> Column:
     return F.trunc(F.col("created_at").cast("date"), "month").alias("load_month")
 
 
+def dated_sales(raw_orders: DataFrame) -> DataFrame:
+    """The valid order lines that have a load time, with their `load_month`."""
+    return sales(raw_orders).where(F.col("created_at").isNotNull()).withColumn("load_month", load_month())
+
+
 def regional_revenue(raw_orders: DataFrame) -> DataFrame:
     """Lines, carts, buyers and revenue per region, product category and month."""
     return (
@@ -31,6 +36,28 @@ def regional_revenue(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(raw_orders: DataFrame) -> DataFrame:
+    """For the buyers who began in each month, how many bought in each later month and what they spent.
+
+    The windows run over monthly totals, so even the busiest buyer brings only one row per month to them.
+    """
+    monthly = (
+        dated_sales(raw_orders)
+        .groupBy("customer_id", "load_month")
+        .agg(sum_in_cents("line_total").alias("spent"))
+        .withColumn("cohort_month", F.min("load_month").over(Window.partitionBy("customer_id")))
+    )
+    months_later = F.months_between("load_month", "cohort_month").cast("int").alias("months_later")
+    # Everyone in a cohort bought in its first month, so no later month has more buyers.
+    cohort_size = F.max("buyers").over(Window.partitionBy("cohort_month"))
+    return (
+        monthly.groupBy("cohort_month", months_later)
+        .agg(F.count("*").alias("buyers"), F.sum("spent").alias("revenue"))
+        .withColumn("retained_share", F.col("buyers") / cohort_size)
+        .orderBy("cohort_month", "months_later")
+    )
+
+
 def segment_migration(profiles: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """For each month with loads, how many customers went from each segment to each, or stayed.
 
@@ -60,7 +87,7 @@ def segment_migration(profiles: DataFrame, raw_orders: DataFrame) -> DataFrame:
 
 
 def _moves(profiles: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    lines = sales(raw_orders).where(F.col("created_at").isNotNull()).withColumn("load_month", load_month())
+    lines = dated_sales(raw_orders)
     # A cart becomes an order in the first month in which any of its lines was loaded.
     carts = lines.groupBy("customer_id", "cart_id").agg(F.min("load_month").alias("load_month"))
     monthly = (

@@ -23,9 +23,11 @@ def fraud_scores(
     settings: Settings = Settings(),
     strict: bool = False,
 ) -> DataFrame:
-    """Score every customer in six dimensions and replace the score table.
+    """Rebuild `fraud_scores`, from which the marts take every customer's risk.
 
-    Without customers nothing is written: the failure is logged, or raised as EmptyInput if `strict`.
+    Returns the six dimension scores, their weighted sum, its level and the rules that fired. The stored table
+    also holds explanations and model features as JSON. Without customers nothing is written: the failure is
+    logged, or raised as EmptyInput if `strict`.
     """
     shop = Shop(spark, data_dir, settings)
     store = TableStore.for_job(spark, "fraud_scores", output_dir)
@@ -36,34 +38,52 @@ def fraud_scores(
 
 
 def risk_velocity(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Score how fast each customer transacts."""
+    """Show who pays in quick succession, as people do who test stolen cards.
+
+    Returns every customer's flags for a crowded day and for a burst, and their velocity score.
+    """
     shop = Shop(spark, data_dir, settings)
     return scoring.dimension_scores(with_signals(shop.metrics, shop.signals), "velocity")
 
 
 def risk_geographic(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Score each customer by home country and impossible travel."""
+    """Show who lives outside the home markets or appears in two distant places at once.
+
+    Returns every customer's two flags and their geographic score.
+    """
     shop = Shop(spark, data_dir, settings)
     return scoring.dimension_scores(with_signals(shop.profiles, shop.signals), "geographic")
 
 
 def risk_behavioral(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score high spending by new customers and unusually varied buying."""
+    """Show newcomers who spend like regulars, and buyers who hardly ever repeat a category.
+
+    Returns every customer's two flags and their behavioural score.
+    """
     return scoring.dimension_scores(Shop(spark, data_dir).metrics, "behavioral")
 
 
 def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score thin profiles and throwaway email addresses."""
+    """Show the accounts that look made to be thrown away: few contact details or a disposable email.
+
+    Returns every customer's two flags and their profile score.
+    """
     return scoring.dimension_scores(with_completeness(Shop(spark, data_dir).profiles), "profile")
 
 
 def risk_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score large average lines and a total spend that is an even hundred."""
+    """Show who buys very dear items, or has spent an even multiple of a hundred dollars.
+
+    Returns every customer's two flags and their amount score.
+    """
     return scoring.dimension_scores(Shop(spark, data_dir).metrics, "amount")
 
 
 def risk_temporal(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Score customers who mostly transact at night."""
+    """Show who shops mainly between 22:00 and 06:00 UTC.
+
+    Returns every customer's flag and their temporal score.
+    """
     shop = Shop(spark, data_dir, settings)
     night_counts = patterns.night_counts(shop.table("checkouts"), settings.patterns)
     facts = with_night_flag(shop.profiles.join(night_counts, "customer_id", "left"), settings.patterns)
@@ -71,100 +91,166 @@ def risk_temporal(spark: SparkSession, data_dir: str, settings: Settings = Setti
 
 
 def fraud_indicators(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Explain each score with one row per rule that fired."""
+    """Give investigators the reasons behind each score, in plain sentences.
+
+    Returns one row per customer and rule that fired, with the rule's severity, confidence and factors.
+    """
     return scoring.indicator_rows(Shop(spark, data_dir, settings).assessed)
 
 
 def ml_features(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), flag_indicators: bool = False
 ) -> DataFrame:
-    """Build the 18 numeric features per customer that fraud models train on."""
+    """Export each customer as 18 unscaled numbers, for training a model here or elsewhere.
+
+    Returns one row per customer, without nulls. `has_risk_indicators` stays 0 unless `flag_indicators` is set.
+    """
     return features.feature_rows(Shop(spark, data_dir, settings).assessed, flag_indicators)
 
 
 def fraud_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = ALERTING, run_time: datetime = BUSINESS_DATE
 ) -> DataFrame:
-    """Raise an alert for each customer at high or critical risk under the alerting cutoffs."""
+    """Produce the alerts to hand to case management, under the alerting cutoffs.
+
+    Returns one row per customer at high or critical risk, with the first three reasons and what to do. Ids
+    follow from the customer and `run_time`, so a repeated run opens no second case.
+    """
     return alerts.alerts(Shop(spark, data_dir, settings, run_time).assessed)
 
 
 def customer_dossiers(spark: SparkSession, data_dir: str, settings: Settings = ALERTING) -> DataFrame:
-    """Gather each customer's value, checkout history, risk and recommended action in one row."""
+    """Put all that an agent needs to know about a customer into one row.
+
+    Returns every customer's value, span of checkouts, risk under the alerting cutoffs and recommended action.
+    """
     shop = Shop(spark, data_dir, settings)
     return alerts.dossiers(shop.assessed, shop.table("checkouts"))
 
 
 def investigation_queue(spark: SparkSession, data_dir: str, settings: Settings = ALERTING) -> DataFrame:
-    """Order all flagged customers into one work queue, with the spend covered up to each place."""
+    """Line up everyone above low risk in the order in which investigators should take them.
+
+    Returns the whole queue; `cumulative_spent` tells a team lead how much money the first n cases cover.
+    """
     return alerts.investigation_queue(Shop(spark, data_dir, settings).fraud_analytics)
 
 
 def fraud_metrics(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Sum up a scoring run: the share of each level, the mean score and the detection rate."""
+    """Give the key figures of a scoring run, to notice when the rules start firing more or less.
+
+    Returns a row for each of the four levels, even an empty one.
+    """
     return alerts.run_summary(Shop(spark, data_dir, settings).assessed)
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Measure precision and recall of the score at each cutoff against decided cases, to choose cutoffs."""
+    """Show what each alert cutoff would have caught and cost on the cases that investigators decided.
+
+    Returns the confusion counts, precision and recall for the cutoffs 0, 0.05 and so on up to 1.
+    """
     shop = Shop(spark, data_dir, settings)
     return backtest.precision_and_recall(shop.assessed, shop.table("fraud_cases"))
 
 
 def rule_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Measure each rule's precision and lift against decided cases, to see which rules earn their points."""
+    """Show which rules earn their points, judged by the cases that investigators decided.
+
+    Returns one row per rule, with how often it fires, its precision and its lift over the base rate.
+    """
     shop = Shop(spark, data_dir, settings)
     return backtest.rule_precision(shop.assessed, shop.table("fraud_cases"))
 
 
 def velocity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each customer's busiest day and mean checkouts per active day."""
+    """Describe each customer's usual pace, against which a busy day can be judged.
+
+    Returns one row per stored customer: days with checkouts, the most on one day and the mean per such day.
+    """
     shop = Shop(spark, data_dir)
     return patterns.daily_velocity(shop.table("raw_customers"), shop.table("checkouts"))
 
 
 def transaction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each customer's whole checkout history in time order."""
+    """Number each customer's checkouts by time, so that an investigator can read an account from its start.
+
+    Returns one row per checkout, with the moments at which the customer's history begins and ends.
+    """
     return patterns.timeline(read_table(spark, data_dir, "checkouts"))
 
 
 def pattern_high_velocity(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Find checkouts that make five or more by one customer within 24 hours."""
+    """Pinpoint the checkouts behind a burst: each that is at least the customer's fifth in 24 hours.
+
+    Returns those checkouts with the count of the 24 hours that end with them.
+    """
     return patterns.high_velocity(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
 def pattern_impossible_travel(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Find consecutive checkouts of one customer at least 1000 km and at most 6 hours apart."""
+    """Pinpoint where an account jumped 1000 km or more within six hours, which suggests a second user.
+
+    Returns the later checkout of each such pair, with the one before it, the distance and the time between.
+    """
     return patterns.impossible_travel(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
 def pattern_amount_spike(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Find checkouts above three times the customer's earlier mean amount."""
+    """Pinpoint payments of more than three times what the customer usually paid until then.
+
+    Returns those checkouts with the number and mean of the earlier ones; it takes three to set a habit.
+    """
     return patterns.amount_spikes(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
 def pattern_new_customer_activity(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Find customers who bought often and much in their first 30 days."""
+    """Pick out accounts that made ten payments worth 2000 dollars within 30 days of their first.
+
+    Returns one row per such customer. Accounts opened for fraud tend to be used hard and then dropped.
+    """
     return patterns.early_activity(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
 def pattern_off_hours(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Find customers who make at least half of their checkouts at night."""
+    """Pick out accounts that are used at night at least as often as by day, as scripts often are.
+
+    Returns one row per such customer, with the counts and the share.
+    """
     return patterns.off_hours(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
 def advisory_indicators(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Report amount spikes and heavy early buying per customer; neither changes the score."""
+    """Give investigators the two patterns that carry no points: amount spikes and heavy early buying.
+
+    Returns one row per customer and pattern, with the checkouts and the money involved.
+    """
     return patterns.advisory_indicators(read_table(spark, data_dir, "checkouts"), settings.patterns)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that share an email, phone or device, directly or through others."""
+    """Work out which accounts belong together, since a fraud ring reuses emails, phones and devices.
+
+    Returns every stored customer with the least id and the size of their group. Links count through any number
+    of other accounts.
+    """
     shop = Shop(spark, data_dir)
     return links.account_groups(shop.table("raw_customers"), shop.table("checkouts"))
 
 
+def fraud_rings(spark: SparkSession, data_dir: str, settings: Settings = ALERTING) -> DataFrame:
+    """Let investigators take on a whole group of linked accounts instead of one account after another.
+
+    Returns each group that holds a proven fraud or an alarming score, with what its other accounts spent.
+    """
+    shop = Shop(spark, data_dir, settings)
+    customers, checkouts, cases = map(shop.table, ("raw_customers", "checkouts", "fraud_cases"))
+    return links.suspect_groups(customers, checkouts, shop.assessed, cases)
+
+
 def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many shared-device steps separate each account from confirmed fraud."""
+    """Trace outward from proven fraud along shared devices, to find the accounts to check next.
+
+    Returns each account in reach, with the number of steps to the nearest fraudulent one and that one's id.
+    """
     shop = Shop(spark, data_dir)
     return links.distance_to_fraud(shop.table("checkouts"), shop.table("fraud_cases"))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.money import sum_or_zero
 from tillwatch.functions.text import digits, is_filled, lower_trimmed
 from tillwatch.operators.graph import connected_components, nearest_seeds
 from tillwatch.operators.skew import HotKeys, lookup
+from tillwatch.risk.backtest import verdicts
+from tillwatch.risk.levels import is_alarming
 from tillwatch.sources.folders import materialize_counted
 
 MIN_PHONE_DIGITS = 7
@@ -45,18 +48,52 @@ def _identifiers(customers: DataFrame, checkouts: DataFrame) -> DataFrame:
     return by_contact.unionByName(by_device).toDF("member", "shared")
 
 
+def _components(customers: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """`customer_id` and an arbitrary `component` label for each customer who is linked to another."""
+    return connected_components(_identifiers(customers, checkouts)).withColumnRenamed("member", "customer_id")
+
+
 def account_groups(customers: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Each raw customer's group of directly or indirectly linked accounts: its least id and its size."""
-    linked, row_count = materialize_counted(connected_components(_identifiers(customers, checkouts)))
-    groups = linked.groupBy("component").agg(F.min("member").alias("group_id"), F.count("*").alias("group_size"))
-    members = lookup(linked, groups, "component", spread_by="member", hot=HotKeys.find(linked, "component", row_count))
-    return customers.join(members.withColumnRenamed("member", "customer_id"), "customer_id", "left").select(
+    linked, row_count = materialize_counted(_components(customers, checkouts))
+    groups = linked.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))
+    giants = HotKeys.find(linked, "component", row_count)
+    members = lookup(linked, groups, "component", spread_by="customer_id", hot=giants)
+    return customers.join(members, "customer_id", "left").select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
+def suspect_groups(
+    customers: DataFrame, checkouts: DataFrame, assessed: DataFrame, fraud_cases: DataFrame
+) -> DataFrame:
+    """The groups of several accounts among which is a proven fraud or an alarming score.
+
+    `unproven_spent` is what the group's accounts without a fraud verdict have spent.
+    """
+    members = (
+        _components(customers, checkouts)
+        .join(assessed, "customer_id", "left")
+        .join(verdicts(fraud_cases), "customer_id", "left")
+        .withColumn("unproven_spent", F.when(~F.col("is_fraud").eqNullSafe(True), F.col("total_spent")))
+    )
+    return (
+        members.groupBy("component")
+        .agg(
+            F.min("customer_id").alias("group_id"),
+            F.count("*").alias("group_size"),
+            F.count_if("is_fraud").alias("fraudulent_accounts"),
+            F.count_if(is_alarming()).alias("alarming_accounts"),
+            F.max("composite_risk_score").alias("highest_score"),
+            sum_or_zero("unproven_spent").alias("unproven_spent"),
+        )
+        .where((F.col("fraudulent_accounts") > 0) | (F.col("alarming_accounts") > 0))
+        .drop("component")
+    )
+
+
 def distance_to_fraud(checkouts: DataFrame, fraud_cases: DataFrame) -> DataFrame:
     """For each account in reach of confirmed fraud, the shared-device steps to the nearest such account."""
     confirmed = fraud_cases.where("is_fraud").select(F.col("customer_id").alias("member")).distinct()

@@ -52,12 +52,6 @@ class Folder:
             stream.close()
         (self / draft).move_to(self / name)
 
-    def signature(self, name: str) -> tuple[int, int, int]:
-        """The file count, size and modification time of an entry, which change when its data does."""
-        file_system, path = self._locate(name)
-        content = file_system.getContentSummary(path)
-        return content.getFileCount(), content.getLength(), file_system.getFileStatus(path).getModificationTime()
-
     def write_rows(self, rows: DataFrame) -> int:
         """Write rows as Parquet into this folder, which must be new, and count them in the same pass."""
         written = Observation()

@@ -103,7 +103,7 @@ class TableStore:
         return (editions.folder / name).path
 
     def superseded(self) -> list[str]:
-        """The folders of earlier contents. They are kept for rollback and running readers until someone removes them."""
+        """The folders of earlier contents, which stay readable for running queries until someone removes them."""
         earlier = {table: list(Editions(self.folder / table).published().values())[:-1] for table in self.tables()}
         return [(self.folder / table / name).path for table, names in earlier.items() for name in names]
 

@@ -20,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def files_digest(spark: SparkSession, data_dir: str, names: Sequence[str]) -> int | None:
+    """A number that changes when a file of these tables is added, rewritten or removed. No file is opened."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few known rows as a table. Unlike `createDataFrame`, reading it needs no Python worker."""
     values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))

@@ -40,7 +40,7 @@ class LiveScores(StreamJob):
         super().__init__(folder)
         self.settings = settings
         self.scores = UpsertTable(folder / "scores", "customer_id")
-        self._history = AppendTable(folder / "checkouts")
+        self.history = AppendTable(folder / "checkouts")
         self._facts = [*metrics.columns, *NO_SIGNALS]
         if not self.scores.is_seeded():
             no_counts = {name: F.lit(0).cast("bigint") for name in NO_SIGNALS}
@@ -55,7 +55,9 @@ class LiveScores(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         limits = self.settings.patterns
-        arrived, history = self._history.append(batch_id, batch), self._history.read(before=batch_id)
+        # Copies share the id by which `_nearby` spreads a busy day, so they must not pile up in the history.
+        arrived = self.history.append(batch_id, batch.distinct().sortWithinPartitions("day"))
+        history = self.history.read(before=batch_id)
         if history is None:
             self._rescore(batch_id, arrived, checkout_signals(arrived, limits))
             return
