@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -45,19 +45,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _list_jobs(args: argparse.Namespace) -> None:
+def _list_jobs(args: Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _import_pages(args: argparse.Namespace) -> None:
+def _import_pages(args: Namespace) -> None:
     spark = _session(args)
     read_page_files(spark, args.pages).write.parquet(table_path(args.input, "api_responses"))
     if args.no_checkouts:
         literal_table(spark, [], SCHEMAS["checkouts"]).write.parquet(table_path(args.input, "checkouts"))
 
 
-def _refresh(args: argparse.Namespace) -> None:
+def _refresh(args: Namespace) -> None:
     outcome = refresh(
         _session(args),
         args.input,
@@ -74,7 +74,7 @@ def _refresh(args: argparse.Namespace) -> None:
         outcome.store.publish_views(args.database)
 
 
-def _run(args: argparse.Namespace) -> None:
+def _run(args: Namespace) -> None:
     job = all_jobs()[args.job]
     parameters = inspect.signature(job).parameters
     settings = _settings(args, parameters["settings"].default if "settings" in parameters else Settings())
@@ -89,7 +89,7 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(job(_session(args), args.input, **options), args)
 
 
-def _stream(args: argparse.Namespace) -> None:
+def _stream(args: Namespace) -> None:
     spark = _session(args)
     shop = Shop(spark, args.input, _settings(args, Settings()))
     job = STREAMS[args.stream].for_shop(Folder(spark, args.output), shop)
@@ -99,57 +99,59 @@ def _stream(args: argparse.Namespace) -> None:
         _deliver(rows, args)
 
 
-def _report(args: argparse.Namespace) -> None:
+def _report(args: Namespace) -> None:
     _deliver(stored_report(_store(args), args.report), args)
 
 
-def _sql(args: argparse.Namespace) -> None:
+def _sql(args: Namespace) -> None:
     register_views(_store(args))
     _deliver(_session(args).sql(args.query), args)
 
 
-def _superseded(args: argparse.Namespace) -> None:
+def _superseded(args: Namespace) -> None:
     for path in _store(args).superseded():
         print(path)
 
 
-def _store(args: argparse.Namespace) -> TableStore:
+def _store(args: Namespace) -> TableStore:
     return TableStore(Folder(_session(args), args.output))
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(args.master)
+def _session(args: Namespace) -> SparkSession:
+    config = dict(setting.split("=", 1) for setting in args.conf)
+    return SparkSession.getActiveSession() or build_session(args.master, config)
 
 
-def _settings(args: argparse.Namespace, defaults: Settings) -> Settings:
+def _settings(args: Namespace, defaults: Settings) -> Settings:
     return defaults.with_toml(args.settings.read_text(encoding="utf-8")) if args.settings else defaults
 
 
-def _extra_tests(args: argparse.Namespace) -> list[Constraint]:
+def _extra_tests(args: Namespace) -> list[Constraint]:
     return parse_constraints(args.tests.read_text(encoding="utf-8")) if args.tests else []
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.save:
         rows.write.format(args.format).option("header", True).save(args.save)
     else:
         rows.show(args.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    tuning = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    tuning = ArgumentParser(add_help=False)
     tuning.add_argument("--settings", type=Path, help="TOML file that overrides masking, weights, cutoffs or limits")
     tuning.add_argument("--tests", type=Path, help="TOML file with further declared tests")
-    result = argparse.ArgumentParser(add_help=False)
+    result = ArgumentParser(add_help=False)
     result.add_argument("--save", help="write all rows to this new folder instead of showing the first ones")
     result.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
     result.add_argument("--rows", type=int, default=25, help="how many rows to show")
 
-    parser = argparse.ArgumentParser(prog="tillwatch", description="Customer value and fraud-risk analytics.")
+    parser = ArgumentParser(prog="tillwatch", description="Customer value and fraud-risk analytics.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
         subparser.set_defaults(command=action)
         return subparser

@@ -14,7 +14,7 @@ def read_page_files(spark: SparkSession, pages_dir: str) -> DataFrame:
 
     Files are numbered by the time they were saved, from the listing alone, so no body is sorted.
     """
-    files = spark.read.format("binaryFile").load(f"{str(pages_dir).rstrip('/')}/*/*.json")
+    files = spark.read.load(str(pages_dir), format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
     listing = files.select("path", from_instant(F.col("modificationTime")).alias("fetched_at"))
     numbered = with_running_sums(listing, [F.col("fetched_at"), F.col("path")], response_id=F.lit(1))
     return files.join(numbered, "path").select(

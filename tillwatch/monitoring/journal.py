@@ -67,7 +67,7 @@ class Journal:
 
     def task_runs(self) -> DataFrame:
         """The entries in the shape of the `task_runs` table, ready to be rated."""
-        records = self.folder.spark.read.schema(_RECORD_SCHEMA).json((self.folder / "*.json").path)
+        records = self.folder.spark.read.schema(_RECORD_SCHEMA).json(self.folder.path)
         return records.select(
             F.col("number").alias("log_id"),
             F.col("task").alias("task_id"),

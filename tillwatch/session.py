@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -26,9 +27,18 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("tillwatch").config(map={**SESSION_DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session; `config` overrides the defaults. Leave `master` unset under spark-submit."""
+    builder = SparkSession.builder.appName("tillwatch").config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master)
+    if master and is_local(master):
+        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
+    return builder.config(map=dict(config or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs all tasks inside one process."""
+    return master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -11,6 +11,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.session import is_local
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -75,7 +77,7 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder under `spark.checkpoint.dir`, which every executor can reach and none takes along."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
         root = spark.sparkContext.getCheckpointDir()
