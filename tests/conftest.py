@@ -10,7 +10,7 @@ import pytest
 from tests import awkward_shop
 from tests.support import arrow_table, session_settings, write_tables
 from tillwatch.session import build_session
-from tillwatch.sources.folders import Folder
+from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.store import TableStore
 
 
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Deliberately not UTC: no result may depend on the session's time zone.
@@ -51,12 +52,12 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def table(spark):
     """Builds a DataFrame with the schema of an input table from dicts."""
-    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(Folder(spark, str(tmp_path / "output")))
+    return TableStore.at(spark, str(tmp_path / "output"))
 
 
 @pytest.fixture

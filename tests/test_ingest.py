@@ -149,3 +149,15 @@ def test_merging_keeps_untouched_lines_and_can_be_repeated(spark, store, awkward
 
     again = jobs.merge_orders(spark, awkward_dir, store.folder.path)
     assert_same_rows(rows_of(again.drop("change_type")), rows_of(first.drop("change_type")))
+
+
+def test_new_lines_take_ids_from_the_gaps_when_there_is_no_room_above(spark, store, tmp_path):
+    stored_ids = [-(2**63), 1, 3, 2**63 - 1]
+    data_dir = write_tables(
+        tmp_path,
+        raw_customers=[{"customer_id": 1}],
+        raw_orders=[{"order_id": order_id, "cart_id": 5} for order_id in stored_ids],
+        api_carts=[{"doc_seq": 1, "id": 6, "user_id": 1, "products": [{}, {}, {}]}],
+    )
+    jobs.merge_orders(spark, data_dir, store.folder.path)
+    assert sorted(line.order_id for line in store.read("raw_orders").collect()) == sorted([*stored_ids, 2, 4, 5])

@@ -91,6 +91,8 @@ def test_clusters_are_settled_and_tight(spark, store, data_dir):
     saved = store.read("cluster_model").first()
     np.testing.assert_allclose((logs - saved.means) * saved.scales, points, atol=1e-9)
     np.testing.assert_allclose(saved.centres, centres, atol=1e-9)
+    again = by_customer(rows_of(clusters.Clustering(*saved).assign(Shop(spark, data_dir).metrics)))
+    assert list(again.cluster_id) == list(distances.argmin(axis=1))
 
 
 @pytest.mark.parametrize("distinct_points", [1, 3, 5])

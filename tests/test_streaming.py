@@ -94,6 +94,13 @@ def test_an_alert_waits_until_nothing_earlier_can_arrive(store, deliver):
     assert [row.checkout_id for row in job.late.read().collect()] == [4]
 
 
+@pytest.mark.parametrize("at", [datetime(1, 1, 2), datetime(1970, 1, 1)])
+def test_checkouts_with_a_placeholder_date_are_not_lost(store, table, at):
+    checkouts = [{"checkout_id": number, "customer_id": 1, "event_at": at, "received_at": at} for number in range(5)]
+    windows = replay(HighVelocity(store.folder), table("checkouts", checkouts), batches=1).collect()
+    assert {window.window_start for window in windows} == {at - timedelta(hours=hours) for hours in range(24)}
+
+
 def test_a_late_checkout_can_lower_a_score(spark, store, awkward_dir, deliver):
     job = LiveScores(store.folder, Shop(spark, awkward_dir).metrics.where("customer_id = 1"))
     (quiet,) = job.result().collect()

@@ -1,3 +1,13 @@
-"""Customer value and fraud-risk analytics for an online shop, on Apache Spark."""
+"""Customer value and fraud-risk analytics for an online shop, on Apache Spark.
 
+`refresh` rebuilds all tables, `TableStore` reads them, and `Shop` plans any model straight from the input
+tables. The single jobs are in the `jobs` module of each package.
+"""
+
+from tillwatch.plans.refresh import refresh
+from tillwatch.plans.shop import Shop
+from tillwatch.settings import Settings
+from tillwatch.sources.store import TableStore
+
+__all__ = ["Settings", "Shop", "TableStore", "refresh"]
 __version__ = "0.1.0"

@@ -114,7 +114,7 @@ def _superseded(args: Namespace) -> None:
 
 
 def _store(args: Namespace) -> TableStore:
-    return TableStore(Folder(_session(args), args.output))
+    return TableStore.at(_session(args), args.output)
 
 
 def _session(args: Namespace) -> SparkSession:

@@ -13,10 +13,13 @@ from tillwatch.functions.money import sum_in_cents, sum_or_zero
 from tillwatch.ingest import flatten
 from tillwatch.ingest.load import stamped_orders
 from tillwatch.operators.latest import latest_per_key
+from tillwatch.operators.ranking import with_running_sums
 from tillwatch.operators.skew import HotKeys, lookup
 from tillwatch.operators.totals import stack
 from tillwatch.sources.folders import materialize
 
+_LAST_ID_WITH_ROOM_ABOVE = 2**62
+
 
 def merged_customers(stored: DataFrame, users: DataFrame, run_time: datetime) -> DataFrame:
     """The stored customers with each user's newest document applied, and each row's `change_type`.
@@ -64,8 +67,8 @@ def sort_carts(carts: DataFrame, stored_customers: DataFrame, users: DataFrame)
 
 
 def merged_orders(stored: DataFrame, taken_carts: DataFrame, run_time: datetime) -> DataFrame:
-    """The stored lines with each taken cart replaced as a whole. New lines get ids above all stored ones."""
-    row_count, last_id = stored.agg(F.count("*"), F.max("order_id")).first()
+    """The stored lines with each taken cart replaced as a whole. New lines get ids that no stored line has."""
+    row_count, last_id = stored.agg(F.count("*"), F.zeroifnull(F.max("order_id"))).first()
     untouched = lookup(
         stored,
         taken_carts.select(F.col("id").alias("cart_id")),
@@ -74,10 +77,25 @@ def merged_orders(stored: DataFrame, taken_carts: DataFrame, run_time: datetime)
         how="left_anti",
         hot=HotKeys.find(stored, "cart_id", row_count),
     )
-    added = stamped_orders(flatten.cart_lines(taken_carts), run_time, first_id=(last_id or 0) + 1)
+    lines = flatten.cart_lines(taken_carts)
+    if last_id < _LAST_ID_WITH_ROOM_ABOVE:
+        added = stamped_orders(lines, run_time, first_id=last_id + 1)
+    else:
+        added = _renumbered_into_gaps(stamped_orders(lines, run_time), stored, row_count)
     return untouched.select(stored.columns).unionByName(added.select(stored.columns))
 
 
+def _renumbered_into_gaps(added: DataFrame, stored: DataFrame, stored_count: int) -> DataFrame:
+    """Give the added lines the least positive ids that are free, as is needed when the stored ids are hashes."""
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return with_running_sums(rows, [F.col("order_id")], place=F.lit(1))
+
+    lines = numbered(added).drop("order_id")
+    candidates = stored.sparkSession.range(1, stored_count + lines.count() + 1).toDF("order_id")
+    return lines.join(numbered(candidates.join(stored, "order_id", "left_anti")), "place").drop("place")
+
+
 def cart_changes(merged: DataFrame, stored: DataFrame, taken_carts: DataFrame) -> DataFrame:
     """One row per cart of the merged table, with its totals and what the merge did to it."""
     evidence = stack(

@@ -8,19 +8,21 @@ from functools import partial
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.learning.points import BUYING_AXES, log_scaled
 from tillwatch.session import run_together
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import materialize_counted
 
 # k-means can end in a poor local optimum, so the best of several starts is kept.
 STARTS = 3
 # Centres count as settled once none moves by more than this many standard deviations.
 TOLERANCE = 1e-3
 
-Points = list[list[float]]
+Centres = list[list[float]]
+
+_AXIS_NUMBERS = range(len(BUYING_AXES))
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,13 @@ class Clustering:
 
     means: list[float]
     scales: list[float]
-    centres: Points
+    centres: Centres
+
+    SCHEMA = "means array<double>, scales array<double>, centres array<array<double>>"
+
+    def assign(self, metrics: DataFrame) -> DataFrame:
+        """Put customers into the nearest of the clusters learned earlier, so that cluster numbers stay comparable."""
+        return _assigned(_points(_logs(metrics), self.means, self.scales), self.centres, self.centres)
 
 
 def cluster(metrics: DataFrame, clusters: int = 5) -> tuple[DataFrame, Clustering]:
@@ -37,27 +45,42 @@ def cluster(metrics: DataFrame, clusters: int = 5) -> tuple[DataFrame, Clusterin
 
     There are fewer clusters only if there are fewer distinct points.
     """
-    logs = materialize(metrics.select("customer_id", "customer_segment", *log_scaled(BUYING_AXES)))
-    customers, means, scales = logs.agg(
-        F.count("*"),
+    logs, customers = materialize_counted(_logs(metrics))
+    means, scales = logs.agg(
         F.array(*(F.coalesce(F.avg(axis), F.lit(0.0)) for axis in BUYING_AXES)),
         F.array(*(F.when(F.min(axis) < F.max(axis), 1 / F.stddev_pop(axis)).otherwise(0.0) for axis in BUYING_AXES)),
     ).first()
+    points = _points(logs, means, scales)
+    if customers:
+        assigned_by, centres = _settled(points, _best_start(points, clusters), clusters)
+    else:
+        assigned_by = centres = [[0.0] * len(BUYING_AXES)]
+    return _assigned(points, assigned_by, centres), Clustering(means, scales, centres)
+
+
+def _logs(metrics: DataFrame) -> DataFrame:
+    return metrics.select("customer_id", "customer_segment", *log_scaled(BUYING_AXES))
+
+
+def _points(logs: DataFrame, means: list[float], scales: list[float]) -> DataFrame:
     standardised = ((F.col(axis) - mean) * scale for axis, mean, scale in zip(BUYING_AXES, means, scales))
-    points = logs.select("customer_id", "customer_segment", F.array(*standardised).alias("point"))
+    return logs.select("customer_id", "customer_segment", F.array(*standardised).alias("point"))
+
 
-    origin = [[0.0] * len(BUYING_AXES)]
-    magnets, centres = _settled(points, _best_start(points, clusters), clusters) if customers else (origin, origin)
-    assigned = points.withColumn("cluster_id", _nearest(magnets)["cluster_id"])
-    distance = _squared_distance(F.lit(centres)[F.col("cluster_id")])
-    return assigned.withColumn("squared_distance", distance).drop("point"), Clustering(means, scales, centres)
+def _assigned(points: DataFrame, assigned_by: Centres, centres: Centres) -> DataFrame:
+    return (
+        points.withColumn("cluster_id", _nearest(assigned_by)["cluster_id"])
+        .withColumn("squared_distance", _squared_distance(F.lit(centres)[F.col("cluster_id")]))
+        .drop("point")
+    )
 
 
 def _squared_distance(centre: Column) -> Column:
-    return sum(F.pow(F.col("point")[axis] - centre[axis], 2) for axis in range(len(BUYING_AXES)))
+    return sum(F.pow(F.col("point")[axis] - centre[axis], 2) for axis in _AXIS_NUMBERS)
 
 
-def _nearest(centres: Points) -> Column:
+def _nearest(centres: Centres) -> Column:
+    """A struct of the `distance` to the nearest centre and its number, `cluster_id`."""
     options = (
         F.struct(_squared_distance(F.lit(centre)).alias("distance"), F.lit(number).alias("cluster_id"))
         for number, centre in enumerate(centres)
@@ -65,39 +88,40 @@ def _nearest(centres: Points) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _best_start(points: DataFrame, clusters: int) -> Points:
+def _best_start(points: DataFrame, clusters: int) -> Centres:
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
 
-    def fit(seed: int) -> tuple[float, Points]:
+    def fit(seed: int) -> tuple[float, Centres]:
         model = KMeans(k=clusters, seed=seed, tol=TOLERANCE, maxIter=100).fit(vectors)
         return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
     return min(run_together(points.sparkSession, (partial(fit, seed) for seed in range(STARTS))))[1]
 
 
-def _settled(points: DataFrame, magnets: Points, clusters: int) -> tuple[Points, Points]:
-    """The points that members are assigned by, and the exact means of the clusters that result.
+def _settled(points: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, Centres]:
+    """The last centres that members were assigned by, and the exact means of the clusters that they gave.
 
     MLlib may leave a cluster empty. One is then started anew from the point that fits its own worst.
     """
-    point = F.col("point")
     while True:
-        cells = (
-            points.withColumn("nearest", _nearest(magnets))
-            .groupBy("nearest.cluster_id")
-            .agg(
-                F.array(*(F.avg(point[axis]) for axis in range(len(BUYING_AXES)))).alias("mean"),
-                F.array(*(F.max(point[axis]) - F.min(point[axis]) for axis in range(len(BUYING_AXES)))).alias("extent"),
-            )
-            .collect()
-        )
-        means = [cell.mean for cell in sorted(cells)]
-        divisible = [cell.cluster_id for cell in cells if any(cell.extent)]
+        found = _summaries(points, centres)
+        means = [each.mean for each in found]
+        divisible = [each.cluster_id for each in found if any(each.extent)]
         if len(means) < clusters and divisible:
-            nearest = _nearest(magnets)
+            nearest = _nearest(centres)
             misfit = points.where(nearest["cluster_id"].isin(divisible)).orderBy(nearest["distance"].desc()).first()
-            magnets = [*means, misfit.point]
-        elif len(means) == len(magnets) and np.allclose(means, magnets, rtol=0, atol=TOLERANCE):
-            return magnets, means
+            centres = [*means, misfit.point]
+        elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=TOLERANCE):
+            return centres, means
         else:
-            magnets = means
+            centres = means
+
+
+def _summaries(points: DataFrame, centres: Centres) -> list[Row]:
+    """For each cluster with members, in order: their `mean` and their `extent` along each axis."""
+    coordinates = [F.col("point")[axis] for axis in _AXIS_NUMBERS]
+    summaries = points.groupBy(_nearest(centres)["cluster_id"].alias("cluster_id")).agg(
+        F.array(*map(F.avg, coordinates)).alias("mean"),
+        F.array(*(F.max(each) - F.min(each) for each in coordinates)).alias("extent"),
+    )
+    return sorted(summaries.collect())

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import astuple
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.learning import anomalies, classifier, clusters, weights
-from tillwatch.learning.points import BUYING_AXES
 from tillwatch.plans.shop import Shop
 from tillwatch.risk.features import feature_rows
 from tillwatch.sources.folders import materialize
@@ -19,7 +19,6 @@ from tillwatch.sources.tables import literal_table
 logger = logging.getLogger(__name__)
 
 _QUALITY = "model_path string, test_customers bigint, test_fraudulent bigint, model_auc double, rule_auc double"
-_CLUSTER_MODEL = "axes array<string>, means array<double>, scales array<double>, centres array<array<double>>"
 
 
 def fraud_classifier(
@@ -59,7 +58,7 @@ def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
     `cluster_model`.
     """
     customers, model = clusters.cluster(Shop(spark, data_dir).metrics)
-    saved = literal_table(spark, [(list(BUYING_AXES), model.means, model.scales, model.centres)], _CLUSTER_MODEL)
+    saved = literal_table(spark, [astuple(model)], model.SCHEMA)
     TableStore.for_job(spark, "customer_clusters", output_dir).replace("cluster_model", saved)
     return customers
 

@@ -65,7 +65,7 @@ def daily_service_levels(task_runs: DataFrame, targets: RunTargets = RunTargets(
 
     The rate is taken over the runs that have both a positive duration and a record count.
     """
-    minutes, records = F.col("execution_time_minutes"), F.col("records_processed")
+    minutes, records = F.col("execution_time_minutes"), F.col("records_processed").cast("double")
     measured = (minutes > 0) & records.isNotNull()
     return (
         task_runs.distinct()

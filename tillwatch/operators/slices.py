@@ -9,7 +9,6 @@ instant, so a flood within one second is split as evenly as a steady year.
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -18,8 +17,8 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tillwatch.functions.literals import struct_array
 from tillwatch.operators.skew import SAMPLES_PER_PORTION, balance_sample
 
 SLICE = "_slice"
@@ -135,14 +134,7 @@ def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: Sequence[tuple],
     schema, position, so_far = rows.select(*columns).schema, F.struct(*columns), F.col(SLICE)
     rows = rows.withColumn(SLICE, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
-        midpoints = _array_literal(cuts[2**level - 1 :: 2 ** (level + 1)], schema)
+        midpoints = struct_array(cuts[2**level - 1 :: 2 ** (level + 1)], schema)
         passed = is_cut & (F.get(midpoints, so_far) <= position)
         rows = rows.withColumn(SLICE, 2 * so_far + F.when(passed, 1).otherwise(0))
     return rows
-
-
-def _array_literal(values: Sequence[tuple], schema: StructType) -> Column:
-    """Tuples as a constant array of structs. As JSON they reach the JVM in one call, not one per value."""
-    records = json.dumps([dict(zip(schema.names, map(str, value))) for value in values])
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    return F.from_json(F.lit(records), ArrayType(as_text)).cast(ArrayType(schema.toNullable()))

@@ -8,23 +8,24 @@ that fills a third of a table is summed away before the shuffle.
 
 from __future__ import annotations
 
-import json
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from importlib.resources import files
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import ConstraintsViolated
 from tillwatch.functions.labels import recode
 from tillwatch.operators.skew import lookup
-from tillwatch.operators.totals import stack
+from tillwatch.operators.totals import side_by_side, stack
+from tillwatch.sources.tables import literal_table
 
 NAME_COLUMNS = ("table_name", "column_name", "test_name")
 _BUILT_IN = ("unique", "not_null", "relationships", "accepted_values", "accepted_range")
+_ROW_COUNT = "_row_count"
 
 
 @dataclass(frozen=True)
@@ -90,58 +91,65 @@ def evaluate(constraints: Sequence[Constraint], tables: Mapping[str, DataFrame |
 
     Failures are repeated values for `unique`, distinct values for `accepted_values`, and otherwise rows.
     """
-    used = tables_read(constraints)
-    # Tests are numbered from 0, and the row counts of the tables ride along under the numbers after them.
-    count_numbers = {table: len(constraints) + index for index, table in enumerate(used)}
-    present = [table for table in used if tables[table] is not None]
-    evidence = stack(_evidence(table, tables[table], constraints, count_numbers[table]) for table in present)
-    per_value = evidence.groupBy("number", "value").agg(
-        F.count("*").alias("rows"), F.bool_or("from_parent").alias("has_parent")
+    # The rows of each table are counted on the way, as the failures of a test that every row fails.
+    tested = sorted({constraint.table_name for constraint in constraints})
+    tests = [*constraints, *(Constraint("", table, "*", _ROW_COUNT, {"fails_when": "true"}) for table in tested)]
+    present = {name: tables[name] for name in tables_read(tests) if tables[name] is not None}
+    tallies = _tallies(stack(_evidence(name, rows, tests) for name, rows in present.items()))
+    names = literal_table(
+        tallies.sparkSession,
+        [(number, test.layer, test.table_name, test.column_name, test.test_name) for number, test in enumerate(tests)],
+        "number int, layer string, table_name string, column_name string, test_name string",
     )
-    tally = F.struct(
-        F.sum("rows").alias("rows"), F.count("*").alias("values"), F.count_if(F.col("rows") > 1).alias("repeated")
-    )
-    per_test = per_value.where(~F.col("has_parent")).groupBy("number").agg(tally.alias("tally"))
-    tallies = per_test.agg(F.map_from_entries(F.collect_list(F.struct("number", "tally"))).alias("tallies"))
-
-    own, whole_table = (F.try_element_at("tallies", F.col(number)) for number in ("number", "count_number"))
-    counted = recode(F.col("test_name"), {"unique": own["repeated"], "accepted_values": own["values"]}, own["rows"])
-    failures = F.coalesce(counted, F.lit(0))
-    return tallies.select("tallies", F.inline(_catalogue(constraints, count_numbers))).select(
-        "layer",
-        *NAME_COLUMNS,
-        failures.alias("failures"),
-        (failures == 0).alias("passed"),
-        F.coalesce(whole_table["rows"], F.lit(0)).alias("rows_tested"),
+
+    kind = F.col("test_name")
+    failures = recode(kind, {"unique": F.col("repeated_values"), "accepted_values": F.col("values")}, F.col("rows"))
+    rows_tested = F.max(F.when(kind == _ROW_COUNT, F.col("failures"))).over(Window.partitionBy("table_name"))
+    return (
+        side_by_side(names, tallies, by=["number"])
+        .withColumn("failures", F.zeroifnull(failures))
+        .withColumns({"passed": F.col("failures") == 0, "rows_tested": rows_tested})
+        .where(kind != _ROW_COUNT)
+        .sortWithinPartitions("number")
+        .select("layer", *NAME_COLUMNS, "failures", "passed", "rows_tested")
     )
 
 
-def _evidence(table: str, rows: DataFrame, constraints: Sequence[Constraint], count_number: int) -> DataFrame:
-    def piece(number: int, column: str | None = None, from_parent: bool = False) -> Column:
+def _evidence(table: str, rows: DataFrame, tests: Sequence[Constraint]) -> DataFrame:
+    """For each row, the `number` of every test that suspects it, with its `value` where values are compared.
+
+    The rows of a relationship's parent table give their values too, marked `from_parent`.
+    """
+
+    def piece(number: int, column: str | None, from_parent: bool = False) -> Column:
         value = F.col(column) if column else F.lit(None)
         return F.struct(F.lit(number), value, F.lit(from_parent)).cast(
             "struct<number: int, value: string, from_parent: boolean>"
         )
 
-    pieces = [piece(count_number)]
-    for number, constraint in enumerate(constraints):
-        if constraint.table_name == table:
-            by_value = constraint.test_name in ("unique", "relationships", "accepted_values")
-            pieces.append(F.when(constraint.suspect(), piece(number, constraint.column_name if by_value else None)))
-        if constraint.parent and constraint.parent[0] == table:
-            pieces.append(piece(number, constraint.parent[1], from_parent=True))
+    pieces = []
+    for number, test in enumerate(tests):
+        if test.table_name == table:
+            by_value = test.test_name in ("unique", "relationships", "accepted_values")
+            pieces.append(F.when(test.suspect(), piece(number, test.column_name if by_value else None)))
+        if test.parent and test.parent[0] == table:
+            pieces.append(piece(number, test.parent[1], from_parent=True))
     return rows.select(F.explode(F.array(*pieces)).alias("piece")).where(F.isnotnull("piece")).select("piece.*")
 
 
-def _catalogue(constraints: Sequence[Constraint], count_numbers: Mapping[str, int]) -> Column:
-    """The names and numbers of the tests as one array literal."""
-    labels = ("layer", *NAME_COLUMNS)
-    records = [
-        {"number": number, "count_number": count_numbers[c.table_name], **{name: getattr(c, name) for name in labels}}
-        for number, c in enumerate(constraints)
-    ]
-    fields = ", ".join(["number: int", "count_number: int", *(f"{name}: string" for name in labels)])
-    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
+def _tallies(evidence: DataFrame) -> DataFrame:
+    """Per test, the suspect `rows`, `values` and `repeated_values` that no parent row vouches for."""
+    return (
+        evidence.groupBy("number", "value")
+        .agg(F.count("*").alias("occurrences"), F.bool_or("from_parent").alias("has_parent"))
+        .where(~F.col("has_parent"))
+        .groupBy("number")
+        .agg(
+            F.sum("occurrences").alias("rows"),
+            F.count("*").alias("values"),
+            F.count_if(F.col("occurrences") > 1).alias("repeated_values"),
+        )
+    )
 
 
 def require_passed(results: DataFrame) -> None:

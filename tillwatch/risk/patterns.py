@@ -6,7 +6,7 @@ so the work is linear and evenly spread however many checkouts one customer has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import hours, seconds_between
@@ -88,20 +88,27 @@ def impossible_travel(checkouts: DataFrame, limits: PatternLimits = PatternLimit
 
 
 def with_prior_spend(checkouts: DataFrame) -> DataFrame:
-    """Each paid checkout with `prior_count` and `prior_spent` over the customer's earlier ones."""
-    paid, amount = histories(checkouts.where(is_paid()), "amount"), F.col("amount")
-    running = paid.measure(count=running_sum(F.lit(1)), spent=running_sum(amount))
+    """Each paid checkout with its customer's `first_checkout_at`, and `prior_count` and `prior_spent` until then."""
+    amount = F.col("amount")
+    running = histories(checkouts.where(is_paid()), "amount").measure(
+        count=running_sum(F.lit(1)), spent=running_sum(amount), first_checkout_at=overall_min(F.col("event_at"))
+    )
     before = {"prior_count": F.col("count") - 1, "prior_spent": F.col("spent") - amount}
     return running.withColumns(before).drop("count", "spent")
 
 
+def _is_spike(limits: PatternLimits) -> Column:
+    count = F.col("prior_count")
+    # Both sides are multiplied by the count, which keeps the comparison in exact decimals.
+    far_above = F.col("amount") * count > F.col("prior_spent") * exact(limits.spike_multiplier)
+    return (count >= limits.spike_baseline_checkouts) & far_above
+
+
 def spikes(checkouts_with_prior_spend: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
     """The rows of `with_prior_spend` whose amount is far above the mean of a long enough past."""
-    count, spent = F.col("prior_count"), F.col("prior_spent")
-    # Both sides are multiplied by the count, which keeps the comparison in exact decimals.
-    far_above = F.col("amount") * count > spent * exact(limits.spike_multiplier)
-    return checkouts_with_prior_spend.where((count >= limits.spike_baseline_checkouts) & far_above).select(
-        "checkout_id", "customer_id", "event_at", "amount", count, (spent.cast("double") / count).alias("prior_mean")
+    prior_mean = (F.col("prior_spent").cast("double") / F.col("prior_count")).alias("prior_mean")
+    return checkouts_with_prior_spend.where(_is_spike(limits)).select(
+        "checkout_id", "customer_id", "event_at", "amount", "prior_count", prior_mean
     )
 
 
@@ -110,17 +117,22 @@ def amount_spikes(checkouts: DataFrame, limits: PatternLimits = PatternLimits())
     return spikes(with_prior_spend(checkouts), limits)
 
 
+def _is_early(limits: PatternLimits) -> Column:
+    return F.col("event_at") - F.col("first_checkout_at") < hours(24 * limits.early_days)
+
+
+def _is_heavy_start(checkouts: Column, spent: Column, limits: PatternLimits) -> Column:
+    return (checkouts >= limits.early_checkouts) & (spent >= exact(limits.early_spent))
+
+
 def early_activity(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
     """The customers who bought often and much within the first days after their first purchase."""
-    at = F.col("event_at")
     return (
-        histories(checkouts.where(is_paid()), "amount")
-        .measure(first_checkout_at=overall_min(at))
-        .where(at - F.col("first_checkout_at") < hours(24 * limits.early_days))
+        with_prior_spend(checkouts)
+        .where(_is_early(limits))
         .groupBy("customer_id", "first_checkout_at")
         .agg(F.count("*").alias("early_checkouts"), F.sum("amount").alias("early_spent"))
-        .where(F.col("early_checkouts") >= limits.early_checkouts)
-        .where(F.col("early_spent") >= exact(limits.early_spent))
+        .where(_is_heavy_start(F.col("early_checkouts"), F.col("early_spent"), limits))
     )
 
 
@@ -146,13 +158,15 @@ def advisory_indicators(
     checkouts: DataFrame, limits: PatternLimits = PatternLimits(), confidence: float = 0.6
 ) -> DataFrame:
     """The two patterns that no rule gives points for, as one indicator per customer and pattern."""
-    spiking = amount_spikes(checkouts, limits).groupBy("customer_id").agg(
-        F.lit("AMOUNT_SPIKE").alias("indicator_type"),
-        F.count("*").alias("checkouts"),
-        F.sum("amount").alias("amount"),
-        F.min("event_at").alias("since"),
-    )
-    eager = early_activity(checkouts, limits).select(
-        "customer_id", F.lit("NEW_CUSTOMER_HIGH_ACTIVITY"), "early_checkouts", "early_spent", "first_checkout_at"
+    spike, early = "AMOUNT_SPIKE", "NEW_CUSTOMER_HIGH_ACTIVITY"
+    counts_towards = F.array(F.when(_is_spike(limits), spike), F.when(_is_early(limits), early))
+    kind, heavy = F.col("indicator_type"), _is_heavy_start(F.col("checkouts"), F.col("amount"), limits)
+    return (
+        with_prior_spend(checkouts)
+        .withColumn("indicator_type", F.explode(counts_towards))
+        .where(kind.isNotNull())
+        .groupBy("customer_id", kind)
+        .agg(F.count("*").alias("checkouts"), F.sum("amount").alias("amount"), F.min("event_at").alias("since"))
+        .where((kind == spike) | heavy)
+        .withColumns({"severity": F.lit("medium"), "confidence": F.lit(confidence)})
     )
-    return spiking.union(eager).withColumns({"severity": F.lit("medium"), "confidence": F.lit(confidence)})

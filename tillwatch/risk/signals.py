@@ -29,8 +29,12 @@ def checkout_signals(checkouts: DataFrame, limits: PatternLimits = PatternLimits
     singly, and a second look over those finds what spans a cut. A customer's rows meet in one task only
     after that, when they are down to one per day and a handful per slice.
     """
-    days = _look_across_cuts(_condensed_slices(checkouts, limits), limits).groupBy("customer_id", "day").agg(
-        *(F.sum(name).alias(name) for name in ("checkouts", "at_night", "trips")), F.bool_or("burst").alias("burst")
+    condensed = _look_across_cuts(_look_inside_slices(checkouts, limits), limits)
+    days = condensed.groupBy("customer_id", "day").agg(
+        F.sum("checkouts").alias("checkouts"),
+        F.sum("at_night").alias("at_night"),
+        F.sum("trips").alias("trips"),
+        F.bool_or("burst").alias("burst"),
     )
     return days.groupBy("customer_id").agg(
         F.sum("checkouts").alias("total_checkouts"),
@@ -46,7 +50,12 @@ def _previous(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(*BEFORE))
 
 
-def _condensed_slices(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
+def _look_inside_slices(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
+    """Counts per slice and day. A checkout that a neighbouring slice may need keeps a row of its own, with an `edge`.
+
+    A burst can reach over a cut into a slice's first or last few checkouts, and a trip into its first or
+    last one with coordinates.
+    """
     slices = histories(checkouts, "latitude", "longitude")
     inside, reach = slices.window(), limits.burst_checkouts - 1
     here, previous = F.col("here"), F.col("previous")
@@ -73,6 +82,7 @@ def _condensed_slices(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
 
 
 def _look_across_cuts(condensed: DataFrame, limits: PatternLimits) -> DataFrame:
+    """Add the bursts and trips that span a cut, by the same look back over each customer's edges alone."""
     # Rows without an edge sort first, so they never come between two edges.
     across = Window.partitionBy("customer_id").orderBy(*(f"edge.{name}" for name in EVENT_ORDER))
     at, here = F.col("edge.event_at"), F.col("edge.here")

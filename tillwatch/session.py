@@ -25,15 +25,21 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Streams keep a state row per cart, which on a real shop's data belongs on disk rather than on the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+LOCAL_DEFAULTS = {"spark.sql.shuffle.partitions": str(os.cpu_count() or 1)}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; `config` overrides the defaults. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("tillwatch").config(map=SESSION_DEFAULTS)
-    if master:
-        builder = builder.master(master)
-    if master and is_local(master):
-        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
-    return builder.config(map=dict(config or {})).getOrCreate()
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and is_local(master) else CLUSTER_DEFAULTS)
+    builder = SparkSession.builder.appName("tillwatch").config(map={**defaults, **(config or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(master: str) -> bool:

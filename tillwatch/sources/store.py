@@ -60,6 +60,11 @@ class TableStore:
         self.folder = folder
         self._notes = notes
 
+    @classmethod
+    def at(cls, spark: SparkSession, output_dir: str) -> TableStore:
+        """The store in a folder, such as the output folder of a refresh."""
+        return cls(Folder(spark, output_dir))
+
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None = None) -> TableStore:
         """The store in `output_dir`, or in a new work folder if the caller names none."""

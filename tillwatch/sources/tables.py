@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillwatch.functions.literals import struct_array
 from tillwatch.sources.schemas import SCHEMAS
 
 
@@ -29,5 +31,4 @@ def files_digest(spark: SparkSession, data_dir: str, names: Sequence[str]) -> in
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few known rows as a table. Unlike `createDataFrame`, reading it needs no Python worker."""
-    values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
-    return spark.tvf.inline(values.cast(f"array<struct<{schema}>>"))
+    return spark.tvf.inline(struct_array(rows, StructType.fromDDL(schema)))

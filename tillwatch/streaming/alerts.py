@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import from_instant, hours, to_instant
@@ -28,10 +28,21 @@ from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.tables import AppendTable, UpsertTable
 
 LATE_AFTER_HOURS = 1
+_LATE_AFTER_MICROSECONDS = LATE_AFTER_HOURS * 3600 * 1_000_000
 # Spark drops a row that lies exactly on the watermark, but a checkout delayed by exactly the limit counts.
 _WATERMARK_DELAY = f"{LATE_AFTER_HOURS} hours 1 second"
 # Later than any checkout, even one with the placeholder year 9999.
 _END_OF_TIME = "+20000-01-01 00:00:00"
+# A watermark starts at 1970 and drops all that is older, placeholder dates included, so stream time runs ahead.
+_CLOCK_LEAD_HOURS = 2000 * 365 * 24
+
+
+def _stream_time(name: str) -> Column:
+    return to_instant(F.col(name) + hours(_CLOCK_LEAD_HOURS))
+
+
+def _real_time(name: str) -> Column:
+    return from_instant(F.col(name)) - hours(_CLOCK_LEAD_HOURS)
 
 
 class CheckoutAlerts(StreamJob):
@@ -65,9 +76,10 @@ class CheckoutAlerts(StreamJob):
         """
         checkouts = stream.where(is_attributable())
         timed = checkouts.withColumns(
-            {"event_time": to_instant(F.col("event_at")), "arrival_time": to_instant(F.col("received_at"))}
+            {"event_time": _stream_time("event_at"), "arrival_time": _stream_time("received_at")}
         )
-        is_late = F.unix_micros("arrival_time") - F.unix_micros("event_time") > LATE_AFTER_HOURS * 3_600_000_000
+        is_late = F.unix_micros("arrival_time") - F.unix_micros("event_time") > _LATE_AFTER_MICROSECONDS
+        # The filter comes second, so that every arrival moves this watermark, not just the late ones.
         late = timed.withWatermark("arrival_time", _WATERMARK_DELAY).where(is_late)
         final = self.hold(timed.where(~is_late).withWatermark("event_time", _WATERMARK_DELAY))
         return stack(
@@ -114,7 +126,7 @@ class HighVelocity(CheckoutAlerts):
         return counts.where(F.col("checkout_count") >= self.limits.burst_checkouts)
 
     def detect(self, final: DataFrame, batch_id: int) -> DataFrame:
-        bounds = (from_instant(F.col(f"window.{end}")).alias(f"window_{end}") for end in ("start", "end"))
+        bounds = (_real_time(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
         return final.select("customer_id", *bounds, "checkout_count")
 
 
