@@ -190,5 +190,7 @@ def test_the_command_line_runs_single_jobs(spark, awkward_dir, tmp_path, capsys)
     everyone = run_sql(awkward_dir, "SELECT customer_id::text AS id FROM raw_customers WHERE email LIKE '%@%'")
     assert set(re.findall(r"FRAUD_(\S+)_86400", capsys.readouterr().out)) == {row["id"] for row in everyone}
     assert cli.main(["run", "quality_gate", awkward_dir]) == 1
+    with pytest.raises(SystemExit, match="no use for --settings"):
+        cli.main(["run", "run_costs", awkward_dir, *options])
     assert cli.main(["jobs"]) == 0
     assert "stream_cart_load" in capsys.readouterr().out

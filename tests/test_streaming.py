@@ -9,12 +9,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, session_settings
 from tillwatch import cli
 from tillwatch.plain_sql import statement
 from tillwatch.plans.shop import Shop
 from tillwatch.session import run_together
 from tillwatch.streaming.alerts import AmountSpike, HighVelocity, ImpossibleTravel
+from tillwatch.streaming.jobs import STREAMS
 from tillwatch.streaming.orders import CartLoad, CustomerTotals
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.scores import LiveScores
@@ -84,6 +85,14 @@ def test_every_job_survives_a_stop_between_writing_a_batch_and_committing_it(spa
     assert jobs["loaded_lines"].quarantine.read().count() == summary["orphan_lines"] + summary["rejected_lines"]
 
 
+def test_a_small_backfill_keeps_little_state_and_leaves_the_session_alone(spark, store, awkward_dir):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        totals = replay(CustomerTotals(store.folder), Shop(spark, awkward_dir).table("raw_orders"), batches=2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    assert len((store.folder / "_checkpoint/state/0").names("[0-9]*")) == spark.sparkContext.defaultParallelism
+    assert_matches_sql(totals, awkward_dir, "stream_customer_metrics")
+
+
 def test_an_alert_waits_until_nothing_earlier_can_arrive(store, deliver):
     job = ImpossibleTravel(store.folder)
     wrong_clock = checkout(9, happened=500, received=2, customer=2)
@@ -94,6 +103,14 @@ def test_an_alert_waits_until_nothing_earlier_can_arrive(store, deliver):
     assert [row.checkout_id for row in job.late.read().collect()] == [4]
 
 
+def test_a_delivery_out_of_order_is_reported(store, deliver, caplog):
+    job = HighVelocity(store.folder)
+    deliver(job, checkout(2, 48, 48))
+    assert "out of order" not in caplog.text
+    deliver(job, checkout(1, 0, 0))
+    assert "at least 1 rows delivered out of order" in caplog.text
+
+
 @pytest.mark.parametrize("at", [datetime(1, 1, 2), datetime(1970, 1, 1)])
 def test_checkouts_with_a_placeholder_date_are_not_lost(store, table, at):
     checkouts = [{"checkout_id": number, "customer_id": 1, "event_at": at, "received_at": at} for number in range(5)]
@@ -115,6 +132,11 @@ def test_a_flood_of_copies_is_kept_once_for_rescoring(spark, store, awkward_dir,
     assert job.history.read().count() == 1
 
 
+def test_streams_that_share_an_output_folder_keep_apart(spark, store, empty_dir):
+    jobs = [kind.under(store.folder, Shop(spark, empty_dir)) for kind in STREAMS.values()]
+    assert len({job.folder.path for job in jobs}) == 6
+
+
 def test_the_command_line_catches_up_with_landed_files(table, empty_dir, tmp_path, capsys):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "totals")
     line = {"customer_id": 1, "quantity": 1, "price": Decimal(200), "line_total": Decimal(200)}

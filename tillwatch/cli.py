@@ -27,10 +27,14 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import literal_table, table_path
+from tillwatch.streaming.job import watch
 from tillwatch.streaming.jobs import STREAMS
 
 logger = logging.getLogger("tillwatch")
 
+# The options of the `run` command, and the parameter of a job that each one sets.
+_JOB_OPTIONS = {"output": "output_dir", "settings": "settings", "tests": "extra_tests", "run_time": "run_time"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a check failed."""
@@ -58,16 +62,17 @@ def _import_pages(args: Namespace) -> None:
 
 
 def _refresh(args: Namespace) -> None:
+    settings = _settings(args, Settings())
     outcome = refresh(
         _session(args),
         args.input,
         args.output,
-        _settings(args, Settings()),
+        settings,
         from_documents=args.from_documents,
         extra_tests=_extra_tests(args),
         stop_after=args.stop_after,
     )
-    ratings = rate_runs(outcome.journal.task_runs()).orderBy("log_id")
+    ratings = rate_runs(outcome.journal.task_runs(), settings.targets).orderBy("log_id")
     ratings.select("task_id", "records_processed", "processing_rate_per_minute", "sla_compliance").show(100)
     outcome.raise_if_failed()
     if args.database and outcome.succeeded:
@@ -77,6 +82,9 @@ def _refresh(args: Namespace) -> None:
 def _run(args: Namespace) -> None:
     job = all_jobs()[args.job]
     parameters = inspect.signature(job).parameters
+    for flag, parameter in _JOB_OPTIONS.items():
+        if getattr(args, flag) and parameter not in parameters:
+            raise SystemExit(f"{args.job} has no use for --{flag.replace('_', '-')}")
     settings = _settings(args, parameters["settings"].default if "settings" in parameters else Settings())
     offered = {
         "output_dir": args.output,
@@ -92,9 +100,9 @@ def _run(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     spark = _session(args)
     shop = Shop(spark, args.input, _settings(args, Settings()))
-    job = STREAMS[args.stream].for_shop(Folder(spark, args.output), shop)
+    job = STREAMS[args.stream].under(Folder(spark, args.output), shop)
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else {}
-    job.start(job.landed(Folder(spark, args.landing)), **trigger).awaitTermination()
+    watch(job.start(job.landed(Folder(spark, args.landing)), **trigger))
     if (rows := job.result()) is not None:
         _deliver(rows, args)
 
@@ -140,7 +148,8 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     tuning = ArgumentParser(add_help=False)
     tuning.add_argument("--settings", type=Path, help="TOML file that overrides masking, weights, cutoffs or limits")
-    tuning.add_argument("--tests", type=Path, help="TOML file with further declared tests")
+    testing = ArgumentParser(add_help=False)
+    testing.add_argument("--tests", type=Path, help="TOML file with further declared tests")
     result = ArgumentParser(add_help=False)
     result.add_argument("--save", help="write all rows to this new folder instead of showing the first ones")
     result.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
@@ -163,14 +172,14 @@ def _parser() -> ArgumentParser:
     pages.add_argument("input", help="folder of the input tables")
     pages.add_argument("--no-checkouts", action="store_true", help="the shop keeps no checkout log; add an empty one")
 
-    whole = command("refresh", _refresh, "refresh all tables, or resume a stopped refresh", tuning)
+    whole = command("refresh", _refresh, "refresh all tables, or resume a stopped refresh", tuning, testing)
     whole.add_argument("input", help="folder of the input tables")
     whole.add_argument("output", help="folder of the refreshed tables")
     whole.add_argument("--from-documents", action="store_true", help="start from api_users and api_carts")
     whole.add_argument("--stop-after", metavar="STAGE", help="pause after this stage")
     whole.add_argument("--database", help="once every test has passed, point this database's views at the tables")
 
-    single = command("run", _run, "run one job on the input tables", tuning, result)
+    single = command("run", _run, "run one job on the input tables", tuning, testing, result)
     single.add_argument("job", choices=all_jobs(), metavar="job", help="a name that `jobs` lists")
     single.add_argument("input", help="folder of the input tables")
     single.add_argument("--output", help="folder for the tables that the job maintains")
@@ -180,7 +189,7 @@ def _parser() -> ArgumentParser:
     live.add_argument("stream", choices=STREAMS, metavar="stream", help=", ".join(STREAMS))
     live.add_argument("input", help="folder of the input tables that the job looks customers up in")
     live.add_argument("landing", help="folder in which the files land")
-    live.add_argument("output", help="folder of this job's checkpoint and tables")
+    live.add_argument("output", help="folder under which the job keeps its checkpoint and tables")
     live.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of stopping when caught up")
 
     report = command("report", _report, "show a report from the refreshed marts", result)

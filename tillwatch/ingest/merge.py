@@ -58,10 +58,10 @@ def sort_carts(carts: DataFrame, stored_customers: DataFrame, users: DataFrame)
             (F.col("region").isNull(), "unknown_customer"),
         ]
     )
-    judged = materialize(flatten.with_regions(candidates, owners).withColumn("reason", reason))
-    skipped = judged.where(F.col("reason").isNotNull())
+    classified = materialize(flatten.with_regions(candidates, owners).withColumn("reason", reason))
+    skipped = classified.where(F.col("reason").isNotNull())
     return (
-        judged.where(F.col("reason").isNull()).drop("reason"),
+        classified.where(F.col("reason").isNull()).drop("reason"),
         skipped.select("doc_seq", F.col("id").alias("cart_id"), "customer_id", "reason"),
     )
 

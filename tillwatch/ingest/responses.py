@@ -1,7 +1,7 @@
 """Parsing landed feed responses into typed documents.
 
 A page may have been fetched several times, and any attempt may have failed or been cut off. Each
-response is judged on its own, and the last usable one of each request counts.
+response is checked on its own, and the last usable one of each request counts.
 """
 
 from __future__ import annotations

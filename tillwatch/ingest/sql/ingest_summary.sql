@@ -1,4 +1,4 @@
--- uses: judged_responses, landed_documents
+-- uses: classified_responses, landed_documents
 SELECT *, if(documents > 0, 'success', 'empty') AS status
 FROM (
     SELECT
@@ -9,6 +9,6 @@ FROM (
         requests - count(DISTINCT request_id) FILTER (usable) AS unanswered_requests,
         (SELECT count(*) FROM landed_documents AS landed WHERE landed.endpoint = endpoints.endpoint) AS documents
     FROM (VALUES ('users'), ('carts')) AS endpoints (endpoint)
-    LEFT JOIN judged_responses USING (endpoint)
+    LEFT JOIN classified_responses USING (endpoint)
     GROUP BY endpoint
 )

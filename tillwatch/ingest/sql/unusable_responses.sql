@@ -1,7 +1,7 @@
 -- All columns but the name of the problem.
--- uses: judged_responses
+-- uses: classified_responses
 SELECT
     response_id, request_id, endpoint, fetched_at, http_status,
     NOT bool_or(usable) OVER (PARTITION BY endpoint, request_id) AS needs_refetch
-FROM judged_responses
+FROM classified_responses
 QUALIFY NOT usable

@@ -30,14 +30,15 @@ def fraud_classifier(
     the table `fraud_model_quality` holds its test result beside that of the rule score.
     """
     shop, store = Shop(spark, data_dir), TableStore.for_job(spark, "fraud_classifier", output_dir)
-    model_path = (store.folder / "models" / f"fraud-{uuid4().hex}").path
+    model_folder = store.folder / "models" / f"fraud-{uuid4().hex}"
     customers = materialize(classifier.examples(shop.assessed, shop.table("fraud_cases"), test_from))
-    scored = classifier.train_and_score(customers, model_path)
+    scored = classifier.train_and_score(customers, model_folder.path)
     stored = store.replace(
         "fraud_probabilities", scored.select("customer_id", "data_split", "label", "fraud_probability", "rule_score")
     )
     quality = classifier.held_out_quality(stored)
     logger.info("fraud model: %s", quality)
+    model_path = model_folder.path if model_folder.names() else None
     store.replace("fraud_model_quality", literal_table(spark, [(model_path, *quality.values())], _QUALITY))
     return stored.drop("rule_score")
 

@@ -171,15 +171,15 @@ def violations(
     found = []
     for table in sorted({constraint.table_name for constraint in constraints}):
         rows, row_id = tables[table], F.col(row_ids[table]).alias("row_id")
-        judged_alone = []
+        single_row_tests = []
         for constraint in (c for c in constraints if c.table_name == table):
             if constraint.test_name in ("unique", "relationships"):
                 suspects = rows.where(constraint.suspect()).select(row_id, F.col(constraint.column_name).alias("value"))
                 found.append(_failing_by_comparison(constraint, suspects, tables).select(*names(constraint), "row_id"))
             else:
-                judged_alone.append(F.when(constraint.suspect(), F.struct(*names(constraint))))
-        if judged_alone:
-            tested = rows.select(F.explode(F.array(*judged_alone)).alias("test"), row_id)
+                single_row_tests.append(F.when(constraint.suspect(), F.struct(*names(constraint))))
+        if single_row_tests:
+            tested = rows.select(F.explode(F.array(*single_row_tests)).alias("test"), row_id)
             found.append(tested.where(F.isnotnull("test")).select("test.*", "row_id"))
     return stack(found)
 

@@ -60,7 +60,7 @@ def quality_gate(
 
 
 def daily_quality_gate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Judge each day's load on its own, to find the day on which bad data came in.
+    """Check each day's load on its own, to find the day on which bad data came in.
 
     Returns the gate's verdict per load date; undated rows form a day of their own.
     """

@@ -154,7 +154,7 @@ def threshold_backtest(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def rule_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Show which rules earn their points, judged by the cases that investigators decided.
+    """Show which rules earn their points, going by the cases that investigators decided.
 
     Returns one row per rule, with how often it fires, its precision and its lift over the base rate.
     """
@@ -163,7 +163,7 @@ def rule_backtest(spark: SparkSession, data_dir: str, settings: Settings = Setti
 
 
 def velocity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each customer's usual pace, against which a busy day can be judged.
+    """Describe each customer's usual pace, with which to compare a busy day.
 
     Returns one row per stored customer: days with checkouts, the most on one day and the mean per such day.
     """

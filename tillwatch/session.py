@@ -47,6 +47,17 @@ def is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling of a session that differs only in its number of shuffle partitions."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    return sibling
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none waits for the last tasks of another."""
     with ThreadPoolExecutor() as pool:

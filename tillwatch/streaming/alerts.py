@@ -114,6 +114,8 @@ def _each_once(on_time: DataFrame, *details: str) -> DataFrame:
 class HighVelocity(CheckoutAlerts):
     """Alerts on each window, sliding by the hour, in which a customer checked out too often."""
 
+    name = "high_velocity"
+
     def hold(self, on_time: DataFrame) -> DataFrame:
         """Two chained aggregates: the first merges copies, and unlike `dropDuplicates` does so before the shuffle."""
         sliding = F.window("hour", f"{self.limits.burst_hours} hours", "1 hour")
@@ -133,6 +135,8 @@ class HighVelocity(CheckoutAlerts):
 class ImpossibleTravel(CheckoutAlerts):
     """Alerts on impossible travel. Between batches it keeps the last checkout of recently active customers."""
 
+    name = "impossible_travel"
+
     def __init__(self, folder: Folder, limits: PatternLimits = PatternLimits()) -> None:
         super().__init__(folder, limits)
         self._last_seen = AppendTable(folder / "last_seen")
@@ -152,6 +156,8 @@ class ImpossibleTravel(CheckoutAlerts):
 class AmountSpike(CheckoutAlerts):
     """Alerts on amounts far above the running mean. Between batches it keeps a count and a sum per customer."""
 
+    name = "amount_spike"
+
     def __init__(self, folder: Folder, limits: PatternLimits = PatternLimits()) -> None:
         super().__init__(folder, limits)
         self._past = UpsertTable(folder / "past_spend", "customer_id")

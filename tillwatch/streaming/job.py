@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -12,6 +13,10 @@ from tillwatch.plans.shop import Shop
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
+_PROGRESS_CHECK_SECONDS = 30
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and output tables live in one folder.
@@ -20,6 +25,7 @@ class StreamJob(ABC):
     a second time, so a batch reads only what earlier batches wrote and writes under its own id.
     """
 
+    name: str
     # The input table whose rows the stream carries, and the column that rises as they arrive.
     source_table: str
     arrival_column: str
@@ -28,6 +34,11 @@ class StreamJob(ABC):
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
+    @classmethod
+    def under(cls, output: Folder, shop: Shop) -> Self:
+        """The job in a folder of its own, `stream_<name>`, so that several can share an output folder."""
+        return cls.for_shop(output / f"stream_{cls.name}", shop)
+
     @classmethod
     @abstractmethod
     def for_shop(cls, folder: Folder, shop: Shop) -> Self:
@@ -51,7 +62,7 @@ class StreamJob(ABC):
 
     def landed(self, landing: Folder) -> DataFrame:
         """The Parquet files that land anywhere under a folder, as a stream with the source table's schema."""
-        reader = self.folder.spark.readStream.schema(SCHEMAS[self.source_table])
+        reader = landing.spark.readStream.schema(SCHEMAS[self.source_table])
         return reader.parquet(landing.path, recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
@@ -67,4 +78,16 @@ class StreamJob(ABC):
 
     def drain(self, landing: Folder) -> None:
         """Process the files that have landed since the last call, and stop."""
-        self.start(self.landed(landing)).awaitTermination()
+        watch(self.start(self.landed(landing)))
+
+
+def watch(query: StreamingQuery) -> None:
+    """Wait for a query to end, and report the rows behind its watermark, which Spark drops without a word."""
+    last_reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(_PROGRESS_CHECK_SECONDS)
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > last_reported:
+                logger.error("batch %d ignored at least %d rows delivered out of order", progress.batchId, dropped)
+                last_reported = progress.batchId

@@ -18,12 +18,7 @@ from tillwatch.streaming.replay import replay
 from tillwatch.streaming.scores import LiveScores
 
 STREAMS: dict[str, type[StreamJob]] = {
-    "cart_load": CartLoad,
-    "customer_metrics": CustomerTotals,
-    "fraud_scores": LiveScores,
-    "high_velocity": HighVelocity,
-    "impossible_travel": ImpossibleTravel,
-    "amount_spike": AmountSpike,
+    kind.name: kind for kind in (CartLoad, CustomerTotals, LiveScores, HighVelocity, ImpossibleTravel, AmountSpike)
 }
 
 
@@ -84,5 +79,5 @@ def stream_amount_spike(
 
 
 def _backfill(kind: type[StreamJob], shop: Shop, output_dir: str | None) -> DataFrame:
-    job = kind.for_shop(job_folder(shop.spark, "stream", output_dir), shop)
+    job = kind.under(job_folder(shop.spark, "backfill", output_dir), shop)
     return replay(job, shop.table(job.source_table))

@@ -27,6 +27,7 @@ class CartLoad(StreamJob):
     and a batch that is written again counts once.
     """
 
+    name = "cart_load"
     source_table, arrival_column = "api_carts", "doc_seq"
 
     def __init__(self, folder: Folder, users: DataFrame) -> None:
@@ -55,6 +56,7 @@ class CustomerTotals(StreamJob):
     one state row. So each (customer, cart) is a state row of its own that lets the cart pass once.
     """
 
+    name = "customer_metrics"
     source_table, arrival_column = "raw_orders", "order_id"
     output_mode = "update"
 

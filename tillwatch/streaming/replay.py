@@ -6,14 +6,17 @@ from itertools import pairwise
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.session import with_shuffle_partitions
+from tillwatch.sources.folders import Folder
 from tillwatch.streaming.job import StreamJob
 
 # A longer table takes more batches rather than larger ones, which limits what waits in the state store.
 ROWS_PER_BATCH = 2_000_000_000
 MIN_BATCHES = 3
+ROWS_PER_STATE_PARTITION = 250_000
 
 _PLAN = "plan.json"
 
@@ -23,9 +26,11 @@ def replay(job: StreamJob, rows: DataFrame, batches: int | None = None) -> DataF
 
     Called again on the same folder, it goes on from where it stopped and lands no part twice.
     """
-    landing, outbox = job.folder / "_landing", job.folder / "_outbox"
+    row_count = rows.count()
+    landing = Folder(_sized_session(rows.sparkSession, row_count), job.folder.path) / "_landing"
+    outbox = job.folder / "_outbox"
     if not outbox.names(_PLAN):
-        batches = batches or max(MIN_BATCHES, ceil(rows.count() / ROWS_PER_BATCH))
+        batches = batches or max(MIN_BATCHES, ceil(row_count / ROWS_PER_BATCH))
         outbox.write_record(_PLAN, {"limits": _arrival_limits(rows, job.arrival_column, batches)})
     *earlier, last = _parts(rows, job.arrival_column, outbox.read_record(_PLAN)["limits"])
     for number, part in enumerate((*earlier, job.ended(last))):
@@ -39,6 +44,16 @@ def replay(job: StreamJob, rows: DataFrame, batches: int | None = None) -> DataF
     return job.result()
 
 
+def _sized_session(spark: SparkSession, row_count: int) -> SparkSession:
+    """A session with no more partitions than the table can use.
+
+    Spark never merges the partitions of a stream's state, and each writes its own files in every batch.
+    """
+    useful = max(spark.sparkContext.defaultParallelism, ceil(row_count / ROWS_PER_STATE_PARTITION))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return with_shuffle_partitions(spark, useful) if useful < configured else spark
+
+
 def _arrival_limits(rows: DataFrame, arrival_column: str, count: int) -> list[str]:
     """The values, as text, that cut a table into `count` parts of about equal size."""
     starts = [part / count for part in range(count)]

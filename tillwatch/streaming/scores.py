@@ -32,8 +32,11 @@ class LiveScores(StreamJob):
     No checkout is too late, and one that falls between two others can even undo an impossible trip. So
     checkouts are kept, but a batch never goes through a customer's whole history: it works out the signals
     of the days around its own checkouts with and without them, and applies the difference.
+
+    The customers and their order metrics stay those with which the job was first started.
     """
 
+    name = "fraud_scores"
     source_table, arrival_column = "checkouts", "received_at"
 
     def __init__(self, folder: Folder, metrics: DataFrame, settings: Settings = Settings()) -> None:
