@@ -8,6 +8,7 @@ import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ def test_title_case_starts_a_word_after_any_separator(check):
     )
 
 
+def test_title_case_and_name_masks_agree_with_python_on_random_text(check):
+    choices = random.Random(1).choices
+    texts = ["".join(choices("aZéЖ𠮷7²-'_ \t\n\u00a0\u3000", k=length % 9)) for length in range(300)]
+
+    def titled(value: str) -> str:
+        return "".join("".join(run).capitalize() for _, run in groupby(value, str.isalnum))
+
+    def masked(value: str) -> str:
+        return " ".join(word[0] + "***" if len(word) > 1 else word for word in value.split())
+
+    check(text.title_case, {value: titled(value) for value in texts})
+    check(masking.mask_name, {value: masked(value) for value in texts})
+
+
 def test_strict_date_takes_only_real_padded_days(check):
     bad = ["1990-5-3", "1990-02-30", " 1990-05-03", "1990-05-03\n", "0000-01-01", "1990-05-03T00", "", None]
     good = ["1990-05-03", "2000-02-29", "0001-01-01"]

@@ -131,6 +131,23 @@ def test_a_failed_check_leaves_the_earlier_marts(spark, store, tmp_path, changes
     assert store.row_count("customer_segmentation") == 41
 
 
+def test_an_incremental_run_adds_to_what_is_stored(spark, tmp_path):
+    def cart(number: int, owner: int, price: float) -> dict:
+        return {"id": number, "user_id": owner, "products": [{"price": price}]}
+
+    first = documents(tmp_path / "first", carts=[cart(10, 1, 300.0), cart(11, 1, 100.0), cart(20, 2, 50.0)])
+    news = documents(tmp_path / "news", [{**USERS[0], "id": 3}], [cart(11, 1, 250.0), cart(30, 3, 7.5)])
+    options = {"from_documents": True, "incremental": True}
+    refresh(spark, first, str(tmp_path / "output"), stop_after="load", **options)
+    outcome = refresh(spark, news, str(tmp_path / "output"), **options)
+
+    assert outcome.succeeded
+    mart = outcome.store.read("customer_segmentation").orderBy("customer_id")
+    assert mart.select("customer_id", "full_name", "total_spent", "customer_segment").collect() == [
+        (1, "M*** L***", 550, "regular"), (2, "M*** L***", 50, "new"), (3, "M*** L***", 7.5, "new"),
+    ]
+
+
 def test_a_stage_is_retried_once_but_a_test_stage_never(spark, landed, tmp_path, script):
     calls, errors = script
     errors.update(load=[OSError()], staging_tests=[OSError()], marts=[OSError(), OSError()])

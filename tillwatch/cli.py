@@ -69,6 +69,7 @@ def _refresh(args: Namespace) -> None:
         args.output,
         settings,
         from_documents=args.from_documents,
+        incremental=args.incremental,
         extra_tests=_extra_tests(args),
         stop_after=args.stop_after,
     )
@@ -176,6 +177,7 @@ def _parser() -> ArgumentParser:
     whole.add_argument("input", help="folder of the input tables")
     whole.add_argument("output", help="folder of the refreshed tables")
     whole.add_argument("--from-documents", action="store_true", help="start from api_users and api_carts")
+    whole.add_argument("--incremental", action="store_true", help="merge the input into the stored raw tables")
     whole.add_argument("--stop-after", metavar="STAGE", help="pause after this stage")
     whole.add_argument("--database", help="once every test has passed, point this database's views at the tables")
 

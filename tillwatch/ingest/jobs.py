@@ -165,9 +165,7 @@ def upsert_customers(
     """
     store = TableStore.for_job(spark, "upsert_customers", output_dir)
     users = privacy.protected_users(read_table(spark, data_dir, "api_users"), settings.masking)
-    merged = merge.merged_customers(_stored(store, data_dir, "raw_customers"), users, run_time)
-    tables = {"raw_customers": merged, "quarantined_users": load.users_without_id(users)}
-    return store.replace_all(tables)["raw_customers"]
+    return merge.apply_users(store, _stored(store, data_dir, "raw_customers"), users, run_time)
 
 
 def merge_orders(
@@ -179,21 +177,9 @@ def merge_orders(
     a known buyer are listed in `skipped_carts`. Merging a delivery twice changes no total.
     """
     store = TableStore.for_job(spark, "merge_orders", output_dir)
-    stored = _stored(store, data_dir, "raw_orders").drop("doc_seq", "line_no")
-    taken, skipped = merge.sort_carts(
-        read_table(spark, data_dir, "api_carts"),
-        _stored(store, data_dir, "raw_customers"),
-        read_table(spark, data_dir, "api_users"),
-    )
-    written = store.replace_all(
-        {
-            "raw_orders": merge.merged_orders(stored, taken, run_time),
-            "skipped_carts": skipped,
-            "quarantined_lines": flatten.set_aside(flatten.cart_lines(taken)),
-        }
-    )
-    logger.info("skipped %d carts", store.row_count("skipped_carts"))
-    return merge.cart_changes(written["raw_orders"], stored, taken)
+    users, carts = read_table(spark, data_dir, "api_users"), read_table(spark, data_dir, "api_carts")
+    owners = merge.known_owners(_stored(store, data_dir, "raw_customers"), users)
+    return merge.apply_carts(store, _stored(store, data_dir, "raw_orders"), carts, owners, run_time)
 
 
 def _cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,48 @@ from tillwatch.functions.clock import moment
 from tillwatch.functions.labels import first_match
 from tillwatch.functions.money import sum_in_cents, sum_or_zero
 from tillwatch.ingest import flatten
-from tillwatch.ingest.load import stamped_orders
+from tillwatch.ingest.load import stamped_orders, users_without_id
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.ranking import with_running_sums
 from tillwatch.operators.skew import HotKeys, lookup
 from tillwatch.operators.totals import stack
 from tillwatch.sources.folders import materialize
+from tillwatch.sources.store import TableStore
+
+logger = logging.getLogger(__name__)
 
 _LAST_ID_WITH_ROOM_ABOVE = 2**62
 
 
+def apply_users(store: TableStore, stored: DataFrame, users: DataFrame, run_time: datetime) -> DataFrame:
+    """Replace `raw_customers` by `stored` merged with the documents, and return it. Quarantine those without an id."""
+    tables = {"raw_customers": merged_customers(stored, users, run_time), "quarantined_users": users_without_id(users)}
+    return store.replace_all(tables)["raw_customers"]
+
+
+def apply_carts(
+    store: TableStore, stored: DataFrame, carts: DataFrame, owners: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Replace `raw_orders` by `stored` merged with the documents, and return what became of each cart.
+
+    `owners` has the `customer_id` and `country` of every known customer. What cannot be merged goes to
+    `skipped_carts` and `quarantined_lines`.
+    """
+    # A line's place in the delivery of a full load means nothing among lines of other deliveries.
+    stored = stored.drop("doc_seq", "line_no")
+    taken, skipped = sort_carts(carts, owners)
+    written = store.replace_all(
+        {
+            "raw_orders": merged_orders(stored, taken, run_time),
+            "skipped_carts": skipped,
+            "quarantined_lines": flatten.set_aside(flatten.cart_lines(taken)),
+        }
+    )
+    if skipped_count := store.row_count("skipped_carts"):
+        logger.warning("skipped %d carts without an id or a known customer", skipped_count)
+    return cart_changes(written["raw_orders"], stored, taken)
+
+
 def merged_customers(stored: DataFrame, users: DataFrame, run_time: datetime) -> DataFrame:
     """The stored customers with each user's newest document applied, and each row's `change_type`.
 
@@ -42,13 +75,17 @@ def merged_customers(stored: DataFrame, users: DataFrame, run_time: datetime) ->
     ).select("customer_id", "current.*", "created_at", "updated_at", "change_type")
 
 
-def sort_carts(carts: DataFrame, stored_customers: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def known_owners(stored_customers: DataFrame, users: DataFrame) -> DataFrame:
+    """`customer_id` and `country` of every stored or newly arrived customer; a new document's country wins."""
+    arrived = flatten.user_countries(users)
+    return stored_customers.select(arrived.columns).join(arrived, "customer_id", "left_anti").unionByName(arrived)
+
+
+def sort_carts(carts: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split cart documents into those to merge, with their region, and those skipped, with a `reason`.
 
-    Only the newest document of a cart counts, and its owner must be stored or among the new users.
+    Only the newest document of a cart counts, and its buyer must be among the `owners`.
     """
-    arrived = flatten.user_countries(users)
-    owners = stored_customers.select(arrived.columns).join(arrived, "customer_id", "left_anti").unionByName(arrived)
     newest = latest_per_key(carts.where(F.col("id").isNotNull()), "id", by="doc_seq")
     candidates = materialize(newest.unionByName(carts.where(F.col("id").isNull())))
     reason = first_match(

@@ -1,4 +1,4 @@
-"""The full refresh: one entry point that runs the stages in order and picks up a stopped run.
+"""The refresh: one entry point that runs the stages in order and picks up a stopped run.
 
 A run keeps its records under `<output>/_runs/<number>/`: one per attempt, and a journal of its stages.
 """
@@ -60,12 +60,15 @@ def refresh(
     settings: Settings = Settings(),
     *,
     from_documents: bool = False,
+    incremental: bool = False,
     extra_tests: Sequence[Constraint] = (),
     stop_after: str | None = None,
     retry_seconds: float = 60,
 ) -> Outcome:
     """Refresh the tables in `output_dir`, from landed responses or, if `from_documents`, parsed documents.
 
+    The input replaces the raw tables or, if `incremental`, holds only news and is merged into them.
+
     If the last run there is unfinished and inputs and settings haven't changed, it is resumed at its
     first unfinished stage; otherwise a new run begins. A failed check ends the attempt and shows in the
     outcome, and a restart meets the same check again. Any other error is retried once after
@@ -74,11 +77,11 @@ def refresh(
     output = Folder(spark, output_dir)
     sources = ("api_users", "api_carts") if from_documents else ("api_responses",)
     inputs = files_digest(spark, input_dir, (*sources, "checkouts"))
-    fingerprint = _fingerprint(inputs, asdict(settings), list(extra_tests))
+    fingerprint = _fingerprint(inputs, asdict(settings), incremental, list(extra_tests))
     run, attempt, run_time = _begin_attempt(output / "_runs", fingerprint)
 
     store, journal = TableStore(output, attempt=attempt), Journal(run / "journal")
-    stages = Stages(store, input_dir, settings, run_time, from_documents, extra_tests).in_order()
+    stages = Stages(store, input_dir, settings, run_time, from_documents, incremental, extra_tests).in_order()
     if stop_after not in (None, *stages):
         raise ValueError(f"stop_after must be one of {', '.join(stages)}")
     finished = {entry.task for entry in journal.entries() if entry.status == SUCCESS}

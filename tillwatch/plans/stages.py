@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillwatch.errors import EmptyInput
-from tillwatch.ingest import privacy, responses
+from tillwatch.ingest import merge, privacy, responses
 from tillwatch.ingest.load import replace_customers, replace_orders
 from tillwatch.models import marts, staging
 from tillwatch.operators.caching import cached
@@ -32,6 +32,7 @@ class Stages:
     settings: Settings
     run_time: datetime
     from_documents: bool = False
+    incremental: bool = False
     extra_tests: Sequence[Constraint] = ()
 
     def in_order(self) -> dict[str, Callable[[], int]]:
@@ -53,14 +54,19 @@ class Stages:
         return self._rows("api_users", "api_carts")
 
     def load(self) -> int:
-        """Replace the two raw tables, unless users or carts are missing altogether."""
+        """Replace the two raw tables or, in an incremental run that finds them stored, merge into them."""
         if self.from_documents:
             users, carts = self._protected(self._input("api_users")), self._input("api_carts")
         else:
             users, carts = (responses.in_arrival_order(self.store.read(name)) for name in ("api_users", "api_carts"))
-        if users.isEmpty() or carts.isEmpty():
-            raise EmptyInput("a load needs both user and cart documents")
-        replace_orders(self.store, carts, replace_customers(self.store, users, self.run_time), self.run_time)
+        store, run_time = self.store, self.run_time
+        if self.incremental and store.exists("raw_customers") and store.exists("raw_orders"):
+            customers = merge.apply_users(store, store.read("raw_customers"), users, run_time)
+            merge.apply_carts(store, store.read("raw_orders"), carts, customers, run_time)
+        elif users.isEmpty() or carts.isEmpty():
+            raise EmptyInput("a full load needs both user and cart documents")
+        else:
+            replace_orders(store, carts, replace_customers(store, users, run_time), run_time)
         return self._rows("raw_customers", "raw_orders")
 
     def quality_gate(self) -> int:
