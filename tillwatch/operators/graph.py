@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys, lookup
 from tillwatch.operators.totals import stack
-from tillwatch.sources.folders import materialize, materialize_counted
+from tillwatch.sources.folders import Scratch, materialize, materialize_counted
 
 # A search that is still running after this many hops is following long chains.
 LONG_CHAIN_HOPS = 10
@@ -24,29 +24,33 @@ _LEVELS_PER_TABLE = 32
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """`member` and `component` for each member that has a neighbour; the label is one of the component's members.
+    """`member` and `component` for each member that has a neighbour; the label is one of the component's members."""
+    return linked_components(_anchored(memberships).select("member", "anchor"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """`connected_components` for a graph given as two columns of linked members.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into whichever of
     itself and its neighbours has the least hash. The graph shrinks by a constant factor each step, so a
     chain of n members takes about log n steps, however its ids are ordered.
     """
-    stars = _anchored(memberships).select(F.col("member").alias("node"), F.col("anchor").alias("neighbour"))
-    edges, edge_count = materialize_counted(_both_ways(stars))
-    if not edge_count:
-        return edges.toDF("member", "component")
-
-    merges: list[tuple[DataFrame, int]] = []
-    while edge_count:
-        own, other = (F.xxhash64(F.lit(len(merges)), end) for end in ("node", "neighbour"))
-        target = F.when(own < F.min(other), F.col("node")).otherwise(F.min_by("neighbour", other))
-        merges.append(materialize_counted(edges.groupBy("node").agg(target.alias("target"))))
-        edges, edge_count = materialize_counted(_contracted(edges, edge_count, merges[-1][0]))
-
-    labels = merges.pop()[0].toDF("target", "component")
-    for merge, node_count in reversed(merges):
-        labelled = lookup(merge, labels, "target", spread_by="node", hot=HotKeys.find(merge, "target", node_count))
-        labels = labelled.select("node", F.coalesce("component", "target")).toDF("target", "component")
-    return labels.toDF("member", "component")
+    with Scratch(links.sparkSession) as scratch:
+        edges, edge_count = scratch.counted(_both_ways(links.toDF("node", "neighbour")))
+        merges: list[tuple[DataFrame, HotKeys]] = []
+        while edge_count:
+            own, other = (F.xxhash64(F.lit(len(merges)), end) for end in ("node", "neighbour"))
+            target = F.when(own < F.min(other), F.col("node")).otherwise(F.min_by("neighbour", other))
+            choices = scratch.table(edges.groupBy("node").agg(target.alias("target"), F.count("*").alias("degree")))
+            merges.append((choices.drop("degree"), HotKeys.counted(choices, "node", "degree", edge_count)))
+            edges, edge_count = scratch.counted(_contracted(edges, *merges[-1]))
+
+        # Only a node's neighbours merge into it, so the hubs of a step are also its hot targets.
+        labels = (merges.pop()[0] if merges else edges).toDF("target", "component")
+        for merge, hubs in reversed(merges):
+            labelled = lookup(merge, labels, "target", spread_by="node", hot=hubs)
+            labels = labelled.select("node", F.coalesce("component", "target")).toDF("target", "component")
+        return materialize(labels.toDF("member", "component"))
 
 
 def _anchored(memberships: DataFrame) -> DataFrame:
@@ -64,9 +68,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(F.struct("node", "neighbour"), reverse))).distinct()
 
 
-def _contracted(edges: DataFrame, edge_count: int, merge: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
     # Every edge is there in both directions, so the same hubs are hot at either end.
-    hubs = HotKeys.find(edges, "node", edge_count)
     half = lookup(edges, merge.toDF("node", "start"), "node", spread_by="neighbour", how="inner", hot=hubs)
     moved = lookup(half, merge.toDF("neighbour", "end"), "neighbour", spread_by="node", how="inner", hot=hubs)
     return moved.where(F.col("start") != F.col("end")).select("start", "end").toDF("node", "neighbour").distinct()

@@ -52,6 +52,12 @@ class HotKeys:
         seen = Counter(value for (value,) in balance_sample(rows, [key], row_count) if value is not None)
         return cls({value: ceil(n / SAMPLES_PER_PORTION) for value, n in seen.items() if n > SAMPLES_PER_PORTION})
 
+    @classmethod
+    def counted(cls, counts: DataFrame, key: str, size: str, row_count: int) -> HotKeys:
+        """Read them from a table that already holds the `size` of each key among `row_count` rows."""
+        portion = max(row_count / portion_count(counts), SAMPLES_PER_PORTION)
+        return cls(dict(counts.where(F.col(size) > portion).select(key, F.ceil(F.col(size) / portion)).collect()))
+
     def ways(self, key: Column) -> Column:
         """Over how many tasks the rows of a key are spread."""
         if not self.portions:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.session import is_local
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that holds Parquet output and small JSON records. Nothing in it is ever removed."""
+    """A folder that holds Parquet output and small JSON records."""
 
     spark: SparkSession
     path: str
@@ -95,11 +97,48 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     Parquet rather than `checkpoint()`, because later steps then read only the columns they need and
     the planner sees the true size.
     """
-    folder = work_folder(rows.sparkSession, "step")
-    count = folder.write_rows(rows)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), count
+    return _written(rows, work_folder(rows.sparkSession, "step"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """`materialize_counted` for callers that need no count."""
     return materialize_counted(rows)[0]
+
+
+class Scratch:
+    """The steps of one computation, as tables that live only inside a `with` block.
+
+    They lie in a folder that the block makes for itself under the shared one and removes at its end, so what
+    should outlive the block goes through `materialize`. A step's shuffle files are freed once it is written.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def __enter__(self) -> Scratch:
+        self._folder = work_folder(self._spark, "scratch")
+        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
+        file_system, path = self._folder._locate("")
+        file_system.delete(path, True)
+
+    def new_folder(self) -> Folder:
+        """An unused path inside the scratch folder."""
+        return self._folder / uuid4().hex
+
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Compute rows once; return them, cut from their lineage, and their number."""
+        return _written(rows, self.new_folder())
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """`counted` for callers that need no count."""
+        return self.counted(rows)[0]
+
+
+def _written(rows: DataFrame, folder: Folder) -> tuple[DataFrame, int]:
+    count = folder.write_rows(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), count
