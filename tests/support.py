@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -88,3 +88,13 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
 def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
     """The DataFrame holds the rows of the named plain SQL statement."""
     assert_same_rows(rows_of(frame), run_sql(data_dir, statement(name)))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The number of input rows of each Spark stage that an action runs, if the stage has any."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return [count for stage in known if (count := context.statusStore().lastStageAttempt(stage).inputRecords())]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tillwatch import cli
-from tillwatch.sources.folders import work_folder
+from tillwatch.sources.folders import Scratch, materialize, work_folder
 from tillwatch.streaming.tables import AppendTable, UpsertTable
 
 
@@ -75,13 +75,21 @@ def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster():
         work_folder(cluster, "job")
 
 
+def test_scratch_steps_go_with_their_block_and_nothing_else_does(spark):
+    with Scratch(spark) as scratch:
+        step = scratch.table(spark.range(5))
+        kept, files = materialize(step), [Path(file.removeprefix("file:")) for file in step.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert kept.count() == 5
+
+
 def test_a_batch_appended_twice_counts_once(spark, store):
     log = AppendTable(store.folder)
     for batch_id in (0, 1, 1):
         log.append(batch_id, spark.range(batch_id, batch_id + 1))
     assert sorted(log.read().collect()) == [(0,), (1,)]
-    assert log.last(before=1).collect() == [(0,)]
-    assert log.read(before=0) is None
+    assert log.last_batch() == 1
 
 
 def test_upserts_read_the_same_across_snapshots(spark, store):

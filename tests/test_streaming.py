@@ -8,17 +8,21 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, rows_read, run_sql
 from tillwatch import cli
+from tillwatch.errors import HistoryChanged
 from tillwatch.plain_sql import statement
 from tillwatch.plans.shop import Shop
 from tillwatch.session import run_together
+from tillwatch.settings import Backfill
 from tillwatch.streaming.alerts import AmountSpike, HighVelocity, ImpossibleTravel
 from tillwatch.streaming.jobs import STREAMS
 from tillwatch.streaming.orders import CartLoad, CustomerTotals
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.scores import LiveScores
+from tillwatch.streaming.tables import DayLog, UpsertTable
 
 NOON = datetime(2025, 3, 8, 12)
 
@@ -70,27 +74,79 @@ def test_every_job_survives_a_stop_between_writing_a_batch_and_committing_it(spa
 
         dying.write_batch = write_and_die
         with pytest.raises(StreamingQueryException, match="power cut"):
-            replay(dying, rows, batches=5)
+            replay(dying, rows, Backfill(batches=5))
         resumed = makers[name](store.folder / name)
-        assert_matches_sql(replay(resumed, rows, batches=5), awkward_dir, name)
+        assert_matches_sql(replay(resumed, rows, Backfill(batches=5)), awkward_dir, name)
         return resumed
 
     jobs = dict(zip(makers, run_together(spark, (partial(stop_and_resume, name) for name in makers))))
 
     is_late = "customer_id NOT NULL AND received_at > event_at + INTERVAL 1 HOUR"
-    late = run_sql(awkward_dir, f"FROM checkouts WHERE {is_late}")
+    late = run_sql(awkward_dir, f"SELECT DISTINCT *, 'late' AS reason FROM checkouts WHERE {is_late}")
     for name in ("stream_high_velocity", "stream_impossible_travel", "stream_amount_spike"):
         assert_same_rows(rows_of(jobs[name].late.read()), late)
     (summary,) = run_sql(awkward_dir, statement("transform_summary"))
     assert jobs["loaded_lines"].quarantine.read().count() == summary["orphan_lines"] + summary["rejected_lines"]
 
 
-def test_a_small_backfill_keeps_little_state_and_leaves_the_session_alone(spark, store, awkward_dir):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
-        totals = replay(CustomerTotals(store.folder), Shop(spark, awkward_dir).table("raw_orders"), batches=2)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
-    assert len((store.folder / "_checkpoint/state/0").names("[0-9]*")) == spark.sparkContext.defaultParallelism
-    assert_matches_sql(totals, awkward_dir, "stream_customer_metrics")
+def test_a_backfill_of_a_grown_table_equals_a_fresh_one(spark, store, awkward_dir):
+    shop = Shop(spark, awkward_dir)
+
+    def grow(kind) -> None:
+        job, rows = kind.under(store.folder, shop), shop.table(kind.source_table)
+        middle = rows.agg(F.percentile_approx(kind.arrival_column, 0.6)).scalar()
+        replay(job, rows.where(F.col(kind.arrival_column) < middle), Backfill(batches=1))
+        name = "loaded_lines" if kind is CartLoad else f"stream_{kind.name}"
+        for _ in range(2):
+            assert_matches_sql(replay(job, rows, Backfill(batches=1)), awkward_dir, name)
+
+    run_together(spark, (partial(grow, kind) for kind in STREAMS.values()))
+
+
+def test_rows_added_among_landed_ones_are_streamed_and_changed_ones_are_refused(spark, store, table):
+    lines = [{"order_id": n, "cart_id": n, "customer_id": 1, "quantity": 1, "price": Decimal(1)} for n in range(6)]
+    job, backfill = CustomerTotals(store.folder), Backfill(batches=1, state_partitions=3)
+    replay(job, table("raw_orders", lines[1::2]), backfill)
+    assert replay(job, table("raw_orders", lines), backfill).first().total_orders == 6
+    with pytest.raises(HistoryChanged, match="1 rows"):
+        replay(job, table("raw_orders", [{**lines[0], "quantity": 2}, *lines[1:]]), backfill)
+    assert len((store.folder / "_checkpoint/state/0").names("[0-9]*")) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_live_spike_is_judged_against_the_backfilled_history(store, table):
+    def paid(number: int, amount: int) -> dict:
+        return {**checkout(number, number, number), "amount": Decimal(amount)}
+
+    job = AmountSpike(store.folder)
+    assert replay(job, table("checkouts", [paid(number, 10) for number in range(4)]), Backfill(batches=1)).isEmpty()
+    table("checkouts", [paid(4, 1000), paid(6, 10)]).write.parquet((store.folder / "_landing/live").path)
+    job.drain(store.folder / "_landing")
+    assert job.result().select("checkout_id", "prior_count", "prior_mean").collect() == [(4, 4, 10.0)]
+
+
+def test_a_document_that_lands_twice_loads_once(store, table):
+    job = CartLoad(store.folder, table("api_users", [{"doc_seq": 1, "id": 1}]))
+    for numbers in ([1, 1], [1, 2]):
+        carts = [{"doc_seq": number, "id": 5, "user_id": 1, "products": [{}]} for number in numbers]
+        table("api_carts", carts).write.mode("append").parquet((store.folder / "landing").path)
+        job.drain(store.folder / "landing")
+    assert sorted(line.doc_seq for line in job.result().collect()) == [1, 2]
+
+
+def test_a_small_batch_reads_no_more_of_a_long_history_than_of_a_short_one(spark, store):
+    def days(first: int, last: int):
+        return spark.range(100 * first, 100 * last).selectExpr("id", "date_from_unix_date(int(id DIV 100)) AS day")
+
+    log, reads = DayLog(store.folder / "log"), []
+    for batch_id, (first, last) in enumerate([(0, 5), (5, 50)]):
+        log.append(batch_id, days(first, last))
+        reads.append(sum(rows_read(spark, log.read(before=2, like=days(last - 2, last)).collect)))
+    assert reads == [200, 200]
+
+    customers = UpsertTable(store.folder / "customers", "id")
+    customers.seed(spark.range(500_000).withColumn("score", F.lit(1)))
+    assert sum(rows_read(spark, customers.read(keys=spark.range(7, 8)).collect)) < 50_000
 
 
 def test_an_alert_waits_until_nothing_earlier_can_arrive(store, deliver):
@@ -103,18 +159,20 @@ def test_an_alert_waits_until_nothing_earlier_can_arrive(store, deliver):
     assert [row.checkout_id for row in job.late.read().collect()] == [4]
 
 
-def test_a_delivery_out_of_order_is_reported(store, deliver, caplog):
-    job = HighVelocity(store.folder)
-    deliver(job, checkout(2, 48, 48))
-    assert "out of order" not in caplog.text
-    deliver(job, checkout(1, 0, 0))
-    assert "at least 1 rows delivered out of order" in caplog.text
+def test_every_checkout_is_judged_or_set_aside_once(store, deliver):
+    job = ImpossibleTravel(store.folder)
+    judged, late = [checkout(1, 10, 10), checkout(2, 11, 11, longitude=90)], checkout(3, 0, 5)
+    deliver(job, *judged, late, late, checkout(4, 48, 48))
+    alerts = deliver(job, *judged, late, checkout(5, 0, 0), checkout(5, 0, 0))
+    assert [alert.checkout_id for alert in alerts.collect()] == [2]
+    assert sorted(job.late.read().select("checkout_id", "reason").collect()) == [(3, "late"), (5, "out_of_turn")]
+    assert [row.checkout_id for row in job.pending.read(1).collect()] == [4]
 
 
 @pytest.mark.parametrize("at", [datetime(1, 1, 2), datetime(1970, 1, 1)])
 def test_checkouts_with_a_placeholder_date_are_not_lost(store, table, at):
     checkouts = [{"checkout_id": number, "customer_id": 1, "event_at": at, "received_at": at} for number in range(5)]
-    windows = replay(HighVelocity(store.folder), table("checkouts", checkouts), batches=1).collect()
+    windows = replay(HighVelocity(store.folder), table("checkouts", checkouts), Backfill(batches=1)).collect()
     assert {window.window_start for window in windows} == {at - timedelta(hours=hours) for hours in range(24)}
 
 
@@ -129,7 +187,7 @@ def test_a_late_checkout_can_lower_a_score(spark, store, awkward_dir, deliver):
 def test_a_flood_of_copies_is_kept_once_for_rescoring(spark, store, awkward_dir, deliver):
     job = LiveScores(store.folder, Shop(spark, awkward_dir).metrics)
     deliver(job, *[checkout(1, 11, 11)] * 500)
-    assert job.history.read().count() == 1
+    assert spark.read.parquet((store.folder / "checkouts").path).count() == 1
 
 
 def test_streams_that_share_an_output_folder_keep_apart(spark, store, empty_dir):

@@ -29,6 +29,10 @@ class ConstraintsViolated(CheckFailed):
     """Declared tests failed; `problems` counts them."""
 
 
+class HistoryChanged(CheckFailed):
+    """Rows that a stream has already processed differ in its source table; `problems` counts them."""
+
+
 @contextmanager
 def reported(strict: bool) -> Iterator[None]:
     """Log a check that fails inside the block and carry on after it or, if `strict`, let it raise."""

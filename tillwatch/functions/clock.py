@@ -31,11 +31,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
-def to_instant(at: Column) -> Column:
-    """A zoneless UTC timestamp as the zoned type that watermarks need."""
-    return F.timestamp_seconds(seconds_between(moment(EPOCH), at))
+def epoch_micros(at: Column) -> Column:
+    """The microseconds since 1970."""
+    return (seconds_between(moment(EPOCH), at) * 1_000_000).cast("bigint")
+
+
+def start_of_hour(at: Column) -> Column:
+    """The full hour at or before a time; `date_trunc` would go through the session's zone."""
+    return at.cast("date").cast("timestamp_ntz") + hours(1) * F.hour(at)
 
 
 def from_instant(instant: Column) -> Column:
-    """The inverse of `to_instant`."""
+    """A zoned timestamp as a zoneless one in UTC."""
     return moment(EPOCH) + F.expr("INTERVAL 1 SECOND") * (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000)

@@ -1,4 +1,4 @@
-"""Putting the totals of several tables next to each other."""
+"""Totals of whole tables, and putting those of several next to each other."""
 
 from __future__ import annotations
 
@@ -21,3 +21,10 @@ def side_by_side(*summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     rows = stack(summaries)
     return rows.groupBy(*by).agg(*(F.max(name).alias(name) for name in rows.columns if name not in by))
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A text that is the same for two tables if they hold the same rows, in any order."""
+    # Hashing the columns directly would not notice a value that moves to a neighbouring null column.
+    hashes = F.xxhash64(F.struct("*").cast("string"), "*").cast("decimal(38,0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())

@@ -80,6 +80,24 @@ class RunTargets:
     max_minutes: float = 15
 
 
+@dataclass(frozen=True)
+class Backfill:
+    """In how many batches a stored table is streamed, and over how many partitions a new stream keeps its state.
+
+    A stream keeps the partitions of its first start for life, so allow for growth. 0 takes the session's number.
+    """
+
+    batches: int = 3
+    state_partitions: int = 0
+
+
+@dataclass(frozen=True)
+class PaymentLimits:
+    """How far the money taken may fall short of a cart's total, for vouchers that the order lines don't show."""
+
+    shortfall_percent: float = 10.0
+
+
 @dataclass(frozen=True)
 class Settings:
     """All tunable values. A job reads only the groups that concern it."""
@@ -90,6 +108,8 @@ class Settings:
     patterns: PatternLimits = PatternLimits()
     gate: GateLimits = GateLimits()
     targets: RunTargets = RunTargets()
+    backfill: Backfill = Backfill()
+    payments: PaymentLimits = PaymentLimits()
 
     def with_toml(self, text: str) -> Settings:
         """These settings overridden by one TOML table per group, such as `[cutoffs]`."""

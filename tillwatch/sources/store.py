@@ -33,6 +33,11 @@ class Editions:
         names = [marker.removesuffix(".json") for marker in self.folder.names("*.json")]
         return {int(name.partition("-")[0]): name for name in names}
 
+    def find(self, number: int) -> str | None:
+        """The folder published under a number, if any."""
+        markers = self.folder.names(f"{number:08d}-*.json")
+        return markers[-1].removesuffix(".json") if markers else None
+
     def publish(self, number: int, rows: DataFrame, **notes: Any) -> str:
         """Write rows under a number and return the name of their folder."""
         name = f"{number:08d}-{uuid4().hex[:8]}"

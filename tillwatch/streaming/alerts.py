@@ -1,184 +1,204 @@
-"""Live alerts on the checkout stream, which must be delivered in the order of `received_at`.
+"""Live alerts on the checkout stream, which should be delivered in the order of `received_at`.
 
-Checkouts arrive out of event order. One that is received more than an hour after it happened is late
-and set aside; the others wait in the state store until nothing earlier can come, so an alert is
-written once and never has to be taken back.
+Checkouts arrive out of event order. Each waits in the table `pending` until nothing earlier can come on time,
+so an alert is written once and never has to be taken back. The jobs keep this horizon themselves, because
+Spark's watermark drops rows without a trace and can't release waiting rows without closing the stream.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import from_instant, hours, to_instant
+from tillwatch.functions.clock import epoch_micros, hours, start_of_hour
+from tillwatch.functions.labels import first_match
 from tillwatch.operators.caching import cached
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.skew import HotKeys, lookup
 from tillwatch.operators.totals import stack
 from tillwatch.plans.shop import Shop
 from tillwatch.risk import patterns
-from tillwatch.risk.events import EVENT_ORDER, is_attributable, is_located, is_paid
+from tillwatch.risk.events import EVENT_ORDER, attributable, is_attributable, is_located, is_paid
 from tillwatch.settings import PatternLimits
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.tables import literal_table
-from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.tables import AppendTable, UpsertTable
+from tillwatch.streaming.job import StreamJob, each_once
+from tillwatch.streaming.tables import AppendTable, HandoverTable, UpsertTable
 
 LATE_AFTER_HOURS = 1
-_LATE_AFTER_MICROSECONDS = LATE_AFTER_HOURS * 3600 * 1_000_000
-# Spark drops a row that lies exactly on the watermark, but a checkout delayed by exactly the limit counts.
-_WATERMARK_DELAY = f"{LATE_AFTER_HOURS} hours 1 second"
-# Later than any checkout, even one with the placeholder year 9999.
-_END_OF_TIME = "+20000-01-01 00:00:00"
-# A watermark starts at 1970 and drops all that is older, placeholder dates included, so stream time runs ahead.
-_CLOCK_LEAD_HOURS = 2000 * 365 * 24
+_LATE_AFTER_MICROS = LATE_AFTER_HOURS * 3600 * 1_000_000
+_BEFORE_ALL, _AFTER_ALL = -(2**63) + 1, 2**63 - 1
 
 
-def _stream_time(name: str) -> Column:
-    return to_instant(F.col(name) + hours(_CLOCK_LEAD_HOURS))
+@dataclass(frozen=True)
+class Release:
+    """The checkouts that became final when a batch moved the horizon from `since` to `until`, in epoch microseconds."""
 
-
-def _real_time(name: str) -> Column:
-    return from_instant(F.col(name)) - hours(_CLOCK_LEAD_HOURS)
+    checkouts: DataFrame
+    batch_id: int
+    since: int
+    until: int
 
 
 class CheckoutAlerts(StreamJob):
-    """Splits off late checkouts, holds the others back until they are final, and appends what `detect` finds."""
+    """Takes each attributable checkout once, and either judges it or writes it to `late_checkouts` with a reason.
+
+    The reason is `late` if it was received over an hour after it happened, and `out_of_turn` if it was received
+    on time but delivered only after later checkouts had been judged.
+    """
 
     source_table, arrival_column = "checkouts", "received_at"
+    output_mode = "update"
+    # The columns that the job reads besides id, customer and time.
+    details: tuple[str, ...] = ()
 
     def __init__(self, folder: Folder, limits: PatternLimits = PatternLimits()) -> None:
         super().__init__(folder)
         self.limits = limits
         self.alerts = AppendTable(folder / "alerts")
         self.late = AppendTable(folder / "late_checkouts")
+        self.pending = HandoverTable(folder / "pending")
+        self.pending_alerts = HandoverTable(folder / "pending_alerts")
 
     @classmethod
     def for_shop(cls, folder: Folder, shop: Shop) -> Self:
         return cls(folder, shop.settings.patterns)
 
     @abstractmethod
-    def hold(self, on_time: DataFrame) -> DataFrame:
-        """An aggregate on the watermarked `event_time`, whose rows Spark releases once they are final."""
+    def detect(self, release: Release) -> DataFrame:
+        """The alerts that a release brings, given what was remembered of earlier ones."""
 
     @abstractmethod
-    def detect(self, final: DataFrame, batch_id: int) -> DataFrame:
-        """The alerts among the rows that `hold` released, all of which are later than those released before."""
+    def remember(self, release: Release) -> None:
+        """Store what later releases need to know about this one."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Rows with either a `late` or a `final` struct.
-
-        The query's watermark is the lesser of its two branches'. The one on arrival time keeps a checkout
-        with a wrong clock from moving it past checkouts that are still to come on time.
-        """
-        checkouts = stream.where(is_attributable())
-        timed = checkouts.withColumns(
-            {"event_time": _stream_time("event_at"), "arrival_time": _stream_time("received_at")}
-        )
-        is_late = F.unix_micros("arrival_time") - F.unix_micros("event_time") > _LATE_AFTER_MICROSECONDS
-        # The filter comes second, so that every arrival moves this watermark, not just the late ones.
-        late = timed.withWatermark("arrival_time", _WATERMARK_DELAY).where(is_late)
-        final = self.hold(timed.where(~is_late).withWatermark("event_time", _WATERMARK_DELAY))
-        return stack(
-            [late.select(F.struct(*checkouts.columns).alias("late")), final.select(F.struct("*").alias("final"))]
-        )
+        return each_once(stream.where(is_attributable()))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            late_rows, final_rows = batch.agg(F.count("late"), F.count("final")).first()
-            late, final = (batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("late", "final"))
-            # The first batch is written even if empty, so that the tables exist from the start.
-            if late_rows or batch_id == 0:
-                self.late.append(batch_id, late)
-            if final_rows or batch_id == 0:
-                self.alerts.append(batch_id, self.detect(final if final_rows else final.limit(0), batch_id))
-
-    def ended(self, last_rows: DataFrame) -> DataFrame:
-        """Add a heartbeat that moves the watermark past everything pending. It never becomes final itself."""
-        schema = "customer_id bigint, event_at timestamp_ntz, received_at timestamp_ntz"
-        return stack([last_rows, literal_table(self.folder.spark, [(0, _END_OF_TIME, _END_OF_TIME)], schema)])
+        waiting = self.pending.read(batch_id - 1)
+        since = _BEFORE_ALL if waiting is None else self.pending.notes(batch_id - 1)["horizon"]
+        happened, received = epoch_micros(F.col("event_at")), epoch_micros(F.col("received_at"))
+        reason = first_match([(received - happened > _LATE_AFTER_MICROS, "late"), (happened < since, "out_of_turn")])
+        with cached(batch.withColumn("reason", reason)) as arrived:
+            until, late_count = arrived.agg(F.max(received) - _LATE_AFTER_MICROS, F.count("reason")).first()
+            until = since if until is None else max(since, until)
+            # The first batch is written even if empty, so that the table exists from the start.
+            if late_count or batch_id == 0:
+                self.late.append(batch_id, arrived.where(F.isnotnull("reason")))
+            held = _with_earlier(attributable(arrived.where(F.isnull("reason")), *self.details), waiting)
+            release = Release(held.where(happened < until), batch_id, since, until)
+            self.alerts.append(batch_id, self.detect(release))
+            self.remember(release)
+            self.pending.write(batch_id, held.where(happened >= until), horizon=until)
+
+    def flush(self) -> None:
+        """Judge the waiting checkouts as if no more would come. They go on waiting, so the stream can continue."""
+        last = self.pending.last_batch()
+        if last is not None and self.pending_alerts.read(last) is None:
+            release = Release(self.pending.read(last), last + 1, self.pending.notes(last)["horizon"], _AFTER_ALL)
+            self.pending_alerts.write(last, self.detect(release))
 
     def result(self) -> DataFrame | None:
-        return self.alerts.read()
+        """The final alerts, and those of the last flush unless a batch has followed it."""
+        last = self.alerts.last_batch()
+        return None if last is None else _with_earlier(self.alerts.read(), self.pending_alerts.read(last))
 
 
-def _each_once(on_time: DataFrame, *details: str) -> DataFrame:
-    """Hold every checkout as a group of its own, which merges its copies and spreads the state evenly."""
-    columns = ("checkout_id", "customer_id", "event_at", *details)
-    return on_time.groupBy("event_time", *columns).count().select(*columns)
+def _with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    return rows if earlier is None else stack([rows, earlier])
+
+
+def _reaches(at: Column, span_hours: int, horizon: int) -> Column:
+    return epoch_micros(at + hours(span_hours)) >= horizon
 
 
 class HighVelocity(CheckoutAlerts):
-    """Alerts on each window, sliding by the hour, in which a customer checked out too often."""
+    """Alerts on each window, sliding by the hour, in which a customer checked out too often.
+
+    Between batches it keeps the hourly counts that open windows still need.
+    """
 
     name = "high_velocity"
 
-    def hold(self, on_time: DataFrame) -> DataFrame:
-        """Two chained aggregates: the first merges copies, and unlike `dropDuplicates` does so before the shuffle."""
-        sliding = F.window("hour", f"{self.limits.burst_hours} hours", "1 hour")
-        counts = (
-            on_time.groupBy(F.window("event_time", "1 hour").alias("hour"), "customer_id", "checkout_id")
-            .count()
-            .groupBy("customer_id", sliding)
-            .agg(F.count("*").alias("checkout_count"))
+    def __init__(self, folder: Folder, limits: PatternLimits = PatternLimits()) -> None:
+        super().__init__(folder, limits)
+        self._recent = HandoverTable(folder / "recent_hours")
+
+    def detect(self, release: Release) -> DataFrame:
+        ends = F.array(*(F.col("hour") + hours(count + 1) for count in range(self.limits.burst_hours)))
+        end = F.col("window_end")
+        return (
+            self._hourly(release)
+            .withColumn("window_end", F.explode(ends))
+            .where(epoch_micros(end).between(release.since + 1, release.until))
+            .groupBy("customer_id", end)
+            .agg(F.sum("count").alias("checkout_count"))
+            .where(F.col("checkout_count") >= self.limits.burst_checkouts)
+            .select("customer_id", (end - hours(self.limits.burst_hours)).alias("window_start"), end, "checkout_count")
         )
-        return counts.where(F.col("checkout_count") >= self.limits.burst_checkouts)
 
-    def detect(self, final: DataFrame, batch_id: int) -> DataFrame:
-        bounds = (_real_time(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
-        return final.select("customer_id", *bounds, "checkout_count")
+    def remember(self, release: Release) -> None:
+        is_needed = _reaches(F.col("hour"), self.limits.burst_hours, release.until)
+        self._recent.write(release.batch_id, self._hourly(release).where(is_needed))
+
+    def _hourly(self, release: Release) -> DataFrame:
+        hour = start_of_hour(F.col("event_at")).alias("hour")
+        fresh = release.checkouts.select("customer_id", hour, F.lit(1).alias("count"))
+        known = _with_earlier(fresh, self._recent.read(release.batch_id - 1))
+        return known.groupBy("customer_id", "hour").agg(F.sum("count").alias("count"))
 
 
 class ImpossibleTravel(CheckoutAlerts):
     """Alerts on impossible travel. Between batches it keeps the last checkout of recently active customers."""
 
     name = "impossible_travel"
+    details = ("latitude", "longitude")
 
     def __init__(self, folder: Folder, limits: PatternLimits = PatternLimits()) -> None:
         super().__init__(folder, limits)
-        self._last_seen = AppendTable(folder / "last_seen")
+        self._last_seen = HandoverTable(folder / "last_seen")
 
-    def hold(self, on_time: DataFrame) -> DataFrame:
-        return _each_once(on_time, "latitude", "longitude")
+    def detect(self, release: Release) -> DataFrame:
+        return patterns.impossible_travel(self._located(release), self.limits)
 
-    def detect(self, final: DataFrame, batch_id: int) -> DataFrame:
-        last_seen = self._last_seen.last(before=batch_id)
-        located = (final if last_seen is None else stack([final, last_seen])).where(is_located())
-        newest = final.agg(F.max("event_at")).scalar()
-        recent = located.where(F.col("event_at") >= newest - hours(self.limits.travel_hours))
-        self._last_seen.append(batch_id, latest_per_key(recent, "customer_id", by=F.struct(*EVENT_ORDER)))
-        return patterns.impossible_travel(located, self.limits)
+    def remember(self, release: Release) -> None:
+        recent = self._located(release).where(_reaches(F.col("event_at"), self.limits.travel_hours, release.until))
+        self._last_seen.write(release.batch_id, latest_per_key(recent, "customer_id", by=F.struct(*EVENT_ORDER)))
+
+    def _located(self, release: Release) -> DataFrame:
+        return _with_earlier(release.checkouts, self._last_seen.read(release.batch_id - 1)).where(is_located())
 
 
 class AmountSpike(CheckoutAlerts):
     """Alerts on amounts far above the running mean. Between batches it keeps a count and a sum per customer."""
 
     name = "amount_spike"
+    details = ("amount",)
 
     def __init__(self, folder: Folder, limits: PatternLimits = PatternLimits()) -> None:
         super().__init__(folder, limits)
         self._past = UpsertTable(folder / "past_spend", "customer_id")
 
-    def hold(self, on_time: DataFrame) -> DataFrame:
-        return _each_once(on_time, "amount")
-
-    def detect(self, final: DataFrame, batch_id: int) -> DataFrame:
-        paid = final.where(is_paid())
-        additions = paid.selectExpr("customer_id", "1L AS past_count", "amount AS past_spent")
-        stored = self._past.read(before=batch_id, keys=paid)
-        past = additions.limit(0) if stored is None else stored
-        totals = stack([past, additions]).groupBy("customer_id").agg(
+    def detect(self, release: Release) -> DataFrame:
+        paid, past = release.checkouts.where(is_paid()), self._past_of(release)
+        running = patterns.with_prior_spend(paid)
+        if past is not None:
+            hot = HotKeys.find(paid, "customer_id")
+            running = lookup(running, past, "customer_id", spread_by="checkout_id", hot=hot).withColumns(
+                {f"prior_{name}": F.col(f"prior_{name}") + F.zeroifnull(f"past_{name}") for name in ("count", "spent")}
+            )
+        return patterns.spikes(running, self.limits)
+
+    def remember(self, release: Release) -> None:
+        paid = release.checkouts.where(is_paid()).selectExpr("customer_id", "1L AS past_count", "amount AS past_spent")
+        totals = _with_earlier(paid, self._past_of(release)).groupBy("customer_id").agg(
             F.sum("past_count").alias("past_count"), F.sum("past_spent").cast("decimal(22,2)").alias("past_spent")
         )
-        self._past.upsert(batch_id, totals)
-
-        hot = HotKeys.find(paid, "customer_id")
-        joined = lookup(patterns.with_prior_spend(paid), past, "customer_id", spread_by="checkout_id", hot=hot)
-        whole_past = {
-            "prior_count": F.col("prior_count") + F.zeroifnull("past_count"),
-            "prior_spent": F.col("prior_spent") + F.zeroifnull("past_spent"),
-        }
-        return patterns.spikes(joined.withColumns(whole_past), self.limits)
+        self._past.upsert(release.batch_id, totals)
+
+    def _past_of(self, release: Release) -> DataFrame | None:
+        return self._past.read(before=release.batch_id, keys=release.checkouts.where(is_paid()))

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.plans.shop import Shop
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import SCHEMAS
 
-logger = logging.getLogger(__name__)
-
-_PROGRESS_CHECK_SECONDS = 30
-
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and output tables live in one folder.
@@ -56,9 +52,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame | None:
         """The main output table as it stands; None before anything was written."""
 
-    def ended(self, last_rows: DataFrame) -> DataFrame:
-        """The last delivery of a stream, with whatever tells the job that nothing will follow."""
-        return last_rows
+    def flush(self) -> None:
+        """Make `result` complete for the rows so far, by writing out whatever still waits for later rows."""
 
     def landed(self, landing: Folder) -> DataFrame:
         """The Parquet files that land anywhere under a folder, as a stream with the source table's schema."""
@@ -78,16 +73,19 @@ class StreamJob(ABC):
 
     def drain(self, landing: Folder) -> None:
         """Process the files that have landed since the last call, and stop."""
-        watch(self.start(self.landed(landing)))
-
-
-def watch(query: StreamingQuery) -> None:
-    """Wait for a query to end, and report the rows behind its watermark, which Spark drops without a word."""
-    last_reported, ended = -1, False
-    while not ended:
-        ended = query.awaitTermination(_PROGRESS_CHECK_SECONDS)
-        for progress in query.recentProgress:
-            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if dropped and progress.batchId > last_reported:
-                logger.error("batch %d ignored at least %d rows delivered out of order", progress.batchId, dropped)
-                last_reported = progress.batchId
+        self.start(self.landed(landing)).awaitTermination()
+
+
+def running_groups(stream: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
+    """For update mode: the groups that a batch touches, with their `totals` so far and whether they are `is_new`.
+
+    Unlike `dropDuplicates`, an aggregate merges a flood of equal keys before the shuffle. A batch keeps its
+    timestamp when it is run again, so a group is new if its first and last batch have the same one.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg((F.min("_batch_time") == F.max("_batch_time")).alias("is_new"), *totals)
+
+
+def each_once(stream: DataFrame) -> DataFrame:
+    """For update mode: every distinct row, in the batch that first brings it."""
+    return running_groups(stream, stream.columns).where("is_new").drop("is_new")

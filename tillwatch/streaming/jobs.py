@@ -1,7 +1,8 @@
 """The streaming jobs, each backfilled from a stored table.
 
-A backfill delivers the table in several parts and restarts the job from its checkpoint for each. For
-live data, take a class from STREAMS and call its `start`, or use the `stream` command.
+A backfill delivers the table in several parts and restarts the job from its checkpoint for each; run
+again, it delivers what has been added. For live data, before or after a backfill, take a class from STREAMS
+and call its `start`, or use the `stream` command.
 """
 
 from __future__ import annotations
@@ -22,20 +23,24 @@ STREAMS: dict[str, type[StreamJob]] = {
 }
 
 
-def stream_cart_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cart_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Append the lines of each cart as its document lands, so that sales show before the next refresh.
 
     Returns the order lines. Lines of unknown users or with impossible amounts go to `quarantined_lines`.
     """
-    return _backfill(CartLoad, Shop(spark, data_dir), output_dir)
+    return _backfill(CartLoad, Shop(spark, data_dir, settings), output_dir)
 
 
-def stream_customer_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_customer_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Update a buyer's orders, spend and segment with every new line, so that an upgrade takes effect at once.
 
     Returns one row per buyer, with or without a profile. A cart that is spread over batches is one order.
     """
-    return _backfill(CustomerTotals, Shop(spark, data_dir), output_dir)
+    return _backfill(CustomerTotals, Shop(spark, data_dir, settings), output_dir)
 
 
 def stream_fraud_scores(
@@ -80,4 +85,4 @@ def stream_amount_spike(
 
 def _backfill(kind: type[StreamJob], shop: Shop, output_dir: str | None) -> DataFrame:
     job = kind.under(job_folder(shop.spark, "backfill", output_dir), shop)
-    return replay(job, shop.table(job.source_table))
+    return replay(job, shop.table(job.source_table), shop.settings.backfill)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +11,16 @@ from tillwatch.functions.money import sum_in_cents
 from tillwatch.ingest import flatten
 from tillwatch.models.staging import sales, segment
 from tillwatch.operators.caching import cached
-from tillwatch.operators.totals import stack
 from tillwatch.plans.shop import Shop
 from tillwatch.sources.folders import Folder, materialize
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, running_groups
 from tillwatch.streaming.tables import AppendTable, UpsertTable
 
 
 class CartLoad(StreamJob):
     """Turns landed cart documents into order lines, by the same steps as the batch load.
 
-    It needs no state to load each document once: the checkpoint gives every landed file to one batch,
-    and a batch that is written again counts once.
+    The state store remembers each `doc_seq`, so a document that lands in several files loads once.
     """
 
     name = "cart_load"
@@ -40,8 +36,11 @@ class CartLoad(StreamJob):
     def for_shop(cls, folder: Folder, shop: Shop) -> Self:
         return cls(folder, shop.table("api_users"))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["doc_seq"])
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(flatten.cart_lines(flatten.with_regions(batch, self._owners))) as lines:
+        with cached(batch), cached(flatten.cart_lines(flatten.with_regions(batch, self._owners))) as lines:
             self.lines.append(batch_id, flatten.loadable(lines))
             self.quarantine.append(batch_id, flatten.set_aside(lines))
 
@@ -53,7 +52,7 @@ class CustomerTotals(StreamJob):
     """Keeps each buyer's orders, spend, quantity and segment current.
 
     Streams cannot count distinct values, and a set of carts per customer would grow without bound in
-    one state row. So each (customer, cart) is a state row of its own that lets the cart pass once.
+    one state row. So each (customer, cart) is a state row of its own, beside one with the customer's sums.
     """
 
     name = "customer_metrics"
@@ -69,34 +68,23 @@ class CustomerTotals(StreamJob):
         return cls(folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lines = sales(stream)
-        new_carts = _thinned(lines.select("customer_id", "cart_id").dropna()).dropDuplicates()
-        return (
-            stack([lines.select("customer_id", "line_total", "quantity"), new_carts])
-            .groupBy("customer_id")
-            .agg(
-                F.count("cart_id").alias("total_orders"),
-                sum_in_cents("line_total").alias("total_spent"),
-                F.sum("quantity").alias("total_quantity"),
-            )
-            .withColumn("customer_segment", segment(F.col("total_spent"), F.col("total_orders")))
-        )
+        to_sums = F.struct(F.lit(None).cast("bigint").alias("cart_id"), "line_total", "quantity")
+        to_cart = F.struct("cart_id", F.lit(None).alias("line_total"), F.lit(None).alias("quantity"))
+        entries = sales(stream).select("customer_id", F.inline(F.array(to_sums, to_cart)))
+        sums = sum_in_cents("line_total").alias("total_spent"), F.sum("quantity").alias("total_quantity")
+        return running_groups(entries, ["customer_id", "cart_id"], *sums)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch_id, batch)
+        is_cart = F.col("cart_id").isNotNull()
+        sums = (F.max(F.when(~is_cart, F.col(name))).alias(name) for name in ("total_spent", "total_quantity"))
+        new_carts = F.count_if(is_cart & F.col("is_new")).alias("total_orders")
+        with cached(batch.groupBy("customer_id").agg(new_carts, *sums)) as changed:
+            if (stored := self.totals.read(before=batch_id, keys=changed)) is not None:
+                earlier = stored.select("customer_id", F.col("total_orders").alias("earlier"))
+                orders = F.col("total_orders") + F.zeroifnull("earlier")
+                changed = changed.join(earlier, "customer_id", "left").withColumn("total_orders", orders).drop("earlier")
+            label = segment(F.col("total_spent"), F.col("total_orders"))
+            self.totals.upsert(batch_id, changed.withColumn("customer_segment", label))
 
     def result(self) -> DataFrame | None:
         return self.totals.read()
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the repeats inside each Arrow batch.
-
-    On a stream `dropDuplicates` shuffles every row, so all lines of an enormous cart would meet in one task.
-    """
-
-    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

@@ -3,65 +3,58 @@
 from __future__ import annotations
 
 from itertools import pairwise
-from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.errors import HistoryChanged
+from tillwatch.operators.totals import content_digest
 from tillwatch.session import with_shuffle_partitions
-from tillwatch.sources.folders import Folder
+from tillwatch.settings import Backfill
+from tillwatch.sources.folders import Folder, materialize
 from tillwatch.streaming.job import StreamJob
 
-# A longer table takes more batches rather than larger ones, which limits what waits in the state store.
-ROWS_PER_BATCH = 2_000_000_000
-MIN_BATCHES = 3
-ROWS_PER_STATE_PARTITION = 250_000
 
-_PLAN = "plan.json"
-
-
-def replay(job: StreamJob, rows: DataFrame, batches: int | None = None) -> DataFrame:
+def replay(job: StreamJob, rows: DataFrame, backfill: Backfill = Backfill()) -> DataFrame:
     """Run a job over a stored table: land it part by part in arrival order, drain each, and return the result.
 
-    Called again on the same folder, it goes on from where it stopped and lands no part twice.
+    Called again on the same folder, after a stop or because the table has grown, it lands only the rows that
+    have not landed yet. It raises HistoryChanged if a row that has landed is no longer in the table.
     """
-    row_count = rows.count()
-    landing = Folder(_sized_session(rows.sparkSession, row_count), job.folder.path) / "_landing"
-    outbox = job.folder / "_outbox"
-    if not outbox.names(_PLAN):
-        batches = batches or max(MIN_BATCHES, ceil(row_count / ROWS_PER_BATCH))
-        outbox.write_record(_PLAN, {"limits": _arrival_limits(rows, job.arrival_column, batches)})
-    *earlier, last = _parts(rows, job.arrival_column, outbox.read_record(_PLAN)["limits"])
-    for number, part in enumerate((*earlier, job.ended(last))):
-        name = f"{number:06d}"
-        if not landing.names(name):
-            # A part is written elsewhere and then moved, so that the stream never sees half of it.
-            parcel = outbox / uuid4().hex
-            part.write.parquet(parcel.path)
-            parcel.move_to(landing / name)
+    spark = rows.sparkSession
+    session = with_shuffle_partitions(spark, backfill.state_partitions) if backfill.state_partitions else spark
+    landing = Folder(session, job.folder.path) / "_landing"
+    if landed_parts := len(landing.names()):
         job.drain(landing)
+        landed = spark.read.schema(rows.schema).parquet(landing.path, recursiveFileLookup=True)
+        rows = _not_landed(rows, landed, job.arrival_column)
+    parts = [] if landed_parts and rows.isEmpty() else _parts(rows, job.arrival_column, backfill.batches)
+    for number, part in enumerate(parts, start=landed_parts):
+        # A part is written elsewhere and then moved, so that the stream never sees half of it.
+        parcel = job.folder / "_outbox" / uuid4().hex
+        part.write.parquet(parcel.path)
+        parcel.move_to(landing / f"{number:06d}")
+        job.drain(landing)
+    job.flush()
     return job.result()
 
 
-def _sized_session(spark: SparkSession, row_count: int) -> SparkSession:
-    """A session with no more partitions than the table can use.
+def _not_landed(rows: DataFrame, landed: DataFrame, arrival_column: str) -> DataFrame:
+    """Usually just the later rows, which a digest proves; otherwise the tables are compared row by row."""
+    is_later = F.coalesce(F.col(arrival_column) > landed.agg(F.max(arrival_column)).scalar(), F.lit(True))
+    if content_digest(rows.where(~is_later)) == content_digest(landed):
+        return rows.where(is_later)
+    if changed := landed.exceptAll(rows).count():
+        raise HistoryChanged(f"{changed} rows changed or vanished after they were streamed; use a new folder", changed)
+    return materialize(rows.exceptAll(landed))
 
-    Spark never merges the partitions of a stream's state, and each writes its own files in every batch.
-    """
-    useful = max(spark.sparkContext.defaultParallelism, ceil(row_count / ROWS_PER_STATE_PARTITION))
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return with_shuffle_partitions(spark, useful) if useful < configured else spark
 
-
-def _arrival_limits(rows: DataFrame, arrival_column: str, count: int) -> list[str]:
-    """The values, as text, that cut a table into `count` parts of about equal size."""
+def _parts(rows: DataFrame, arrival_column: str, count: int) -> list[DataFrame]:
+    """Up to `count` parts of about equal size, in arrival order."""
     starts = [part / count for part in range(count)]
-    (quantiles,) = rows.agg(F.percentile_approx(arrival_column, starts, accuracy=100 * count)).first()
-    return [str(value) for value in (quantiles or ())[1:]]
-
-
-def _parts(rows: DataFrame, arrival_column: str, limits: list[str]) -> list[DataFrame]:
+    quantiles = F.array_distinct(F.slice(F.percentile_approx(arrival_column, starts, accuracy=100 * count), 2, count))
+    (limits,) = rows.agg(quantiles.cast("array<string>")).first()
     data_type = rows.schema[arrival_column].dataType
-    beyond = [F.col(arrival_column) > F.lit(limit).cast(data_type) for limit in limits]
+    beyond = [F.col(arrival_column) > F.lit(limit).cast(data_type) for limit in limits or ()]
     return [rows.where(begun & ~over) for begun, over in pairwise([F.lit(True), *beyond, F.lit(False)])]

@@ -19,7 +19,7 @@ from tillwatch.risk.signals import NO_SIGNALS, checkout_signals
 from tillwatch.settings import Settings
 from tillwatch.sources.folders import Folder
 from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.tables import AppendTable, UpsertTable
+from tillwatch.streaming.tables import DayLog, UpsertTable
 
 # Signals that are sums over a customer's days, and those that are the peak of any day.
 _ADDITIVE = ("total_checkouts", "off_hours_checkouts", "active_days", "impossible_trips")
@@ -43,7 +43,7 @@ class LiveScores(StreamJob):
         super().__init__(folder)
         self.settings = settings
         self.scores = UpsertTable(folder / "scores", "customer_id")
-        self.history = AppendTable(folder / "checkouts")
+        self.history = DayLog(folder / "checkouts")
         self._facts = [*metrics.columns, *NO_SIGNALS]
         if not self.scores.is_seeded():
             no_counts = {name: F.lit(0).cast("bigint") for name in NO_SIGNALS}
@@ -57,17 +57,17 @@ class LiveScores(StreamJob):
         return attributable(stream, "latitude", "longitude").withColumn("day", F.col("event_at").cast("date"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        limits = self.settings.patterns
         # Copies share the id by which `_nearby` spreads a busy day, so they must not pile up in the history.
-        arrived = self.history.append(batch_id, batch.distinct().sortWithinPartitions("day"))
-        history = self.history.read(before=batch_id)
-        if history is None:
-            self._rescore(batch_id, arrived, checkout_signals(arrived, limits))
-            return
-        with cached(self._nearby(arrived, history)) as nearby:
-            with_arrivals = checkout_signals(stack([nearby, arrived]), limits)
-            minus_without = checkout_signals(nearby, limits).withColumns({name: -F.col(name) for name in _ADDITIVE})
-            self._rescore(batch_id, arrived, stack([with_arrivals, minus_without]))
+        with cached(batch.distinct()) as arrived:
+            limits, nearby = self.settings.patterns, self._nearby(arrived, batch_id)
+            if nearby is None:
+                self._rescore(batch_id, arrived, checkout_signals(arrived, limits))
+            else:
+                with cached(nearby):
+                    with_arrivals = checkout_signals(stack([nearby, arrived]), limits)
+                    negated = checkout_signals(nearby, limits).withColumns({name: -F.col(name) for name in _ADDITIVE})
+                    self._rescore(batch_id, arrived, stack([with_arrivals, negated]))
+            self.history.append(batch_id, arrived)
 
     def result(self) -> DataFrame:
         return self.scores.read().select(*SCORE_COLUMNS)
@@ -88,16 +88,16 @@ class LiveScores(StreamJob):
         )
         self.scores.upsert(batch_id, self._scored(updated))
 
-    def _nearby(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
+    def _nearby(self, arrived: DataFrame, batch_id: int) -> DataFrame | None:
         """The stored checkouts of the same customers on the days that a new one's trips and bursts can touch."""
         # A collision only brings in another whole day, which counts the same with and without the arrivals.
         customer_day = F.xxhash64("customer_id", "day").alias("customer_day")
         reach = ceil(max(self.settings.patterns.burst_hours, self.settings.patterns.travel_hours) / 24)
         days_in_reach = F.array(*(F.date_add("day", offset) for offset in range(-reach, reach + 1)))
         around = arrived.withColumn("day", F.explode(days_in_reach))
-
-        # The list is bounded by the calendar, and as a filter it lets Parquet skip the files of other days.
-        days = [F.date_from_unix_date(F.lit(day)) for (day,) in around.select(F.unix_date("day")).distinct().collect()]
-        candidates = history.where(F.col("day").isin(days)).select("*", customer_day)
+        history = self.history.read(before=batch_id, like=around)
+        if history is None:
+            return None
+        candidates = history.select("*", customer_day)
         wanted = around.select(customer_day).distinct()
         return lookup(candidates, wanted, "customer_day", spread_by="checkout_id", how="left_semi").drop("customer_day")

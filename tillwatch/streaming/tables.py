@@ -1,10 +1,11 @@
-"""Output tables of streaming jobs. Writing a batch twice has the effect of writing it once."""
+"""Tables of streaming jobs. Writing a batch twice has the effect of writing it once."""
 
 from __future__ import annotations
 
 from math import inf
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.latest import latest_per_key
@@ -12,7 +13,9 @@ from tillwatch.operators.totals import stack
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.store import Editions
 
-_BATCH = "_batch"
+# Large tables are laid out in this many buckets, and a batch reads only those that it touches.
+BUCKETS = 1024
+_BATCH, _BUCKET = "_batch", "bucket"
 
 
 class AppendTable:
@@ -21,29 +24,50 @@ class AppendTable:
     def __init__(self, folder: Folder) -> None:
         self._batches = Editions(folder)
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add a batch's rows, and read them back."""
-        return self._batches.read(self._batches.publish(batch_id, rows))
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows."""
+        self._batches.publish(batch_id, rows)
 
-    def read(self, before: float = inf) -> DataFrame | None:
-        """The rows of all batches before the given one; None if there are no such batches."""
-        names = self._names(before)
+    def read(self) -> DataFrame | None:
+        """The rows of all batches; None before the first."""
+        names = self._batches.published().values()
         return self._batches.read(*names) if names else None
 
-    def last(self, before: float = inf) -> DataFrame | None:
-        """The rows of the last batch before the given one; None if there is none."""
-        names = self._names(before)
-        return self._batches.read(names[-1]) if names else None
+    def last_batch(self) -> int | None:
+        """The id of the last batch that was written."""
+        return max(self._batches.published(), default=None)
 
-    def _names(self, before: float) -> list[str]:
-        return [name for number, name in self._batches.published().items() if number < before]
+
+class HandoverTable:
+    """What each batch leaves for the next one: a few rows and notes, which replace those of the batch before."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._batches = Editions(folder)
+
+    def write(self, batch_id: int, rows: DataFrame, **notes: Any) -> None:
+        """Store what a batch leaves."""
+        self._batches.publish(batch_id, rows, **notes)
+
+    def read(self, batch_id: int) -> DataFrame | None:
+        """The rows that a batch left; None if it wrote nothing here."""
+        name = self._batches.find(batch_id)
+        return self._batches.read(name) if name else None
+
+    def notes(self, batch_id: int) -> dict[str, Any]:
+        """The notes that a batch left."""
+        return self._batches.marker(self._batches.find(batch_id))
+
+    def last_batch(self) -> int | None:
+        """The id of the last batch that was written."""
+        return max(self._batches.published(), default=None)
 
 
 class UpsertTable:
     """A table with one row per key, to which a batch writes only the rows it changes.
 
-    Reading merges the last snapshot with the changes since. A new snapshot after every `snapshot_every`
-    sets of changes keeps that merge short.
+    Reading merges the last snapshot with the changes since. A new snapshot after every `snapshot_every` sets
+    of changes keeps that merge short. Snapshots are sorted by a hash bucket of the key, so that Parquet skips
+    the rest when a batch asks for a few keys.
     """
 
     def __init__(self, folder: Folder, key: str, snapshot_every: int = 16) -> None:
@@ -60,7 +84,7 @@ class UpsertTable:
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace the rows of these keys."""
-        self._changes.publish(batch_id, rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        self._changes.publish(batch_id, self._stamped(rows, batch_id))
         if len(self._parts(batch_id + 1)[1]) >= self._snapshot_every:
             self._snapshot(batch_id + 1, self.read(before=batch_id + 1))
 
@@ -73,12 +97,21 @@ class UpsertTable:
             return None
         versions = stack(parts)
         if keys is not None:
+            if snapshots:
+                versions = versions.where(f"{_BUCKET} IN ({', '.join(['-1', *_touched(keys, self._bucket())])})")
             versions = versions.join(keys.select(self._key).distinct(), self._key, "left_semi")
         has_rivals = len(snapshots) + len(changes) > 1
-        return (latest_per_key(versions, self._key, by=_BATCH) if has_rivals else versions).drop(_BATCH)
+        return (latest_per_key(versions, self._key, by=_BATCH) if has_rivals else versions).drop(_BATCH, _BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(BUCKETS))
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumns({_BATCH: F.lit(batch_id).cast("bigint"), _BUCKET: self._bucket()})
 
     def _snapshot(self, before: int, rows: DataFrame) -> None:
-        self._snapshots.publish(before, rows.withColumn(_BATCH, F.lit(before - 1).cast("bigint")))
+        stamped = self._stamped(rows, before - 1)
+        self._snapshots.publish(before, stamped.repartition(_BUCKET).sortWithinPartitions(_BUCKET))
 
     def _parts(self, before: float) -> tuple[list[str], list[str]]:
         """The last snapshot, if any, and the later changes that make up the table before a batch."""
@@ -86,3 +119,38 @@ class UpsertTable:
         start = max(snapshots, default=0)
         changes = [name for number, name in self._changes.published().items() if start <= number < before]
         return list(snapshots.values())[-1:], changes
+
+
+class DayLog:
+    """Rows filed by their `day` in a ring of folders, so that a batch lists and reads only the days it needs.
+
+    A batch that is written twice leaves its rows twice, so this is for readers that ignore copies.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows."""
+        stamped = rows.withColumns({_BATCH: F.lit(batch_id).cast("bigint"), _BUCKET: _day_bucket()})
+        # Ranges keep the files few, and still split a busy day.
+        spread = stamped.repartitionByRange(_BUCKET, F.xxhash64(*rows.columns))
+        spread.write.mode("append").partitionBy(_BUCKET).parquet(self._folder.path)
+
+    def read(self, before: int, like: DataFrame) -> DataFrame | None:
+        """At least the rows that earlier batches wrote on the days of `like`, with its columns; None if there are none."""
+        wanted = {f"{_BUCKET}={bucket}" for bucket in _touched(like, _day_bucket())}
+        paths = [(self._folder / name).path for name in self._folder.names(f"{_BUCKET}=*") if name in wanted]
+        if not paths:
+            return None
+        stored = like.sparkSession.read.schema(f"{like.schema.toDDL()}, {_BATCH} bigint").parquet(*paths)
+        return stored.where(F.col(_BATCH) < before).drop(_BATCH)
+
+
+def _day_bucket() -> Column:
+    return F.pmod(F.unix_date("day"), F.lit(BUCKETS))
+
+
+def _touched(rows: DataFrame, bucket: Column) -> list[str]:
+    """The numbers of the buckets that rows fall in: BUCKETS at most, whatever the rows hold."""
+    return [str(number) for (number,) in rows.select(bucket).distinct().collect()]
