@@ -53,18 +53,19 @@ def _trimmed(line: Column) -> Column:
 
 def _first_occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """For each distinct line, the `place` where it first occurs and its `keys` in the substring index."""
-    lines = rows.select(*DOCUMENT, F.posexplode(_lines()).alias("number", "line"))
-    line = F.col("line")
-    measured = lines.withColumn("line", _trimmed(line)).withColumn("size", F.length(line)).where(line != "")
-    keyed = measured.select(
-        F.struct(*DOCUMENT, "number").alias("place"),
-        F.xxhash64(line).alias("high"),
-        F.xxhash64(F.lit(1), line).alias("low"),
-        F.when(F.col("size") >= min_chars, _index_keys(line, F.col("size"), max_edits, min_chars)).alias("keys"),
+
+    def described(line: Column, number: Column) -> Column:
+        keys = let(F.length(line), lambda size: F.when(size >= min_chars, _index_keys(line, size, max_edits, min_chars)))
+        digest = F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")
+        return F.when(line != "", F.struct(number.alias("number"), *digest, keys.alias("keys")))
+
+    hashed = F.transform(_lines(), lambda line, number: let(_trimmed(line), lambda bare: described(bare, number)))
+    return (
+        rows.select(*DOCUMENT, F.inline(F.array_compact(hashed)))
+        .groupBy("high", "low")
+        .agg(F.min(F.struct(*DOCUMENT, "number")).alias("place"), F.first("keys").alias("keys"))
+        .select("place", "keys")
     )
-    return keyed.groupBy("high", "low").agg(F.min("place").alias("place"), F.first("keys").alias("keys"))[
-        "place", "keys"
-    ]
 
 
 def _index_keys(line: Column, size: Column, max_edits: int, min_chars: int) -> Column:
@@ -80,12 +81,12 @@ def _index_keys(line: Column, size: Column, max_edits: int, min_chars: int) -> C
         return (even - even % F.pow(2, F.greatest(F.length(F.bin(even)) - 3, F.lit(0)))).cast("int")
 
     def keys(width: Column) -> Column:
-        moves = [(i, 0) for i in range(max_edits)] + [(i, by) for i in range(max_edits) for by in range(-i, i + 1) if by]
-        parts = [(max_edits, F.right(line, width)), *((i, F.substr(line, i * width + by + 1, width)) for i, by in moves)]
-        return F.array(*(F.xxhash64(width, F.lit(number), part) for number, part in parts))
+        moves = sorted(((i, by) for i in range(max_edits) for by in range(-i, i + 1)), key=lambda move: move[1] != 0)
+        starts = [(max_edits, size - width), *((i, i * width + by) for i, by in moves)]
+        return F.array(*(F.xxhash64(width, F.lit(i), F.substr(line, start + 1, width)) for i, start in starts))
 
-    own, others = width_for(size), (width_for(size - max_edits), width_for(size + max_edits))
-    return F.concat(keys(own), *(F.when(width != own, keys(width)).otherwise(F.array()) for width in others))
+    widths = F.transform(F.array(size, size - max_edits, size + max_edits), width_for)
+    return F.flatten(F.transform(F.array_distinct(widths), keys))
 
 
 def _near_copies(rows: DataFrame, firsts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
