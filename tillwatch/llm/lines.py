@@ -99,9 +99,10 @@ def _near_copies(rows: DataFrame, firsts: DataFrame, max_edits: int, scratch: Sc
     texts = scratch.table(_texts(rows, hits, max_edits))
 
     # Crowded keys are narrowed by each of the line's residues; others pass through as they are.
-    narrowing = F.explode(F.when(F.col("lines") > _CROWD, F.col("residues")).otherwise(F.array(F.lit(0))))
+    narrowing = F.explode(F.when(F.col("lines") > _CROWD, F.col("letters.residues")).otherwise(F.array(F.lit(0))))
     narrowed = hits.join(texts.drop("line"), "place").withColumn("residue", narrowing)
-    entries = scratch.table(narrowed.select(F.xxhash64("key", "residue").alias("key"), "place", "size", "is_segment"))
+    key = F.xxhash64("key", "residue").alias("key")
+    entries = scratch.table(narrowed.select(key, "place", "size", "letters.parity", "is_segment"))
     return _matched_in_waves(entries, texts.select("place", "line"), max_edits, scratch)
 
 
@@ -110,7 +111,7 @@ def _hot(counts: DataFrame) -> HotKeys:
 
 
 def _texts(rows: DataFrame, hits: DataFrame, max_edits: int) -> DataFrame:
-    """The `line` and `size` at each place that shares a key, and its `residues` if that key is crowded."""
+    """The `line` and `size` at each place that shares a key, and its `letters` if that key is crowded."""
     wanted = hits.groupBy("place").agg((F.max("lines") > _CROWD).alias("is_crowded")).select("place.*", "is_crowded")
     by_document = wanted.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("number", "is_crowded")).alias("wanted"))
 
@@ -122,23 +123,36 @@ def _texts(rows: DataFrame, hits: DataFrame, max_edits: int) -> DataFrame:
         F.struct(*DOCUMENT, "number").alias("place"),
         "line",
         F.length("line").alias("size"),
-        F.when(F.col("is_crowded"), _residues(F.col("line"), max_edits)).alias("residues"),
+        F.when(F.col("is_crowded"), _letters(F.col("line"), max_edits)).alias("letters"),
     )
 
 
-def _residues(line: Column, max_edits: int) -> Column:
-    """Hashes of the line reduced to each of 2k + 1 classes of characters.
+def _letters(line: Column, max_edits: int) -> Column:
+    """Two exact filters that, unlike segments, tell apart variants of one line that each have another word changed.
 
-    An edit touches two classes at most, so lines within k edits agree on one residue. Unlike segments, this
-    also tells apart the many variants of one line that each have another word replaced.
+    `residues` are hashes of the line reduced to each of 2k + 1 classes of characters. An edit touches two classes
+    at most, so lines within k edits agree on one. `parity` has a bit for each character whose count is odd.
     """
     classes = 2 * max_edits + 1
 
     def residue(codes: Column, remainder: int) -> Column:
         return F.xxhash64(F.lit(remainder), F.filter(codes, lambda code: code % classes == remainder))
 
-    code_points = F.transform(F.split(line, ""), lambda character: F.ascii(character))
-    return let(code_points, lambda codes: F.array(*(residue(codes, remainder) for remainder in range(classes))))
+    def flipped(bits: Column, code: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code % 64))
+
+    def filters(codes: Column) -> Column:
+        residues = F.array(*(residue(codes, remainder) for remainder in range(classes)))
+        return F.struct(residues.alias("residues"), F.aggregate(codes, F.lit(0).cast("long"), flipped).alias("parity"))
+
+    return let(F.transform(F.split(line, ""), lambda character: F.ascii(character)), filters)
+
+
+def _could_match(max_edits: int) -> Column:
+    """A substitution flips two bits of the parity at most; any other edit flips one and changes the length."""
+    gap = F.abs(F.col("size") - F.col("other_size"))
+    flips = F.zeroifnull(F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))))
+    return (F.col("other") < F.col("place")) & (gap <= max_edits) & (gap + flips <= 2 * max_edits)
 
 
 def _matched_in_waves(entries: DataFrame, texts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
@@ -151,18 +165,16 @@ def _matched_in_waves(entries: DataFrame, texts: DataFrame, max_edits: int, scra
     keys = scratch.table(segments.groupBy("key").agg(F.count("*").alias("lines"), F.min("place").alias("earliest")))
     turn = F.when(F.col("place") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("place"), F.col("lines")))
     index = lookup(segments, keys, "key", spread_by="place", how="inner", hot=_hot(keys))
-    index = scratch.table(index.select("key", "place", "size", turn).toDF("key", "other", "other_size", "turn"))
+    index = index.select("key", turn, "place", "size", "parity")
+    index = scratch.table(index.toDF("key", "turn", "other", "other_size", "other_parity"))
     turns = keys.agg(F.max("lines")).first()[0] or 0
 
     matched, met, reach = [entries.select("place").limit(0)], 0, _CROWD
     while met < turns:
         partners = index.where(F.col("turn").between(met, reach - 1))
-        pairs = (
-            entries.join(stack(matched), "place", "left_anti")
-            .join(partners, "key")
-            .where((F.col("other") < F.col("place")) & (F.abs(F.col("size") - F.col("other_size")) <= max_edits))
-        )
-        compared = pairs["place", "other"].distinct().join(texts.toDF("other", "other_line"), "other").join(texts, "place")
+        unmatched = entries.join(stack(matched), "place", "left_anti")
+        pairs = unmatched.join(partners, "key").where(_could_match(max_edits)).select("place", "other").distinct()
+        compared = pairs.join(texts.toDF("other", "other_line"), "other").join(texts, "place")
         is_near = edit_distance(F.col("line"), F.col("other_line"), max_edits) <= max_edits
         matched.append(scratch.table(compared.where(is_near).select("place").distinct()))
         met, reach = reach, reach * _WAVE_GROWTH
