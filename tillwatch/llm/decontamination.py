@@ -75,7 +75,7 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Null and empty texts on either side overlap nothing, and an empty benchmark leaves all documents clean.
     """
     rows = identified(docs)
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), "text")
     with Scratch(docs.sparkSession) as scratch:
         usable = _seeds(items, overlap).where(F.col("words") >= overlap.min_words)
         distinct = usable.groupBy("seed", F.col("context").alias("item_context"), F.col("words").alias("item_words"))
@@ -122,7 +122,8 @@ def _seeds(rows: DataFrame, overlap: Overlap, bloom: np.ndarray | None = None) -
 
     keys = {name: kind for name, kind in rows.dtypes if name != "text"}
     own = "".join(f"{name} {kind}, " for name, kind in keys.items())
-    return rows.mapInArrow(hashed, own + "seed bigint, position bigint, words bigint, context array<int>")
+    texts = rows.withColumn("text", valid_text())
+    return texts.mapInArrow(hashed, own + "seed bigint, position bigint, words bigint, context array<int>")
 
 
 def _bloom_filter(seeds: DataFrame, seed_count: int) -> np.ndarray:

@@ -39,15 +39,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*map(column, other_columns(rows, rows.select(fields).columns)), fields)
 
 
+def shielded(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, with the caller's columns but `text` out of harm's way in the struct `row`."""
+    row = F.struct(*map(column, other_columns(docs, ["text"])))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row.alias("row"))
+
+
 def identified(docs: DataFrame) -> DataFrame:
-    """`id`, `variant` and `text`, with the caller's columns out of harm's way in the struct `row`."""
-    doc_id, text = F.col("doc_id").cast("long"), valid_text()
-    return docs.select(
-        F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"),
-        F.hash(F.xxhash64(text), doc_id.isNull()).alias("variant"),
-        text.alias("text"),
-        F.struct("*").alias("row"),
-    )
+    """`shielded`, with `id` and `variant` in place of `doc_id`."""
+    identity = F.coalesce("doc_id", F.lit(_LAST_ID)), F.hash(F.xxhash64("text"), F.isnull("doc_id"))
+    return shielded(docs).select(*identity, "text", "row").toDF(*DOCUMENT, "text", "row")
 
 
 def doc_id_of(identity: Column) -> Column:
@@ -56,8 +57,8 @@ def doc_id_of(identity: Column) -> Column:
 
 
 def restored(rows: DataFrame, docs: DataFrame, **outputs: Column) -> DataFrame:
-    """Undo `identified`: the columns of `docs` in their order, replaced or followed by `outputs`."""
-    own = {name.lower(): F.col("row").getField(name).alias(name) for name in docs.columns}
+    """Undo `shielded`: the columns of `docs` in their order, replaced or followed by `outputs`."""
+    own = {name.lower(): F.col("row").getField(name).alias(name) for name in docs.columns} | {"text": F.col("text")}
     return rows.select(*(own | {name: value.alias(name) for name, value in outputs.items()}).values())
 
 

@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_bytes: int = 8 << 20
         return (_cut(texts[run], spans[run]) for texts, spans in batches for run in runs(texts))
 
     cut = with_fields(rows.join(found, DOCUMENT, "left"), shortened("text", "spans"))
-    return restored(cut, docs, **{name: F.col(name) for name in ("text", "n_words", "n_removed", "removed_spans")})
+    return restored(cut, docs, **{name: F.col(name) for name in ("n_words", "n_removed", "removed_spans")})
 
 
 @dataclass(frozen=True)
@@ -175,7 +175,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     first, last = word_offsets[starts] - owner - 1, np.minimum(word_offsets[ends] - owner - 1, byte_bounds[owner + 1])
     edges = np.concatenate([[0], np.column_stack([first, last]).ravel(), [len(data)]])
     kept = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
-    shortened = byte_strings(kept, byte_bounds - bounds_of(sums(last - first, bounds))).cast(pa.string())
+    kept_bounds = byte_bounds - bounds_of(sums(last - first, bounds))
+    shortened = byte_strings(kept, kept_bounds).cast(pa.binary()).view(pa.string())
     merged = {name: (side - words.bounds[owner]).astype(np.int32) for name, side in (("start", starts), ("end", ends))}
     fields = {
         "text": shortened.take(pa.array(np.arange(len(texts)), mask=texts.is_null().to_numpy(zero_copy_only=False))),
