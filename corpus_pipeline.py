@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import bpe, language
 from tillwatch.llm.decontamination import mark_contaminated
-from tillwatch.llm.frames import restored
+from tillwatch.llm.frames import restored, shielded
 from tillwatch.llm.jobs import default_rank_path, read_corpus
 from tillwatch.llm.lines import remove_repeated_lines
 from tillwatch.llm.near_duplicates import drop_near_duplicates
@@ -31,14 +31,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = language.train(docs)
     if not model.languages:
         return docs
-    found = language.identify(_shielded(docs), model)
+    found = language.identify(shielded(docs), model)
     return restored(found.where(~F.col("ambiguous")), docs, lang=F.col("lang_pred"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier one and update `n_chars`. A document that loses all its lines goes."""
-    cut = remove_repeated_lines(_shielded(docs)).where("n_lines = 0 OR n_lines_removed < n_lines")
-    return restored(cut, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    cut = remove_repeated_lines(shielded(docs)).where("n_lines = 0 OR n_lines_removed < n_lines")
+    return restored(cut, docs, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote an item of the table `benchmark`."""
-    marked = mark_contaminated(_shielded(docs), read_corpus(spark, sf_dir, "benchmark"))
+    marked = mark_contaminated(shielded(docs), read_corpus(spark, sf_dir, "benchmark"))
     return restored(marked.where(~F.col("contaminated")), docs)
 
 
@@ -78,11 +78,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def _shielded(docs: DataFrame) -> DataFrame:
-    """What an operator reads, with the whole row in a struct where the operator's outputs can't replace a column."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
