@@ -109,23 +109,23 @@ def test_a_long_chain_is_searched_to_its_end(spark, memberships):
     members = random.Random(1).sample(range(2**62, 2**62 + 5000), 401)
     seeds = [members[0], members[200]]
     rows = chain(members) + [(members[300], "shortcut"), (members[390], "shortcut")]
-    nearest = graph.nearest_seeds(memberships(rows), spark.createDataFrame(zip(seeds), "member bigint"), 2)
+    nearest = graph.nearest_seeds(memberships(rows), spark.createDataFrame(zip(seeds), "member bigint"))
     assert sorted(nearest.collect()) == sorted((member, *best) for member, best in search(rows, seeds).items())
 
 
-def test_a_component_too_large_for_one_task_goes_on_by_hops(spark, memberships):
-    crowd = [(member, "kiosk") for member in (3, *range(100, 140))]
-    rows, seeds = chain(range(5)) + crowd + chain(range(50, 56)), [0, 50]
-    nearest = graph.nearest_seeds(
-        memberships(rows), spark.createDataFrame(zip(seeds), "member bigint"), long_chain_hops=1, task_memberships=20
-    )
-    assert sorted(nearest.collect()) == sorted((member, *best) for member, best in search(rows, seeds).items())
+def test_a_chain_of_400_links_behind_a_crowd_takes_few_rounds(spark, memberships, monkeypatch):
+    rows = chain(range(3)) + [(member, "kiosk") for member in (1, *range(100, 300))] + chain(range(299, 700))
+    relaxed = Mock(wraps=graph._relaxed)
+    monkeypatch.setattr(graph, "_relaxed", relaxed)
+    nearest = graph.nearest_seeds(memberships(rows), spark.range(1).toDF("member"))
+    assert sorted(nearest.collect()) == sorted((member, *best) for member, best in search(rows, [0]).items())
+    assert relaxed.call_count <= 20
 
 
-def test_a_long_chain_beyond_a_crowd_takes_no_job_per_link(spark, memberships, monkeypatch):
-    rows = chain(range(3)) + [(member, "kiosk") for member in (1, *range(100, 300))] + chain(range(299, 330))
-    next_level = Mock(wraps=graph._next_level)
-    monkeypatch.setattr(graph, "_next_level", next_level)
-    nearest = graph.nearest_seeds(memberships(rows), spark.range(1).toDF("member"), 2, task_memberships=100)
-    assert sorted(nearest.collect()) == sorted((member, *best) for member, best in search(rows, [0]).items())
-    assert next_level.call_count == 4
+def test_rings_parallel_links_and_ties_between_seeds(spark, memberships):
+    rng = random.Random(2)
+    tangle = [(rng.randrange(200, 320), f"random-{rng.randrange(110)}") for _ in range(260)]
+    rows = tangle + chain([*range(40), 0]) + chain([*range(50, 58), 50]) + [(7, "twice"), (8, "twice")]
+    seeds = [0, 20, 200, 201, 999]
+    nearest = graph.nearest_seeds(memberships(rows), spark.createDataFrame(zip(seeds), "member bigint"))
+    assert sorted(nearest.collect()) == sorted((member, *best) for member, best in search(rows, seeds).items())

@@ -7,25 +7,22 @@ Every step is written to the shared folder, which keeps plans short and survives
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys, lookup
 from tillwatch.operators.totals import stack
-from tillwatch.sources.folders import Scratch, materialize, materialize_counted
+from tillwatch.sources.folders import Scratch, materialize
 
-# A search that is still running after this many hops is following long chains.
-LONG_CHAIN_HOPS = 10
-# The most memberships that one task may hold in memory to finish the search in one component.
-TASK_MEMBERSHIPS = 500_000
-# Finished levels of a search are merged into one table whenever this many have piled up.
-_LEVELS_PER_TABLE = 32
+_ARC = "struct<node: string, target: string, length: bigint>"
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """`member` and `component` for each member that has a neighbour; the label is one of the component's members."""
-    return linked_components(_anchored(memberships).select("member", "anchor"))
+    with Scratch(memberships.sparkSession) as scratch:
+        links, groups, crowds = _groups(memberships, scratch)
+        anchored = lookup(links, groups, "shared", spread_by="member", how="inner", hot=crowds)
+        return linked_components(anchored.select("member", "least"))
 
 
 def linked_components(links: DataFrame) -> DataFrame:
@@ -53,13 +50,12 @@ def linked_components(links: DataFrame) -> DataFrame:
         return materialize(labels.toDF("member", "component"))
 
 
-def _anchored(memberships: DataFrame) -> DataFrame:
-    """The distinct memberships of values with several members, each with that value's least member as `anchor`."""
-    distinct, row_count = materialize_counted(memberships.select("member", "shared").distinct())
-    anchors = distinct.groupBy("shared").agg(F.min("member").alias("anchor"), F.count("*").alias("members"))
-    linking = anchors.where(F.col("members") > 1).drop("members")
-    hot = HotKeys.find(distinct, "shared", row_count)
-    return lookup(distinct, linking, "shared", spread_by="member", how="inner", hot=hot)
+def _groups(memberships: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The distinct memberships; each value with several `members`, and the `least` and `most`; the hot values."""
+    links, link_count = scratch.counted(memberships.select("member", "shared").distinct())
+    ends = F.min("member").alias("least"), F.max("member").alias("most")
+    groups = scratch.table(links.groupBy("shared").agg(F.count("*").alias("members"), *ends).where("members > 1"))
+    return links, groups, HotKeys.counted(groups, "shared", "members", link_count)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -75,89 +71,64 @@ def _contracted(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
     return moved.where(F.col("start") != F.col("end")).select("start", "end").toDF("node", "neighbour").distinct()
 
 
-def nearest_seeds(
-    memberships: DataFrame,
-    seeds: DataFrame,
-    long_chain_hops: int = LONG_CHAIN_HOPS,
-    task_memberships: int = TASK_MEMBERSHIPS,
-) -> DataFrame:
+def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     """`member`, `hops` to the nearest of the distinct `seeds` and the least `seed` that near, if any is in reach.
 
-    A breadth-first search from all seeds at once, with one Spark job per hop and no limit on hops. Since a
-    long chain would take a job per link, the search pauses after `long_chain_hops`, and again whenever the
-    hops have doubled. What lies ahead then falls into components: each one of at most `task_memberships`
-    is finished in a task of its own, and only the larger ones are searched further by hops.
+    A search from all seeds at once, without a limit on hops: in each round, the nodes whose label improved pass
+    it along their arcs. Arcs are dropped once their source is settled, so later rounds get cheaper. Meanwhile
+    shortcuts along plain chains double in length, so a chain of n links takes about 2 log n rounds. A shortcut
+    stands for a real path, which keeps the result exact.
+    """
+    with Scratch(memberships.sparkSession) as scratch:
+        arcs, arc_count = scratch.counted(_arcs(*_groups(memberships, scratch)))
+        degrees = scratch.table(arcs.groupBy("node").count())
+        hubs = HotKeys.counted(degrees, "node", "count", arc_count)
+        in_chains = lookup(arcs, degrees.where("count = 2"), "node", spread_by="target", how="left_semi", hot=hubs)
+        trails, trail_count = in_chains.selectExpr("*", "target AS second", "node AS last_but_one"), arc_count
+
+        labels = scratch.table(seeds.selectExpr("string(member) AS node", "0L AS distance", "member AS seed", "true AS is_new"))
+        while (frontier := labels.where("is_new").agg(F.min("distance")).first()[0]) is not None:
+            labels, arcs = _relaxed(labels, arcs, frontier, hubs, scratch)
+            if trail_count:
+                # Only a trail that runs round a ring grows beyond all arcs together.
+                trails, trail_count = scratch.counted(_doubled(trails, hubs).where(F.col("length") <= arc_count))
+                arcs = stack([arcs, trails.select(arcs.columns)])
+        members = labels.where("distance % 2 = 0")
+        return materialize(members.selectExpr("bigint(node) AS member", "int(distance DIV 2) AS hops", "seed"))
+
+
+def _arcs(links: DataFrame, groups: DataFrame, crowds: HotKeys) -> DataFrame:
+    """Arcs from `node` to `target` in both directions, with their `length` in half hops.
+
+    A value that two members share joins them directly. One that more share is a node between them.
     """
-    links, link_count = materialize_counted(_anchored(memberships).select("member", "shared"))
-    hot = _hot_ends(links, link_count)
-    start = seeds.select("member", F.lit(0).alias("hops"), F.col("member").alias("seed"))
-    frontier, frontier_size = materialize_counted(start)
-
-    found, behind, hops, next_pause = [frontier], frontier, 0, long_chain_hops
-    while frontier_size and link_count:
-        hops += 1
-        level = _next_level(links, hot, frontier, behind, hops)
-        behind = frontier
-        frontier, frontier_size = materialize_counted(level)
-        found.append(frontier)
-        if frontier_size and hops == next_pause:
-            ahead, is_small = _components_ahead(links, stack(found), frontier), F.col("size") <= task_memberships
-            found.append(materialize(_search_each_component(ahead.where(is_small))))
-            links, link_count = materialize_counted(ahead.where(~is_small).select("member", "shared"))
-            hot, next_pause = _hot_ends(links, link_count), 2 * hops
-        if len(found) >= _LEVELS_PER_TABLE:
-            found = [materialize(stack(found))]
-    return stack(found)
-
-
-def _hot_ends(links: DataFrame, link_count: int) -> dict[str, HotKeys]:
-    return {column: HotKeys.find(links, column, link_count) for column in ("member", "shared")}
-
-
-def _next_level(
-    links: DataFrame, hot: dict[str, HotKeys], frontier: DataFrame, behind: DataFrame, hops: int
-) -> DataFrame:
-    """The neighbours of the frontier that are new. One that isn't lies in the frontier or the level `behind` it."""
-    touched = lookup(links, frontier, "member", spread_by="shared", how="inner", hot=hot["member"])
-    offers = touched.groupBy("shared").agg(F.min("seed").alias("seed"))
-    reached = lookup(links, offers, "shared", spread_by="member", how="inner", hot=hot["shared"])
-    return (
-        stack([reached.withColumn("hops", F.lit(hops)), frontier, behind])
-        .groupBy("member")
-        .agg(F.min("hops").alias("hops"), F.min("seed").alias("seed"))
-        .where(F.col("hops") == hops)
-    )
-
 
-def _components_ahead(links: DataFrame, found: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The links still in reach, with their `component` and its `size`; the frontier's also have `hops` and `seed`."""
-    passed = found.select("member").join(frontier, "member", "left_anti")
-    ahead = materialize(lookup(links, passed, "member", spread_by="shared", how="left_anti"))
-    members = connected_components(ahead).join(frontier, "member", "left")
-    placed = materialize(lookup(ahead, members, "member", spread_by="shared", how="inner"))
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("seed").alias("entrances"))
-    return materialize(lookup(placed, sizes.where("entrances > 0"), "component", spread_by="member", how="inner"))
-
-
-def _search_each_component(small_components: DataFrame) -> DataFrame:
-    """The members beyond the frontier, for rows of `_components_ahead` whose size was checked."""
-
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        values_of, members_of = {}, {}
-        for member, value in zip(component.member, component.shared):
-            values_of.setdefault(member, []).append(value)
-            members_of.setdefault(value, []).append(member)
-        # The queue stays sorted by (hops, seed), so the first visit to a member is its best.
-        entrances = component[component.is_entrance].drop_duplicates("member").sort_values("seed")
-        queue = list(zip(entrances.member, entrances.hops, entrances.seed))
-        seen = set(entrances.member)
-        for member, hops, seed in queue:
-            for value in values_of[member]:
-                unseen = [other for other in members_of.pop(value, ()) if other not in seen]
-                seen.update(unseen)
-                queue.extend((other, hops + 1, seed) for other in unseen)
-        return pd.DataFrame(queue[len(entrances) :], columns=["member", "hops", "seed"])
-
-    # Nulls would make pandas turn the ids into floats.
-    filled = small_components.withColumn("is_entrance", F.col("seed").isNotNull()).fillna(0, ["hops", "seed"])
-    return filled.groupBy("component").applyInPandas(search, "member bigint, hops int, seed bigint")
+    def both_ways(one: Column, other: Column, length: int) -> Column:
+        arcs = (F.struct(*ends, F.lit(length)).cast(_ARC) for ends in ((one, other), (other, one)))
+        return F.inline(F.array(*arcs))
+
+    pairs = groups.where("members = 2").select("least", "most").distinct()
+    spokes = lookup(links, groups.where("members > 2"), "shared", spread_by="member", how="left_semi", hot=crowds)
+    hub = F.concat(F.lit("#"), F.col("shared").cast("string"))
+    return stack([pairs.select(both_ways(F.col("least"), F.col("most"), 2)), spokes.select(both_ways(F.col("member"), hub, 1))])
+
+
+def _relaxed(
+    labels: DataFrame, arcs: DataFrame, frontier: int, hubs: HotKeys, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The labels after one round, and the arcs still needed. No label up to the `frontier` distance can improve."""
+    is_open = F.coalesce(F.col("distance") > frontier, F.lit(True))
+    live = scratch.table(lookup(arcs, labels, "node", spread_by="target", hot=hubs).where(is_open | F.col("is_new")))
+    offers = live.where("is_new").selectExpr("target AS node", "distance + length AS distance", "seed", "is_new")
+    rivals = stack([labels.withColumn("is_new", F.lit(False)), offers])
+    best = rivals.groupBy("node").agg(F.min(F.struct("distance", "seed", "is_new")).alias("best"))
+    return scratch.table(best.select("node", "best.*")), live.where(is_open).select(arcs.columns)
+
+
+def _doubled(trails: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each trail continued by the one that starts at its end and doesn't turn back."""
+    onward = trails.select(F.col("node").alias("target"), F.struct("*").alias("next"))
+    joined = lookup(trails, onward, "target", spread_by="node", how="inner", hot=hubs)
+    return joined.where("next.second != last_but_one").selectExpr(
+        "node", "next.target", "length + next.length AS length", "second", "next.last_but_one"
+    )
