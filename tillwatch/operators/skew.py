@@ -7,10 +7,9 @@ task that is run again after an executor was lost sends each row to the same pla
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 from math import ceil
 from typing import Any
 
@@ -23,6 +22,8 @@ PORTIONS_PER_PARTITION = 4
 MIN_PORTIONS = 256
 MAX_PORTIONS = 20_000
 SAMPLES_PER_PORTION = 20
+# More than a row of these tables takes in Parquet. Wider rows get a smaller sample, and so coarser portions.
+_WIDE_ROW_BYTES = 200
 
 _SALT = "_salt"
 
@@ -34,10 +35,23 @@ def portion_count(rows: DataFrame) -> int:
 
 
 def balance_sample(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> list[Row]:
-    """About SAMPLES_PER_PORTION rows for each portion, however large the table is."""
+    """About SAMPLES_PER_PORTION rows for each portion, however large the table is, from one pass over it.
+
+    Without a `row_count`, the size of the input files gives a generous first draw, which is then cut to size.
+    """
+    size, keys = portion_count(rows) * SAMPLES_PER_PORTION, rows.select(*columns)
+    if row_count is None and (input_bytes := _input_bytes(rows)) is not None:
+        generous = keys.sample(fraction=min(1.0, size * _WIDE_ROW_BYTES / max(input_bytes, 1)), seed=1)
+        return generous.withColumn("_lot", F.rand(2)).orderBy("_lot").limit(size).drop("_lot").coalesce(1).collect()
     total = rows.count() if row_count is None else row_count
-    fraction = min(1.0, portion_count(rows) * SAMPLES_PER_PORTION / max(total, 1))
-    return rows.select(*columns).sample(fraction=fraction, seed=1).collect()
+    return keys.sample(fraction=min(1.0, size / max(total, 1)), seed=1).collect()
+
+
+def _input_bytes(rows: DataFrame) -> int | None:
+    """The size of the largest table that the rows are computed from; None if Spark doesn't know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return largest if largest < 2**62 else None
 
 
 @dataclass(frozen=True)
@@ -59,11 +73,14 @@ class HotKeys:
         return cls(dict(counts.where(F.col(size) > portion).select(key, F.ceil(F.col(size) / portion)).collect()))
 
     def ways(self, key: Column) -> Column:
-        """Over how many tasks the rows of a key are spread."""
-        if not self.portions:
-            return F.lit(1)
-        portions = F.create_map(*map(F.lit, chain.from_iterable(self.portions.items())))
-        return F.when(key.isin(*self.portions), portions[key]).otherwise(1)
+        """Over how many tasks the rows of a key are spread.
+
+        It is a power of two, so that a few hashed sets answer for any number of hot keys.
+        """
+        keys_by_ways = defaultdict(list)
+        for value, portions in self.portions.items():
+            keys_by_ways[1 << (portions - 1).bit_length()].append(value)
+        return F.coalesce(*(F.when(key.isin(values), ways) for ways, values in keys_by_ways.items()), F.lit(1))
 
 
 def lookup(
