@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import hours, seconds_between
+from tillwatch.functions.clock import EPOCH, hours, moment, seconds_between
 from tillwatch.functions.geo import great_circle_km
 from tillwatch.functions.labels import recode
 from tillwatch.functions.money import exact
+from tillwatch.operators.skew import HotKeys, lookup
 from tillwatch.operators.slices import SlicedTable, greatest_before, overall_max, overall_min, running_sum
 from tillwatch.risk.events import (
     attributable,
@@ -25,6 +26,7 @@ from tillwatch.risk.events import (
     sighting,
 )
 from tillwatch.settings import PatternLimits
+from tillwatch.sources.folders import materialize
 
 _ENTER, _PROBE, _LEAVE = range(3)
 
@@ -62,7 +64,7 @@ def high_velocity(checkouts: DataFrame, limits: PatternLimits = PatternLimits())
     """
     step = F.col("step")
     marks = (
-        attributable(checkouts)
+        materialize(_near_bursts(attributable(checkouts), limits))
         .withColumn("step", F.explode(F.lit([_ENTER, _PROBE, _LEAVE])))
         .withColumn("event_at", F.col("event_at") + recode(step, {_LEAVE: hours(limits.burst_hours)}, hours(0)))
     )
@@ -72,6 +74,22 @@ def high_velocity(checkouts: DataFrame, limits: PatternLimits = PatternLimits())
     return bursts.select("checkout_id", "customer_id", "event_at", "checkouts_24h")
 
 
+def _near_bursts(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
+    """The checkouts that can be part of a burst.
+
+    With time cut into spans of one window, a burst lies in two neighbouring spans that together hold enough
+    checkouts. Copies and hash collisions only let more through.
+    """
+    span = F.floor(seconds_between(moment(EPOCH), F.col("event_at")) / (3600 * limits.burst_hours))
+    pairs = checkouts.select("customer_id", F.explode(F.array(span - 1, span)).alias("first"))
+    busy = pairs.groupBy("customer_id", "first").count().where(F.col("count") >= limits.burst_checkouts)
+    both = F.array(*(F.xxhash64("customer_id", (F.col("first") + step).cast("bigint")) for step in (0, 1)))
+    wanted = materialize(busy.select(F.explode(both).alias("span"), "count").groupBy("span").agg(F.max("count").alias("n")))
+    hot = HotKeys.counted(wanted, "span", "n", wanted.agg(F.sum("n")).first()[0] or 0)
+    keyed = checkouts.withColumn("span", F.xxhash64("customer_id", span.cast("bigint"))).distinct()
+    return lookup(keyed, wanted, "span", spread_by="checkout_id", how="inner", hot=hot).drop("span", "n")
+
+
 def impossible_travel(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
     """The located checkouts that lie too far from the customer's previous one for the time between them."""
     located = histories(checkouts.where(is_located()), "latitude", "longitude")
@@ -127,8 +145,11 @@ def _is_heavy_start(checkouts: Column, spent: Column, limits: PatternLimits) ->
 
 def early_activity(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
     """The customers who bought often and much within the first days after their first purchase."""
+    paid = attributable(checkouts.where(is_paid()), "amount")
+    starts = paid.groupBy("customer_id").agg(F.min("event_at").alias("first_checkout_at"), F.count("*").alias("rows"))
+    frequent, hot = starts.where(F.col("rows") >= limits.early_checkouts), HotKeys.find(paid, "customer_id")
     return (
-        with_prior_spend(checkouts)
+        lookup(paid.distinct(), frequent, "customer_id", spread_by="checkout_id", how="inner", hot=hot)
         .where(_is_early(limits))
         .groupBy("customer_id", "first_checkout_at")
         .agg(F.count("*").alias("early_checkouts"), F.sum("amount").alias("early_spent"))
