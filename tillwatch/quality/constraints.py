@@ -1,15 +1,14 @@
 """Declared tests on tables: keys, nulls, relationships, accepted values and ranges.
 
-Spark enforces no constraints, so they are tested after the fact. However many tests there are, each
-table is scanned once: a row emits a piece of evidence for every test that needs to know about it, and
-one aggregate by (test, value) weighs the evidence of all tables. There is no join, so a foreign key
-that fills a third of a table is summed away before the shuffle.
+Spark enforces no constraints, so they are tested after the fact. All tests that judge single rows share one
+aggregate per table, which shuffles nothing but its counts. A test that compares rows groups just its own
+column. There is no join, so a foreign key that fills a third of a table is summed away before the shuffle.
 """
 
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from importlib.resources import files
 from typing import Any
@@ -18,13 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import ConstraintsViolated
-from tillwatch.functions.labels import recode
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.totals import side_by_side, stack
 from tillwatch.sources.tables import literal_table
 
 NAME_COLUMNS = ("table_name", "column_name", "test_name")
 _BUILT_IN = ("unique", "not_null", "relationships", "accepted_values", "accepted_range")
+_BY_VALUE = ("unique", "relationships", "accepted_values")
 _ROW_COUNT = "_row_count"
 
 
@@ -95,7 +94,7 @@ def evaluate(constraints: Sequence[Constraint], tables: Mapping[str, DataFrame |
     tested = sorted({constraint.table_name for constraint in constraints})
     tests = [*constraints, *(Constraint("", table, "*", _ROW_COUNT, {"fails_when": "true"}) for table in tested)]
     present = {name: tables[name] for name in tables_read(tests) if tables[name] is not None}
-    tallies = _tallies(stack(_evidence(name, rows, tests) for name, rows in present.items()))
+    tallies = stack(_tallies(dict(enumerate(tests)), present))
     names = literal_table(
         tallies.sparkSession,
         [(number, test.layer, test.table_name, test.column_name, test.test_name) for number, test in enumerate(tests)],
@@ -103,11 +102,10 @@ def evaluate(constraints: Sequence[Constraint], tables: Mapping[str, DataFrame |
     )
 
     kind = F.col("test_name")
-    failures = recode(kind, {"unique": F.col("repeated_values"), "accepted_values": F.col("values")}, F.col("rows"))
     rows_tested = F.max(F.when(kind == _ROW_COUNT, F.col("failures"))).over(Window.partitionBy("table_name"))
     return (
         side_by_side(names, tallies, by=["number"])
-        .withColumn("failures", F.zeroifnull(failures))
+        .withColumn("failures", F.zeroifnull("failures"))
         .withColumns({"passed": F.col("failures") == 0, "rows_tested": rows_tested})
         .where(kind != _ROW_COUNT)
         .sortWithinPartitions("number")
@@ -115,41 +113,31 @@ def evaluate(constraints: Sequence[Constraint], tables: Mapping[str, DataFrame |
     )
 
 
-def _evidence(table: str, rows: DataFrame, tests: Sequence[Constraint]) -> DataFrame:
-    """For each row, the `number` of every test that suspects it, with its `value` where values are compared.
-
-    The rows of a relationship's parent table give their values too, marked `from_parent`.
-    """
-
-    def piece(number: int, column: str | None, from_parent: bool = False) -> Column:
-        value = F.col(column) if column else F.lit(None)
-        return F.struct(F.lit(number), value, F.lit(from_parent)).cast(
-            "struct<number: int, value: string, from_parent: boolean>"
-        )
-
-    pieces = []
-    for number, test in enumerate(tests):
-        if test.table_name == table:
-            by_value = test.test_name in ("unique", "relationships", "accepted_values")
-            pieces.append(F.when(test.suspect(), piece(number, test.column_name if by_value else None)))
-        if test.parent and test.parent[0] == table:
-            pieces.append(piece(number, test.parent[1], from_parent=True))
-    return rows.select(F.explode(F.array(*pieces)).alias("piece")).where(F.isnotnull("piece")).select("piece.*")
-
-
-def _tallies(evidence: DataFrame) -> DataFrame:
-    """Per test, the suspect `rows`, `values` and `repeated_values` that no parent row vouches for."""
-    return (
-        evidence.groupBy("number", "value")
-        .agg(F.count("*").alias("occurrences"), F.bool_or("from_parent").alias("has_parent"))
-        .where(~F.col("has_parent"))
-        .groupBy("number")
-        .agg(
-            F.sum("occurrences").alias("rows"),
-            F.count("*").alias("values"),
-            F.count_if(F.col("occurrences") > 1).alias("repeated_values"),
-        )
-    )
+def _tallies(tests: Mapping[int, Constraint], tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """Small tables with the `number` and `failures` of the tests on the given tables."""
+    for name, rows in tables.items():
+        counts = {}
+        for number, test in tests.items():
+            if test.table_name == name and test.test_name in _BY_VALUE:
+                yield _failures_by_value(test, tables).toDF("failures").withColumn("number", F.lit(number))
+            elif test.table_name == name:
+                counts[number] = F.count_if(test.suspect())
+        if counts:
+            by_number = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
+            yield rows.agg(by_number.alias("counts")).select(F.explode("counts").alias("number", "failures"))
+
+
+def _failures_by_value(test: Constraint, tables: Mapping[str, DataFrame]) -> DataFrame:
+    values = tables[test.table_name].where(test.suspect()).select(F.col(test.column_name).alias("value"))
+    if test.test_name == "accepted_values":
+        return values.agg(F.count_distinct("value"))
+    if test.test_name == "unique":
+        return values.groupBy("value").count().agg(F.count_if(F.col("count") > 1))
+    table, column = test.parent
+    parents = tables[table].select(F.col(column).alias("value")) if table in tables else values.limit(0)
+    both = stack([values, parents.withColumn("parent", F.lit(True))])
+    per_value = both.groupBy("value").agg(F.count("*").alias("rows"), F.count("parent").alias("parents"))
+    return per_value.where("parents = 0").agg(F.sum("rows"))
 
 
 def require_passed(results: DataFrame) -> None:
