@@ -244,6 +244,14 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             }
             for case_id in range(80)
         ],
+        "payment_outcomes": [
+            {
+                "notice_id": notice_id,
+                "checkout_id": pick([None, *[notice_id % 10_000] * 9]),
+                "outcome": pick([None, "pending", "declined", "accepted", "accepted", "accepted"]),
+            }
+            for notice_id in range(14_000)
+        ],
         "task_runs": _task_runs(),
         "job_costs": _job_costs(),
     }

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from tillwatch.quality import audits
+from tillwatch.models import staging
+from tillwatch.quality import carts
 from tillwatch.reports import trends
+from tillwatch.settings import PaymentLimits
 
 
 def line(cart: int | None, total: int, month: int = 1, customer: int = 1) -> dict:
@@ -20,31 +22,46 @@ def line(cart: int | None, total: int, month: int = 1, customer: int = 1) -> dic
     }
 
 
-def payment(cart: int | None, amount: int, customer: int | None = 1) -> dict:
-    return {"cart_id": cart, "customer_id": customer, "amount": Decimal(amount)}
-
-
-def test_only_a_cart_that_comes_again_unchanged_is_a_reload(table):
+def test_only_a_cart_that_comes_again_with_the_same_products_is_a_reload(table):
     reloaded = [line(1, total, month) for total in (10, 20) for month in (1, 2, 3)]
     amended, two_equal_lines = [line(2, 10), line(2, 15, month=2)], [line(3, 10), line(3, 10)]
+    a_cent_apart = [line(4, 10), {**line(4, 10, month=2), "line_total": Decimal("10.01")}]
+    other_product = [line(5, 10), {**line(5, 10, month=2), "product_id": 9}]
     without_a_cart = [line(None, 10), line(None, 10, month=2)]
-    found = audits.reloads(table("raw_orders", reloaded + amended + two_equal_lines + without_a_cart))
-    assert found.select("cart_id", "loads", "overstated_revenue").collect() == [(1, 3, 60)]
+    lines = reloaded + amended + two_equal_lines + a_cent_apart + other_product + without_a_cart
+    found = carts.reloads(staging.orders(table("raw_orders", lines)))
+    assert sorted(found["cart_id", "loads", "overstated_revenue"].collect()) == [(1, 3, 60), (4, 2, Decimal("10.01"))]
 
 
 def test_each_way_in_which_a_cart_is_not_settled(table):
-    payments = [
-        payment(1, 40), payment(1, 100), payment(1, 100, customer=None),
-        payment(2, 0), payment(2, -100),
-        payment(3, 99), payment(3, 99),
-        payment(4, 100), payment(4, 100, customer=2),
-        payment(9, 100), payment(None, 100),
+    # Every cart costs 100 dollars. An attempt is (cart, amount, payer, its notices in order).
+    attempts = [
+        (1, 108, 1, ["declined"]), (1, 108, None, ["pending", "accepted"]), (1, 108, 2, ["declined"]),
+        (2, 0, 1, ["accepted"]), (2, 108, 1, ["accepted", "declined"]),
+        (3, "89.99", 1, ["accepted", "accepted"]),
+        (4, 108, 2, ["accepted"]),
+        (6, 108, 1, []), (6, 108, 1, ["pending"]),
+        (7, 108, 1, ["accepted"]), (7, 108, 1, ["accepted"]),
+        (8, 45, 1, ["accepted"]), (8, 45, 1, ["accepted"]),
+        (99, 108, 1, ["accepted"]), (None, 108, 1, ["accepted"]),
     ]
-    lines = [line(cart, 100) for cart in (1, 2, 3, 4, 5, None)]
-    found = audits.unsettled_carts(table("raw_orders", lines), table("checkouts", payments))
-    assert dict(found.select("cart_id", "finding").collect()) == {
-        2: "unpaid", 3: "underpaid", 4: "paid_by_other", 5: "unpaid",
-    }
+    checkouts = [
+        {"checkout_id": number, "cart_id": cart, "amount": Decimal(amount), "customer_id": payer}
+        for number, (cart, amount, payer, _) in enumerate(attempts)
+    ]
+    notices = [
+        {"notice_id": 10 * number + turn, "checkout_id": number, "outcome": outcome}
+        for number, attempt in enumerate(attempts)
+        for turn, outcome in enumerate(attempt[3])
+    ]
+    reloaded = line(1, 100, month=2)
+    misrecorded = {**line(8, 100), "discount_percentage": Decimal(0), "line_total": Decimal(500)}
+    lines = [*(line(cart, 100) for cart in (*range(1, 8), None)), reloaded, misrecorded]
+    tables = staging.orders(table("raw_orders", lines)), table("checkouts", checkouts * 2), table("payment_outcomes", notices)
+    expected = {2: "unpaid", 3: "underpaid", 4: "paid_by_other", 5: "unpaid", 6: "unconfirmed", 7: "charged_twice"}
+    assert dict(carts.unsettled(*tables)["cart_id", "finding"].collect()) == expected
+    strict = carts.unsettled(*tables, PaymentLimits(shortfall_percent=0))
+    assert dict(strict["cart_id", "finding"].collect()) == expected | {8: "underpaid"}
 
 
 def test_a_buyer_stays_in_the_cohort_of_their_first_month(table):

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_shop import page
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 from tillwatch.errors import EmptyInput
 from tillwatch.ingest import flatten, jobs, responses
@@ -35,6 +38,11 @@ def test_each_unusable_response_gets_its_reason(table):
         ("malformed_json", '{"carts": []},{"carts": []}', 200),
         ("malformed_json", '{"carts": []} trailing', 200),
         ("malformed_json", "{'carts': []}", 200),
+        ("malformed_json", '{"carts":[{"id":1}]}],"x":[', 200),
+        ("malformed_json", '{"carts":[{"id":2}]}],"complete":true} <html>', 200),
+        ("malformed_json", '{"carts":[]},{"seal":""}]} <html>', 200),
+        ("malformed_json", '{}],"values":[{},{"carts":[]}', 200),
+        (None, '{"seal": [1], "values": 2, "unparsed": 3, "carts": []}', 200),
         ("wrong_type", '{"carts": [{"id": "1"}]}', 200),
         ("wrong_type", '{"carts": [{"products": [{"price": "NaN"}]}, {"id": 2}]}', 200),
         ("wrong_type", '{"carts": [null]}', 200),
@@ -65,6 +73,15 @@ def test_without_a_usable_response_only_the_cart_extract_fails(spark, store, tmp
         jobs.ingest_carts(spark, data_dir, strict=True)
 
 
+def test_account_numbers_are_returned_but_never_stored(spark, store, tmp_path):
+    card, iban = "0000111122223333", "XX00111122223333"
+    body = page("users", [{"id": 1, "bank": {"card_number": card, "iban": iban}}])
+    data_dir = write_tables(tmp_path / "input", api_responses=[{**response(1, body), "endpoint": "users"}])
+    assert jobs.ingest_users(spark, data_dir, store.folder.path).first().bank == (None, card, iban)
+    written = str([pq.read_table(file).to_pylist() for file in Path(store.folder.path).rglob("*.parquet")])
+    assert "3333" in written and "2222" not in written
+
+
 def test_page_files_are_numbered_by_the_time_they_were_saved(spark, tmp_path):
     for name, saved in {"users/a.json": 30, "users/b.json": 10, "carts/c.json": 20}.items():
         path = tmp_path / name
@@ -124,9 +141,12 @@ def test_a_load_quarantines_all_that_it_does_not_save(spark, store, awkward_dir,
 
 def test_upserting_the_same_users_again_changes_nothing(spark, store, awkward_dir):
     first = jobs.upsert_customers(spark, awkward_dir, store.folder.path)
+    stored = store.read("raw_customers")
     again = jobs.upsert_customers(spark, awkward_dir, store.folder.path, run_time=datetime(2030, 1, 1))
     assert {row.change_type for row in first.collect()} == {"inserted", "updated", "unchanged"}
-    assert_same_rows(rows_of(again.drop("change_type")), rows_of(first.drop("change_type")))
+    assert_same_rows(rows_of(again), rows_of(first))
+    assert_same_rows(rows_of(store.read("raw_customers")), rows_of(stored))
+    assert "change_type" not in stored.columns
 
 
 def test_a_masked_table_stays_masked_through_an_upsert(spark, store, tmp_path):

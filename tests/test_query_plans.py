@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
+from tests.support import rows_read, write_tables
 from tillwatch.catalog import all_jobs
 from tillwatch.ingest import responses
 from tillwatch.plans.shop import Shop
@@ -39,10 +41,30 @@ def test_signals_shuffle_and_sort_the_checkouts_once(shop, plan):
     assert re.findall(r"(Sort|Exchange) ", below_the_daily_counts) == ["Sort", "Exchange"]
 
 
-def test_all_tests_of_a_table_share_one_scan_and_need_no_join(shop, plan):
+def test_declared_tests_neither_explode_rows_nor_cast_keys_nor_join(shop, plan):
     tables = {**shop.models(["raw_customers", "raw_orders"]), "fraud_scores": None}
     text = plan(constraints.evaluate(constraints.declared("source"), tables))
-    assert len(scans(text)) == 2 and "Join" not in text
+    assert "as string" not in text and "Join" not in text
+    assert set(re.findall(r"Generate \w+\((\w*)", text)) <= {"counts", ""}
+    assert [columns for columns in scans(text) if len(columns) > 1] == [{"order_id", "customer_id", "quantity", "price"}]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "passes"),
+    [("dash_risk_factors", "checkouts", 2), ("merge_orders", "raw_orders", 3), ("pattern_high_velocity", "checkouts", 2)],
+)
+def test_a_job_passes_over_its_largest_table_only_so_often(spark, tmp_path, job, table, passes):
+    ids = dict.fromkeys(("checkout_id", "order_id", "cart_id", "customer_id"))
+    rows = [dict.fromkeys(ids, number) | {"event_at": datetime(2025, 3, 1)} for number in range(1009)]
+    data_dir = write_tables(tmp_path, raw_customers=[{"customer_id": 1, "email": "@"}], **{table: rows})
+
+    def run() -> None:
+        result = all_jobs()[job](spark, data_dir)
+        # The result of a merge is a summary of the new table, not of the stored one.
+        if job != "merge_orders":
+            result.collect()
+
+    assert sum(rows_read(spark, run)) // len(rows) == passes
 
 
 def test_a_response_is_parsed_once(shop, plan):
@@ -50,11 +72,15 @@ def test_a_response_is_parsed_once(shop, plan):
     assert text.count("from_json(") == 1
 
 
+def test_early_activity_sorts_no_history(spark, sample_dir, plan):
+    assert "Window" not in plan(all_jobs()["pattern_new_customer_activity"](spark, sample_dir))
+
+
 @pytest.mark.parametrize(
     "job",
     [
         "transaction_timeline", "pattern_high_velocity", "pattern_impossible_travel",
-        "pattern_amount_spike", "pattern_new_customer_activity", "investigation_queue",
+        "pattern_amount_spike", "investigation_queue",
     ],
 )
 def test_windows_over_rows_are_partitioned_by_slice(spark, sample_dir, plan, job):

@@ -19,7 +19,7 @@ from tillwatch.plans.jobs import REFRESHED_TABLES
 from tillwatch.plans.refresh import refresh
 from tillwatch.plans.stages import Stages
 from tillwatch.reports.stored import REPORTS, stored_report
-from tillwatch.settings import Masking, Settings
+from tillwatch.settings import Masking, RiskCutoffs, Settings
 from tillwatch.sources.store import TableStore
 
 STAGES = ["ingest", "load", "quality_gate", "staging", "staging_tests", "scoring", "marts", "mart_tests"]
@@ -190,8 +190,8 @@ def test_only_an_unfinished_run_on_the_same_inputs_and_settings_is_resumed(spark
 
 def test_reports_and_sql_are_served_from_the_stored_marts(uninterrupted, tmp_path, capsys):
     output = uninterrupted.store.folder.path
-    empty = [name for name in REPORTS if not stored_report(uninterrupted.store, name).collect()]
-    assert empty == ["report_top_risk", "report_high_risk", "report_vip_at_risk"]
+    everyone = RiskCutoffs(medium=0, high=0)
+    assert all(stored_report(uninterrupted.store, name, everyone).collect() for name in REPORTS)
 
     query = "SELECT full_name FROM high_value_customers JOIN stg_orders USING (customer_id)"
     assert cli.main(["sql", output, query]) == 0

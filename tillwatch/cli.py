@@ -15,14 +15,18 @@ from tillwatch.catalog import all_jobs
 from tillwatch.errors import CheckFailed
 from tillwatch.functions.clock import utc_now
 from tillwatch.ingest.files import read_page_files
+from tillwatch.models.listings import in_reading_order
+from tillwatch.models.marts import MARTS
 from tillwatch.monitoring.efficiency import rate_runs
 from tillwatch.plans.refresh import refresh
 from tillwatch.plans.shop import Shop
 from tillwatch.plans.stages import register_views
 from tillwatch.quality.constraints import Constraint, parse_constraints
+from tillwatch.quality.gate_journal import GateJournal
 from tillwatch.reports.stored import REPORTS, stored_report
 from tillwatch.session import build_session
-from tillwatch.settings import Settings
+from tillwatch.settings import ALERTING, Settings
+from tillwatch.sources.descriptions import Descriptions
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.store import TableStore
@@ -32,7 +36,13 @@ from tillwatch.streaming.jobs import STREAMS
 logger = logging.getLogger("tillwatch")
 
 # The options of the `run` command, and the parameter of a job that each one sets.
-_JOB_OPTIONS = {"output": "output_dir", "settings": "settings", "tests": "extra_tests", "run_time": "run_time"}
+_JOB_OPTIONS = {
+    "output": "output_dir",
+    "settings": "settings",
+    "tests": "extra_tests",
+    "descriptions": "descriptions",
+    "run_time": "run_time",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -76,7 +86,7 @@ def _refresh(args: Namespace) -> None:
     ratings.select("task_id", "records_processed", "processing_rate_per_minute", "sla_compliance").show(100)
     outcome.raise_if_failed()
     if args.database and outcome.succeeded:
-        outcome.store.publish_views(args.database)
+        outcome.store.publish_views(args.database, _descriptions(args))
 
 
 def _run(args: Namespace) -> None:
@@ -90,11 +100,13 @@ def _run(args: Namespace) -> None:
         "output_dir": args.output,
         "settings": settings,
         "extra_tests": _extra_tests(args),
+        "descriptions": _descriptions(args),
         "run_time": args.run_time or utc_now(),
         "strict": True,
     }
     options = {name: value for name, value in offered.items() if name in parameters}
-    _deliver(job(_session(args), args.input, **options), args)
+    rows = job(_session(args), args.input, **options)
+    _deliver(in_reading_order(args.job, rows) if args.job in MARTS else rows, args)
 
 
 def _stream(args: Namespace) -> None:
@@ -108,7 +120,16 @@ def _stream(args: Namespace) -> None:
 
 
 def _report(args: Namespace) -> None:
-    _deliver(stored_report(_store(args), args.report), args)
+    _deliver(stored_report(_store(args), args.report, _settings(args, ALERTING).cutoffs), args)
+
+
+def _mart(args: Namespace) -> None:
+    _deliver(in_reading_order(args.mart, _store(args).read(args.mart)), args)
+
+
+def _gate_history(args: Namespace) -> None:
+    runs = GateJournal(_store(args)).read(_settings(args, Settings()).targets)
+    _deliver(runs.orderBy("log_id", ascending=False), args)
 
 
 def _sql(args: Namespace) -> None:
@@ -138,6 +159,10 @@ def _extra_tests(args: Namespace) -> list[Constraint]:
     return parse_constraints(args.tests.read_text(encoding="utf-8")) if args.tests else []
 
 
+def _descriptions(args: Namespace) -> Descriptions:
+    return Descriptions(args.descriptions.read_text(encoding="utf-8") if args.descriptions else "")
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.save:
         rows.write.format(args.format).option("header", True).save(args.save)
@@ -150,6 +175,7 @@ def _parser() -> ArgumentParser:
     tuning.add_argument("--settings", type=Path, help="TOML file that overrides masking, weights, cutoffs or limits")
     testing = ArgumentParser(add_help=False)
     testing.add_argument("--tests", type=Path, help="TOML file with further declared tests")
+    testing.add_argument("--descriptions", type=Path, help="TOML file with further table and column descriptions")
     result = ArgumentParser(add_help=False)
     result.add_argument("--save", help="write all rows to this new folder instead of showing the first ones")
     result.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
@@ -193,10 +219,17 @@ def _parser() -> ArgumentParser:
     live.add_argument("output", help="folder under which the job keeps its checkpoint and tables")
     live.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of stopping when caught up")
 
-    report = command("report", _report, "show a report from the refreshed marts", result)
+    report = command("report", _report, "show a report from the refreshed marts", tuning, result)
     report.add_argument("report", choices=REPORTS, metavar="report", help=", ".join(REPORTS))
     report.add_argument("output", help="folder of the refreshed tables")
 
+    mart = command("mart", _mart, "show a refreshed mart, most important rows first", result)
+    mart.add_argument("mart", choices=MARTS)
+    mart.add_argument("output", help="folder of the refreshed tables")
+
+    history = command("gate-history", _gate_history, "show the gate's verdict and time in each run", tuning, result)
+    history.add_argument("output", help="folder of the refreshed tables")
+
     sql = command("sql", _sql, "query the refreshed tables with Spark SQL", result)
     sql.add_argument("output", help="folder of the refreshed tables")
     sql.add_argument("query")

@@ -29,8 +29,9 @@ logger = logging.getLogger(__name__)
 def ingest_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the feed's user pages, so that one broken or repeated response never spoils an extract.
 
-    Returns one nested row per document of each page's last usable response, stored as `api_users` and not yet
-    masked. Unusable responses are quarantined with their reason; if all are, the job only warns.
+    Returns one nested row per document of each page's last usable response, not yet masked. They are stored
+    as `api_users` without full card numbers and IBANs. Unusable responses are quarantined with their reason; if
+    all are, the job only warns.
     """
     store = TableStore.for_job(spark, "ingest_users", output_dir)
     with Journal.of(store).task("ingest_users") as entry:
@@ -160,12 +161,14 @@ def upsert_customers(
 ) -> DataFrame:
     """Apply a delivery of user documents to `raw_customers`, keeping the customers that it doesn't mention.
 
-    Returns the merged table, with each row marked inserted, updated or unchanged. The first run starts from the
-    input table and later ones from `output_dir`. Turn masking on if the stored table is masked.
+    Returns the merged table, with each row marked inserted, updated or unchanged by the delivery's first
+    application. The first run starts from the input table and later ones from `output_dir`. Turn masking on if
+    the stored table is masked.
     """
     store = TableStore.for_job(spark, "upsert_customers", output_dir)
     users = privacy.protected_users(read_table(spark, data_dir, "api_users"), settings.masking)
-    return merge.apply_users(store, _stored(store, data_dir, "raw_customers"), users, run_time)
+    merged = merge.apply_users(store, store.read_or_input("raw_customers", data_dir), users, run_time)
+    return merged.join(store.read("customer_changes"), "customer_id", "left").fillna({"change_type": "unchanged"})
 
 
 def merge_orders(
@@ -178,15 +181,10 @@ def merge_orders(
     """
     store = TableStore.for_job(spark, "merge_orders", output_dir)
     users, carts = read_table(spark, data_dir, "api_users"), read_table(spark, data_dir, "api_carts")
-    owners = merge.known_owners(_stored(store, data_dir, "raw_customers"), users)
-    return merge.apply_carts(store, _stored(store, data_dir, "raw_orders"), carts, owners, run_time)
+    taken, skipped = merge.sort_carts(carts, merge.known_owners(store.read_or_input("raw_customers", data_dir), users))
+    return merge.apply_carts(store, store.read_or_input("raw_orders", data_dir), taken, skipped, run_time)
 
 
 def _cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = flatten.user_countries(read_table(spark, data_dir, "api_users"))
     return flatten.cart_lines(flatten.with_regions(read_table(spark, data_dir, "api_carts"), owners))
-
-
-def _stored(store: TableStore, data_dir: str, table: str) -> DataFrame:
-    """The table that a merge starts from: the outcome of earlier runs, or else the input table."""
-    return store.read(table) if store.exists(table) else read_table(store.folder.spark, data_dir, table)

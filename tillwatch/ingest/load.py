@@ -39,9 +39,16 @@ def users_without_id(users: DataFrame) -> DataFrame:
 
 
 def replace_documents(store: TableStore, landed: DataFrame, endpoint: responses.Endpoint) -> tuple[DataFrame, int]:
-    """Replace an endpoint's documents and quarantined responses; return the former and the usable responses' count."""
+    """Replace an endpoint's documents and quarantined responses; return the former and the usable responses' count.
+
+    Full account numbers are never stored, so users are returned as parsed from the responses.
+    """
     with cached(responses.parse_pages(landed, endpoint)) as pages:
-        documents = store.replace(f"api_{endpoint.name}", responses.documents(pages))
+        documents = responses.documents(pages)
+        if endpoint == responses.USERS:
+            store.replace("api_users", without_account_numbers(documents))
+        else:
+            documents = store.replace(f"api_{endpoint.name}", documents)
         store.replace(f"quarantined_{endpoint.name}_responses", responses.unusable(pages))
         return documents, pages.where(F.col("problem").isNull()).count()
 

@@ -13,10 +13,11 @@ from tillwatch.functions.labels import first_match
 from tillwatch.functions.money import sum_in_cents, sum_or_zero
 from tillwatch.ingest import flatten
 from tillwatch.ingest.load import stamped_orders, users_without_id
+from tillwatch.operators.caching import cached
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.ranking import with_running_sums
-from tillwatch.operators.skew import HotKeys, lookup
-from tillwatch.operators.totals import stack
+from tillwatch.operators.skew import lookup
+from tillwatch.operators.totals import content_digest, stack
 from tillwatch.sources.folders import materialize
 from tillwatch.sources.store import TableStore
 
@@ -26,32 +27,46 @@ _LAST_ID_WITH_ROOM_ABOVE = 2**62
 
 
 def apply_users(store: TableStore, stored: DataFrame, users: DataFrame, run_time: datetime) -> DataFrame:
-    """Replace `raw_customers` by `stored` merged with the documents, and return it. Quarantine those without an id."""
-    tables = {"raw_customers": merged_customers(stored, users, run_time), "quarantined_users": users_without_id(users)}
-    return store.replace_all(tables)["raw_customers"]
+    """Replace `raw_customers` by `stored` merged with the documents, and return it. Quarantine those without an id.
+
+    `customer_changes` lists whom the delivery inserted or updated. It is written first and only once per
+    delivery, so it still describes the first application after a repeat or a stop.
+    """
+    delivery = content_digest(users)
+    with cached(merged_customers(stored, users, run_time)) as merged:
+        if store.note("customer_changes", "delivery") != delivery:
+            changes = merged.where("change_type != 'unchanged'").select("customer_id", "change_type")
+            store.replace("customer_changes", changes, delivery=delivery)
+        tables = {"raw_customers": merged.drop("change_type"), "quarantined_users": users_without_id(users)}
+        return store.replace_all(tables)["raw_customers"]
 
 
 def apply_carts(
-    store: TableStore, stored: DataFrame, carts: DataFrame, owners: DataFrame, run_time: datetime
+    store: TableStore, stored: DataFrame, taken: DataFrame, skipped: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Replace `raw_orders` by `stored` merged with the documents, and return what became of each cart.
+    """Replace `raw_orders` by `stored` merged with the carts of `sort_carts`, and return what became of each cart.
 
-    `owners` has the `customer_id` and `country` of every known customer. What cannot be merged goes to
-    `skipped_carts` and `quarantined_lines`.
+    What cannot be merged goes to `skipped_carts` and `quarantined_lines`.
     """
     # A line's place in the delivery of a full load means nothing among lines of other deliveries.
     stored = stored.drop("doc_seq", "line_no")
-    taken, skipped = sort_carts(carts, owners)
+    marked = lookup(stored, taken.selectExpr("id AS cart_id", "id AS replaced"), "cart_id", spread_by="order_id")
+    # One row per stored cart that is replaced, and one for all other lines.
+    census = materialize(marked.groupBy("replaced").agg(F.count("*").alias("lines"), F.max("order_id").alias("last")))
+    row_count, last_id = census.agg(sum_or_zero("lines"), F.zeroifnull(F.max("last"))).first()
+
+    lines = flatten.cart_lines(taken)
+    if last_id < _LAST_ID_WITH_ROOM_ABOVE:
+        added = stamped_orders(lines, run_time, first_id=last_id + 1)
+    else:
+        added = _renumbered_into_gaps(stamped_orders(lines, run_time), stored, row_count)
+    merged = stack(part.select(stored.columns) for part in (marked.where(F.isnull("replaced")), added))
     written = store.replace_all(
-        {
-            "raw_orders": merged_orders(stored, taken, run_time),
-            "skipped_carts": skipped,
-            "quarantined_lines": flatten.set_aside(flatten.cart_lines(taken)),
-        }
+        {"raw_orders": merged, "skipped_carts": skipped, "quarantined_lines": flatten.set_aside(lines)}
     )
     if skipped_count := store.row_count("skipped_carts"):
         logger.warning("skipped %d carts without an id or a known customer", skipped_count)
-    return cart_changes(written["raw_orders"], stored, taken)
+    return cart_changes(written["raw_orders"], census.select(F.col("replaced").alias("cart_id")), taken)
 
 
 def merged_customers(stored: DataFrame, users: DataFrame, run_time: datetime) -> DataFrame:
@@ -103,25 +118,6 @@ def sort_carts(carts: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFram
     )
 
 
-def merged_orders(stored: DataFrame, taken_carts: DataFrame, run_time: datetime) -> DataFrame:
-    """The stored lines with each taken cart replaced as a whole. New lines get ids that no stored line has."""
-    row_count, last_id = stored.agg(F.count("*"), F.zeroifnull(F.max("order_id"))).first()
-    untouched = lookup(
-        stored,
-        taken_carts.select(F.col("id").alias("cart_id")),
-        "cart_id",
-        spread_by="order_id",
-        how="left_anti",
-        hot=HotKeys.find(stored, "cart_id", row_count),
-    )
-    lines = flatten.cart_lines(taken_carts)
-    if last_id < _LAST_ID_WITH_ROOM_ABOVE:
-        added = stamped_orders(lines, run_time, first_id=last_id + 1)
-    else:
-        added = _renumbered_into_gaps(stamped_orders(lines, run_time), stored, row_count)
-    return untouched.select(stored.columns).unionByName(added.select(stored.columns))
-
-
 def _renumbered_into_gaps(added: DataFrame, stored: DataFrame, stored_count: int) -> DataFrame:
     """Give the added lines the least positive ids that are free, as is needed when the stored ids are hashes."""
 
@@ -133,12 +129,12 @@ def _renumbered_into_gaps(added: DataFrame, stored: DataFrame, stored_count: int
     return lines.join(numbered(candidates.join(stored, "order_id", "left_anti")), "place").drop("place")
 
 
-def cart_changes(merged: DataFrame, stored: DataFrame, taken_carts: DataFrame) -> DataFrame:
+def cart_changes(merged: DataFrame, replaced: DataFrame, taken_carts: DataFrame) -> DataFrame:
     """One row per cart of the merged table, with its totals and what the merge did to it."""
     evidence = stack(
         [
             merged.select("cart_id", "quantity", "line_total", F.lit(True).alias("is_line")),
-            stored.select("cart_id", F.lit(True).alias("was_stored")),
+            replaced.select("cart_id", F.lit(True).alias("was_stored")),
             taken_carts.select(F.col("id").alias("cart_id"), F.lit(True).alias("was_taken")),
         ]
     )

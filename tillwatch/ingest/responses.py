@@ -46,18 +46,22 @@ ENDPOINTS = (USERS, CARTS)
 
 def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per response of the endpoint, with its `documents` or the `problem` that makes it unusable."""
+    sealed = responses.where(F.col("endpoint") == endpoint.name).withColumn("seal", F.sha2("body", 256))
     # The one-element explode keeps later filters from being pushed down, each with its own copy of the parse.
-    parsed = responses.where(F.col("endpoint") == endpoint.name).select(
+    parsed = sealed.select(
         *_RESPONSE_COLUMNS,
         F.coalesce(F.col("body").rlike(r"\S"), F.lit(False)).alias("has_body"),
-        F.explode(F.array(_parse_whole(F.col("body"), endpoint))).alias("parsed"),
+        "seal",
+        F.explode(F.array(_parse_whole(F.col("body"), F.col("seal"), endpoint))).alias("parsed"),
     )
-    documents = F.get("parsed.values", 0)[endpoint.name]
+    opening, page, closing = (F.get("parsed.values", index) for index in range(3))
+    is_whole = (F.array_size("parsed.values") == 3) & (opening["seal"] == parsed.seal) & (closing["seal"] == parsed.seal)
+    documents = page[endpoint.name]
     problem = first_match(
         [
             (~F.col("http_status").eqNullSafe(200), "http_error"),
             (~F.col("has_body"), "empty_body"),
-            (F.col("parsed.complete").isNull() | ~F.array_size("parsed.values").eqNullSafe(1), "malformed_json"),
+            (~is_whole.eqNullSafe(True), "malformed_json"),
             (F.col("parsed.unparsed").isNotNull() | F.exists(documents, F.isnull), "wrong_type"),
             (documents.isNull(), "missing_list"),
         ]
@@ -69,11 +73,15 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
-def _parse_whole(body: Column, endpoint: Endpoint) -> Column:
-    """Parse the body inside an envelope, because `from_json` ignores whatever follows the first value."""
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    page = f"struct<{endpoint.name}: array<struct<{endpoint.feed_fields}>>>"
-    return F.from_json(envelope, f"values array<{page}>, complete boolean, unparsed string", _STRICT_JSON)
+def _parse_whole(body: Column, seal: Column, endpoint: Endpoint) -> Column:
+    """Parse the body as the middle of a list of three, because `from_json` ignores what follows the first value.
+
+    Its neighbours hold a hash of the body. No body can contain that, so none can close the list and fake them.
+    """
+    neighbour = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"values":['), neighbour, F.lit(","), body, F.lit(","), neighbour, F.lit("]}"))
+    page = f"struct<seal: string, {endpoint.name}: array<struct<{endpoint.feed_fields}>>>"
+    return F.from_json(envelope, f"values array<{page}>, unparsed string", _STRICT_JSON)
 
 
 def unusable(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import moment
@@ -84,16 +84,19 @@ def train_and_score(customers: DataFrame, model_path: str) -> DataFrame:
 
 def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
     """The size of the test split and the area under the ROC curve there, of the model and of the rule score."""
-    held_out = scored.where(F.col("data_split") == "test").withColumn("target", F.col("label").cast("double"))
+    held_out = scored.where(F.col("data_split") == "test")
     count, fraudulent = held_out.agg(F.count("*"), F.count_if("label")).first()
-
-    def area(score: str) -> float | None:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="target", numBins=100_000)
-        return evaluator.evaluate(held_out) if 0 < fraudulent < count else None
-
     return {
         "test_customers": count,
         "test_fraudulent": fraudulent,
-        "model_auc": area("fraud_probability"),
-        "rule_auc": area("rule_score"),
+        "model_auc": area_under_roc(held_out, F.col("fraud_probability"), F.col("label")),
+        "rule_auc": area_under_roc(held_out, F.col("rule_score"), F.col("label")),
     }
+
+
+def area_under_roc(rows: DataFrame, score: Column, outcome: Column) -> float | None:
+    """The exact area under the ROC curve, with ties counting half; None unless both outcomes occur."""
+    pairs = rows.select(score.cast("double").alias("score"), outcome.cast("double").alias("label"))
+    if pairs.agg(F.min("label") < F.max("label")).first()[0]:
+        return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(pairs)
+    return None

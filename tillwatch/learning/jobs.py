@@ -9,10 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.learning import anomalies, classifier, clusters, weights
+from tillwatch.learning import anomalies, churn, classifier, clusters, weights
 from tillwatch.plans.shop import Shop
 from tillwatch.risk.features import feature_rows
-from tillwatch.sources.folders import materialize
+from tillwatch.sources.folders import Scratch, materialize
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import literal_table
 
@@ -43,6 +43,36 @@ def fraud_classifier(
     return stored.drop("rule_score")
 
 
+def churn_risk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_cutoff: datetime = churn.TRAIN_CUTOFF,
+    score_cutoff: datetime = churn.SCORE_CUTOFF,
+    horizon_days: int = churn.HORIZON_DAYS,
+) -> DataFrame:
+    """Tell the retention team which buyers are likely to make no purchase in the next month.
+
+    Returns each buyer at `score_cutoff` with a probability, learned from the buyers at `train_cutoff`, and with
+    what they then did. The model is saved under `models/`; `churn_model_quality` compares it with two baselines.
+    """
+    churn.require_no_leak(train_cutoff, score_cutoff, horizon_days)
+    shop, store = Shop(spark, data_dir), TableStore.for_job(spark, "churn_risk", output_dir)
+    model_folder = store.folder / "models" / f"churn-{uuid4().hex}"
+    cutoffs = {"train": train_cutoff, "score": score_cutoff}
+    with Scratch(spark) as scratch:
+        buyers = scratch.table(churn.buyers_at(shop.profiles, shop.table("checkouts"), cutoffs, horizon_days))
+        scored, share = churn.train_and_score(*(buyers.where(buyers.cutoff == n) for n in cutoffs), model_folder.path)
+        shown = scored.select("customer_id", "recent_purchases", "churned", "churn_probability")
+        stored = store.replace("churn_probabilities", shown)
+    quality = churn.quality(stored, share)
+    logger.info("churn model: %s", quality)
+    schema = ", ".join(["model_path string", *(f"{name} double" for name in quality)])
+    model_path = model_folder.path if model_folder.names() else None
+    store.replace("churn_model_quality", literal_table(spark, [(model_path, *quality.values())], schema))
+    return stored
+
+
 def learned_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the hand-set weights against the evidence, by regressing verdicts on the six dimension scores.
 

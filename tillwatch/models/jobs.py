@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.models import marts, staging
+from tillwatch.models import listings, marts, staging
 from tillwatch.plans.shop import Shop
 from tillwatch.settings import Settings
+from tillwatch.sources.descriptions import Descriptions
 from tillwatch.sources.store import TableStore
 
 
@@ -75,6 +76,15 @@ def high_value_customers(
     return _replaced(Shop(spark, data_dir, settings).high_value_customers, "high_value_customers", output_dir)
 
 
+def mart_listings(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Read the marts from the top: the most urgent fraud cases and the biggest spenders first.
+
+    Returns every row of the three marts with its place. The `mart` command shows one stored mart, with all its
+    columns, in the same order.
+    """
+    return listings.listings(Shop(spark, data_dir, settings).scored_once().models(marts.MARTS))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade customers from 1 (best) to 5 by how lately, how often and how much they bought, for campaigns.
 
@@ -85,7 +95,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exposed(model: DataFrame, name: str) -> DataFrame:
-    model.createOrReplaceTempView(name)
+    Descriptions().expose(name, model)
     return model
 
 

@@ -100,6 +100,9 @@ def high_value_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+MARTS = {mart.__name__: mart for mart in (customer_segmentation, fraud_analytics, high_value_customers)}
+
+
 def rfm_scores(metrics: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Exact fifths (1 is best) of all customers by latest checkout, number of orders and spend."""
     latest = checkouts.groupBy("customer_id").agg(F.max("event_at").alias("last_checkout_at"))

@@ -94,15 +94,16 @@ def with_completeness(profiles: DataFrame) -> DataFrame:
 
 def customer_metrics(profiles: DataFrame, order_lines: DataFrame) -> DataFrame:
     """One row per profile with its order totals, segment, completeness and activity score."""
+    return metrics_from_totals(profiles, order_totals(order_lines))
+
+
+def metrics_from_totals(profiles: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
+    """`customer_metrics` for given order totals. In a left join, a profile without totals gets zeros."""
     identity = ("customer_id", "full_name", "email", "age", "country")
-    totals = order_totals(order_lines)
     figures = [name for name in totals.columns if name != "customer_id"]
-    customers = (
-        with_completeness(profiles)
-        .select(*identity, "profile_completeness")
-        .join(totals, "customer_id", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in figures})
-    )
+    customers = with_completeness(profiles).select(*identity, "profile_completeness").join(totals, "customer_id", how)
+    if how == "left":
+        customers = customers.withColumns({name: F.coalesce(name, F.lit(0)) for name in figures})
     spent, order_count = F.col("total_spent"), F.col("total_orders")
     activity = F.least(order_count * 4 + spent * exact("0.01"), F.lit(100))
     return customers.select(

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.clock import utc_now
+from tillwatch.ingest import flatten, load, privacy, responses
 from tillwatch.operators.totals import stack
+from tillwatch.plans.delivery import apply_delivery
 from tillwatch.plans.refresh import refresh
-from tillwatch.settings import UNMASKED, Settings
-from tillwatch.sources.folders import job_folder
+from tillwatch.plans.shop import Shop
+from tillwatch.plans.stages import customer_overview
+from tillwatch.quality import gate
+from tillwatch.quality.gate_journal import GateJournal
+from tillwatch.settings import UNMASKED, Masking, Settings
+from tillwatch.sources.folders import Scratch, job_folder
+from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import literal_table
 
 REFRESHED_TABLES = (
@@ -34,15 +42,7 @@ def full_run(
     """
     outcome = refresh(spark, data_dir, job_folder(spark, "full_run", output_dir).path, settings)
     nobody = literal_table(spark, [], _OVERVIEW)
-    if not outcome.succeeded:
-        return nobody
-    mart = outcome.store.read
-    return (
-        mart("customer_segmentation")
-        .join(mart("fraud_analytics").select("customer_id", "action_required"), "customer_id", "left")
-        .join(mart("high_value_customers").select("customer_id", "retention_status"), "customer_id", "left")
-        .select(nobody.columns)
-    )
+    return customer_overview(outcome.store).select(nobody.columns) if outcome.succeeded else nobody
 
 
 def resume_full_run(
@@ -80,3 +80,49 @@ def gated_run_status(
     stages = refresh(spark, data_dir, output_dir, settings, from_documents=True).stages
     rows = [(number, stage.task, stage.status, stage.problems) for number, stage in enumerate(stages, start=1)]
     return literal_table(spark, rows, _STATUS)
+
+
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = UNMASKED
+) -> DataFrame:
+    """Bring scores and marts up to date with one delivery of users and carts, rescoring only whom it touches.
+
+    Returns each customer as added, removed, changed or unchanged, with their earlier and new values. The first
+    run starts from the input tables and later ones from `output_dir`; repeating a delivery returns the same rows.
+    """
+    return apply_delivery(TableStore.for_job(spark, "incremental_refresh", output_dir), Shop(spark, data_dir, settings))
+
+
+def gate_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Compare the quality of the stored tables, the parsed documents and the raw responses, and the gate's speed.
+
+    Returns this call's three records from the gate's journal in `output_dir`, which also keeps those of earlier
+    calls and of every refresh there. The `gate-history` command shows them all.
+    """
+    shop, store = Shop(spark, data_dir), TableStore.for_job(spark, "gate_history", output_dir)
+    earlier_runs = len(GateJournal(store))
+    with Scratch(spark) as scratch:
+        pages = (responses.parse_pages(shop.table("api_responses"), endpoint) for endpoint in responses.ENDPOINTS)
+        parsed = (responses.in_arrival_order(responses.documents(each)) for each in pages)
+        loads = {
+            "stored": (shop.table("raw_customers"), shop.table("raw_orders")),
+            "documents": _trial_load(shop.table("api_users"), shop.table("api_carts"), UNMASKED.masking, scratch),
+            "responses": _trial_load(*parsed, settings.masking, scratch, needs_both=True),
+        }
+        for source, tables in loads.items():
+            gate.record_verdict(store, *tables, settings.gate, source)
+    runs = GateJournal(store).read(settings.targets).withColumn("log_id", F.col("log_id") - earlier_runs)
+    return runs.where("log_id > 0").withColumnRenamed("log_id", "run_no")
+
+
+def _trial_load(
+    users: DataFrame, carts: DataFrame, masking: Masking, scratch: Scratch, needs_both: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The raw tables that a load of these documents would give. A refresh `needs_both` kinds, or loads nothing."""
+    customers = scratch.table(load.stamped_customers(privacy.protected_users(users, masking), utc_now()))
+    if needs_both:
+        carts, cart_count = scratch.counted(carts)
+        customers = customers.where(F.lit(cart_count > 0))
+    return customers, load.stamped_orders(flatten.cart_lines(flatten.with_regions(carts, customers)), utc_now())

@@ -19,6 +19,7 @@ from tillwatch.quality.constraints import Constraint
 from tillwatch.risk import scoring
 from tillwatch.risk.signals import checkout_signals, with_signals
 from tillwatch.settings import Settings
+from tillwatch.sources.descriptions import Descriptions
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
 
@@ -62,7 +63,7 @@ class Stages:
         store, run_time = self.store, self.run_time
         if self.incremental and store.exists("raw_customers") and store.exists("raw_orders"):
             customers = merge.apply_users(store, store.read("raw_customers"), users, run_time)
-            merge.apply_carts(store, store.read("raw_orders"), carts, customers, run_time)
+            merge.apply_carts(store, store.read("raw_orders"), *merge.sort_carts(carts, customers), run_time)
         elif users.isEmpty() or carts.isEmpty():
             raise EmptyInput("a full load needs both user and cart documents")
         else:
@@ -72,7 +73,8 @@ class Stages:
     def quality_gate(self) -> int:
         """Record the verdict on the raw tables, and stop if the gate is closed."""
         customers, orders = self.store.read("raw_customers"), self.store.read("raw_orders")
-        verdict = gate.record_verdict(self.store, customers, orders, self.settings.gate)
+        source = "documents" if self.from_documents else "responses"
+        verdict = gate.record_verdict(self.store, customers, orders, self.settings.gate, source)
         gate.require_open(verdict)
         return verdict.rows_validated
 
@@ -96,22 +98,14 @@ class Stages:
         return self._rows("fraud_scores")
 
     def marts(self) -> int:
-        """Replace the three marts, from one join of metrics and scores."""
-        joined = marts.with_scores(self.store.read("stg_customer_metrics"), self.store.read("fraud_scores"))
-        with cached(joined) as customers:
-            written = self.store.replace_all(
-                {
-                    "customer_segmentation": marts.customer_segmentation(customers),
-                    "fraud_analytics": marts.fraud_analytics(customers),
-                    "high_value_customers": marts.high_value_customers(customers),
-                }
-            )
-        return self._rows(*written)
+        """Replace the three marts."""
+        replace_marts(self.store)
+        return self._rows(*marts.MARTS)
 
     def mart_tests(self) -> int:
         """Test the marts."""
         self._test("mart_test_results", ("mart",))
-        return self._rows("customer_segmentation", "fraud_analytics", "high_value_customers")
+        return self._rows(*marts.MARTS)
 
     def _input(self, name: str) -> DataFrame:
         return read_table(self.store.folder.spark, self.input_dir, name)
@@ -131,6 +125,21 @@ class Stages:
         constraints.require_passed(self.store.replace(report, constraints.evaluate(tests, tables)))
 
 
+def replace_marts(store: TableStore) -> None:
+    """Rebuild the marts from one join of the stored metrics and scores."""
+    with cached(marts.with_scores(store.read("stg_customer_metrics"), store.read("fraud_scores"))) as customers:
+        store.replace_all({name: mart(customers) for name, mart in marts.MARTS.items()})
+
+
+def customer_overview(store: TableStore) -> DataFrame:
+    """The stored segmentation mart with the required action and the retention status from the other two."""
+    return (
+        store.read("customer_segmentation")
+        .join(store.read("fraud_analytics").select("customer_id", "action_required"), "customer_id", "left")
+        .join(store.read("high_value_customers").select("customer_id", "retention_status"), "customer_id", "left")
+    )
+
+
 # The staging models that are never stored, with the table that each cleans.
 STAGING_VIEWS = {
     "stg_customer_profiles": (staging.customer_profiles, "raw_customers"),
@@ -151,5 +160,5 @@ def register_views(store: TableStore) -> list[str]:
     tables = store.tables()
     names = [*tables, *(view for view, (_, source) in STAGING_VIEWS.items() if source in tables)]
     for name in names:
-        stored_model(store, name).createOrReplaceTempView(name)
+        Descriptions().expose(name, stored_model(store, name))
     return names

@@ -1,4 +1,4 @@
-"""Audits that point at single documents, values, lines and carts."""
+"""Audits that point at single documents, values and lines."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import first_match
-from tillwatch.functions.money import sum_in_cents
-from tillwatch.operators.totals import stack
-from tillwatch.risk.events import is_paid
+from tillwatch.operators.skew import lookup
 
 # The most characters that each customer column may hold where the table is exported to a database.
 CUSTOMER_WIDTHS = {
@@ -35,13 +33,15 @@ CUSTOMER_WIDTHS = {
 def repeated_ids(documents: DataFrame) -> DataFrame:
     """The ids that arrived more than once, with their `copies` and how many `versions` those hold."""
     content = [name for name in documents.columns if name != "doc_seq"]
+    known = documents.where(F.col("id").isNotNull())
+    # Most ids occur once, so they are counted on their own before any whole documents are compared.
+    repeated = known.groupBy("id").count().where(F.col("count") > 1)
     return (
-        documents.where(F.col("id").isNotNull())
+        lookup(known, repeated, "id", spread_by="doc_seq", how="left_semi")
         .groupBy(*content)
         .count()
         .groupBy("id")
         .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
-        .where(F.col("copies") > 1)
     )
 
 
@@ -68,54 +68,3 @@ def unconfirmed_totals(order_lines: DataFrame) -> DataFrame:
         (stored - calculated).alias("difference"),
         finding.alias("finding"),
     )
-
-
-def reloads(order_lines: DataFrame) -> DataFrame:
-    """The carts that were loaded at several times with the same buyer, number of lines, units and total."""
-    loads = (
-        order_lines.dropna(subset=["cart_id", "created_at"])
-        .groupBy("cart_id", "customer_id", "created_at")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("total_quantity"),
-            sum_in_cents("line_total").alias("cart_total"),
-        )
-    )
-    return (
-        loads.groupBy("cart_id", "customer_id", "line_count", "total_quantity", "cart_total")
-        .agg(
-            F.count("*").alias("loads"),
-            F.min("created_at").alias("first_loaded_at"),
-            F.max("created_at").alias("last_loaded_at"),
-        )
-        .where(F.col("loads") > 1)
-        .withColumn("overstated_revenue", (F.col("cart_total") * (F.col("loads") - 1)).cast("decimal(30,2)"))
-    )
-
-
-def unsettled_carts(order_lines: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """The sold carts that nobody paid, that another account paid, or whose largest charge is below their total.
-
-    A charge includes tax and shipping, so more than the total is normal. Lines and payments meet in one
-    aggregate rather than a join, and since payments are only compared, copies of them do no harm.
-    """
-    evidence = stack(
-        [
-            order_lines.select("cart_id", "customer_id", "line_total"),
-            checkouts.where(is_paid()).select("cart_id", F.col("customer_id").alias("payer"), "amount"),
-        ]
-    )
-    buyer, total, charged = F.min("customer_id"), sum_in_cents("line_total"), F.max("amount")
-    finding = first_match(
-        [
-            (charged.isNull(), "unpaid"),
-            ((F.min("payer") != buyer) | (F.max("payer") != buyer), "paid_by_other"),
-            (charged < total, "underpaid"),
-        ]
-    )
-    return (
-        evidence.where(F.col("cart_id").isNotNull())
-        .groupBy("cart_id")
-        .agg(buyer.alias("customer_id"), total.alias("cart_total"), charged.alias("charged"), finding.alias("finding"))
-        .dropna(subset=["customer_id", "finding"])
-    )

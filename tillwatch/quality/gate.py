@@ -5,6 +5,7 @@ Each table is read once, into one row of counts (or one per load day); the rest
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,6 +16,7 @@ from tillwatch.functions.labels import band
 from tillwatch.functions.money import exact, rounded_ratio
 from tillwatch.functions.text import is_filled
 from tillwatch.operators.totals import side_by_side
+from tillwatch.quality.gate_journal import GateJournal
 from tillwatch.settings import GateLimits
 from tillwatch.sources.store import TableStore
 
@@ -138,10 +140,15 @@ def verdicts(
     )
 
 
-def record_verdict(store: TableStore, customers: DataFrame, orders: DataFrame, limits: GateLimits) -> Row:
-    """Store the verdict on the whole tables, with its checks and advice, as `quality_gate`, and return it."""
-    verdict = verdicts(customers, orders, limits).withColumn("recommendations", recommendations())
-    return store.replace("quality_gate", verdict).first()
+def record_verdict(
+    store: TableStore, customers: DataFrame, orders: DataFrame, limits: GateLimits, load_source: str = "stored"
+) -> Row:
+    """Store the verdict on the whole tables as `quality_gate`, add it to the gate's journal, and return it."""
+    started = time.monotonic()
+    advised = verdicts(customers, orders, limits).withColumn("recommendations", recommendations())
+    verdict = store.replace("quality_gate", advised).first()
+    GateJournal(store).append(load_source, verdict, time.monotonic() - started)
+    return verdict
 
 
 def require_open(verdict: Row) -> None:

@@ -16,9 +16,11 @@ from tillwatch.ingest.flatten import customer_rows
 from tillwatch.monitoring.journal import Journal
 from tillwatch.operators.totals import stack
 from tillwatch.plans.shop import Shop
-from tillwatch.quality import audits, constraints, gate
+from tillwatch.quality import audits, carts, constraints, documentation, gate
 from tillwatch.quality.constraints import Constraint
+from tillwatch.risk.scoring import SCORE_COLUMNS
 from tillwatch.settings import Settings
+from tillwatch.sources.descriptions import Descriptions
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
 
@@ -176,16 +178,39 @@ def reloaded_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per such cart, with when it was loaded and by how much it inflates revenue.
     """
-    return audits.reloads(Shop(spark, data_dir).orders)
+    return carts.reloads(Shop(spark, data_dir).orders)
 
 
-def payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_audit(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Match what was sold against what was charged, since revenue is booked from order lines alone.
 
-    Returns one row per cart that is unpaid, underpaid or paid from another account.
+    Returns one row per cart that is unpaid, still unconfirmed, paid from another account, underpaid by more
+    than `settings.payments` allows, or charged twice. Only attempts that the provider accepted count as paid.
     """
     shop = Shop(spark, data_dir)
-    return audits.unsettled_carts(shop.orders, shop.table("checkouts"))
+    return carts.unsettled(shop.orders, shop.table("checkouts"), shop.table("payment_outcomes"), settings.payments)
+
+
+def data_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extra_tests: Sequence[Constraint] = (),
+    descriptions: Descriptions | None = None,
+) -> DataFrame:
+    """Tell a newcomer what every table and column means, how it is tested and how often it is null.
+
+    Returns the stored catalog, with a row per column of the sources, staging models and marts. These are also
+    registered as views that carry the descriptions as comments.
+    """
+    descriptions = descriptions or Descriptions()
+    tables = Shop(spark, data_dir).scored_once().models(descriptions.tables())
+    tables["fraud_scores"] = tables["fraud_scores"].select(*SCORE_COLUMNS, "confidence", "indicator_types")
+    for name, rows in tables.items():
+        descriptions.expose(name, rows)
+    tests = constraints.declared("source", "staging", "mart", extra=extra_tests)
+    catalog = documentation.catalog(tables, descriptions, tests)
+    return TableStore.for_job(spark, "data_catalog", output_dir).replace("data_catalog", catalog)
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,20 +1,12 @@
--- uses: stg_orders
-WITH cart_loads AS (
-    SELECT
-        cart_id, customer_id, created_at,
-        count(*) AS line_count,
-        sum(quantity)::bigint AS total_quantity,
-        coalesce(sum(line_total), 0)::decimal(20,2) AS cart_total
-    FROM stg_orders
-    WHERE cart_id IS NOT NULL AND created_at IS NOT NULL
-    GROUP BY ALL
-)
+-- uses: cart_loads
 SELECT
-    cart_id, customer_id, line_count, total_quantity, cart_total,
+    cart_id, customer_id, line_count, total_quantity,
+    arg_min(stored_total, created_at) AS cart_total,
     count(*) AS loads,
     min(created_at) AS first_loaded_at,
     max(created_at) AS last_loaded_at,
-    (sum(cart_total) - min(cart_total))::decimal(30,2) AS overstated_revenue
+    (sum(stored_total) - cart_total)::decimal(30,2) AS overstated_revenue
 FROM cart_loads
-GROUP BY ALL
+WHERE created_at IS NOT NULL
+GROUP BY cart_id, customer_id, line_count, total_quantity, content
 HAVING count(*) > 1

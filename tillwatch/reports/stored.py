@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwatch.models.marts import MARTS
 from tillwatch.reports import fraud, retention, value
+from tillwatch.risk.levels import risk_level
+from tillwatch.settings import ALERTING, RiskCutoffs
 from tillwatch.sources.store import TableStore
 
 # Each report with the marts it reads.
@@ -28,9 +32,21 @@ REPORTS = {
     "report_retention": (retention.statuses_by_tier, "high_value_customers"),
     "report_vip_at_risk": (retention.suspected_of_fraud, "high_value_customers"),
 }
+# Like their jobs, these go by the alerting cutoffs: no score reaches the default cutoff for 'high'.
+_ALERT_LISTS = ("report_top_risk", "report_high_risk", "report_vip_at_risk")
 
 
-def stored_report(store: TableStore, name: str) -> DataFrame:
-    """A report over the stored marts, whose risk levels are those of the refresh's settings."""
-    report, *marts = REPORTS[name]
-    return report(*map(store.read, marts))
+def stored_report(store: TableStore, name: str, alerting: RiskCutoffs = ALERTING.cutoffs) -> DataFrame:
+    """A report over the stored marts.
+
+    The lists of risky customers derive the level again from the stored score, by the `alerting` cutoffs. All
+    other reports show the levels of the refresh.
+    """
+    report, *tables = REPORTS[name]
+    return report(*(_relevelled(store, table, alerting) if name in _ALERT_LISTS else store.read(table) for table in tables))
+
+
+def _relevelled(store: TableStore, mart: str, cutoffs: RiskCutoffs) -> DataFrame:
+    is_fraud_mart = mart == "fraud_analytics"
+    source, score = (mart, "composite_risk_score") if is_fraud_mart else ("customer_segmentation", "fraud_risk_score")
+    return MARTS[mart](store.read(source).withColumn("risk_level", risk_level(F.col(score), cutoffs)))

@@ -11,6 +11,7 @@ from tillwatch.models.staging import with_completeness
 from tillwatch.plans.shop import Shop
 from tillwatch.risk import alerts, backtest, features, links, patterns, scoring
 from tillwatch.risk.signals import with_night_flag, with_signals
+from tillwatch.risk.history import score_history
 from tillwatch.settings import ALERTING, BUSINESS_DATE, Settings
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
@@ -37,6 +38,16 @@ def fraud_scores(
     return scores.select(*scoring.SCORE_COLUMNS, "confidence", "indicator_types")
 
 
+def risk_score_history(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Show when and why each customer's risk rose or fell, by scoring their past day by day.
+
+    Returns one row per customer and stretch of days with the same six scores; the last has no `valid_to`. The
+    present profile holds on all days, and orders and checkouts count from their own day on.
+    """
+    shop = Shop(spark, data_dir)
+    return score_history(shop.profiles, shop.orders, shop.table("checkouts"), settings)
+
+
 def risk_velocity(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Show who pays in quick succession, as people do who test stolen cards.
 

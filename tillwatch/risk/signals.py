@@ -22,7 +22,19 @@ NO_SIGNALS = {
 
 
 def checkout_signals(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
-    """One row per customer with checkouts, holding the columns of NO_SIGNALS.
+    """One row per customer with checkouts, holding the columns of NO_SIGNALS."""
+    return daily_signals(checkouts, limits).groupBy("customer_id").agg(
+        F.sum("checkouts").alias("total_checkouts"),
+        F.sum("at_night").alias("off_hours_checkouts"),
+        F.count("*").alias("active_days"),
+        F.max("checkouts").alias("max_daily"),
+        F.sum("trips").alias("impossible_trips"),
+        (F.count_if("burst") > 0).alias("has_burst"),
+    )
+
+
+def daily_signals(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
+    """Per customer and `day`: the `checkouts`, those `at_night`, and the `trips` and any `burst` that end on it.
 
     Trips and bursts are found by looking a few checkouts back. The first look stays inside each slice
     of a history and condenses it to daily counts. Only the checkouts at the edges of a slice are kept
@@ -30,20 +42,12 @@ def checkout_signals(checkouts: DataFrame, limits: PatternLimits = PatternLimits
     after that, when they are down to one per day and a handful per slice.
     """
     condensed = _look_across_cuts(_look_inside_slices(checkouts, limits), limits)
-    days = condensed.groupBy("customer_id", "day").agg(
+    return condensed.groupBy("customer_id", "day").agg(
         F.sum("checkouts").alias("checkouts"),
         F.sum("at_night").alias("at_night"),
         F.sum("trips").alias("trips"),
         F.bool_or("burst").alias("burst"),
     )
-    return days.groupBy("customer_id").agg(
-        F.sum("checkouts").alias("total_checkouts"),
-        F.sum("at_night").alias("off_hours_checkouts"),
-        F.count("*").alias("active_days"),
-        F.max("checkouts").alias("max_daily"),
-        F.sum("trips").alias("impossible_trips"),
-        (F.count_if("burst") > 0).alias("has_burst"),
-    )
 
 
 def _previous(value: Column, window: WindowSpec) -> Column:

@@ -43,6 +43,8 @@ SCHEMAS = {
         checkout_id bigint, cart_id bigint, customer_id bigint, event_at timestamp_ntz,
         received_at timestamp_ntz, amount decimal(12,2), latitude double, longitude double, device_token string
     """,
+    # One answer of the payment provider on an attempt; the one with the greatest notice_id counts.
+    "payment_outcomes": "notice_id bigint, checkout_id bigint, outcome string, notified_at timestamp_ntz",
     # One investigation of a customer; is_fraud is null while it is open.
     "fraud_cases": "case_id bigint, customer_id bigint, is_fraud boolean, decided_at timestamp_ntz",
     # One finished task; rows with the same log_id are exact copies.

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.session import run_together
+from tillwatch.sources.descriptions import Descriptions, quoted
 from tillwatch.sources.folders import Folder, job_folder
+from tillwatch.sources.tables import read_table
 
 
 class Editions:
@@ -75,10 +77,10 @@ class TableStore:
         """The store in `output_dir`, or in a new work folder if the caller names none."""
         return cls(job_folder(spark, job, output_dir))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make `rows`, which may derive from the table itself, its new content, and read it back."""
         editions = Editions(self.folder / table)
-        return editions.read(editions.publish(max(editions.published(), default=0) + 1, rows, **self._notes))
+        return editions.read(editions.publish(max(editions.published(), default=0) + 1, rows, **self._notes, **notes))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side."""
@@ -94,6 +96,14 @@ class TableStore:
         editions, name = self._current(table)
         return editions.read(name)
 
+    def read_or_input(self, table: str, data_dir: str) -> DataFrame:
+        """The table that a merge starts from: the outcome of earlier runs, or else the input table."""
+        return self.read(table) if self.exists(table) else read_table(self.folder.spark, data_dir, table)
+
+    def note(self, table: str, name: str) -> Any:
+        """A note on the current content; None if there is no such note or table."""
+        return self.marker(table).get(name) if self.exists(table) else None
+
     def marker(self, table: str) -> dict[str, Any]:
         """The `row_count` and the notes of the current content."""
         editions, name = self._current(table)
@@ -117,13 +127,14 @@ class TableStore:
         earlier = {table: list(Editions(self.folder / table).published().values())[:-1] for table in self.tables()}
         return [(self.folder / table / name).path for table, names in earlier.items() for name in names]
 
-    def publish_views(self, database: str) -> None:
-        """Point a lasting view per table at its current content, so that dashboards find it in the catalog."""
-        spark = self.folder.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    def publish_views(self, database: str, descriptions: Descriptions | None = None) -> None:
+        """Point a lasting, commented view per table at its current content, so that dashboards find it."""
+        spark, descriptions = self.folder.spark, descriptions or Descriptions()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         for table in self.tables():
-            view, location = f"{_quoted(database)}.{_quoted(table)}", Folder(spark, self.location(table)).uri()
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(location)}")
+            view, location = f"{quoted(database)}.{quoted(table)}", Folder(spark, self.location(table)).uri()
+            header = descriptions.view_header(table, self.read(table).columns)
+            spark.sql(f"CREATE OR REPLACE VIEW {view} {header} AS SELECT * FROM parquet.{quoted(location)}")
 
     def _current(self, table: str) -> tuple[Editions, str]:
         editions = Editions(self.folder / table)
@@ -131,7 +142,3 @@ class TableStore:
         if not published:
             raise FileNotFoundError(f"table {table} has not been written in {self.folder.path}")
         return editions, published[max(published)]
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
