@@ -11,11 +11,11 @@ from tillwatch.llm import jobs
 from tillwatch.llm.html_text import extract_text, render
 
 LAYOUTS = {
-    "<h1>Title</h1>loose<p>one\n  two<p>three<div>four</div><div>five</div>": "Title\n\nloose\n\none two\n\nthree\n\nfour\nfive",
+    "<h1>Title</h1>loose<p>one\n  two<p>3<div>4</div><div>5</div>": "Title\n\nloose\n\none two\n\n3\n\n4\n5",
     "a<b>b</b> <i> c </i>d<br>e<br><br>f</br>g": "ab c d\ne\n\nf\ng",
     "<ul><li>a<ul><li>b<li>c<br>d</ul><li>e</ul>after": "* a\n  * b\n  * c\n    d\n* e\n\nafter",
     "<ol start=9><li>a<li><p>b<li value='20'>c<li>d</ol>": "9. a\n\n10. b\n\n20. c\n21. d",
-    "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said<br>twice</blockquote>": "term\n  meaning\nnext\n\n  said\n  twice",
+    "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>a<br>b</blockquote>": "term\n  meaning\nnext\n\n  a\n  b",
     "x<pre>\n  if a:\n\n     b</pre>y": "x\n\n  if a:\n\n     b\n\ny",
     "<table><caption>Stock</caption><tr><th>Item<th>N<tr><td>Teapot<td>12</table>": "Stock\nItem    N\nTeapot  12",
     "<table><td>a<br>bb<td>c<tr><td>\u65e5\u672c<td>d</table>": "a     c\nbb\n\u65e5\u672c  d",
@@ -27,6 +27,7 @@ LAYOUTS = {
     "<ul><li hidden>no<li>yes</ul><svg><path/><title>no</title></svg>end": "* yes\n\nend",
     "<head><title>no</title><meta charset=utf-8><p>1 < 2 &amp; 3&nbsp;&#x21;&copy &bogus;": "1 < 2 & 3 !\u00a9 &bogus;",
     '<a title="a > b" href=x>link</a></span></div> <img alt="no">end <b class="cut': "link end",
+    "<b>one<p>two</b> three</p>four": "one\n\ntwo three\n\nfour",
     "": "",
 }
 
@@ -44,14 +45,18 @@ def test_tag_soup_loses_no_visible_word():
         assert sorted(re.findall(r"w\d+x", render(html)[1])) == sorted(re.findall(r"w\d+x", html)), html
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<table><td>x", "<ul><li>x", "<td colspan=999 rowspan=999>x", "x<!--", "x<a b='"])
+@pytest.mark.parametrize(
+    "unit",
+    ["<div>x", "<table><td>x", "<ul><li>x", "<b><div></b>x", "<td colspan=999 rowspan=999>x", "x<!--", "x<a b='"],
+)
 def test_hostile_pages_stay_in_proportion(unit):
     text = render("<table>" + unit * 5_000 + "&#" + "9" * 5_000)[1]
     assert "x" in text and len(text) < 200 * 5_000
 
 
 def test_null_and_empty_pages(spark):
-    pages = spark.createDataFrame([(None, "old"), ("", "old"), ("<title> A\n&amp; B</title>hi", "old")], "html string, TEXT string")
+    rows = [(None, "old"), ("", "old"), ("<title> A\n&amp; B</title>hi", "old")]
+    pages = spark.createDataFrame(rows, "html string, TEXT string")
     assert extract_text(pages).drop("html").collect() == [(None, None), (None, ""), ("A & B", "hi")]
 
 

@@ -69,6 +69,7 @@ class Element:
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
+    depth: int = 0
     children: list[Element | str] = field(default_factory=list)
 
     def style(self, name: str) -> str | None:
@@ -133,9 +134,9 @@ def _start(stack: list[Element], tag: str, attributes: str) -> None:
         _start(stack, "tr", "")
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     is_empty = tag in VOID or attributes.endswith("/") and not _FOREIGN.isdisjoint([tag, *(e.tag for e in stack)])
-    if not is_empty and len(stack) > MAX_DEPTH and not stack.pop().is_displayed:
+    if not is_empty and stack[-1].depth >= MAX_DEPTH and not stack.pop().is_displayed:
         values["hidden"] = ""
-    element = Element(tag, values)
+    element = Element(tag, values, stack[-1].depth + 1)
     stack[-1].children.append(element)
     if not is_empty:
         stack.append(element)
@@ -148,11 +149,20 @@ def _end(stack: list[Element], tag: str) -> None:
         _close(stack, {tag}, frozenset())
     elif tag == "table" or tag in TABLE_PARTS:
         _close(stack, {tag}, _TABLE_SCOPE)
+    elif tag not in BLOCKS:
+        _end_inline(stack, tag)
     elif not _close(stack, HEADINGS if tag in HEADINGS else {tag}, _SCOPE | LISTS if tag == "li" else _SCOPE):
         if tag == "p":
             stack[-1].children.append(Element("p"))
 
 
+def _end_inline(stack: list[Element], tag: str) -> None:
+    """Blocks that were opened inside the element stay open, as in `<b>one<p>two</b> three`."""
+    before = stack.copy()
+    _close(stack, {tag}, _SCOPE)
+    stack += [element for element in before[len(stack) :] if element.tag in BLOCKS]
+
+
 def _close(stack: list[Element], tags: set[str] | frozenset[str], scope: frozenset[str]) -> bool:
     """End the innermost open element among `tags` and all within it, unless one of `scope` is in the way."""
     for depth in range(len(stack) - 1, 0, -1):
