@@ -22,12 +22,13 @@ def rank_file():
 @pytest.fixture(scope="module")
 def whole(rank_file):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_no_cut_changes_the_ids(rank_file, whole):
     rng, codec = random.Random(1), bpe.Codec(rank_file, segment_chars=1)
-    parts = ["it", "'", "s", "'ll", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\u00a0", "12", ".", "\u65e5", "\u3002", "\u0301"]
+    parts = ["it", "'ll", "  ", "\r\n", "12", *"'s .\n\x1c\x85\u00a0\u65e5\u3002\u0301"]
     for _ in range(2000):
         text = "".join(rng.choices(parts, k=rng.randrange(14)))
         assert codec.encode(text).tolist() == whole(text), repr(text)
@@ -50,8 +51,9 @@ def test_a_round_trip_gives_the_bytes_back(spark, whole):
 
 
 def test_half_a_character_decodes_to_raw_bytes_and_bad_ids_to_null(spark, whole):
-    ids = spark.createDataFrame([(whole("\U0001f600")[:1],), (None,), ([1, None],), ([-1],), ([10**6],)], "token_ids array<int>")
-    assert [row.decoded for row in bpe.decode(ids, jobs.default_rank_path()).collect()] == [b"\xf0\x9f\x98", *[None] * 4]
+    lists = [whole("\U0001f600")[:1], None, [1, None], [-1], [10**6]]
+    decoded = bpe.decode(spark.createDataFrame(zip(lists), "token_ids array<int>"), jobs.default_rank_path())
+    assert [row.decoded for row in decoded.collect()] == [b"\xf0\x9f\x98", *[None] * 4]
 
 
 def test_the_job_digests_ids_and_bytes(spark, sample_dir, whole):

@@ -36,8 +36,9 @@ def test_overlaps_equal_brute_force_however_full_the_filter_is(spark, monkeypatc
     items, texts = [prose(rng, size) for size in (7, 8, 12, 13, 14, 25, 70)], list(ODD_TEXTS)
     for _ in range(200):
         item, rate = rng.choice(items), rng.choice([0, 0.1, 0.25])
-        quote = [rng.choice([word, word.upper(), f"\u201c{word}\u201d,"]) if rng.random() > rate else "zz" for word in item]
-        texts.append(" ".join(prose(rng, rng.choice([0, 31])) + quote[rng.choice([0, 0, 2]) :] + prose(rng, rng.randrange(3))))
+        restyled = (rng.choice([word, word.upper(), f"\u201c{word}\u201d,"]) for word in item[rng.choice([0, 0, 2]) :])
+        quote = [word if rng.random() > rate else "zz" for word in restyled]
+        texts.append(" ".join(prose(rng, rng.choice([0, 31])) + quote + prose(rng, rng.randrange(3))))
     texts += [" ".join(items[5][:12]), " ".join(items[5][13:]), " ".join(items[3] + items[4])]
     sources = [*map(" ".join, items), None, ""]
     rows = by_id(mark_contaminated(documents(spark, texts), benchmark(spark, sources)))

@@ -36,7 +36,8 @@ def test_a_passage_keeps_its_interior_phrases_at_any_offset():
     passage = " ".join(prose(rng, 3000))
     alone = phrases(passage)
     for offset in (1, 2, 7, 1000):
-        shifted = {(name, start - offset, end - offset) for name, start, end in phrases(("qz" * 500)[:offset] + passage + "!")}
+        embedded = phrases(("qz" * 500)[:offset] + passage + "!")
+        shifted = {(name, start - offset, end - offset) for name, start, end in embedded}
         assert len(alone - shifted) < 80 < len(alone) / 100
 
 
@@ -61,5 +62,6 @@ def test_signatures_locate_a_shared_passage(spark):
     passage = " ".join(prose(rng, 400))
     texts = [None, "", passage, "Preface. " + passage]
     found = signatures(documents(spark, texts))
-    shifts = found.groupBy("name").agg(F.count("*").alias("n"), F.max("start") - F.min("start")).where("n = 2").collect()
+    names = found.groupBy("name").agg(F.count("*").alias("holders"), F.max("start") - F.min("start"))
+    shifts = names.where("holders = 2").collect()
     assert len(shifts) > 10 and {row[2] for row in shifts} == {len("Preface. ")}

@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import by_id, documents, prose
 from tillwatch.llm import jobs, language
 
-ALPHABETS = {f"l{number}": "".join(random.Random(number).sample("abcdefghijklmnop\u00e9\u0436", 9)) for number in range(9)}
+ALPHABETS = {f"l{n}": "".join(random.Random(n).sample("abcdefghijklmnop\u00e9\u0436", 9)) for n in range(9)}
 
 
 def written(rng: random.Random, lang: str, words: int = 40) -> str:
@@ -21,8 +21,8 @@ def written(rng: random.Random, lang: str, words: int = 40) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rng, labels = random.Random(1), [*ALPHABETS] * 30
-    labelled = documents(spark, [*(written(rng, lang) for lang in labels), None, "1 2", "abc"], lang=[*labels, "x", "y", None])
-    return language.train(labelled)
+    texts = [written(rng, lang) for lang in labels]
+    return language.train(documents(spark, [*texts, None, "1 2", "abc"], lang=[*labels, "x", "y", None]))
 
 
 def test_unseen_texts_are_identified_even_if_some_classifiers_fail(spark, model):
@@ -64,7 +64,8 @@ def test_codewords_lie_far_apart(count, distance):
 
 
 def test_the_job_is_accurate_on_the_held_out_third(spark, sample_dir):
-    rows = jobs.language_id(spark, sample_dir).join(jobs.read_corpus(spark, sample_dir), "doc_id").where("held_out").collect()
+    held_out = jobs.language_id(spark, sample_dir).where("held_out")
+    rows = held_out.join(jobs.read_corpus(spark, sample_dir), "doc_id").collect()
     assert len(rows) > 250 and all(0 <= row.score <= 1 for row in rows)
     assert sum(row.lang_pred == row.lang for row in rows) >= 0.98 * len(rows)
     assert sum(row.ambiguous for row in rows) <= 0.02 * len(rows)

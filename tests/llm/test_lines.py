@@ -27,14 +27,13 @@ def without_repeated_lines(texts: list[str | None], max_edits: int, min_chars: i
     seen: set[str] = set()
 
     def is_repeat(line: str) -> bool:
+        line = line.strip(" \t\r\v\f")
         rivals = (other for other in seen if len(other) >= min_chars and abs(len(other) - len(line)) <= max_edits)
         found = line in seen or len(line) >= min_chars and any(levenshtein(line, o) <= max_edits for o in rivals)
         seen.add(line)
         return found and line != ""
 
-    return [
-        text and "\n".join(line for line in text.split("\n") if not is_repeat(line.strip(" \t\r\v\f"))) for text in texts
-    ]
+    return [text and "\n".join(line for line in text.split("\n") if not is_repeat(line)) for text in texts]
 
 
 @pytest.mark.parametrize("max_edits, min_chars", [(2, 32), (3, 6), (0, 1)])

@@ -55,7 +55,8 @@ def test_the_job_equals_all_pairs(spark, sample_dir):
 
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ["a b", "a b", "A b", "c", "c", "", ""], ids=[5, 5, None, None, None, 1, 2])
-    assert [tuple(row.values()) for row in by_id(drop_near_duplicates(docs))] == [(1, ""), (2, ""), (5, "a b"), (None, "c")]
+    kept = [tuple(row.values()) for row in by_id(drop_near_duplicates(docs))]
+    assert kept == [(1, ""), (2, ""), (5, "a b"), (None, "c")]
 
 
 def test_bands_that_would_miss_links_are_refused():

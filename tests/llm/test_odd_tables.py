@@ -23,7 +23,7 @@ OPERATORS = {
     "n_lines": remove_repeated_lines,
     "shard": lambda docs: sharding.assign(docs, sharding.build_tree(docs, ["lang", "a.b"], shards=2)),
     "component_id": mark_near_duplicates,
-    "contaminated": lambda docs: mark_contaminated(docs, docs.select(F.lit(1).alias("item_id"), F.left("text", F.lit(200)).alias("text"))),
+    "contaminated": lambda docs: mark_contaminated(docs, docs.selectExpr("1 AS item_id", "left(text, 200) AS text")),
 }
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, prose
 from tillwatch.llm import bpe, jobs
+from tillwatch.llm.__main__ import main
 
 
 def write_tables(spark, folder, docs: list[tuple], items: list[tuple]) -> str:
@@ -24,7 +27,8 @@ def test_every_stage_takes_its_own_cases_and_leaves_clean_documents(spark, tmp_p
         return " ".join(prose(rng, words, letters=letters))
 
     clean, footer, item, body = [line() for _ in range(6)], line(8), line(20), line()
-    cases = [None, "12 34", f"{line()}\n{footer}", f"{body}\n{footer}!", clean[0], clean[1] + " and more", f"{line()} {item}"]
+    with_footers, copies = [f"{line()}\n{footer}", f"{body}\n{footer}!"], [clean[0], clean[1] + " and more"]
+    cases = [None, "12 34", *with_footers, *copies, f"{line()} {item}"]
     texts = [*clean, *cases, line(letters="stuvwxyz")]
     labels = [None, *["one"] * 12, "other"]
     docs = [(number, text, lang, "web", text and len(text)) for number, (text, lang) in enumerate(zip(texts, labels))]
@@ -51,3 +55,15 @@ def test_stages_keep_columns_named_like_their_decisions(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).select("token_ids").collect() == []
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, sample_dir, tmp_path):
+    main(["html_extraction", sample_dir, str(tmp_path / "texts")])
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == jobs.read_corpus(spark, sample_dir, "pages").count()
+
+
+def test_the_example_in_the_readme_runs(spark, sample_dir, tmp_path):
+    readme = Path(jobs.__file__).with_name("README.md").read_text(encoding="utf-8")
+    pages = jobs.read_corpus(spark, sample_dir, "pages")
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], {"spark": spark, "pages": pages, "output": tmp_path})
+    assert 0 < spark.read.parquet(str(tmp_path / "shards")).count() <= pages.count()

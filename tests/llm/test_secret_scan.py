@@ -62,7 +62,7 @@ def test_all_candidates_of_a_long_text_are_reported_once(spark, model):
 
 def test_without_findings_every_candidate_counts_as_a_secret(spark):
     untrained = secret_scan.train(spark.createDataFrame([], FINDINGS), ())
-    assert [row.is_secret for row in secret_scan.scan(documents(spark, ["key=12345678"]), untrained).collect()] == [True]
+    assert secret_scan.scan(documents(spark, ["key=12345678"]), untrained).select("is_secret").collect() == [(True,)]
     assert secret_scan.scan(documents(spark, []), untrained).isEmpty()
 
 
@@ -72,8 +72,9 @@ def test_the_dictionary_holds_the_words_of_most_documents(spark):
 
 
 def test_the_forest_in_sql_scores_as_mllib_does(spark, tmp_path):
-    points = spark.range(0, 400, 1, 1).selectExpr("id % 17 AS x", "hash(id) / 1e9 AS y", "(id % 17 > 8) != (hash(id) > 0) AS hit")
-    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points.selectExpr("*", "double(hit) label"))
+    plane = spark.range(0, 400, 1, 1).selectExpr("id % 17 AS x", "hash(id) / 1e9 AS y")
+    points = plane.selectExpr("*", "(x > 8) != (y > 0) AS hit").selectExpr("*", "double(hit) AS label")
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
     RandomForestClassifier(numTrees=5, maxDepth=3, minInstancesPerNode=2, seed=1).fit(vectors).save(str(tmp_path / "m"))
     expected = RandomForestClassificationModel.load(str(tmp_path / "m")).transform(vectors)
     rows = expected.select("probability", forest.fit(points, ["x", "y"], "hit", trees=5, depth=3).score()).collect()

@@ -33,7 +33,7 @@ def tangled_texts() -> list[str | None]:
     passage, texts = prose(rng, 90), list(ODD_TEXTS)
     for _ in range(250):
         start = rng.choice([0, 0, rng.randrange(70)])
-        words = prose(rng, rng.randrange(30)) + passage[start : start + rng.randint(8, 45)] + prose(rng, rng.randrange(9))
+        words = prose(rng, rng.randrange(30)) + passage[start:][: rng.randint(8, 45)] + prose(rng, rng.randrange(9))
         texts.append("".join(word + rng.choice([" ", " ", "\n", " \t "]) for word in words))
     few_words = [" ".join(prose(rng, 3000, vocabulary=2)) for _ in range(3)]
     return [*texts, *few_words, "la " * 500, "do re mi " * 40, texts[20], " ".join(passage).upper()]

@@ -23,7 +23,8 @@ SEGMENT_CHARS = 1 << 15
 # Unicode's White_Space, which is what tiktoken means by \s.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A piece always ends before white space, and after a letter that a digit or a stop follows.
-_SAFE_BOUNDARY = regex.compile(rf"[^{_SPACE}](?=[{_SPACE}])|[A-Za-z\u3041-\u3096\u4e00-\u9fa5](?=[!-@\u3001\u3002\uff0c])")
+_LETTER, _DIGIT_OR_STOP = r"A-Za-z\u3041-\u3096\u4e00-\u9fa5", r"!-@\u3001\u3002\uff0c"
+_SAFE_BOUNDARY = regex.compile(rf"[^{_SPACE}](?=[{_SPACE}])|[{_LETTER}](?=[{_DIGIT_OR_STOP}])")
 # The piece that a long run of white space forms. On such runs the regex engine of tiktoken runs out of stack.
 _LONG_BLANK = regex.compile(rf"((?<![{_SPACE}])[{_SPACE}]{{1000,}}(?![^{_SPACE}]))")
 

@@ -164,8 +164,9 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     accepted = [F.when(is_short_and_whole, equal).otherwise(0)]
     for shift in range(overlap.reach + 1):
         window = (1 << overlap.window) - 1 << shift
-        is_close = F.bit_count(equal.bitwiseAND(window)) >= overlap.window - overlap.substitutions
-        accepted.append(F.when((aligned.bitwiseAND(window) == window) & is_close, equal.bitwiseAND(window)).otherwise(0))
+        matches = equal.bitwiseAND(window)
+        is_close = F.bit_count(matches) >= overlap.window - overlap.substitutions
+        accepted.append(F.when((aligned.bitwiseAND(window) == window) & is_close, matches).otherwise(0))
     return compared.withColumn("quoted", reduce(lambda all_bits, more: all_bits.bitwiseOR(more), accepted))
 
 

@@ -78,8 +78,15 @@ def signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
             for number, level in enumerate(parse(data, bounds), 1):
                 names, starts, ends, _ = (field[level.ends - level.starts >= min_bytes] for field in level)
                 text = np.searchsorted(bounds, starts, "right") - 1
-                offsets = {"start": starts - bounds[text], "end": ends - bounds[text], "name": names.view(np.int64)}
-                yield pa.record_batch({"doc_id": part["doc_id"].take(text), "level": np.full_like(text, number)} | offsets)
+                yield pa.record_batch(
+                    {
+                        "doc_id": part["doc_id"].take(text),
+                        "level": np.full_like(text, number),
+                        "start": starts - bounds[text],
+                        "end": ends - bounds[text],
+                        "name": names.view(np.int64),
+                    }
+                )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(listed, "doc_id bigint, level bigint, start bigint, end bigint, name bigint")

@@ -88,7 +88,8 @@ def train(labelled: DataFrame, texts_per_language: int = 5_000) -> LanguageModel
     stride = F.lit([ceil(sizes[lang] / texts_per_language) for lang in languages])[label]
     chosen = usable.where(F.pmod(F.xxhash64("text"), stride) == 0).select(label.alias("label"), "text").distinct()
     sample = materialize(chosen.repartition(shuffle_partitions(chosen), "text"))
-    model = LanguageModel(languages, code, _bit_classifiers(_ngram_counts(sample, len(code)), code), np.ones(code.shape))
+    weights = _bit_classifiers(_ngram_counts(sample, len(languages)), code)
+    model = LanguageModel(languages, code, weights, np.ones(code.shape))
     reliability = _bit_accuracy(sample, model)
     return replace(model, loss_weights=reliability / reliability.sum(axis=1, keepdims=True))
 

@@ -55,7 +55,7 @@ def _first_occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataF
     """For each distinct line, the `place` where it first occurs and its `keys` in the substring index."""
 
     def described(line: Column, number: Column) -> Column:
-        keys = let(F.length(line), lambda size: F.when(size >= min_chars, _index_keys(line, size, max_edits, min_chars)))
+        keys = let(F.length(line), lambda size: _index_keys(line, size, max_edits, min_chars))
         digest = F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")
         return F.when(line != "", F.struct(number.alias("number"), *digest, keys.alias("keys")))
 
@@ -86,7 +86,7 @@ def _index_keys(line: Column, size: Column, max_edits: int, min_chars: int) -> C
         return F.array(*(F.xxhash64(width, F.lit(i), F.substr(line, start + 1, width)) for i, start in starts))
 
     widths = F.transform(F.array(size, size - max_edits, size + max_edits), width_for)
-    return F.flatten(F.transform(F.array_distinct(widths), keys))
+    return F.when(size >= min_chars, F.flatten(F.transform(F.array_distinct(widths), keys)))
 
 
 def _near_copies(rows: DataFrame, firsts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:

@@ -62,9 +62,12 @@ def _with_components(docs: DataFrame, similarity: Similarity, block_nodes: int)
 
     rows = identified(docs)
     with Scratch(docs.sparkSession) as scratch:
-        members, member_count = scratch.counted(with_fields(rows, summarised("text")).drop("text", "row").where("size > 0"))
+        summaries = with_fields(rows, summarised("text")).drop("text", "row")
+        members, member_count = scratch.counted(summaries.where("size > 0"))
         distinct = members.groupBy("digest", "size").agg(
-            F.min(F.struct(*DOCUMENT)).alias("first"), F.first("registers").alias("registers"), F.count("*").alias("copies")
+            F.min(F.struct(*DOCUMENT)).alias("first"),
+            F.first("registers").alias("registers"),
+            F.count("*").alias("copies"),
         )
         # The numbers are read only from the written table, and no result depends on them.
         nodes = scratch.table(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -130,17 +133,15 @@ class _Search:
         """Each pivot asks its nodes, one block of them at a time."""
         spokes = self.stars.select("node", F.explode("pivots.node").alias("pivot")).where("node != pivot")
         tiled = spokes.join(self.sketches, "node").withColumn("tile", F.xxhash64("pivot", "block"))
-        sides = F.array(*(F.struct(F.col(end).alias("node"), F.lit(end == "pivot").alias("asks")) for end in spokes.columns))
-        return tiled.select("tile", F.inline(sides)).distinct().withColumns({"band": F.lit(0), "is_stray": F.lit(False)})
+        seats = tiled.selectExpr("tile", "stack(2, pivot, true, node, false) AS (node, asks)").distinct()
+        return seats.withColumns({"band": F.lit(0), "is_stray": F.lit(False)})
 
     def _stray_tiles(self, labels: DataFrame) -> DataFrame:
         """In each bucket that spans several components, each block of strays asks each block of all its nodes."""
         labelled = self.entries.join(labels, "node")
-        mains = (
-            labelled.groupBy("bucket", "label")
-            .count()
-            .groupBy("bucket")
-            .agg(F.max(F.struct("count", "label"))["label"].alias("main"), (F.sum("count") - F.max("count")).alias("strays"))
+        shares = labelled.groupBy("bucket", "label").count()
+        mains = shares.groupBy("bucket").agg(
+            F.max(F.struct("count", "label"))["label"].alias("main"), (F.sum("count") - F.max("count")).alias("strays")
         )
         mixed = lookup(labelled, mains.where("strays > 0"), "bucket", spread_by="node", how="inner", hot=self.crowded)
         rows, columns = (F.ceil(F.col(count) / self.block_nodes) for count in ("strays", "company"))

@@ -45,8 +45,9 @@ class SecretModel:
 
 def common_words(docs: DataFrame, count: int = 5_000) -> tuple[str, ...]:
     """A dictionary for any corpus: the `count` words of three to twenty ASCII letters that most documents use."""
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,20}+\b"), 0))))
-    top = words.groupBy("col").count().orderBy(F.desc("count"), "col").limit(count)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,20}+\b"), 0))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    top = counts.orderBy(F.desc("count"), "word").limit(count)
     return tuple(word for word, _ in top.collect())
 
 

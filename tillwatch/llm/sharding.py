@@ -69,8 +69,8 @@ def assign(docs: DataFrame, tree: ShardTree) -> DataFrame:
     """
     lanes = max(1, 16 * shuffle_partitions(docs) // tree.shards)
     placed = _placed(_points(docs, tree.dimensions), tree).withColumn("lane", F.pmod(F.xxhash64("tie"), F.lit(lanes)))
-    earlier = Window.partitionBy("shard").orderBy("lane")
-    offsets = placed.groupBy("shard", "lane").count().withColumn("offset", F.sum("count").over(earlier) - F.col("count"))
+    in_earlier_lanes = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
+    offsets = placed.groupBy("shard", "lane").count().withColumn("offset", in_earlier_lanes)
     slot = F.col("offset") + F.row_number().over(Window.partitionBy("shard", "lane").orderBy("tie")) - 1
     return restored(placed.join(offsets, ["shard", "lane"]), docs, size=F.col("size"), shard=F.col("shard"), slot=slot)
 

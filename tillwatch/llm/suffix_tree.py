@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillwatch.llm.arrays import GOLDEN, mix, owners, ranges, run_bounds
+from tillwatch.llm.arrays import GOLDEN, mix, ranges, run_bounds
 from tillwatch.llm.words import Words, phrase_hashes
 
 # A leaf covers `length` words of its document from word `start` on; its suffix begins `anchor` words into them.
