@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import first_match
 from tillwatch.functions.money import sum_or_zero
-from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.skew import lookup
+from tillwatch.sources.folders import materialize
 from tillwatch.sources.schemas import CART_FIELDS, USER_FIELDS
 
 _STRICT_JSON = {
@@ -55,7 +55,8 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         F.explode(F.array(_parse_whole(F.col("body"), F.col("seal"), endpoint))).alias("parsed"),
     )
     opening, page, closing = (F.get("parsed.values", index) for index in range(3))
-    is_whole = (F.array_size("parsed.values") == 3) & (opening["seal"] == parsed.seal) & (closing["seal"] == parsed.seal)
+    is_sealed = (opening["seal"] == F.col("seal")) & (closing["seal"] == F.col("seal"))
+    is_whole = is_sealed & (F.array_size("parsed.values") == 3)
     documents = page[endpoint.name]
     problem = first_match(
         [
@@ -99,10 +100,16 @@ def failed_attempts(pages: DataFrame) -> DataFrame:
 
 
 def documents(pages: DataFrame) -> DataFrame:
-    """One row per document of each request's last usable response, with its `doc_index` on the page."""
-    usable = pages.where(F.col("problem").isNull()).select("request_id", "response_id", "documents")
+    """One row per document of each request's last usable response, with its `doc_index` on the page.
+
+    The responses that a later one replaces are found first, from ids alone. They are usually few enough for
+    Spark to broadcast, and then no page is shuffled. `pages` is read for both steps, so cache it.
+    """
+    usable = pages.where(F.col("problem").isNull())
+    winners = usable.groupBy("request_id").agg(F.max("response_id").alias("response_id"))
+    replaced = materialize(usable.select("response_id").join(winners, "response_id", "left_anti"))
     return (
-        latest_per_key(usable, "request_id", by="response_id")
+        usable.join(replaced, "response_id", "left_anti")
         .select("response_id", F.posexplode("documents").alias("doc_index", "document"))
         .select("response_id", "doc_index", "document.*")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_now
 from tillwatch.ingest import flatten, load, privacy, responses
+from tillwatch.operators.caching import cached
 from tillwatch.operators.totals import stack
 from tillwatch.plans.delivery import apply_delivery
 from tillwatch.plans.refresh import refresh
@@ -103,8 +104,8 @@ def gate_history(
     """
     shop, store = Shop(spark, data_dir), TableStore.for_job(spark, "gate_history", output_dir)
     earlier_runs = len(GateJournal(store))
-    with Scratch(spark) as scratch:
-        pages = (responses.parse_pages(shop.table("api_responses"), endpoint) for endpoint in responses.ENDPOINTS)
+    pages = [responses.parse_pages(shop.table("api_responses"), endpoint) for endpoint in responses.ENDPOINTS]
+    with Scratch(spark) as scratch, cached(pages[0]), cached(pages[1]):
         parsed = (responses.in_arrival_order(responses.documents(each)) for each in pages)
         loads = {
             "stored": (shop.table("raw_customers"), shop.table("raw_orders")),
