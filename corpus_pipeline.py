@@ -24,7 +24,7 @@ from tillwatch.sources.folders import job_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with no letter or no clear language, and set `lang` to the language found.
+    """Drop documents with no letter or no clear language, and fill in `lang` where it is missing.
 
     The model learns from the documents' own labels. If there are none, nothing can be judged and all stay.
     """
@@ -32,7 +32,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if not model.languages:
         return docs
     found = language.identify(shielded(docs), model)
-    return restored(found.where(~F.col("ambiguous")), docs, lang=F.col("lang_pred"))
+    return restored(found.where(~F.col("ambiguous")), docs, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
