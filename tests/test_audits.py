@@ -57,7 +57,8 @@ def test_each_way_in_which_a_cart_is_not_settled(table):
     reloaded = line(1, 100, month=2)
     misrecorded = {**line(8, 100), "discount_percentage": Decimal(0), "line_total": Decimal(500)}
     lines = [*(line(cart, 100) for cart in (*range(1, 8), None)), reloaded, misrecorded]
-    tables = staging.orders(table("raw_orders", lines)), table("checkouts", checkouts * 2), table("payment_outcomes", notices)
+    sold = staging.orders(table("raw_orders", lines))
+    tables = sold, table("checkouts", checkouts * 2), table("payment_outcomes", notices)
     expected = {2: "unpaid", 3: "underpaid", 4: "paid_by_other", 5: "unpaid", 6: "unconfirmed", 7: "charged_twice"}
     assert dict(carts.unsettled(*tables)["cart_id", "finding"].collect()) == expected
     strict = carts.unsettled(*tables, PaymentLimits(shortfall_percent=0))

@@ -66,7 +66,7 @@ def test_fraud_reports(customers):
     assert fraud.risk_factors(mart).take(2) == [("Temporal", D("0.5")), ("Amount", D("0.4"))]
     assert fraud.headline(mart).collect() == [(6, 3, 50, D("0.397"))]
     # Exactly 5000 dollars is not enough for the first priority.
-    assert mart.where("customer_id <= 3").orderBy("customer_id").select("investigation_priority").collect() == [(3,), (1,), (2,)]
+    assert [row.investigation_priority for row in mart.orderBy("customer_id").take(3)] == [3, 1, 2]
     assert [row.customer_id for row in fraud.most_urgent(mart, 2).collect()] == [2, 3]
     assert [row.customer_id for row in fraud.alarming_customers(mart).collect()] == [2, 3, 1]
 
@@ -126,7 +126,8 @@ def test_a_width_counts_characters(table):
 def test_a_total_is_confirmed_to_the_cent(table):
     # Half of five cents is rounded up to three.
     line = {"customer_id": 1, "quantity": 1, "price": D("0.05"), "discount_percentage": D(50)}
-    changes = [{"line_total": D("0.03")}, {"line_total": D("0.02")}, {}, {"line_total": D(1), "discount_percentage": None}]
+    undiscounted = {"line_total": D(1), "discount_percentage": None}
+    changes = [{"line_total": D("0.03")}, {"line_total": D("0.02")}, {}, undiscounted]
     lines = staging.orders(table("raw_orders", [{**line, "order_id": n, **change} for n, change in enumerate(changes)]))
     assert sorted(audits.unconfirmed_totals(lines)["order_id", "difference", "finding"].collect()) == [
         (1, D("-0.01"), "mismatch"), (2, None, "missing_total"), (3, None, "missing_discount"),

@@ -35,7 +35,8 @@ def test_a_stored_report_equals_its_job(refreshed, sample_dir, name):
 
 @pytest.mark.parametrize("mart", MARTS)
 def test_a_stored_mart_is_shown_in_the_order_of_its_listing(refreshed, sample_dir, capsys, mart):
-    listed = run_sql(sample_dir, f"SELECT customer_id FROM ({statement('mart_listings')}) WHERE mart = '{mart}' ORDER BY place")
+    query = f"SELECT customer_id FROM ({statement('mart_listings')}) WHERE mart = '{mart}' ORDER BY place"
+    listed = run_sql(sample_dir, query)
     assert rows_of(in_reading_order(mart, refreshed.read(mart)).select("customer_id")) == listed
     assert cli.main(["mart", mart, refreshed.folder.path, "--rows", "1"]) == 0
     assert f"|{listed[0]['customer_id']} " in capsys.readouterr().out

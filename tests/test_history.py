@@ -31,13 +31,13 @@ def test_the_score_of_any_day_equals_scoring_the_tables_up_to_it(spark, awkward_
             for table, time in (("raw_orders", "created_at"), ("checkouts", "event_at"))
         }
         data_dir = write_tables(tmp_path / str(day), raw_customers=tables["raw_customers"], **past)
-        active = "SELECT customer_id FROM checkouts UNION SELECT customer_id FROM raw_orders WHERE quantity > 0 AND price > 0"
+        active = f"SELECT customer_id FROM checkouts UNION SELECT customer_id FROM ({statement('stg_orders')})"
         scores = f"SELECT {', '.join(SCORE_COLUMNS)} FROM ({statement('fraud_scores')}) WHERE customer_id IN ({active})"
         valid = [row for row in history if row["valid_from"] <= day and (not row["valid_to"] or day < row["valid_to"])]
         assert_same_rows(({name: row[name] for name in SCORE_COLUMNS} for row in valid), run_sql(data_dir, scores))
     stretches = {(row["customer_id"], row["valid_from"]): [row[name] for name in SCORE_COLUMNS] for row in history}
-    ended = (row for row in history if row["valid_to"])
-    assert all(stretches[r["customer_id"], r["valid_to"]] != stretches[r["customer_id"], r["valid_from"]] for r in ended)
+    for row in (row for row in history if row["valid_to"]):
+        assert stretches[row["customer_id"], row["valid_to"]] != stretches[row["customer_id"], row["valid_from"]]
 
 
 def test_a_delivery_leaves_the_marts_that_a_rebuild_would(spark, store, awkward_dir, tmp_path):
@@ -103,10 +103,8 @@ def test_the_churn_model_is_saved_and_no_worse_than_its_baselines(spark, store,
 def test_purchases_after_the_cutoff_change_no_churn_probability(spark, tmp_path):
     rng, cutoff = random.Random(1), datetime(2025, 6, 1)
     customers = [{"customer_id": number, "email": "@"} for number in range(60)]
-    checkouts = [
-        {"checkout_id": n, "customer_id": n % 60, "amount": Decimal(5), "event_at": cutoff + timedelta(rng.randint(-99, 30))}
-        for n in range(240)
-    ]
+    times = enumerate(cutoff + timedelta(rng.randint(-99, 30)) for _ in range(240))
+    checkouts = [{"checkout_id": n, "customer_id": n % 60, "amount": Decimal(5), "event_at": at} for n, at in times]
     scores = []
     for name, rows in (("all", checkouts), ("past", [row for row in checkouts if row["event_at"] < cutoff])):
         data_dir = write_tables(tmp_path / name, raw_customers=customers, checkouts=rows)

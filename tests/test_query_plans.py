@@ -46,12 +46,16 @@ def test_declared_tests_neither_explode_rows_nor_cast_keys_nor_join(shop, plan):
     text = plan(constraints.evaluate(constraints.declared("source"), tables))
     assert "as string" not in text and "Join" not in text
     assert set(re.findall(r"Generate \w+\((\w*)", text)) <= {"counts", ""}
-    assert [columns for columns in scans(text) if len(columns) > 1] == [{"order_id", "customer_id", "quantity", "price"}]
+    assert [scan for scan in scans(text) if len(scan) > 1] == [{"order_id", "customer_id", "quantity", "price"}]
 
 
 @pytest.mark.parametrize(
     ("job", "table", "passes"),
-    [("dash_risk_factors", "checkouts", 2), ("merge_orders", "raw_orders", 3), ("pattern_high_velocity", "checkouts", 2)],
+    [
+        ("dash_risk_factors", "checkouts", 2),
+        ("merge_orders", "raw_orders", 3),
+        ("pattern_high_velocity", "checkouts", 2),
+    ],
 )
 def test_a_job_passes_over_its_largest_table_only_so_often(spark, tmp_path, job, table, passes):
     ids = dict.fromkeys(("checkout_id", "order_id", "cart_id", "customer_id"))

@@ -86,7 +86,8 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
         in_chains = lookup(arcs, degrees.where("count = 2"), "node", spread_by="target", how="left_semi", hot=hubs)
         trails, trail_count = in_chains.selectExpr("*", "target AS second", "node AS last_but_one"), arc_count
 
-        labels = scratch.table(seeds.selectExpr("string(member) AS node", "0L AS distance", "member AS seed", "true AS is_new"))
+        start = seeds.selectExpr("string(member) AS node", "0L AS distance", "member AS seed", "true AS is_new")
+        labels = scratch.table(start)
         while (frontier := labels.where("is_new").agg(F.min("distance")).first()[0]) is not None:
             labels, arcs = _relaxed(labels, arcs, frontier, hubs, scratch)
             if trail_count:
@@ -110,7 +111,7 @@ def _arcs(links: DataFrame, groups: DataFrame, crowds: HotKeys) -> DataFrame:
     pairs = groups.where("members = 2").select("least", "most").distinct()
     spokes = lookup(links, groups.where("members > 2"), "shared", spread_by="member", how="left_semi", hot=crowds)
     hub = F.concat(F.lit("#"), F.col("shared").cast("string"))
-    return stack([pairs.select(both_ways(F.col("least"), F.col("most"), 2)), spokes.select(both_ways(F.col("member"), hub, 1))])
+    return stack([pairs.select(both_ways(pairs.least, pairs.most, 2)), spokes.select(both_ways(spokes.member, hub, 1))])
 
 
 def _relaxed(

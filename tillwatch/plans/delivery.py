@@ -17,6 +17,7 @@ from tillwatch.operators.skew import lookup
 from tillwatch.operators.totals import content_digest, stack
 from tillwatch.plans.shop import Shop
 from tillwatch.plans.stages import customer_overview, replace_marts
+from tillwatch.risk.events import attributable
 from tillwatch.risk.scoring import assess, score_table
 from tillwatch.risk.signals import checkout_signals, with_signals
 from tillwatch.sources.folders import Scratch
@@ -50,7 +51,8 @@ def apply_delivery(store: TableStore, shop: Shop) -> DataFrame:
     if begun != delivery:
         # A delivery that stopped halfway may have merged rows of customers whom it never rescored.
         left_over = [store.read("before_delivery").where("is_touched")] if begun != finished else []
-        store.replace("before_delivery", _before(store, [*_touched(users, taken, orders), *left_over]), delivery=delivery)
+        before = _before(store, [*_touched(users, taken, orders), *left_over])
+        store.replace("before_delivery", before, delivery=delivery)
     merge.apply_users(store, customers, users, shop.run_time)
     merge.apply_carts(store, orders, taken, skipped, shop.run_time)
     _rescore(store, shop, store.read("before_delivery").where("is_touched").select("customer_id"))
@@ -80,8 +82,8 @@ def _rescore(store: TableStore, shop: Shop, touched: DataFrame) -> None:
     with Scratch(shop.spark) as scratch:
         profiles = staging.customer_profiles(store.read("raw_customers").join(touched, "customer_id", "left_semi"))
         metrics = staging.customer_metrics(profiles, staging.orders(of_touched(store.read("raw_orders"), "order_id")))
-        checkouts = shop.table("checkouts").select("checkout_id", "customer_id", "event_at", "latitude", "longitude")
-        signals = checkout_signals(scratch.table(of_touched(checkouts.distinct(), "checkout_id")), shop.settings.patterns)
+        checkouts = of_touched(attributable(shop.table("checkouts"), "latitude", "longitude").distinct(), "checkout_id")
+        signals = checkout_signals(scratch.table(checkouts), shop.settings.patterns)
         assessed = scratch.table(assess(with_signals(metrics, signals), shop.settings, shop.run_time))
         fresh = {"stg_customer_metrics": assessed.select(metrics.columns), "fraud_scores": score_table(assessed)}
         others = {table: store.read(table).join(touched, "customer_id", "left_anti") for table in fresh}

@@ -43,7 +43,9 @@ def stored_report(store: TableStore, name: str, alerting: RiskCutoffs = ALERTING
     other reports show the levels of the refresh.
     """
     report, *tables = REPORTS[name]
-    return report(*(_relevelled(store, table, alerting) if name in _ALERT_LISTS else store.read(table) for table in tables))
+    if name in _ALERT_LISTS:
+        return report(*(_relevelled(store, table, alerting) for table in tables))
+    return report(*map(store.read, tables))
 
 
 def _relevelled(store: TableStore, mart: str, cutoffs: RiskCutoffs) -> DataFrame:

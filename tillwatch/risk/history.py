@@ -25,7 +25,8 @@ _DISTINCT = {"total_orders": "cart_id", "total_products": "product_id", "unique_
 
 def score_history(profiles: DataFrame, order_lines: DataFrame, checkouts: DataFrame, settings: Settings) -> DataFrame:
     """A row for each customer's first active day and each day on which a component changed, valid until the next."""
-    scored = assess(metrics_from_totals(profiles, _figures_by_day(order_lines, checkouts, settings), "inner"), settings, utc_now())
+    facts = metrics_from_totals(profiles, _figures_by_day(order_lines, checkouts, settings), "inner")
+    scored = assess(facts, settings, utc_now())
     days, components = Window.partitionBy("customer_id").orderBy("day"), F.struct(*COMPONENTS)
     changes = scored.withColumn("is_change", ~components.eqNullSafe(F.lag(components).over(days))).where("is_change")
     validity = F.col("day").alias("valid_from"), F.lead("day").over(days).alias("valid_to")

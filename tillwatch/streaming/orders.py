@@ -79,12 +79,12 @@ class CustomerTotals(StreamJob):
         sums = (F.max(F.when(~is_cart, F.col(name))).alias(name) for name in ("total_spent", "total_quantity"))
         new_carts = F.count_if(is_cart & F.col("is_new")).alias("total_orders")
         with cached(batch.groupBy("customer_id").agg(new_carts, *sums)) as changed:
-            if (stored := self.totals.read(before=batch_id, keys=changed)) is not None:
-                earlier = stored.select("customer_id", F.col("total_orders").alias("earlier"))
-                orders = F.col("total_orders") + F.zeroifnull("earlier")
-                changed = changed.join(earlier, "customer_id", "left").withColumn("total_orders", orders).drop("earlier")
+            totals, stored = changed, self.totals.read(before=batch_id, keys=changed)
+            if stored is not None:
+                joined = changed.join(stored.selectExpr("customer_id", "total_orders AS before"), "customer_id", "left")
+                totals = joined.withColumn("total_orders", joined.total_orders + F.zeroifnull("before")).drop("before")
             label = segment(F.col("total_spent"), F.col("total_orders"))
-            self.totals.upsert(batch_id, changed.withColumn("customer_segment", label))
+            self.totals.upsert(batch_id, totals.withColumn("customer_segment", label))
 
     def result(self) -> DataFrame | None:
         return self.totals.read()

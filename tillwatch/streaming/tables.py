@@ -138,7 +138,7 @@ class DayLog:
         spread.write.mode("append").partitionBy(_BUCKET).parquet(self._folder.path)
 
     def read(self, before: int, like: DataFrame) -> DataFrame | None:
-        """At least the rows that earlier batches wrote on the days of `like`, with its columns; None if there are none."""
+        """At least the rows that earlier batches wrote on the days of `like`, with its columns, or None."""
         wanted = {f"{_BUCKET}={bucket}" for bucket in _touched(like, _day_bucket())}
         paths = [(self._folder / name).path for name in self._folder.names(f"{_BUCKET}=*") if name in wanted]
         if not paths:
