@@ -45,7 +45,7 @@ def build_tree(
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("give at least one dimension, and either target_bytes or shards")
     with Scratch(docs.sparkSession) as scratch:
-        points = scratch.table(_points(docs, dimensions).drop("row"))
+        points = scratch.table(_points(docs, dimensions).drop("row", "text"))
         sides = [F.struct(F.min(value), F.max(value)) for value in _each("values", dimensions)]
         total, *extents = points.agg(F.sum("size"), *sides).first()
         count = max(1, -(-(total or 0) // target_bytes)) if shards is None else shards
@@ -85,6 +85,7 @@ def _points(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     values = [_number(F.col("row").getField(name), docs.schema[name].dataType) for name in dimensions]
     return identified(docs).select(
         "row",
+        "text",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.array(*values).alias("values"),
         F.concat(_hex(F.xxhash64("text"), 16), _hex(F.col("id"), 16)).alias("tie"),
