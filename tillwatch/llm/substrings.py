@@ -70,7 +70,9 @@ class _Plan:
 def _plan(texts: DataFrame, window: int, group_bytes: int, scratch: Scratch) -> _Plan:
     """Find the prefixes to lengthen. They are counted in a sample, as they only decide where a leaf is handled."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    groups = max(ceil(total * _LEAF_BYTES_PER_BYTE / group_bytes), 4 * shuffle_partitions(texts))
+    # Groups are dealt out in turn, so every task gets the same number.
+    tasks = shuffle_partitions(texts)
+    groups = tasks * ceil(total * _LEAF_BYTES_PER_BYTE / group_bytes / tasks)
     portions = min(groups * _PORTIONS_PER_GROUP, _MAX_PORTIONS)
 
     def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +100,8 @@ def _repeated_spans(rows: DataFrame, plan: _Plan) -> DataFrame:
             spans = {name: places[name].copy() for name in ("id", "variant", "start")}
             yield pa.record_batch(spans | {"end": places["start"] + places["length"]})
 
-    return rows.mapInArrow(scatter, "group bigint, block binary").groupBy("group").applyInArrow(search, _SPANS)
+    blocks = rows.mapInArrow(scatter, "group int, block binary").repartitionById(shuffle_partitions(rows), "group")
+    return blocks.groupBy("group").applyInArrow(search, _SPANS)
 
 
 def _blocks(docs: pa.RecordBatch, plan: _Plan) -> pa.RecordBatch:
@@ -114,7 +117,7 @@ def _blocks(docs: pa.RecordBatch, plan: _Plan) -> pa.RecordBatch:
     leaves, prefixes = Leaves.joined([part for part, _ in found]), np.concatenate([part for _, part in found])
     originals, copies = leaves.originals_and_copies()
     anywhere = mix(leaves.places["id"][copies].view(np.uint64) * GOLDEN + prefixes[copies])
-    groups = (np.concatenate([prefixes[originals], anywhere]) % np.uint64(plan.groups)).view(np.int64)
+    groups = (np.concatenate([prefixes[originals], anywhere]) % np.uint64(plan.groups)).astype(np.int32)
     order = np.argsort(groups, kind="stable")
     sent, bounds = np.concatenate([originals, copies])[order], run_bounds(groups[order])
     places, texts = leaves.places[sent], leaves.texts.take(pa.array(sent, mask=order >= len(originals)))
