@@ -30,7 +30,7 @@ _LEAF_BYTES_PER_BYTE = 3.3
 _PORTIONS_PER_GROUP, _MAX_PORTIONS = 4, 1 << 20
 _SAMPLE_BYTES_PER_PORTION = 8_000
 # How much text a task turns into leaves before it sends them off.
-_FLUSH_BYTES = 8 << 20
+_FLUSH_BYTES = 4 << 20
 _SPANS = "id bigint, variant int, start int, end int"
 
 
@@ -92,7 +92,10 @@ def _plan(texts: DataFrame, window: int, group_bytes: int, scratch: Scratch) ->
 
 def _repeated_spans(rows: DataFrame, plan: _Plan) -> DataFrame:
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_blocks(batch[run], plan) for batch in batches for run in runs(batch["text"], _FLUSH_BYTES))
+        for batch in batches:
+            for run in runs(batch["text"], _FLUSH_BYTES):
+                yield _blocks(batch[run], plan)
+                pa.default_memory_pool().release_unused()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (_unpacked(block.as_py()) for batch in batches for block in batch["block"])
@@ -121,7 +124,7 @@ def _blocks(docs: pa.RecordBatch, plan: _Plan) -> pa.RecordBatch:
     order = np.argsort(groups, kind="stable")
     sent, bounds = np.concatenate([originals, copies])[order], run_bounds(groups[order])
     places, texts = leaves.places[sent], leaves.texts.take(pa.array(sent, mask=order >= len(originals)))
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor()
     blocks = [compressor.compress(_packed(places[a:b], texts[a:b])) for a, b in zip(bounds, bounds[1:])]
     return pa.record_batch({"group": groups[order][bounds[:-1]], "block": pa.array(blocks, pa.binary())})
 
