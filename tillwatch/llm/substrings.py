@@ -31,6 +31,9 @@ _PORTIONS_PER_GROUP, _MAX_PORTIONS = 4, 1 << 20
 _SAMPLE_BYTES_PER_PORTION = 8_000
 # How much text a task turns into leaves before it sends them off.
 _FLUSH_BYTES = 4 << 20
+# On a large corpus a block holds only a few leaves, which compress well only with a shared dictionary.
+_DICTIONARY_BYTES, _DICTIONARY_SNIPPETS, _SNIPPET_CHARS = 1 << 16, 4_000, 400
+_HEADER = np.dtype([("place", PLACE), ("text_bytes", "<u4")])
 _SPANS = "id bigint, variant int, start int, end int"
 
 
@@ -65,6 +68,7 @@ class _Plan:
     groups: int
     group_bytes: int
     crowded: np.ndarray
+    dictionary: bytes
 
 
 def _plan(texts: DataFrame, window: int, group_bytes: int, scratch: Scratch) -> _Plan:
@@ -87,7 +91,17 @@ def _plan(texts: DataFrame, window: int, group_bytes: int, scratch: Scratch) ->
     counts = scratch.table(counted.groupBy("depth", "prefix").agg(F.sum("leaves").alias("leaves")))
     leaves = counts.where("depth = 1").agg(F.sum("leaves")).first()[0] or 0
     crowded = counts.where(F.col("leaves") > max(leaves / portions, 8)).select("prefix").toArrow()
-    return _Plan(window, groups, group_bytes, np.sort(crowded["prefix"].to_numpy().view(np.uint64)))
+    ordered = np.sort(crowded["prefix"].to_numpy().view(np.uint64))
+    return _Plan(window, groups, group_bytes, ordered, _compression_dictionary(sample))
+
+
+def _compression_dictionary(sample: DataFrame) -> bytes:
+    """It affects only the size of the shuffle, and is empty if there is too little text to learn from."""
+    snippets = sample.dropna().select(F.right("text", F.lit(_SNIPPET_CHARS)).cast("binary")).limit(_DICTIONARY_SNIPPETS)
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, [bytes(row[0]) for row in snippets.collect()]).as_bytes()
+    except zstandard.ZstdError:
+        return b""
 
 
 def _repeated_spans(rows: DataFrame, plan: _Plan) -> DataFrame:
@@ -98,8 +112,8 @@ def _repeated_spans(rows: DataFrame, plan: _Plan) -> DataFrame:
                 pa.default_memory_pool().release_unused()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (_unpacked(block.as_py()) for batch in batches for block in batch["block"])
-        for places in _group_repeats(blocks, plan):
+        blocks = (block for batch in batches for block in batch["block"].to_pylist())
+        for places in _group_repeats(_unpacked(blocks, plan), plan.window):
             spans = {name: places[name].copy() for name in ("id", "variant", "start")}
             yield pa.record_batch(spans | {"end": places["start"] + places["length"]})
 
@@ -124,35 +138,45 @@ def _blocks(docs: pa.RecordBatch, plan: _Plan) -> pa.RecordBatch:
     order = np.argsort(groups, kind="stable")
     sent, bounds = np.concatenate([originals, copies])[order], run_bounds(groups[order])
     places, texts = leaves.places[sent], leaves.texts.take(pa.array(sent, mask=order >= len(originals)))
-    compressor = zstandard.ZstdCompressor()
-    blocks = [compressor.compress(_packed(places[a:b], texts[a:b])) for a, b in zip(bounds, bounds[1:])]
-    return pa.record_batch({"group": groups[order][bounds[:-1]], "block": pa.array(blocks, pa.binary())})
-
-
-def _packed(places: np.ndarray, texts: pa.Array) -> bytes:
-    data, bounds = text_bytes(texts)
-    return b"".join(part.tobytes() for part in (np.append(len(places), np.diff(bounds)).astype("<u4"), places, data))
-
-
-def _unpacked(block: bytes) -> Leaves:
-    raw = zstandard.decompress(block)
-    count = int.from_bytes(raw[:4], "little")
-    sizes, places = np.frombuffer(raw, "<u4", count, 4), np.frombuffer(raw, PLACE, count, 4 + 4 * count)
-    return Leaves(places, byte_strings(np.frombuffer(raw, np.uint8)[4 + sizes.nbytes + places.nbytes :], bounds_of(sizes)))
-
-
-def _group_repeats(blocks: Iterator[Leaves], plan: _Plan) -> Iterator[np.ndarray]:
-    """The repeats in one group. Copies are set aside as blocks arrive, so only distinct leaves pile up."""
-    held, fresh_bytes = [], 0
-    for block in blocks:
-        held.append(block)
-        fresh_bytes += block.texts.nbytes + block.places.nbytes
-        if fresh_bytes > 2 * plan.group_bytes:
-            distinct, copies = _distinct(Leaves.joined(held))
-            held, fresh_bytes = [distinct], -distinct.texts.nbytes
-            yield copies
-    distinct, copies = _distinct(Leaves.joined(held))
-    yield np.concatenate([copies, repeats(distinct, plan.window)])
+    blocks = pa.array(_packed(Leaves(places, texts), bounds.tolist(), plan), pa.binary())
+    return pa.record_batch({"group": groups[order][bounds[:-1]], "block": blocks})
+
+
+def _packed(leaves: Leaves, bounds: list[int], plan: _Plan) -> Iterator[bytes]:
+    """A block for each run of leaves: the size of their headers, the headers and the texts."""
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(plan.dictionary), write_dict_id=False)
+    data, text_bounds = text_bytes(leaves.texts)
+    headers = np.rec.fromarrays([leaves.places, np.diff(text_bounds)], _HEADER).tobytes()
+    texts, offsets = memoryview(data), text_bounds[bounds].tolist()
+    for first, last, start, end in zip(bounds, bounds[1:], offsets, offsets[1:]):
+        header = headers[first * _HEADER.itemsize : last * _HEADER.itemsize]
+        yield compressor.compress(len(header).to_bytes(4) + header + texts[start:end])
+
+
+def _unpacked(blocks: Iterator[bytes], plan: _Plan) -> Iterator[Leaves]:
+    """The leaves of a group's blocks, in portions of twice the planned group size at most."""
+    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(plan.dictionary))
+    while True:
+        headers, texts = bytearray(), bytearray()
+        for raw in map(decompressor.decompress, blocks):
+            split = 4 + int.from_bytes(raw[:4])
+            headers += raw[4:split]
+            texts += raw[split:]
+            if len(headers) + len(texts) > 2 * plan.group_bytes:
+                break
+        if not headers:
+            return
+        fields = np.frombuffer(headers, _HEADER)
+        yield Leaves(fields["place"], byte_strings(np.frombuffer(texts, np.uint8), bounds_of(fields["text_bytes"])))
+
+
+def _group_repeats(portions: Iterator[Leaves], window: int) -> Iterator[np.ndarray]:
+    """The repeats in one group. Copies are set aside after each portion, so only distinct leaves pile up."""
+    distinct = None
+    for portion in portions:
+        distinct, copies = _distinct(Leaves.joined([distinct, portion]) if distinct else portion)
+        yield copies
+    yield repeats(distinct, window)
 
 
 def _distinct(leaves: Leaves) -> tuple[Leaves, np.ndarray]:
