@@ -23,7 +23,8 @@ def edit_distance(left: Column, right: Column, limit: int) -> Column:
         raise ValueError(f"limit must be between 0 and {MAX_LIMIT}")
     pair = _without_shared(F.array(left, right), F.startswith, F.left, F.right)
     pair = _without_shared(pair, F.endswith, F.right, F.left)
-    characters = F.transform(pair, lambda text: F.slice(F.split(text, ""), 1, F.length(text)))
+    # Four bytes per character make each one reachable at once.
+    characters = F.transform(pair, lambda text: F.encode(text, "UTF-32"))
     gap = F.abs(F.length(left) - F.length(right))
     within_band = let(characters, lambda both: _banded(both[0], both[1], limit))
     return F.when(gap > limit, limit + 1).when(gap <= limit, within_band)
@@ -46,7 +47,11 @@ def _without_shared(pair: Column, has_end: Callable, end: Callable, rest: Callab
 def _banded(rows: Column, columns: Column, limit: int) -> Column:
     """In column j, bit b stands for row j - limit + b. The score follows the diagonal that ends in the last cell."""
     width = 2 * limit + 1
-    band, surplus = F.lit((1 << width) - 1).cast("long"), F.size(rows) - F.size(columns)
+    row_count, column_count = (F.shiftright(F.length(text), 2) for text in (rows, columns))
+    band, surplus = F.lit((1 << width) - 1).cast("long"), row_count - column_count
+
+    def is_equal(row: Column, column: Column) -> Column:
+        return (row >= 0) & (F.substring(rows, 4 * row + 1, 4) == F.substring(columns, 4 * column + 1, 4))
 
     def state(rises: Column, falls: Column, score: Column) -> Column:
         return F.struct(rises.cast("long").alias("rises"), falls.cast("long").alias("falls"), score.alias("score"))
@@ -66,8 +71,9 @@ def _banded(rows: Column, columns: Column, limit: int) -> Column:
                 score + 1 - F.bit_get(level, limit + surplus),
             )
 
-        hits = (F.when(F.get(rows, index + (b - limit)) == columns[index], 1 << b).otherwise(0) for b in range(width))
+        hits = (F.when(is_equal(index + (b - limit), index), 1 << b).otherwise(0) for b in range(width))
         return F.when(score > limit, before).otherwise(let(let(sum(hits).cast("long"), level_diagonals), advance))
 
     start = state(F.lit((1 << width) - (1 << limit)), F.lit(0), F.greatest(surplus, F.lit(0)))
-    return F.aggregate(F.transform(columns, lambda _, index: index), start, step, lambda last: last["score"])
+    indices = F.when(column_count > 0, F.sequence(F.lit(0), column_count - 1)).otherwise(F.array())
+    return F.aggregate(indices, start, step, lambda last: last["score"])
