@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are worked on in runs of about this size, so that temporary arrays stay in the processor's cache.
 RUN_BYTES = 1 << 19
@@ -69,7 +70,8 @@ def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[slice]:
     """Consecutive slices of whole texts, each of at most `size` bytes plus one text."""
-    cuts = run_bounds(text_bytes(texts)[1][:-1] // size).tolist()
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = run_bounds(starts // size).tolist()
     return map(slice, cuts, cuts[1:])
 
 
