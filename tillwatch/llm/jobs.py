@@ -75,12 +75,12 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
     `law` says that bytes are what is balanced. `grown_shard` is null: adding a shard redraws the tree.
     """
-    docs = read_corpus(spark, data_dir)
+    docs = read_corpus(spark, data_dir).withColumn("text_crc32", F.crc32(_text()))
     assigned = sharding.assign(docs, sharding.build_tree(docs, ["n_chars", "lang"], shards=shards))
     return assigned.select(
         "doc_id",
         "size",
-        F.crc32(_text()).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
