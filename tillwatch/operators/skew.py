@@ -67,8 +67,10 @@ class HotKeys:
         return cls({value: ceil(n / SAMPLES_PER_PORTION) for value, n in seen.items() if n > SAMPLES_PER_PORTION})
 
     @classmethod
-    def counted(cls, counts: DataFrame, key: str, size: str, row_count: int) -> HotKeys:
-        """Read them from a table that already holds the `size` of each key among `row_count` rows."""
+    def counted(cls, counts: DataFrame, key: str, size: str, row_count: int | None = None) -> HotKeys:
+        """Read them from a table that already holds the `size` of each key. Pass the sizes' sum if it is known."""
+        if row_count is None:
+            row_count = counts.agg(F.sum(size)).first()[0] or 0
         portion = max(row_count / portion_count(counts), SAMPLES_PER_PORTION)
         return cls(dict(counts.where(F.col(size) > portion).select(key, F.ceil(F.col(size) / portion)).collect()))
 

@@ -85,7 +85,7 @@ def _near_bursts(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
     busy = pairs.groupBy("customer_id", "first").count().where(F.col("count") >= limits.burst_checkouts)
     both = F.array(*(F.xxhash64("customer_id", (F.col("first") + step).cast("bigint")) for step in (0, 1)))
     wanted = materialize(busy.withColumn("span", F.explode(both)).groupBy("span").agg(F.max("count").alias("n")))
-    hot = HotKeys.counted(wanted, "span", "n", wanted.agg(F.sum("n")).first()[0] or 0)
+    hot = HotKeys.counted(wanted, "span", "n")
     keyed = checkouts.withColumn("span", F.xxhash64("customer_id", span.cast("bigint"))).distinct()
     return lookup(keyed, wanted, "span", spread_by="checkout_id", how="inner", hot=hot).drop("span", "n")
 

@@ -66,8 +66,8 @@ class UpsertTable:
     """A table with one row per key, to which a batch writes only the rows it changes.
 
     Reading merges the last snapshot with the changes since. A new snapshot after every `snapshot_every` sets
-    of changes keeps that merge short. Snapshots are sorted by a hash bucket of the key, so that Parquet skips
-    the rest when a batch asks for a few keys.
+    of changes keeps that merge short. Files are sorted by a hash bucket of the key, so that Parquet skips
+    the other pages when a batch asks for a few keys.
     """
 
     def __init__(self, folder: Folder, key: str, snapshot_every: int = 16) -> None:
@@ -84,7 +84,7 @@ class UpsertTable:
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace the rows of these keys."""
-        self._changes.publish(batch_id, self._stamped(rows, batch_id))
+        self._changes.publish(batch_id, self._stamped(rows, batch_id).sortWithinPartitions(_BUCKET))
         if len(self._parts(batch_id + 1)[1]) >= self._snapshot_every:
             self._snapshot(batch_id + 1, self.read(before=batch_id + 1))
 
@@ -97,8 +97,7 @@ class UpsertTable:
             return None
         versions = stack(parts)
         if keys is not None:
-            if snapshots:
-                versions = versions.where(f"{_BUCKET} IN ({', '.join(['-1', *_touched(keys, self._bucket())])})")
+            versions = versions.where(f"{_BUCKET} IN ({', '.join(['-1', *_touched(keys, self._bucket())])})")
             versions = versions.join(keys.select(self._key).distinct(), self._key, "left_semi")
         has_rivals = len(snapshots) + len(changes) > 1
         return (latest_per_key(versions, self._key, by=_BATCH) if has_rivals else versions).drop(_BATCH, _BUCKET)
