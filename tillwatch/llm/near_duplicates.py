@@ -3,8 +3,8 @@
 Documents with equal sets of shingles collapse into one node. Nodes that agree on a band share a bucket, and
 the sketches of a pair must pass a likelihood test before their full sets decide. Buckets are never paired
 out. First, each node meets only the most central node of its buckets, which connects the bulk of a group
-in linear time. Then the strays, which lie outside the largest component of a bucket, meet all its nodes.
-Both passes work in tiles of bounded size, however large a bucket is.
+in linear time. Then the strays, which lie outside the largest component of a bucket, meet all its nodes,
+unless they have too many shingles of their own to link with any. Both passes work in tiles of bounded size, however large a bucket is.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.money import exact
 from tillwatch.llm import shingles
 from tillwatch.llm.arrays import runs
 from tillwatch.llm.frames import DOCUMENT, doc_id_of, identified, restored, shuffle_partitions, with_fields
@@ -31,6 +32,8 @@ from tillwatch.sources.folders import Scratch, materialize
 # A tile holds two blocks, and a block about this many nodes and shingles at most.
 BLOCK_NODES = 256
 BLOCK_SHINGLES = 1 << 20
+# In buckets of more nodes than this, counting their shingles costs less than comparing hopeless pairs.
+_CROWD = 32
 
 
 def mark_near_duplicates(
@@ -104,8 +107,9 @@ class _Search:
         """Band the registers, and choose the `pivot` of each bucket: the node with most company over all bands."""
         width = 2 * similarity.rows
         keys = (F.xxhash64(F.lit(b), F.substring("registers", b * width + 1, width)) for b in range(similarity.bands))
-        banded = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-        shared = scratch.table(banded.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1"))
+        banded = nodes.select("node", "size", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+        buckets = banded.groupBy("bucket").agg(F.count("*").alias("company"), F.min("size").alias("smallest"))
+        shared = scratch.table(buckets.where("company > 1"))
         crowded = HotKeys.counted(shared, "bucket", "company", shared.agg(F.sum("company")).first()[0] or 0)
         entries = scratch.table(lookup(banded, shared, "bucket", spread_by="node", how="inner", hot=crowded))
 
@@ -113,7 +117,6 @@ class _Search:
         pivots = entries.join(ranks, "node").groupBy("bucket").agg(F.max("rank").alias("pivot"))
         met = lookup(entries, pivots, "bucket", spread_by="node", hot=crowded)
         stars = scratch.table(met.groupBy("node").agg(F.collect_set("pivot").alias("pivots")).join(nodes, "node"))
-        sketches = scratch.table(_in_blocks(stars, block_nodes))
 
         @F.arrow_udf("binary")
         def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -121,6 +124,7 @@ class _Search:
 
         texts = rows.join(stars.select("node", "first.*"), DOCUMENT).dropDuplicates(DOCUMENT)
         sets = scratch.table(texts.select("node", packed("text").alias("shingles")))
+        sketches = scratch.table(_with_common(_in_blocks(stars, block_nodes), sets, entries))
         return cls(entries, crowded, stars["node", "pivots"], sketches, sets, similarity, block_nodes, scratch)
 
     def components(self) -> DataFrame:
@@ -138,13 +142,19 @@ class _Search:
 
     def _stray_tiles(self, labels: DataFrame) -> DataFrame:
         """In each bucket that spans several components, each block of strays asks each block of all its nodes."""
-        labelled = self.entries.join(labels, "node")
+        # A node that couldn't link even with the smallest set of a crowded bucket is left out of it.
+        union = F.col("size") + F.greatest("smallest", "common") - F.col("common")
+        has_hope = (F.col("company") <= _CROWD) | (F.col("common") >= union * exact(self.similarity.threshold))
+        described = labels.join(self.sketches["node", "common"], "node")
+        labelled = self.scratch.table(self.entries.join(described, "node").where(has_hope))
         shares = labelled.groupBy("bucket", "label").count()
         mains = shares.groupBy("bucket").agg(
-            F.max(F.struct("count", "label"))["label"].alias("main"), (F.sum("count") - F.max("count")).alias("strays")
+            F.max(F.struct("count", "label"))["label"].alias("main"),
+            F.sum("count").alias("nodes"),
+            (F.sum("count") - F.max("count")).alias("strays"),
         )
         mixed = lookup(labelled, mains.where("strays > 0"), "bucket", spread_by="node", how="inner", hot=self.crowded)
-        rows, columns = (F.ceil(F.col(count) / self.block_nodes) for count in ("strays", "company"))
+        rows, columns = (F.ceil(F.col(count) / self.block_nodes) for count in ("strays", "nodes"))
         row, column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
 
         def seats(count: Column, tile: Callable[[Column], Column], asks: bool) -> Column:
@@ -189,3 +199,18 @@ def _in_blocks(stars: DataFrame, block_nodes: int) -> DataFrame:
     counted = lookup(homed, homed.groupBy("home").agg(needed.alias("blocks")), "home", spread_by="node")
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
     return counted.select("node", "size", "registers", block.alias("block"))
+
+
+def _with_common(sketches: DataFrame, sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """For the nodes of crowded buckets, add how many of their shingles are `common` to any other of them.
+
+    That bounds the intersection of two such nodes exactly, and so settles pages that share only a template and
+    variants that have drifted too far, however many they are.
+    """
+    crowded = entries.where(F.col("company") > _CROWD).select("node").distinct()
+    offsets = F.sequence(F.lit(1), F.length("shingles"), F.lit(8))
+    each = F.explode(F.transform(offsets, lambda offset: F.xxhash64(F.substring("shingles", offset, 8))))
+    holders = sets.join(crowded, "node").select("node", each.alias("shingle")).groupBy("shingle")
+    lone = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    own = crowded.join(lone.groupBy("node").count(), "node", "left").fillna(0)
+    return sketches.join(own, "node", "left").withColumn("common", F.col("size") - F.col("count")).drop("count")

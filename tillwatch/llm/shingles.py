@@ -78,6 +78,10 @@ def screen(tile: list[dict], similarity: Similarity) -> Iterator[dict]:
     registers = np.frombuffer(b"".join(row["registers"] for row in tile), "<u2").reshape(len(tile), -1)
     askers, others = np.flatnonzero(asks)[:, None], np.flatnonzero(~asks)
     is_open = (labels[askers] != labels[others]) & (~strays[others] | (nodes[askers] < nodes[others]))
+    # Where either count of common shingles is unknown, the bound is NaN and rules nothing out.
+    common = np.array([row["common"] for row in tile], float)
+    most = np.minimum(common[askers], common[others])
+    is_open &= ~(most < (sizes[askers] + sizes[others] - most) * (similarity.threshold - 1e-9))
     weights = mix(np.arange(1, similarity.rows + 1, dtype=np.uint64))
     earlier = registers.reshape(len(tile), similarity.bands, -1)[:, : tile[0]["band"]] @ weights
     asker, other = np.nonzero(is_open & ~(earlier[askers] == earlier[others]).any(axis=2))
