@@ -19,7 +19,7 @@ from tillwatch.sources.folders import Scratch, materialize
 # A segment that more lines than this share is too weak a filter on its own.
 _CROWD = 8
 # Each wave compares the lines that are still unmatched with this many times more partners than the last.
-_WAVE_GROWTH = 64
+_WAVE_GROWTH = 4
 _PADDING = " \t\r\v\f"
 
 
