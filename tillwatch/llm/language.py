@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import ceil, log2
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import runs, sums, text_bytes
+from tillwatch.llm.arrays import RUN_BYTES, runs, sums, text_bytes
 from tillwatch.llm.frames import shuffle_partitions, valid_text, with_fields
 from tillwatch.llm.words import SPACE
 from tillwatch.sources.folders import materialize
@@ -50,13 +51,12 @@ class LanguageModel:
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Each bit's classifier on each text: near +1 or -1 for a typical one, near 0 for a mixed or tiny one."""
-        margins = np.zeros((len(texts), len(self.weights)))
-        for run in runs(texts):
-            buckets, bounds = _ngram_buckets(texts[run])
+        evidence, sizes = np.zeros((len(texts), len(self.weights))), np.zeros((len(texts), 1))
+        for run, buckets, bounds in _ngrams(texts):
+            sizes[run, 0] += np.diff(bounds)
             for bit, weights in enumerate(self.weights):
-                evidence = sums(sum(weights.take(order) for order in buckets), bounds)
-                margins[run, bit] = evidence / (len(ORDERS) * (np.diff(bounds) + _HALF_TRUST_BYTES))
-        return margins
+                evidence[run, bit] += sums(sum(weights.take(order) for order in buckets), bounds)
+        return evidence / (len(ORDERS) * (sizes + _HALF_TRUST_BYTES))
 
     def posteriors(self, margins: np.ndarray) -> np.ndarray:
         """For each text, shares that add up to 1 and fall with the loss-weighted distance to each codeword."""
@@ -132,12 +132,19 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _ngram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+def _ngrams(texts: pa.Array) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray]]:
+    """`_ngram_buckets` for each run of lower-cased texts. A very long text comes in several pieces."""
+    for run in runs(texts):
+        raw, bounds = text_bytes(pc.utf8_lower(texts[run]))
+        for start, end in pairwise([0, *range(bounds[-2] + 2 * RUN_BYTES, len(raw), RUN_BYTES), len(raw)]):
+            yield run, *_ngram_buckets(raw[start:end], bounds.clip(start, end) - start)
+
+
+def _ngram_buckets(raw: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the bucket of the n-gram that ends at each byte; and the bounds of the texts.
 
-    Texts are lower-cased, and every run of other ASCII characters than letters counts as one space.
+    Every run of other ASCII characters than letters counts as one space.
     """
-    raw, bounds = text_bytes(pc.utf8_lower(texts))
     data = np.frombuffer(np.insert(raw, bounds, SPACE).tobytes().translate(_LETTERS_ONLY), np.uint8)
     letter = data != SPACE
     kept = np.flatnonzero(letter[1:] | letter[:-1])
@@ -157,8 +164,7 @@ def _ngram_counts(sample: DataFrame, language_count: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(language_count * _BUCKETS, np.int64)
         for batch in batches:
-            for run in runs(batch["text"]):
-                buckets, bounds = _ngram_buckets(batch["text"][run])
+            for run, buckets, bounds in _ngrams(batch["text"]):
                 rows = np.repeat(batch["label"][run].to_numpy() * _BUCKETS, np.diff(bounds))
                 for order in buckets:
                     np.add.at(counts, rows + order, 1)
