@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
-from tillwatch.llm import jobs, near_duplicates, set_sketch
+from tillwatch.llm import jobs, set_sketch
 from tillwatch.llm.arrays import bounds_of
+from tillwatch.llm.link_search import LinkSearch
 from tillwatch.llm.near_duplicates import Similarity, drop_near_duplicates, mark_near_duplicates
 
 
@@ -52,14 +53,14 @@ def test_pages_that_share_only_a_template_are_not_paired_out(spark, monkeypatch)
     template = prose(rng, 160)
     texts = [" ".join(template + prose(rng, 30)) for _ in range(1000)]
     texts += [text + " again" for text in texts[:5]]
-    stray_tiles = near_duplicates._Search._stray_tiles
+    stray_tiles = LinkSearch._stray_tiles
 
     def counted(search, labels):
         tiles = stray_tiles(search, labels)
         seats.extend(count for _, count in tiles.groupBy("tile").count().collect())
         return tiles
 
-    monkeypatch.setattr(near_duplicates._Search, "_stray_tiles", counted)
+    monkeypatch.setattr(LinkSearch, "_stray_tiles", counted)
     rows = by_id(mark_near_duplicates(documents(spark, texts)))
     assert [row["component_id"] for row in rows] == [*range(1000), *range(5)]
     # Each band has a bucket of some 400 pages, of which only the ten that have a twin may ask and answer.

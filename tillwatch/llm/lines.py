@@ -95,7 +95,8 @@ def _near_copies(rows: DataFrame, firsts: DataFrame, max_edits: int, scratch: Sc
     probes = keyed.select("place", "key", (F.col("rank") <= max_edits).alias("is_segment"))
     counts = probes.groupBy("key").agg(F.count("*").alias("lines"), F.max("is_segment").alias("is_indexed"))
     shared = scratch.table(counts.where("lines > 1 AND is_indexed").drop("is_indexed"))
-    hits = scratch.table(lookup(probes, shared, "key", spread_by="place", how="inner", hot=_hot(shared)))
+    hot = HotKeys.counted(shared, "key", "lines")
+    hits = scratch.table(lookup(probes, shared, "key", spread_by="place", how="inner", hot=hot))
     texts = scratch.table(_texts(rows, hits, max_edits))
 
     # Crowded keys are narrowed by each of the line's residues; others pass through as they are.
@@ -106,10 +107,6 @@ def _near_copies(rows: DataFrame, firsts: DataFrame, max_edits: int, scratch: Sc
     return _matched_in_waves(entries, texts.select("place", "line"), max_edits, scratch)
 
 
-def _hot(counts: DataFrame) -> HotKeys:
-    return HotKeys.counted(counts, "key", "lines", counts.agg(F.sum("lines")).first()[0] or 0)
-
-
 def _texts(rows: DataFrame, hits: DataFrame, max_edits: int) -> DataFrame:
     """The `line` and `size` at each place that shares a key, and its `letters` if that key is crowded."""
     wanted = hits.groupBy("place").agg((F.max("lines") > _CROWD).alias("is_crowded")).select("place.*", "is_crowded")
@@ -164,7 +161,7 @@ def _matched_in_waves(entries: DataFrame, texts: DataFrame, max_edits: int, scra
     segments = entries.where("is_segment")
     keys = scratch.table(segments.groupBy("key").agg(F.count("*").alias("lines"), F.min("place").alias("earliest")))
     turn = F.when(F.col("place") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("place"), F.col("lines")))
-    index = lookup(segments, keys, "key", spread_by="place", how="inner", hot=_hot(keys))
+    index = lookup(segments, keys, "key", spread_by="place", how="inner", hot=HotKeys.counted(keys, "key", "lines"))
     index = index.select("key", turn, "place", "size", "parity")
     index = scratch.table(index.toDF("key", "turn", "other", "other_size", "other_parity"))
     turns = keys.agg(F.max("lines")).first()[0] or 0
