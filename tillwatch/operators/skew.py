@@ -85,8 +85,19 @@ class HotKeys:
         return F.coalesce(*(F.when(key.isin(values), ways) for ways, values in keys_by_ways.items()), F.lit(1))
 
 
+def parting_copies(name: str) -> Column:
+    """A `spread_by` for rows that are read from files and may be repeated: each task's copies go their own way."""
+    return F.hash(name, F.spark_partition_id())
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    spread_by: Column | str,
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key, salting the keys that are hot in `rows`.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.labels import first_match
 from tillwatch.ingest import merge, privacy
 from tillwatch.models import staging
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import lookup, parting_copies
 from tillwatch.operators.totals import content_digest, stack
 from tillwatch.plans.shop import Shop
 from tillwatch.plans.stages import customer_overview, replace_marts
@@ -77,12 +77,12 @@ def _rescore(store: TableStore, shop: Shop, touched: DataFrame) -> None:
     """Replace the metrics and scores of the touched customers; those who no longer qualify drop out."""
 
     def of_touched(rows: DataFrame, row_id: str) -> DataFrame:
-        return lookup(rows, touched, "customer_id", spread_by=row_id, how="left_semi")
+        return lookup(rows, touched, "customer_id", spread_by=parting_copies(row_id), how="left_semi")
 
     with Scratch(shop.spark) as scratch:
         profiles = staging.customer_profiles(store.read("raw_customers").join(touched, "customer_id", "left_semi"))
         metrics = staging.customer_metrics(profiles, staging.orders(of_touched(store.read("raw_orders"), "order_id")))
-        checkouts = of_touched(attributable(shop.table("checkouts"), "latitude", "longitude").distinct(), "checkout_id")
+        checkouts = of_touched(attributable(shop.table("checkouts"), "latitude", "longitude"), "checkout_id")
         signals = checkout_signals(scratch.table(checkouts), shop.settings.patterns)
         assessed = scratch.table(assess(with_signals(metrics, signals), shop.settings, shop.run_time))
         fresh = {"stg_customer_metrics": assessed.select(metrics.columns), "fraud_scores": score_table(assessed)}

@@ -13,7 +13,7 @@ from tillwatch.functions.clock import EPOCH, hours, moment, seconds_between
 from tillwatch.functions.geo import great_circle_km
 from tillwatch.functions.labels import recode
 from tillwatch.functions.money import exact
-from tillwatch.operators.skew import HotKeys, lookup
+from tillwatch.operators.skew import HotKeys, lookup, parting_copies
 from tillwatch.operators.slices import SlicedTable, greatest_before, overall_max, overall_min, running_sum
 from tillwatch.risk.events import (
     attributable,
@@ -86,8 +86,8 @@ def _near_bursts(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
     both = F.array(*(F.xxhash64("customer_id", (F.col("first") + step).cast("bigint")) for step in (0, 1)))
     wanted = materialize(busy.withColumn("span", F.explode(both)).groupBy("span").agg(F.max("count").alias("n")))
     hot = HotKeys.counted(wanted, "span", "n")
-    keyed = checkouts.withColumn("span", F.xxhash64("customer_id", span.cast("bigint"))).distinct()
-    return lookup(keyed, wanted, "span", spread_by="checkout_id", how="inner", hot=hot).drop("span", "n")
+    keyed = checkouts.withColumn("span", F.xxhash64("customer_id", span.cast("bigint")))
+    return lookup(keyed, wanted, "span", spread_by=parting_copies("checkout_id"), how="left_semi", hot=hot).drop("span")
 
 
 def impossible_travel(checkouts: DataFrame, limits: PatternLimits = PatternLimits()) -> DataFrame:
@@ -149,8 +149,9 @@ def early_activity(checkouts: DataFrame, limits: PatternLimits = PatternLimits()
     starts = paid.groupBy("customer_id").agg(F.min("event_at").alias("first_checkout_at"), F.count("*").alias("rows"))
     frequent, hot = starts.where(F.col("rows") >= limits.early_checkouts), HotKeys.find(paid, "customer_id")
     return (
-        lookup(paid.distinct(), frequent, "customer_id", spread_by="checkout_id", how="inner", hot=hot)
+        lookup(paid, frequent, "customer_id", spread_by=parting_copies("checkout_id"), how="inner", hot=hot)
         .where(_is_early(limits))
+        .distinct()
         .groupBy("customer_id", "first_checkout_at")
         .agg(F.count("*").alias("early_checkouts"), F.sum("amount").alias("early_spent"))
         .where(_is_heavy_start(F.col("early_checkouts"), F.col("early_spent"), limits))
