@@ -35,8 +35,6 @@ from tillwatch.sources.folders import Scratch
 # A block has about this many nodes and shingles at most.
 BLOCK_NODES = 256
 BLOCK_SHINGLES = 1 << 20
-# In buckets of more nodes than this, counting their shingles costs less than comparing hopeless pairs.
-_CROWD = 32
 
 
 class LinkSearch:
@@ -48,7 +46,7 @@ class LinkSearch:
         self.entries, self.crowded = _bucket_entries(nodes, similarity, scratch)
         self.stars = scratch.table(_pivots(self.entries, self.crowded).join(nodes, "node"))
         self.sets = scratch.table(_full_sets(docs, self.stars, similarity))
-        self.sketches = scratch.table(_with_common(_in_blocks(self.stars, block_nodes), self.sets, self.entries))
+        self.sketches = scratch.table(_with_common(_in_blocks(self.stars, block_nodes), self.sets))
 
     def components(self) -> DataFrame:
         """A `label` for each `node`, the same for two nodes only if links connect them."""
@@ -65,9 +63,9 @@ class LinkSearch:
 
     def _stray_tiles(self, labels: DataFrame) -> DataFrame:
         """In each bucket that spans several components, each block of strays asks each block of all its nodes."""
-        # A node that couldn't link even with the smallest set of a crowded bucket is left out of it.
+        # A node that couldn't link even with the smallest set of a bucket is left out of it.
         union = F.col("size") + F.greatest("smallest", "common") - F.col("common")
-        has_hope = (F.col("company") <= _CROWD) | (F.col("common") >= union * exact(self.similarity.threshold))
+        has_hope = F.col("common") >= union * exact(self.similarity.threshold)
         described = labels.join(self.sketches["node", "common"], "node")
         labelled = self.scratch.table(self.entries.join(described, "node").where(has_hope))
         shares = labelled.groupBy("bucket", "label").count()
@@ -154,18 +152,16 @@ def _in_blocks(stars: DataFrame, block_nodes: int) -> DataFrame:
     return counted.select("node", "size", "registers", block.alias("block"))
 
 
-def _with_common(sketches: DataFrame, sets: DataFrame, entries: DataFrame) -> DataFrame:
-    """For the nodes of crowded buckets, add how many of their shingles are `common` to any other of them.
+def _with_common(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add how many of each node's shingles are `common` to any other of these nodes.
 
-    That bounds the intersection of two such nodes exactly, and so settles pages that share only a template and
+    That bounds the intersection of two nodes exactly, and so settles pages that share only a template and
     variants that have drifted too far, however many they are.
     """
-    crowded = entries.where(F.col("company") > _CROWD).select("node").distinct()
-    each = F.explode(let(F.col("shingles"), _unpacked)).alias("shingle")
-    holders = sets.join(crowded, "node").select("node", each).groupBy("shingle")
-    lone = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    own = crowded.join(lone.groupBy("node").count(), "node", "left").fillna(0)
-    return sketches.join(own, "node", "left").withColumn("common", F.col("size") - F.col("count")).drop("count")
+    holders = sets.select("node", F.explode(let(F.col("shingles"), _unpacked)).alias("shingle")).groupBy("shingle")
+    lone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    counted = sketches.join(lone.groupBy("node").count(), "node", "left")
+    return counted.withColumn("common", F.col("size") - F.zeroifnull("count")).drop("count")
 
 
 def _unpacked(packed: Column) -> Column:

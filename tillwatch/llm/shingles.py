@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -72,16 +73,14 @@ def screen(tile: list[dict], similarity: Similarity) -> Iterator[dict]:
     Nodes with one label are connected already, and a pair that agrees on an earlier band is left to that band.
     Two strays meet from both sides, so one side yields. Pairs come grouped by the blocks of their ends.
     """
-    nodes, labels, sizes, blocks, asks, strays = (
-        np.array([row[name] for row in tile]) for name in ("node", "label", "size", "block", "asks", "is_stray")
+    nodes, labels, sizes, common, blocks, asks, strays = map(
+        np.array, zip(*map(itemgetter("node", "label", "size", "common", "block", "asks", "is_stray"), tile))
     )
     registers = np.frombuffer(b"".join(row["registers"] for row in tile), "<u2").reshape(len(tile), -1)
     askers, others = np.flatnonzero(asks)[:, None], np.flatnonzero(~asks)
     is_open = (labels[askers] != labels[others]) & (~strays[others] | (nodes[askers] < nodes[others]))
-    # Where either count of common shingles is unknown, the bound is NaN and rules nothing out.
-    common = np.array([row["common"] for row in tile], float)
     most = np.minimum(common[askers], common[others])
-    is_open &= ~(most < (sizes[askers] + sizes[others] - most) * (similarity.threshold - 1e-9))
+    is_open &= most >= (sizes[askers] + sizes[others] - most) * (similarity.threshold - 1e-9)
     weights = mix(np.arange(1, similarity.rows + 1, dtype=np.uint64))
     earlier = registers.reshape(len(tile), similarity.bands, -1)[:, : tile[0]["band"]] @ weights
     asker, other = np.nonzero(is_open & ~(earlier[askers] == earlier[others]).any(axis=2))
