@@ -128,28 +128,33 @@ def _letters(line: Column, max_edits: int) -> Column:
     """Two exact filters that, unlike segments, tell apart variants of one line that each have another word changed.
 
     `residues` are hashes of the line reduced to each of 2k + 1 classes of characters. An edit touches two classes
-    at most, so lines within k edits agree on one. `parity` has a bit for each character whose count is odd.
+    at most, so lines within k edits agree on one. `parity` says in two sets of 64 bits which characters, and which
+    pairs of neighbours, occur an odd number of times.
     """
     classes = 2 * max_edits + 1
 
     def residue(codes: Column, remainder: int) -> Column:
         return F.xxhash64(F.lit(remainder), F.filter(codes, lambda code: code % classes == remainder))
 
-    def flipped(bits: Column, code: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code % 64))
+    def odd_bits(codes: Column) -> Column:
+        one = F.lit(1).cast("long")
+        return F.aggregate(codes, 0 * one, lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, code)))
 
     def filters(codes: Column) -> Column:
         residues = F.array(*(residue(codes, remainder) for remainder in range(classes)))
-        return F.struct(residues.alias("residues"), F.aggregate(codes, F.lit(0).cast("long"), flipped).alias("parity"))
+        neighbours = F.transform(codes, lambda code, index: F.hash(code, F.get(codes, index + 1)))
+        return F.struct(residues.alias("residues"), F.array(odd_bits(codes), odd_bits(neighbours)).alias("parity"))
 
     return let(F.transform(F.split(line, ""), lambda character: F.ascii(character)), filters)
 
 
 def _could_match(max_edits: int) -> Column:
-    """A substitution flips two bits of the parity at most; any other edit flips one and changes the length."""
+    """A substitution changes two characters and four pairs; any other edit one fewer of each, and the length."""
     gap = F.abs(F.col("size") - F.col("other_size"))
-    flips = F.zeroifnull(F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))))
-    return (F.col("other") < F.col("place")) & (gap <= max_edits) & (gap + flips <= 2 * max_edits)
+    flipped = (F.col("parity")[kind].bitwiseXOR(F.col("other_parity")[kind]) for kind in (0, 1))
+    characters, pairs = (gap + F.zeroifnull(F.bit_count(bits)) for bits in flipped)
+    is_close = (gap <= max_edits) & (characters <= 2 * max_edits) & (pairs <= 4 * max_edits)
+    return (F.col("other") < F.col("place")) & is_close
 
 
 def _matched_in_waves(entries: DataFrame, texts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
