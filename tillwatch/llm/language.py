@@ -68,7 +68,7 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, texts_per_language: int = 5_000) -> LanguageModel:
-    """Learn from `text` and `lang`, skipping rows without a label or a letter.
+    """Learn from `text` and `lang`, skipping rows without a label or a letter. Over MAX_LANGUAGES are refused.
 
     The classifiers are fitted on about `texts_per_language` distinct whole texts of each language at most,
     chosen by a hash of the text. Executors count the n-grams; only the fixed-size tables are collected.
