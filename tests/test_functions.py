@@ -118,10 +118,12 @@ def test_rounded_ratio_rounds_the_exact_quotient_once(spark):
 
 def test_instants_ignore_the_session_time_zone(spark):
     skipped_locally = datetime(2025, 3, 9, 2, 30, 0, 1)
-    instant = clock.to_instant(clock.moment(skipped_locally))
+    instant = F.timestamp_micros(clock.epoch_micros(clock.moment(skipped_locally)))
     zoned = clock.moment(datetime(2025, 1, 1, tzinfo=timezone(timedelta(hours=2))))
     assert tuple(spark.range(1).select(F.unix_micros(instant), clock.from_instant(instant), zoned).first()) == (
         (skipped_locally - clock.EPOCH) // timedelta(microseconds=1),
         skipped_locally,
         datetime(2024, 12, 31, 22),
     )
+    hour = clock.start_of_hour(clock.moment(skipped_locally))
+    assert spark.range(1).select(hour).first()[0] == datetime(2025, 3, 9, 2)

@@ -60,6 +60,8 @@ def test_declared_tests_neither_explode_rows_nor_cast_keys_nor_join(shop, plan):
 def test_a_job_passes_over_its_largest_table_only_so_often(spark, tmp_path, job, table, passes):
     ids = dict.fromkeys(("checkout_id", "order_id", "cart_id", "customer_id"))
     rows = [dict.fromkeys(ids, number) | {"event_at": datetime(2025, 3, 1)} for number in range(1009)]
+    # One burst, without which Spark would skip the pass that fetches bursts.
+    rows[:5] = [row | {"customer_id": 1} for row in rows[:5]]
     data_dir = write_tables(tmp_path, raw_customers=[{"customer_id": 1, "email": "@"}], **{table: rows})
 
     def run() -> None:
