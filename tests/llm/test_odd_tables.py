@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, documents, prose
 from tillwatch.llm import bpe, jobs, language, sharding
 from tillwatch.llm.decontamination import mark_contaminated
+from tillwatch.llm.frames import DOCUMENT, identified
 from tillwatch.llm.html_text import extract_text
 from tillwatch.llm.lines import remove_repeated_lines
 from tillwatch.llm.near_duplicates import mark_near_duplicates
@@ -43,3 +44,8 @@ def test_columns_pass_through_and_an_empty_table_has_the_same_schema(spark, outp
     assert all(row[name] == name for row in rows for name in CLASHING) and all(row[output] != "stale" for row in rows)
     nothing = OPERATORS[output](docs.where("doc_id = 99"))
     assert nothing.dtypes == result.dtypes and nothing.collect() == []
+
+
+def test_many_documents_without_an_id_are_all_told_apart(spark):
+    docs = spark.range(400_000).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text")
+    assert identified(docs).select(DOCUMENT).distinct().count() == 400_000

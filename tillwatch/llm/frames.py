@@ -46,8 +46,8 @@ def shielded(docs: DataFrame) -> DataFrame:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """`shielded`, with `id` and `variant` in place of `doc_id`."""
-    identity = F.coalesce("doc_id", F.lit(_LAST_ID)), F.hash(F.xxhash64("text"), F.isnull("doc_id"))
+    """`shielded`, with `doc_id` replaced by an `id` that is never null and a `variant` that tells its texts apart."""
+    identity = F.coalesce("doc_id", F.lit(_LAST_ID)), F.xxhash64("text", F.isnull("doc_id"))
     return shielded(docs).select(*identity, "text", "row").toDF(*DOCUMENT, "text", "row")
 
 

@@ -40,7 +40,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
         survivors = firsts.join(near, "place", "left_anti").select("place.*")
         kept = materialize(survivors.groupBy(*DOCUMENT).agg(F.collect_list("number").alias("kept")))
     cut = with_fields(rows.join(kept, DOCUMENT, "left"), let(_lines(), _rewritten))
-    return restored(cut, docs, **{name: F.col(name) for name in ("text", "n_lines", "n_lines_removed")})
+    return restored(cut, docs, n_lines=F.col("n_lines"), n_lines_removed=F.col("n_lines_removed"))
 
 
 def _lines() -> Column:

@@ -34,7 +34,7 @@ _FLUSH_BYTES = 4 << 20
 # On a large corpus a block holds only a few leaves, which compress well only with a shared dictionary.
 _DICTIONARY_BYTES, _DICTIONARY_SNIPPETS, _SNIPPET_CHARS = 1 << 16, 4_000, 400
 _HEADER = np.dtype([("place", PLACE), ("text_bytes", "<u4")])
-_SPANS = "id bigint, variant int, start int, end int"
+_SPANS = "id bigint, variant bigint, start int, end int"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, group_bytes: int = 8 << 20) -> DataFrame:
@@ -64,6 +64,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_bytes: int = 8 << 20
 
 @dataclass(frozen=True)
 class _Plan:
+    """What every task needs to route and pack leaves; `crowded` holds the sorted hashes of the prefixes to lengthen."""
+
     window: int
     groups: int
     group_bytes: int

@@ -18,7 +18,7 @@ from tillwatch.llm.arrays import GOLDEN, mix, ranges, run_bounds
 from tillwatch.llm.words import Words, phrase_hashes
 
 # A leaf covers `length` words of its document from word `start` on; its suffix begins `anchor` words into them.
-PLACE = np.dtype([("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("anchor", "<u2"), ("length", "<u2")])
+PLACE = np.dtype([("id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("anchor", "<u2"), ("length", "<u2")])
 
 
 def phrase_words(window: int) -> int:
