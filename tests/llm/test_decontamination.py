@@ -17,16 +17,15 @@ def benchmark(spark, texts, ids=None):
 
 
 def quoted(text: str | None, items: list[str | None]) -> tuple[int, list[int]]:
-    words, positions, found = re.findall(r"\w+", (text or "").lower()), set(), set()
+    words, sources = re.findall(r"\w+", (text or "").lower()), {}
     for number, item in enumerate(re.findall(r"\w+", (item or "").lower()) for item in items):
         width, needed = (13, 11) if len(item) >= 13 else (len(item), max(len(item), 8))
         for at in range(len(words) - width + 1):
             for start in range(len(item) - width + 1):
                 equal = {at + k for k in range(width) if words[at + k] == item[start + k]}
                 if len(equal) >= needed:
-                    positions |= equal
-                    found.add(number)
-    return len(positions), sorted(found)
+                    sources = dict.fromkeys(equal, number) | sources
+    return len(sources), sorted(set(sources.values()))
 
 
 @pytest.mark.parametrize("filter_words", [1 << 22, 1])
@@ -47,6 +46,38 @@ def test_overlaps_equal_brute_force_however_full_the_filter_is(spark, monkeypatc
     assert 50 < sum(row["contaminated"] for row in rows) < 170
 
 
+@pytest.mark.parametrize(("max_passages", "filter_words"), [(64, 1 << 22), (2, 1 << 22), (0, 1 << 22), (2, 1)])
+def test_items_with_a_template_give_the_same_overlaps_whichever_seeds_are_crowded(
+    spark, monkeypatch, max_passages, filter_words
+):
+    monkeypatch.setattr(decontamination, "MAX_PASSAGES", max_passages)
+    monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", filter_words)
+    rng = random.Random(3)
+    templates = [prose(rng, size) for size in (6, 10, 16)]
+    items = [prose(rng, rng.choice([0, 2])) + each + prose(rng, own) for each in templates for own in (0, 2, 2, 3, 9)]
+    texts = list(ODD_TEXTS)
+    for _ in range(150):
+        rate = rng.choice([0, 0.1, 0.2])
+        quote = [word if rng.random() > rate else "zz" for word in rng.choice(items + templates)]
+        texts.append(" ".join(prose(rng, rng.choice([0, 1, 29])) + quote + prose(rng, rng.randrange(3))))
+    sources = [*map(" ".join, items)]
+    rows = by_id(mark_contaminated(documents(spark, texts), benchmark(spark, sources)))
+    assert [(row["n_quoted_words"], row["item_ids"]) for row in rows] == [quoted(text, sources) for text in texts]
+    assert 40 < sum(row["contaminated"] for row in rows) < 130
+
+
+def test_documents_that_hold_a_template_are_not_paired_with_all_its_items(spark, monkeypatch):
+    rng, verified, compared = random.Random(4), decontamination._verified, []
+    monkeypatch.setattr(
+        decontamination, "_verified", lambda hits, overlap: compared.append(hits.count()) or verified(hits, overlap)
+    )
+    template = prose(rng, 9)
+    items, texts = ([" ".join(template + prose(rng, 12)) for _ in range(500)] for _ in range(2))
+    marked = mark_contaminated(documents(spark, [*texts, items[7]]), benchmark(spark, items))
+    assert marked.where("contaminated").select("doc_id", "n_quoted_words", "item_ids").collect() == [(500, 21, [7])]
+    assert compared[0] < 10 * len(texts)
+
+
 def test_items_without_an_id_count_and_an_empty_benchmark_finds_nothing(spark):
     text = " ".join(prose(random.Random(2), 20))
     docs = documents(spark, [text, text], ids=[1, 1])

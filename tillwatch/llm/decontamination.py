@@ -3,6 +3,10 @@
 A spaced seed (Ma, Tromp and Li, 2002) hashes only the words under the 1s of a mask, so it still hits where
 the words under its 0s differ. The seeds of the benchmark are joined with those of the corpus, and the words
 around each hit decide. A Bloom filter of bounded size keeps nearly all seeds of the corpus out of the join.
+
+A seed in a template that many items share would pair each document that holds it with each of those items.
+Around such a crowded seed, both sides use full masks instead, which cover all words that an overlap needs.
+So a hit meets a bounded number of passages, and the result is the same.
 """
 
 from __future__ import annotations
@@ -18,14 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import lists, runs
+from tillwatch.llm.arrays import lists, mix, runs
 from tillwatch.llm.frames import DOCUMENT, identified, restored, valid_text
 from tillwatch.llm.words import SPACE, Words, phrase_hashes
+from tillwatch.operators.skew import HotKeys, lookup
 from tillwatch.sources.folders import Scratch, materialize
 
 # The filter has at most this many 64-bit words (32 MB). A huge benchmark only lets more seeds into the join.
 MAX_FILTER_WORDS = 1 << 22
+# A seed is crowded if more different passages of the benchmark than this hold it.
+MAX_PASSAGES = 64
 _FILTER_SHIFTS = (40, 46, 52, 58)
+# In a context, the hashes of words are odd. These stand for no word, and for a word that is not compared.
+_ABSENT, _IGNORED = 0, 2
 _ALPHANUMERIC = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else SPACE for byte in range(256))
 _OTHER_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 
@@ -66,22 +75,34 @@ class Overlap:
         """How many words before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def full_masks(self) -> list[str]:
+        """A mask for each way to place the substitutions in a window, and one for each length of a short item."""
+        places = range(self.window)
+        changes = combinations(places, self.substitutions)
+        gapped = ["".join("0" if place in changed else "1" for place in places) for changed in changes]
+        return gapped + ["1" * length for length in range(self.min_words, self.window)]
+
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Add `contaminated`, `n_quoted_words` and `item_ids`, the sorted ids of the quoted items.
 
-    `benchmark` has a whole-number `item_id` and a `text`. Case, punctuation and spacing are ignored. Of items
-    that share a passage and the words around it, the least id is named; an item with a null id counts, unnamed.
+    `benchmark` has a whole-number `item_id` and a `text`. Case, punctuation and spacing are ignored. A word that
+    is quoted from several items names the least id among them; an item with a null id counts, unnamed.
     Null and empty texts on either side overlap nothing, and an empty benchmark leaves all documents clean.
     """
     rows = identified(docs)
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        usable = _seeds(items, overlap).where(F.col("words") >= overlap.min_words)
-        distinct = usable.groupBy("seed", F.col("context").alias("item_context"), F.col("words").alias("item_words"))
-        item_seeds, seed_count = scratch.counted(distinct.agg(F.min("item_id").alias("item_id")))
-        hits = _seeds(rows.drop("row"), overlap, _bloom_filter(item_seeds, seed_count)).join(item_seeds, "seed")
-        found = materialize(_per_document(_verified(hits, overlap)))
+        shared = _passages(items, overlap, crowded=np.zeros(1, np.int64)).groupBy("seed").count()
+        crowded = _bloom_filter(*scratch.counted(shared.where(F.col("count") > MAX_PASSAGES)))
+        listed = F.collect_list(F.struct("item_id", "item_context", "item_words")).alias("passages")
+        index, seed_count = scratch.counted(_passages(items, overlap, crowded).groupBy("seed").agg(listed))
+        hits, hit_count = scratch.counted(_seeds(rows.drop("row"), overlap, crowded, _bloom_filter(index, seed_count)))
+        hot = HotKeys.find(hits, "seed", hit_count)
+        met = lookup(hits, index, "seed", spread_by=F.struct(*DOCUMENT, "position"), how="inner", hot=hot)
+        verified = _verified(met.select(*DOCUMENT, "position", "context", F.inline("passages")), overlap)
+        found = materialize(_per_document(verified))
     return restored(
         rows.join(found, DOCUMENT, "left"),
         docs,
@@ -91,10 +112,18 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     )
 
 
-def _seeds(rows: DataFrame, overlap: Overlap, bloom: np.ndarray | None = None) -> DataFrame:
-    """Replace `text` by each `seed` that passes the filter, with its word `position` and `context`.
+def _passages(items: DataFrame, overlap: Overlap, crowded: np.ndarray) -> DataFrame:
+    """Each `seed` of the benchmark with each different `item_context` around it, and the least `item_id` of those."""
+    usable = _seeds(items, overlap, crowded).where(F.col("words") >= overlap.min_words)
+    distinct = usable.groupBy("seed", F.col("context").alias("item_context"), F.col("words").alias("item_words"))
+    return distinct.agg(F.min("item_id").alias("item_id"))
 
-    The context holds a hash of each word in reach, or 0 beyond the text. `words` counts the text's, up to a window.
+
+def _seeds(rows: DataFrame, overlap: Overlap, crowded: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """Replace `text` by each `seed` that passes the filter `wanted`, with its word `position` and `context`.
+
+    The context holds a hash of each word in reach; for a full mask, only of the words under its 1s.
+    `words` counts the text's, up to a window.
     """
     around = np.arange(-overlap.reach, overlap.window)
 
@@ -103,17 +132,18 @@ def _seeds(rows: DataFrame, overlap: Overlap, bloom: np.ndarray | None = None) -
             plain = pc.replace_substring_regex(pc.utf8_lower(part["text"]), _OTHER_PUNCTUATION, " ")
             words = Words.of(plain, _ALPHANUMERIC)
             hashes = words.hashes()
-            for number, mask in enumerate(overlap.masks):
-                seeds = phrase_hashes(hashes, _offsets(mask)).view(np.int64) ^ number
-                at = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom)
+            for mask, is_full, at, seeds in _masked(hashes, overlap, crowded, wanted):
                 text = np.searchsorted(words.bounds, at, "right") - 1
                 fits = at + len(mask) <= words.bounds[text + 1]
                 at, text = at[fits], text[fits]
                 nearby = at[:, None] + around
                 inside = (nearby >= words.bounds[text, None]) & (nearby < words.bounds[text + 1, None])
-                context = np.where(inside, hashes.take(nearby, mode="clip").astype(np.int32) | 1, 0)
+                context = np.where(inside, hashes.take(nearby, mode="clip").astype(np.int32) | 1, _ABSENT)
+                if is_full:
+                    context[:, ~np.isin(around, _offsets(mask))] = _IGNORED
+                    context[:, (around < 0) | (around >= len(mask))] = _ABSENT
                 found = {
-                    "seed": seeds[at],
+                    "seed": seeds[fits],
                     "position": at - words.bounds[text],
                     "words": np.minimum(words.counts[text], overlap.window),
                     "context": lists(context.ravel(), np.arange(len(at) + 1) * len(around)),
@@ -126,6 +156,35 @@ def _seeds(rows: DataFrame, overlap: Overlap, bloom: np.ndarray | None = None) -
     return texts.mapInArrow(hashed, own + "seed bigint, position bigint, words bigint, context array<int>")
 
 
+def _masked(
+    hashes: np.ndarray, overlap: Overlap, crowded: np.ndarray, wanted: np.ndarray | None
+) -> Iterator[tuple[str, bool, np.ndarray, np.ndarray]]:
+    """Each mask, whether it is a full one, the words at which its wanted seeds start, and those seeds.
+
+    A seed that passes `crowded` by chance does so in the benchmark and the corpus alike, so no overlap is lost.
+    """
+
+    def chosen(seeds: np.ndarray) -> np.ndarray:
+        return np.arange(len(seeds)) if wanted is None else _passing(seeds, wanted)
+
+    opens_crowded_window = np.zeros(len(hashes), bool)
+    for number, mask in enumerate(overlap.masks):
+        seeds = phrase_hashes(hashes, _offsets(mask)).view(np.int64) ^ number
+        in_crowd = _passing(seeds, crowded)
+        opens_crowded_window[(in_crowd[:, None] - np.arange(overlap.window - len(mask) + 1)).clip(0)] = True
+        at = np.setdiff1d(chosen(seeds), in_crowd, assume_unique=True)
+        yield mask, False, at, seeds[at]
+
+    starts = np.flatnonzero(opens_crowded_window)
+    if len(starts):
+        places = np.arange(overlap.window)
+        placed = mix(hashes.take(places[:, None] + starts, mode="clip") + places[:, None].astype(np.uint64))
+        for mask in overlap.full_masks:
+            seeds = placed[_offsets(mask)].sum(axis=0).view(np.int64) ^ len(mask)
+            if len(at := chosen(seeds)):
+                yield mask, True, starts[at], seeds[at]
+
+
 def _bloom_filter(seeds: DataFrame, seed_count: int) -> np.ndarray:
     """A blocked Bloom filter: the low bits of a seed choose a word, and its high bits four bits in that word."""
     size, seed = min(1 << (4 * seed_count).bit_length(), MAX_FILTER_WORDS), F.col("seed")
@@ -156,8 +215,8 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
         "position",
         "item_id",
         "item_words",
-        bits(lambda own, item: (own != 0) & (item != 0)).alias("aligned"),
-        bits(lambda own, item: (own != 0) & (own == item)).alias("equal"),
+        bits(lambda own, item: (own != _ABSENT) & (item != _ABSENT)).alias("aligned"),
+        bits(lambda own, item: ~own.isin(_ABSENT, _IGNORED) & (own == item)).alias("equal"),
     )
     aligned, equal = F.col("aligned"), F.col("equal")
     is_short_and_whole = (F.col("item_words") < overlap.window) & (F.bit_count(equal) == F.col("item_words"))
@@ -177,8 +236,11 @@ def _per_document(verified: DataFrame) -> DataFrame:
     tiles = (
         spread.select(*DOCUMENT, "position", "item_id", F.posexplode(halves).alias("half", "bits"))
         .where("bits != 0")
-        .groupBy(*DOCUMENT, F.expr("position DIV 32 + half"))
-        .agg(F.bit_count(F.bit_or("bits")).alias("words"), F.collect_set("item_id").alias("items"))
+        .groupBy(*DOCUMENT, "item_id", F.expr("position DIV 32 + half").alias("tile"))
+        .agg(F.bit_or("bits").alias("bits"))
     )
-    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))))
-    return tiles.groupBy(*DOCUMENT).agg(F.sum("words").alias("n_quoted_words"), items.alias("item_ids"))
+    set_bits = F.filter(F.lit(list(range(32))), lambda bit: F.bit_get("bits", bit) == 1)
+    words = tiles.repartition(*DOCUMENT).withColumn("bit", F.explode(set_bits)).groupBy(*DOCUMENT, "tile", "bit")
+    items = F.sort_array(F.collect_set("item_id"))
+    named = words.agg(F.min("item_id").alias("item_id"))
+    return named.groupBy(*DOCUMENT).agg(F.count("*").alias("n_quoted_words"), items.alias("item_ids"))
