@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, levenshtein, mistyped, prose
 from tillwatch.llm.edit_distance import edit_distance
-from tillwatch.llm.lines import remove_repeated_lines
+from tillwatch.llm.lines import _tiled_join, remove_repeated_lines
 
 
 @pytest.mark.parametrize("limit", [0, 1, 2, 5, 30])
@@ -48,7 +48,9 @@ def test_the_kept_lines_equal_brute_force(spark, max_edits, min_chars):
     assert [(row["n_lines"], row["n_lines_removed"]) for row in rows[:5]] == [(0, 0), (0, 0), (0, 0), (1, 0), (1, 1)]
 
 
-def test_a_match_deep_in_a_crowd_is_found_in_a_later_wave(spark):
+@pytest.mark.parametrize("tile_lines", [2048, 5])
+def test_a_match_deep_in_a_crowd_is_found_in_a_later_wave(spark, monkeypatch, tile_lines):
+    monkeypatch.setattr("tillwatch.llm.lines.TILE_LINES", tile_lines)
     # "a" and "f" fall in one class of characters, so no residue tells these lines apart.
     tails = ["".join(3 * "af"[number >> bit & 1] + "a" for bit in range(8)) + "f" * 9 for number in range(0, 256, 3)]
     lines = [f"the same long opening words, {tail}" for tail in tails]
@@ -58,6 +60,15 @@ def test_a_match_deep_in_a_crowd_is_found_in_a_later_wave(spark):
     assert all(row["text"] == "" for row in rows[len(lines) :])
 
 
+@pytest.mark.parametrize("partners", [8, 150, 600])
+def test_the_pairs_of_one_key_are_spread_over_tiles_and_each_meets_once(spark, monkeypatch, partners):
+    monkeypatch.setattr("tillwatch.llm.lines.TILE_LINES", 50)
+    crowd = spark.range(600).selectExpr("1 AS key", "600L AS lines", "id AS place", "40 AS size", "0 AS parity")
+    pairs = _tiled_join(crowd, crowd.where(F.col("place") < partners), F.lit(partners)).toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["place", "other"])) == 600 * partners
+    assert pairs.value_counts(["row", "column"]).max() < len(pairs) / 8
+
+
 def test_repeated_rows_keep_their_lines_and_no_python_runs(spark, plan):
     result = remove_repeated_lines(documents(spark, ["same\nsame"] * 3, ids=[4, 4, None]))
     assert [row["text"] for row in by_id(result)] == ["same", "same", ""]

@@ -20,6 +20,8 @@ from tillwatch.sources.folders import Scratch, materialize
 _CROWD = 8
 # Each wave compares the lines that are still unmatched with this many times more partners than the last.
 _WAVE_GROWTH = 4
+# The comparisons under a key are spread over one tile for every so many of its lines.
+TILE_LINES = 2048
 _PADDING = " \t\r\v\f"
 
 
@@ -166,16 +168,20 @@ def _matched_in_waves(entries: DataFrame, texts: DataFrame, max_edits: int, scra
     segments = entries.where("is_segment")
     keys = scratch.table(segments.groupBy("key").agg(F.count("*").alias("lines"), F.min("place").alias("earliest")))
     turn = F.when(F.col("place") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("place"), F.col("lines")))
-    index = lookup(segments, keys, "key", spread_by="place", how="inner", hot=HotKeys.counted(keys, "key", "lines"))
-    index = index.select("key", turn, "place", "size", "parity")
-    index = scratch.table(index.toDF("key", "turn", "other", "other_size", "other_parity"))
-    turns = keys.agg(F.max("lines")).first()[0] or 0
+    turns, segment_count = keys.agg(F.zeroifnull(F.max("lines")), F.zeroifnull(F.sum("lines"))).first()
+    hot = HotKeys.counted(keys, "key", "lines", segment_count)
+    index = lookup(entries, keys, "key", spread_by="place", how="inner", hot=hot)
+    roles = {"turn": F.when(F.col("is_segment"), turn), "has_earlier": F.col("place") > F.col("earliest")}
+    index = index.withColumns(roles).where("is_segment OR has_earlier")
+    index = scratch.table(index.drop("is_segment", "earliest"))
 
     matched, met, reach = [entries.select("place").limit(0)], 0, _CROWD
     while met < turns:
-        partners = index.where(F.col("turn").between(met, reach - 1))
-        unmatched = entries.join(stack(matched), "place", "left_anti")
-        pairs = unmatched.join(partners, "key").where(_could_match(max_edits)).select("place", "other").distinct()
+        unfinished = index.where(F.col("lines") > met)
+        unmatched = unfinished.where("has_earlier").join(stack(matched), "place", "left_anti")
+        partners = unfinished.where(F.col("turn").between(met, reach - 1))
+        tiled = _tiled_join(unmatched, partners, F.least("lines", F.lit(reach)) - met)
+        pairs = tiled.where(_could_match(max_edits)).select("place", "other").distinct()
         compared = pairs.join(texts.toDF("other", "other_line"), "other").join(texts, "place")
         is_near = edit_distance(F.col("line"), F.col("other_line"), max_edits) <= max_edits
         matched.append(scratch.table(compared.where(is_near).select("place").distinct()))
@@ -183,6 +189,24 @@ def _matched_in_waves(entries: DataFrame, texts: DataFrame, max_edits: int, scra
     return stack(matched)
 
 
+def _tiled_join(lines: DataFrame, partners: DataFrame, partner_count: Column) -> DataFrame:
+    """Each line beside each `other` among the partners of its key, with a crowded key split into a grid of tiles.
+
+    While the partners are few, the grid is tall and they are copied to its rows. Once they are many it is wide,
+    and the lines are copied, of which few are usually left by then.
+    """
+    columns = F.ceil(partner_count / TILE_LINES)
+    rows = F.ceil(F.col("lines") / TILE_LINES / columns)
+
+    def seated(side: DataFrame, own: Column, across: Column) -> DataFrame:
+        seats = F.pmod(F.hash("place"), own), F.explode(F.sequence(F.lit(0), across - 1))
+        return side.select("key", *seats, "place", "size", "parity")
+
+    asking = seated(lines, rows, columns).toDF("key", "row", "column", "place", "size", "parity")
+    answering = seated(partners, columns, rows).toDF("key", "column", "row", "other", "other_size", "other_parity")
+    return asking.join(answering, ["key", "row", "column"])
+
+
 def _rewritten(lines: Column) -> Column:
     """The text of the blank lines and those whose numbers are in `kept`, with the counts."""
     kept = F.coalesce("kept", F.array())
