@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -41,6 +43,24 @@ def test_a_passage_keeps_its_interior_phrases_at_any_offset():
         assert len(alone - shifted) < 80 < len(alone) / 100
 
 
+@pytest.mark.parametrize("piece_symbols", [1, 7, 100])
+def test_phrases_do_not_depend_on_the_size_of_the_pieces(monkeypatch, piece_symbols):
+    rng = random.Random(6)
+    texts = [" ".join(prose(rng, 300)), "".join(rng.choice("ab") * rng.choice([1, 1, 2, 90]) for _ in range(400)), "z"]
+    whole = [phrases(text) for text in texts]
+    monkeypatch.setattr("tillwatch.llm.fingerprints.PIECE_SYMBOLS", piece_symbols)
+    assert [phrases(text) for text in texts] == whole
+
+
+def test_a_long_text_is_parsed_in_twenty_times_its_size():
+    data, bounds = text_bytes(pa.array([" ".join(prose(random.Random(7), 1000) * 600)]))
+    tracemalloc.start()
+    assert sum(level.is_root.sum() for level in parse(data, bounds)) == 1
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * len(data)
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     rng = random.Random(4)
     words = prose(rng, 2000)

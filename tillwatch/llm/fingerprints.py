@@ -21,10 +21,14 @@ from tillwatch.llm.frames import let
 
 SKETCH_NAMES = 64
 MIN_PHRASE_BYTES = 8
+# A level is cut this many symbols at a time, which bounds the temporary arrays for a long text.
+PIECE_SYMBOLS = 1 << 17
 
 _ROOT_DIGITS, _NAME_DIGITS = 16, 8
 # Four tosses reduce 64-bit names to six labels, so a phrase has fewer than 16 symbols.
 _TOSSES = 4
+# More symbols than a phrase and the neighbours that decide its ends.
+_MARGIN = 32
 _BYTE_NAMES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 _PLACE_WEIGHTS = mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)
 
@@ -94,28 +98,40 @@ def signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
 
 def parse(data: np.ndarray, bounds: np.ndarray) -> Iterator[Level]:
     """The levels of texts given as bytes and bounds, from the lowest. A text takes part until it has its root."""
-    names, starts = _BYTE_NAMES.take(data), np.arange(len(data), dtype=np.int32)
-    ends, opens_text = starts + 1, np.zeros(len(data), bool)
+    names, starts = data, np.arange(len(data) + 1, dtype=np.int32)
+    starts, ends, opens_text = starts[:-1], starts[1:], np.zeros(len(data), bool)
     opens_text[bounds[bounds < len(data)]] = True
     while len(names):
-        differs = opens_text.copy()
-        differs[1:] |= names[1:] != names[:-1]
-        run_starts = np.flatnonzero(differs)
-        symbols, lengths = names[run_starts], np.diff(run_starts, append=len(names))
-        long = np.flatnonzero(lengths > 1)
-        symbols[long] = mix(symbols[long] + lengths[long].view(np.uint64) * GOLDEN)
-
-        cuts = _landmarks(symbols, opens_text[run_starts])
-        symbols *= _PLACE_WEIGHTS.take(ranges(0, np.diff(cuts, append=len(symbols))), mode="clip")
-        firsts = run_starts[cuts]
-        names, opens_text = mix(np.add.reduceat(symbols, cuts)), opens_text[firsts]
-        starts, ends = starts[firsts], ends[np.roll(firsts, -1) - 1]
+        firsts, names = map(np.concatenate, zip(*_phrases(names, opens_text)))
+        starts, ends, opens_text = starts[firsts], ends[np.roll(firsts, -1) - 1], opens_text[firsts]
         is_root = opens_text & np.roll(opens_text, -1)
         yield Level(names, starts, ends, is_root)
         if is_root.any():
             names, starts, ends, opens_text = (field[~is_root] for field in (names, starts, ends, opens_text))
 
 
+def _phrases(names: np.ndarray, opens_text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece by piece, where the phrases over some bytes or names begin, and their own names.
+
+    A piece is parsed with a margin on both sides, so its phrases are those that the whole level would get.
+    """
+    differs = np.append(opens_text, True)
+    differs[1:-1] |= names[1:] != names[:-1]
+    edges = np.arange(len(differs), dtype=np.int32)[differs]
+    for start in range(0, len(edges) - 1, PIECE_SYMBOLS):
+        lead = min(start, _MARGIN)
+        piece = edges[start - lead : start + PIECE_SYMBOLS + _MARGIN].astype(np.intp)
+        run_starts, lengths = piece[:-1], np.diff(piece)
+        symbols = _BYTE_NAMES.take(names[run_starts]) if names.dtype == np.uint8 else names[run_starts]
+        long = np.flatnonzero(lengths > 1)
+        symbols[long] = mix(symbols[long] + lengths[long].view(np.uint64) * GOLDEN)
+
+        cuts = _landmarks(symbols, np.append(True, opens_text[run_starts[1:]]))
+        symbols *= _PLACE_WEIGHTS.take(ranges(0, np.diff(cuts, append=len(symbols))), mode="clip")
+        own = slice(*np.searchsorted(cuts, [lead, lead + PIECE_SYMBOLS]))
+        yield run_starts[cuts[own]], mix(np.add.reduceat(symbols, cuts)[own])
+
+
 def _landmarks(symbols: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
     """Where phrases start: at each text's start and at the local maxima of the tossed labels.
 
