@@ -37,6 +37,35 @@ def test_layout(html):
     assert render(html)[1] == LAYOUTS[html]
 
 
+@pytest.mark.parametrize(
+    "css, shown",
+    [
+        (".ad{display:none}", "c"),
+        ("@charset 'x'; /* b{display:none} */ I.ad.wide, #Last { color:red; DISPLAY: none }", "a"),
+        (".AD, #last, .ad.other, [hidden]{display:none}", "a b c"),
+        (".ad{display:none} .wide{display:inline}", "b c"),
+        ("i.wide{display:inline} .ad{display:none}", "b c"),
+        ("i.wide{display:inline} .ad{display:none!important}", "c"),
+        ("p{visibility:hidden} .wide{visibility:visible}", "b c"),
+        ("u{visibility:hidden}", "a b c"),
+        ("u{visibility:hidden !important}", "a b"),
+        (".ad{display:block}", "a\nb\nc"),
+        ("@media print{.ad{display:none}} u{content:'}';display:none", "a b"),
+        ("nav .ad, .ad:hover, .ad::before, p:not(.x, .ad, .y){display:none}", "a b c"),
+        (".ad{display:none} @media (min-width:9px){p > .md\\:on{display:inline}}", "b c"),
+    ],
+)
+def test_style_sheets_hide_only_what_no_reader_sees(css, shown):
+    page = "<p><b class=ad>a</b> <i class='ad wide md:on'>b</i> <u id=Last style='visibility:visible'>c</u></p>"
+    assert render(f"{page}<style>{css}</style>")[1] == shown
+    assert render(f"<style media=print>{css}</style><template><style>{css}</style></template>{page}")[1] == "a b c"
+
+
+@pytest.mark.parametrize("unit", ["a{", "}", "/*", "'", "(", "a,", "a", "\\", ".x.y{display:none}"])
+def test_hostile_style_sheets_hide_nothing(unit):
+    assert render(f"<style>{unit * 20_000}:x{{display:none}}</style>" + "<b class=x>x</b>" * 5_000)[1] == "x" * 5_000
+
+
 def test_tag_soup_loses_no_visible_word():
     rng = random.Random(1)
     tags = "p div b a li ul ol table tr td th tbody caption h1 pre br dd dt form select option span colgroup".split()

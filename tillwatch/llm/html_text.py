@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import valid_text, with_fields
+from tillwatch.llm.html_style import apply_style_sheets
 from tillwatch.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, parse
 
 # Longer cells and later columns are shown whole but not aligned, so padding can't outgrow the page.
@@ -29,10 +30,10 @@ _NUMBER = re.compile(r"\s*([-+]?[0-9]{1,9})")
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Add `title` and `text`: all that a reader without scripts or style sheets sees, menus and footers included.
+    """Add `title` and `text`: all that a reader without scripts or linked files sees, menus and footers included.
 
     Blocks keep their spacing, lists get markers, table cells are aligned and preformatted text stays as it is.
-    Scripts, styles, comments, templates and whatever `hidden` or an inline style hides are left out.
+    Scripts, styles, comments, templates and whatever `hidden` or the page's own styles hide are left out.
     Null HTML gives nulls; a page with nothing to show gives an empty text. Nothing is shuffled.
     """
     fields = pa.struct({"title": pa.string(), "text": pa.string()})
@@ -46,7 +47,9 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def render(html: str) -> tuple[str | None, str]:
     """The title of a page, if it has one, and its visible text."""
-    body, layout = parse(html), _Layout()
+    body, sheets = parse(html)
+    apply_style_sheets(body, sheets)
+    layout = _Layout()
     layout.add(body, visible=True, preformatted=False)
     titles = (child for child in body.children if isinstance(child, Element) and child.tag == "title")
     title = next((" ".join("".join(element.children).split()) for element in titles), None)
@@ -198,18 +201,18 @@ def _width(text: str) -> int:
 
 
 def _margin(element: Element) -> int:
-    display, usual = element.style("display"), _MARGINS.get(element.tag, 0)
+    display, usual = element.style.get("display"), _MARGINS.get(element.tag, 0)
     if display in ("block", "flex", "grid", "list-item"):
         return max(usual, 1)
     return 0 if display == "inline" else usual
 
 
 def _is_visible(element: Element, inherited: bool) -> bool:
-    return {"hidden": False, "collapse": False, "visible": True}.get(element.style("visibility"), inherited)
+    return {"hidden": False, "collapse": False, "visible": True}.get(element.style.get("visibility"), inherited)
 
 
 def _is_preformatted(element: Element, inherited: bool) -> bool:
-    declared = element.style("white-space")
+    declared = element.style.get("white-space")
     return declared.startswith("pre") if declared else inherited or element.tag in _PREFORMATTED
 
 

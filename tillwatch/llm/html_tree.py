@@ -65,40 +65,45 @@ _DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass
 class Element:
-    """An element; its children are elements and decoded text."""
+    """An element; its children are elements and decoded text, and `style` holds the values of its CSS properties."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     depth: int = 0
     children: list[Element | str] = field(default_factory=list)
-
-    def style(self, name: str) -> str | None:
-        """The last value that the element's own style attribute gives a property."""
-        if "style" not in self.attributes:
-            return None
-        declared = (part.partition(":") for part in self.attributes["style"].lower().split(";"))
-        return {key.strip(): value.replace("!important", "").strip() for key, _, value in declared}.get(name)
+    style: dict[str, str] = field(default_factory=dict)
 
     @property
     def is_displayed(self) -> bool:
         """Whether the element and what it holds take part in the layout."""
         closed_dialog = self.tag == "dialog" and "open" not in self.attributes
         hidden = self.tag in NEVER_SHOWN or "hidden" in self.attributes or closed_dialog
-        return not hidden and self.style("display") != "none"
+        return not hidden and self.style.get("display") != "none"
+
+
+def declarations(css: str) -> Iterator[tuple[str, str, bool]]:
+    """The property and value of each declaration, in lower case, and whether it is marked as important."""
+    for declaration in css.lower().split(";"):
+        name, _, rest = declaration.partition(":")
+        value, _, mark = rest.partition("!")
+        if value.strip():
+            yield name.strip(), value.strip(), mark.strip() == "important"
 
 
-def parse(html: str) -> Element:
-    """The body of a page. Any string is accepted, in time proportional to its length."""
-    stack = [Element("body")]
+def parse(html: str) -> tuple[Element, list[Element]]:
+    """The body of a page and its style sheets. Any string is accepted, in time proportional to its length."""
+    stack, sheets = [Element("body")], []
     for kind, value, attributes in _tokens(html):
         if kind == "text":
             stack[-1].children.append(value)
         elif value not in _IMPLIED:
             if kind == "start" or value == "br":
                 _start(stack, value, attributes)
+                if stack[-1].tag == "style" and all(element.tag != "template" for element in stack):
+                    sheets.append(stack[-1])
             else:
                 _end(stack, value)
-    return stack[0]
+    return stack[0], sheets
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
@@ -137,6 +142,8 @@ def _start(stack: list[Element], tag: str, attributes: str) -> None:
     if not is_empty and stack[-1].depth >= MAX_DEPTH and not stack.pop().is_displayed:
         values["hidden"] = ""
     element = Element(tag, values, stack[-1].depth + 1)
+    if "style" in values:
+        element.style = {name: value for name, value, _ in declarations(values["style"])}
     stack[-1].children.append(element)
     if not is_empty:
         stack.append(element)
