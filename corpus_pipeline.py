@@ -1,6 +1,6 @@
 """From raw documents to training tokens: language, repeated lines, near duplicates, benchmark leaks, BPE.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py [--resume] DATA_DIR OUTPUT_DIR
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input tables.
 All but the last return the columns that they were given.
@@ -20,7 +20,7 @@ from tillwatch.llm.jobs import default_rank_path, read_corpus
 from tillwatch.llm.lines import remove_repeated_lines
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.session import build_session
-from tillwatch.sources.folders import job_folder
+from tillwatch.sources.store import TableStore
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,19 +68,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`. Each is written to a folder of its name, which the next one reads."""
-    folder, docs = job_folder(spark, "corpus", output_dir), read_corpus(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to `documents`. Each is written as a Parquet table of its name, which the next one reads.
+
+    With `resume`, the stages that an earlier run finished from the same folder are not computed again; the input
+    tables and the stages must not have changed since. A stage that was stopped midway starts anew.
+    """
+    store, docs, source = TableStore.for_job(spark, "corpus", output_dir), read_corpus(spark, sf_dir), str(sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet((folder / name).path)
-        docs = spark.read.schema(result.schema).parquet((folder / name).path)
+        if resume and store.note(name, "source") == source:
+            docs = store.read(name)
+        else:
+            docs = store.replace(name, stage(spark, docs, sf_dir), source=source)
+        source = store.location(name)
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, and print how many documents each stage kept and where they are."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="a new folder for the result of each stage")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    parser.add_argument("output_dir", help="the folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="continue a stopped run at its unfinished stage")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, arguments.data_dir, arguments.output_dir, arguments.resume)
+    store = TableStore.at(spark, arguments.output_dir)
+    for name, _ in STAGES:
+        print(name, store.row_count(name), store.location(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

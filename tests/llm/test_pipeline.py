@@ -6,12 +6,15 @@ import random
 import re
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, prose
 from tillwatch.llm import bpe, jobs
 from tillwatch.llm.__main__ import main
+from tillwatch.sources.store import TableStore
 
 
 def write_tables(spark, folder, docs: list[tuple], items: list[tuple]) -> str:
@@ -35,7 +38,7 @@ def test_every_stage_takes_its_own_cases_and_leaves_clean_documents(spark, tmp_p
     data_dir = write_tables(spark, tmp_path, [*docs, docs[2]], [(1, item)])
 
     tokens = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
-    stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    stages = [TableStore.at(spark, str(tmp_path / "out")).read(name) for name, _ in corpus_pipeline.STAGES]
     kept = [set(range(14)), *({row.doc_id for row in stage.collect()} for stage in stages)]
     assert [before - after for before, after in zip(kept, kept[1:])] == [{6, 7}, {10}, {11}, {12}, set()]
     assert all(stage.dtypes == jobs.read_corpus(spark, data_dir).dtypes for stage in stages[:-1])
@@ -45,6 +48,26 @@ def test_every_stage_takes_its_own_cases_and_leaves_clean_documents(spark, tmp_p
     assert all(row["lossless"] and row["lang"] and row["n_chars"] == len(row["decoded"]) for row in rows)
 
 
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, tmp_path, monkeypatch, capsys):
+    folders = [write_tables(spark, tmp_path, [(n, "a", None, None, 1) for n in range(4)], []), str(tmp_path / "out")]
+
+    def stages_run(*options: str, last_filter: str = "doc_id < 3") -> list[str]:
+        def stage(name: str, condition: str):
+            return name, lambda spark, docs, data_dir: started.append(name) or docs.where(condition)
+
+        started = []
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 0"), stage("last", last_filter)])
+        corpus_pipeline.main([*options, *folders])
+        return started
+
+    with pytest.raises(PySparkException, match="power cut"):
+        stages_run(last_filter="if(doc_id = 3, raise_error('power cut'), true)")
+    assert stages_run("--resume") == ["last"]
+    assert [line.split()[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "3"], ["last", "2"]]
+    assert stages_run("--resume") == []
+    assert stages_run() == ["first", "last"]
+
+
 def test_stages_keep_columns_named_like_their_decisions(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, [(1, "some words", "one", None, None)], [])
     extra = dict.fromkeys(["score", "ambiguous", "n_lines", "kept", "contaminated", "row"], F.lit("mine"))
