@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests import awkward_shop
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_tables
 from tillwatch import cli
 from tillwatch.learning.jobs import churn_risk
+from tillwatch.operators import skew
 from tillwatch.plain_sql import statement
 from tillwatch.plans import delivery
 from tillwatch.plans.jobs import gate_history, incremental_refresh
@@ -20,7 +23,9 @@ from tillwatch.plans.refresh import refresh
 from tillwatch.quality.gate_journal import GateJournal
 from tillwatch.risk.jobs import risk_score_history
 from tillwatch.risk.scoring import SCORE_COLUMNS
+from tillwatch.risk.signals import checkout_signals
 from tillwatch.settings import UNMASKED
+from tillwatch.sources.tables import read_table
 
 
 def test_the_score_of_any_day_equals_scoring_the_tables_up_to_it(spark, awkward_dir, tmp_path):
@@ -40,6 +45,25 @@ def test_the_score_of_any_day_equals_scoring_the_tables_up_to_it(spark, awkward_
         assert stretches[row["customer_id"], row["valid_to"]] != stretches[row["customer_id"], row["valid_from"]]
 
 
+def test_a_larger_shop_gives_no_task_more_histories_or_signals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_INPUT_BYTES", 3000, raising=False)
+    at = datetime(2025, 3, 1)
+    line = {"quantity": 1, "price": Decimal(5), "line_total": Decimal(5), "created_at": at}
+    busiest = []
+    for count in (2000, 8000):
+        data_dir = write_tables(
+            tmp_path / str(count),
+            raw_customers=[{"customer_id": n, "email": "@"} for n in range(count)],
+            raw_orders=[{**line, "order_id": n, "customer_id": n} for n in range(count)],
+            checkouts=[{"checkout_id": n, "customer_id": n, "event_at": at} for n in range(count)],
+        )
+        for rows in (risk_score_history(spark, data_dir), checkout_signals(read_table(spark, data_dir, "checkouts"))):
+            per_task = Counter(row["task"] for row in rows_of(rows.withColumn("task", F.spark_partition_id())))
+            assert per_task.total() == count
+            busiest.append(max(per_task.values()))
+    assert all(large < 1.5 * small for small, large in zip(busiest[:2], busiest[2:])), busiest
+
+
 def test_a_delivery_leaves_the_marts_that_a_rebuild_would(spark, store, awkward_dir, tmp_path):
     changes = rows_of(incremental_refresh(spark, awkward_dir, store.folder.path))
     merged = {table: rows_of(store.read(table)) for table in ("raw_customers", "raw_orders")}

@@ -23,14 +23,23 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def cents(amounts: str) -> Column:
+    """A column of dollars and cents as whole cents."""
+    return (F.col(amounts) * 100).cast("bigint")
+
+
+def dollars(whole_cents: Column) -> Column:
+    """Whole cents as decimal(20,2) dollars, or 0 for null."""
+    return (F.coalesce(whole_cents, F.lit(0)) * exact("0.01")).cast("decimal(20,2)")
+
+
 def sum_in_cents(amounts: str) -> Column:
     """The exact sum of a column of dollars and cents as decimal(20,2), or 0 without any.
 
     Summing whole cents keeps the aggregate's buffer a long. Spark's own decimal(20,2) buffer is an
     arbitrary-precision number, which slows an aggregate with distinct counts down by half.
     """
-    cents = F.sum((F.col(amounts) * 100).cast("bigint"))
-    return (F.coalesce(cents, F.lit(0)) * exact("0.01")).cast("decimal(20,2)")
+    return dollars(F.sum(cents(amounts)))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int) -> Column:

@@ -24,6 +24,8 @@ MAX_PORTIONS = 20_000
 SAMPLES_PER_PORTION = 20
 # More than a row of these tables takes in Parquet. Wider rows get a smaller sample, and so coarser portions.
 _WIDE_ROW_BYTES = 200
+# How much of the input files one task of `dealt_by` answers for: about half a million order lines.
+TASK_INPUT_BYTES = 8 * 2**20
 
 _SALT = "_salt"
 
@@ -54,6 +56,20 @@ def _input_bytes(rows: DataFrame) -> int | None:
     return largest if largest < 2**62 else None
 
 
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows by a key to a number of tasks that grows with the input, so that a task's memory does not.
+
+    Left to itself, Spark merges partitions by their compressed size. Rows of small counts compress so well
+    that millions of them then meet in one task, where every sort and aggregate holds them at full width.
+    """
+    spark, input_bytes = rows.sparkSession, _input_bytes(rows)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if input_bytes is None:
+        return rows.repartition(partitions, key)
+    fewest, most = min(partitions, spark.sparkContext.defaultParallelism), max(partitions, MAX_PORTIONS)
+    return rows.repartition(min(max(ceil(input_bytes / TASK_INPUT_BYTES), fewest), most), key)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold more than a portion of a table, with the number of portions each holds."""
@@ -85,6 +101,12 @@ class HotKeys:
         return F.coalesce(*(F.when(key.isin(values), ways) for ways, values in keys_by_ways.items()), F.lit(1))
 
 
+def split_off_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key fits into one task, and the rest: those of hot keys and those without a key."""
+    is_rest = F.col(key).isNull() | F.col(key).isin(list(HotKeys.find(rows, key).portions))
+    return rows.where(~is_rest), rows.where(is_rest)
+
+
 def parting_copies(name: str) -> Column:
     """A `spread_by` for rows that are read from files and may be repeated: each task's copies go their own way."""
     return F.hash(name, F.spark_partition_id())

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_now
-from tillwatch.functions.money import sum_in_cents
+from tillwatch.functions.money import cents, dollars
 from tillwatch.models.staging import metrics_from_totals
+from tillwatch.operators.skew import dealt_by, split_off_hot
 from tillwatch.operators.slices import SO_FAR
-from tillwatch.operators.totals import side_by_side
+from tillwatch.operators.totals import side_by_side, stack
 from tillwatch.risk.rules import COMPONENTS
 from tillwatch.risk.scoring import SCORE_COLUMNS, assess
 from tillwatch.risk.signals import daily_signals
@@ -36,10 +37,13 @@ def score_history(profiles: DataFrame, order_lines: DataFrame, checkouts: DataFr
 def _figures_by_day(order_lines: DataFrame, checkouts: DataFrame, settings: Settings) -> DataFrame:
     """The order totals and checkout signals of each customer up to each `day` on which they were active."""
     dated = order_lines.where(F.col("created_at").isNotNull()).withColumn("day", F.col("created_at").cast("date"))
-    spend = dated.groupBy("customer_id", "day").agg(
-        sum_in_cents("line_total").alias("spent"), F.count("line_total").alias("lines")
-    )
-    days = side_by_side(spend, _firsts(dated), daily_signals(checkouts, settings.patterns), by=["customer_id", "day"])
+    ordinary, hot = split_off_hot(dated, "customer_id")
+    summaries = [
+        _daily_orders(dealt_by(ordinary, "customer_id")),
+        _daily_orders(dealt_by(hot, "order_id")),
+        daily_signals(checkouts, settings.patterns),
+    ]
+    days = side_by_side(dealt_by(stack(summaries), "customer_id"), by=["customer_id", "day"])
     so_far = Window.partitionBy("customer_id").orderBy("day").rowsBetween(*SO_FAR)
     running = {
         **{name: F.sum(name) for name in (*_DISTINCT, "lines")},
@@ -59,9 +63,21 @@ def _figures_by_day(order_lines: DataFrame, checkouts: DataFrame, settings: Sett
     return figures.withColumn("avg_order_value", F.col("total_spent").cast("double") / F.greatest("lines", F.lit(1)))
 
 
-def _firsts(dated: DataFrame) -> DataFrame:
-    """Per customer and day, how many carts, products and categories appear for the first time."""
-    columns = list(_DISTINCT.values())
-    each = dated.groupingSets([["customer_id", name] for name in columns], "customer_id", *columns)
+def _daily_orders(dated: DataFrame) -> DataFrame:
+    """Per customer and day: what was `spent` on how many `lines`, and how many carts, products and categories are new.
+
+    A line is listed once under each of its counted values and once under its day. Unlike grouping sets,
+    `explode` keeps the partitioning, so lines that are already dealt by customer aren't shuffled again.
+    """
+    headings = {**{column: column for column in _DISTINCT.values()}, "spent_on": "day"}
+    under = {name: F.when(F.col("listing") == n, F.col(column)) for n, (name, column) in enumerate(headings.items())}
     counts = (F.count(column).alias(name) for name, column in _DISTINCT.items())
-    return each.agg(F.min("day").alias("day")).groupBy("customer_id", "day").agg(*counts)
+    return (
+        dated.withColumn("listing", F.explode(F.lit(list(range(len(headings))))))
+        .withColumns(under)
+        .withColumn("amount", F.when(F.col("spent_on").isNotNull(), F.col("line_total")))
+        .groupBy("customer_id", *headings)
+        .agg(F.min("day").alias("day"), F.sum(cents("amount")).alias("cents"), F.count("amount").alias("lines"))
+        .groupBy("customer_id", "day")
+        .agg(*counts, dollars(F.sum("cents")).alias("spent"), F.sum("lines").alias("lines"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import hours
+from tillwatch.operators.skew import dealt_by
 from tillwatch.operators.slices import BEFORE, SLICE, WHOLE
 from tillwatch.risk.events import EVENT_ORDER, histories, is_impossible_trip, is_off_hours, sighting
 from tillwatch.settings import PatternLimits
@@ -41,7 +42,7 @@ def daily_signals(checkouts: DataFrame, limits: PatternLimits) -> DataFrame:
     singly, and a second look over those finds what spans a cut. A customer's rows meet in one task only
     after that, when they are down to one per day and a handful per slice.
     """
-    condensed = _look_across_cuts(_look_inside_slices(checkouts, limits), limits)
+    condensed = _look_across_cuts(dealt_by(_look_inside_slices(checkouts, limits), "customer_id"), limits)
     return condensed.groupBy("customer_id", "day").agg(
         F.sum("checkouts").alias("checkouts"),
         F.sum("at_night").alias("at_night"),
