@@ -7,11 +7,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import rows_read, write_tables
+from tests.support import assert_matches_sql, rows_read, session_settings, write_tables
 from tillwatch.catalog import all_jobs
 from tillwatch.ingest import responses
+from tillwatch.ingest.jobs import merge_orders
+from tillwatch.models import staging
 from tillwatch.plans.shop import Shop
 from tillwatch.quality import constraints
+from tillwatch.sources.store import TableStore
 
 
 @pytest.fixture
@@ -73,6 +76,33 @@ def test_a_job_passes_over_its_largest_table_only_so_often(spark, tmp_path, job,
     assert sum(rows_read(spark, run)) // len(rows) == passes
 
 
+def test_a_large_delivery_of_mostly_new_carts_shuffles_no_stored_line(spark, store, tmp_path, plan, monkeypatch):
+    data_dir = write_tables(
+        tmp_path / "input",
+        raw_customers=[{"customer_id": 1}],
+        raw_orders=[{"order_id": n, "cart_id": n, "customer_id": 1} for n in range(1000)],
+        api_carts=[{"doc_seq": n, "id": n, "user_id": 1, "products": [{"price": 1.0}]} for n in range(997, 20_000)],
+    )
+    written, replace = {}, TableStore.replace
+
+    def recording(self, table, rows, **notes):
+        written[table] = rows
+        return replace(self, table, rows, **notes)
+
+    monkeypatch.setattr(TableStore, "replace", recording)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        merge_orders(spark, data_dir, store.folder.path)
+        assert "Exchange hashpartitioning" not in plan(written["raw_orders"])
+    assert store.row_count("raw_orders") == 20_000
+
+
+def test_stored_totals_list_single_values_only_for_hot_customers(spark, awkward_dir, plan):
+    totals = staging.all_order_totals(Shop(spark, awkward_dir).orders)
+    ordinary, _, hot = plan(totals).partition("FileScan")
+    assert "Expand" not in ordinary and "collect_set" not in hot
+    assert_matches_sql(totals, awkward_dir, "order_aggregates")
+
+
 def test_a_response_is_parsed_once(shop, plan):
     text = plan(responses.documents(responses.parse_pages(shop.table("api_responses"), responses.CARTS)))
     assert text.count("from_json(") == 1

@@ -41,18 +41,40 @@ def apply_users(store: TableStore, stored: DataFrame, users: DataFrame, run_time
         return store.replace_all(tables)["raw_customers"]
 
 
+def cart_census(stored: DataFrame, taken: DataFrame) -> DataFrame:
+    """The number of `lines` and the `last` line id of each stored cart that is `replaced`, and of all others as one.
+
+    Lines are counted per cart before the join, so it meets one row per cart and needs no salt.
+    """
+    carts = stored.groupBy("cart_id").agg(F.count("*").alias("lines"), F.max("order_id").alias("last"))
+    marked = carts.join(taken.selectExpr("id AS cart_id", "id AS replaced"), "cart_id", "left")
+    return materialize(marked.groupBy("replaced").agg(F.sum("lines").alias("lines"), F.max("last").alias("last")))
+
+
+def replaced_carts(census: DataFrame) -> DataFrame:
+    """The `cart_id` of each cart that is both stored and delivered.
+
+    New carts are not among them, so Spark can broadcast these even where the delivery is too large for that.
+    """
+    return census.select(F.col("replaced").alias("cart_id")).dropna()
+
+
 def apply_carts(
-    store: TableStore, stored: DataFrame, taken: DataFrame, skipped: DataFrame, run_time: datetime
+    store: TableStore,
+    stored: DataFrame,
+    taken: DataFrame,
+    skipped: DataFrame,
+    run_time: datetime,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Replace `raw_orders` by `stored` merged with the carts of `sort_carts`, and return what became of each cart.
 
-    What cannot be merged goes to `skipped_carts` and `quarantined_lines`.
+    What cannot be merged goes to `skipped_carts` and `quarantined_lines`. Pass the `cart_census` if it is known.
     """
     # A line's place in the delivery of a full load means nothing among lines of other deliveries.
     stored = stored.drop("doc_seq", "line_no")
-    marked = lookup(stored, taken.selectExpr("id AS cart_id", "id AS replaced"), "cart_id", spread_by="order_id")
-    # One row per stored cart that is replaced, and one for all other lines.
-    census = materialize(marked.groupBy("replaced").agg(F.count("*").alias("lines"), F.max("order_id").alias("last")))
+    census = cart_census(stored, taken) if census is None else census
+    replaced = replaced_carts(census)
     row_count, last_id = census.agg(sum_or_zero("lines"), F.zeroifnull(F.max("last"))).first()
 
     lines = flatten.cart_lines(taken)
@@ -60,13 +82,14 @@ def apply_carts(
         added = stamped_orders(lines, run_time, first_id=last_id + 1)
     else:
         added = _renumbered_into_gaps(stamped_orders(lines, run_time), stored, row_count)
-    merged = stack(part.select(stored.columns) for part in (marked.where(F.isnull("replaced")), added))
+    kept = lookup(stored, replaced, "cart_id", spread_by="order_id", how="left_anti")
+    merged = stack(part.select(stored.columns) for part in (kept, added))
     written = store.replace_all(
         {"raw_orders": merged, "skipped_carts": skipped, "quarantined_lines": flatten.set_aside(lines)}
     )
     if skipped_count := store.row_count("skipped_carts"):
         logger.warning("skipped %d carts without an id or a known customer", skipped_count)
-    return cart_changes(written["raw_orders"], census.select(F.col("replaced").alias("cart_id")), taken)
+    return cart_changes(written["raw_orders"], replaced, taken)
 
 
 def merged_customers(stored: DataFrame, users: DataFrame, run_time: datetime) -> DataFrame:

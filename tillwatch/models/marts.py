@@ -51,8 +51,11 @@ def _value_rankings() -> dict[str, Column]:
     return {"frequency_score": F.col("total_orders"), "monetary_score": F.col("total_spent")}
 
 
-def customer_segmentation(customers: DataFrame) -> DataFrame:
-    """Every customer with risk, value tier, fifths by orders and by spend (1 is best), and 0/1 flags."""
+def customer_segmentation(customers: DataFrame, stored_count: int | None = None) -> DataFrame:
+    """Every customer with risk, value tier, fifths by orders and by spend (1 is best), and 0/1 flags.
+
+    If `customers` is a stored table, pass its `stored_count` of rows to save a copy.
+    """
     described = with_value_tier(customers).select(
         "customer_id", "full_name", "email", "age", "country", "total_orders", "total_spent", "avg_order_value",
         "product_diversity_score", "customer_segment", "customer_activity_score", "profile_completeness",
@@ -65,7 +68,7 @@ def customer_segmentation(customers: DataFrame) -> DataFrame:
         "is_frequent_buyer": F.col("total_orders") >= 10,
         "is_high_risk": is_alarming(),
     }
-    ranked = with_ntiles(described, 5, "customer_id", _value_rankings())
+    ranked = with_ntiles(described, 5, "customer_id", _value_rankings(), stored_count)
     return ranked.withColumns({name: flag.cast("int") for name, flag in flags.items()})
 
 

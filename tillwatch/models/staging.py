@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import first_match
 from tillwatch.functions.money import discounted_total, exact, sum_in_cents
 from tillwatch.functions.text import is_filled, lower_trimmed, strict_date, title_case
+from tillwatch.operators.skew import split_off_hot
 
 # The least spend and number of orders of each segment above 'new'.
 SEGMENT_FLOORS = {"premium": (2000, 5), "regular": (500, 2)}
@@ -67,14 +70,28 @@ def order_totals(order_lines: DataFrame) -> DataFrame:
     Spark shuffles each distinct count by (customer, value) before adding up per customer, so the
     lines of a very large customer are spread over all tasks and never gathered into a set.
     """
+    return _totals(order_lines, F.count_distinct)
+
+
+def all_order_totals(order_lines: DataFrame) -> DataFrame:
+    """The rows of `order_totals` with a far smaller shuffle, for callers that keep all three distinct counts.
+
+    Those cost a shuffled row per distinct value, which only very large customers need. The values of all others
+    travel as sets, in one row per customer and task. The price is a sample and a second scan of the lines.
+    """
+    ordinary, hot = split_off_hot(order_lines, "customer_id")
+    return _totals(ordinary, lambda name: F.size(F.collect_set(name)).cast("bigint")).unionByName(order_totals(hot))
+
+
+def _totals(order_lines: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
     spent = sum_in_cents("line_total")
     return order_lines.groupBy("customer_id").agg(
-        F.count_distinct("cart_id").alias("total_orders"),
+        count_distinct("cart_id").alias("total_orders"),
         spent.alias("total_spent"),
         (spent.cast("double") / F.greatest(F.count("line_total"), F.lit(1))).alias("avg_order_value"),
-        F.count_distinct("product_id").alias("total_products"),
+        count_distinct("product_id").alias("total_products"),
         F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_category").alias("unique_categories"),
+        count_distinct("product_category").alias("unique_categories"),
     )
 
 
@@ -97,6 +114,11 @@ def customer_metrics(profiles: DataFrame, order_lines: DataFrame) -> DataFrame:
     return metrics_from_totals(profiles, order_totals(order_lines))
 
 
+def metrics_to_store(profiles: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """`customer_metrics` for callers that keep every column; see `all_order_totals`."""
+    return metrics_from_totals(profiles, all_order_totals(order_lines))
+
+
 def metrics_from_totals(profiles: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
     """`customer_metrics` for given order totals. In a left join, a profile without totals gets zeros."""
     identity = ("customer_id", "full_name", "email", "age", "country")

@@ -32,13 +32,16 @@ def with_running_sums(rows: DataFrame, order: Sequence[Column], **values: Column
     return ranges.measure(**sums).drop("_everything", *keys)
 
 
-def with_ntiles(rows: DataFrame, tiles: int, id_column: str, rankings: Mapping[str, Column]) -> DataFrame:
+def with_ntiles(
+    rows: DataFrame, tiles: int, id_column: str, rankings: Mapping[str, Column], stored_count: int | None = None
+) -> DataFrame:
     """Add a column per ranking, equal to `ntile(tiles) OVER (ORDER BY value DESC NULLS LAST, id)`.
 
     Values are whole numbers or decimals of up to six places. The table is neither sorted nor shuffled:
     it is enough to find the row that opens each tile, and to let every row compare itself with those few.
+    The rows are read several times and so are stored first; if they are stored already, pass their `stored_count`.
     """
-    stored, row_count = materialize_counted(rows)
+    stored, row_count = materialize_counted(rows) if stored_count is None else (rows, stored_count)
     keys = {name: _sort_key(value, id_column) for name, value in rankings.items()}
     entries = F.array(*(F.struct(F.lit(name).alias("ranking"), key.alias("key")) for name, key in keys.items()))
     all_keys = stored.select(F.inline(entries)).select("ranking", "key.*")

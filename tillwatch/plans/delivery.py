@@ -48,21 +48,22 @@ def apply_delivery(store: TableStore, shop: Shop) -> DataFrame:
 
     customers, orders = (store.read_or_input(table, shop.data_dir) for table in ("raw_customers", "raw_orders"))
     taken, skipped = merge.sort_carts(carts, merge.known_owners(customers, users))
+    census = merge.cart_census(orders, taken)
     if begun != delivery:
         # A delivery that stopped halfway may have merged rows of customers whom it never rescored.
         left_over = [store.read("before_delivery").where("is_touched")] if begun != finished else []
-        before = _before(store, [*_touched(users, taken, orders), *left_over])
+        before = _before(store, [*_touched(users, taken, orders, census), *left_over])
         store.replace("before_delivery", before, delivery=delivery)
     merge.apply_users(store, customers, users, shop.run_time)
-    merge.apply_carts(store, orders, taken, skipped, shop.run_time)
+    merge.apply_carts(store, orders, taken, skipped, shop.run_time, census)
     _rescore(store, shop, store.read("before_delivery").where("is_touched").select("customer_id"))
     replace_marts(store)
     return store.replace("delivery_changes", _changes(store), delivery=delivery)
 
 
-def _touched(users: DataFrame, taken: DataFrame, orders: DataFrame) -> list[DataFrame]:
+def _touched(users: DataFrame, taken: DataFrame, orders: DataFrame, census: DataFrame) -> list[DataFrame]:
     """The customers with a new document, the buyers of the taken carts, and the earlier owners of those carts."""
-    replaced = lookup(orders, taken.selectExpr("id AS cart_id"), "cart_id", spread_by="order_id", how="left_semi")
+    replaced = lookup(orders, merge.replaced_carts(census), "cart_id", spread_by="order_id", how="left_semi")
     return [users.selectExpr("id AS customer_id"), taken, replaced]
 
 
@@ -81,7 +82,7 @@ def _rescore(store: TableStore, shop: Shop, touched: DataFrame) -> None:
 
     with Scratch(shop.spark) as scratch:
         profiles = staging.customer_profiles(store.read("raw_customers").join(touched, "customer_id", "left_semi"))
-        metrics = staging.customer_metrics(profiles, staging.orders(of_touched(store.read("raw_orders"), "order_id")))
+        metrics = staging.metrics_to_store(profiles, staging.orders(of_touched(store.read("raw_orders"), "order_id")))
         checkouts = of_touched(attributable(shop.table("checkouts"), "latitude", "longitude"), "checkout_id")
         signals = checkout_signals(scratch.table(checkouts), shop.settings.patterns)
         assessed = scratch.table(assess(with_signals(metrics, signals), shop.settings, shop.run_time))

@@ -52,8 +52,9 @@ class Shop:
     def scored_once(self) -> Shop:
         """A shop whose metrics and scores are computed now and stored, for callers that read several marts."""
         stored = replace(self)
-        stored.assessed = materialize(self.assessed)
-        stored.metrics = stored.assessed.select(self.metrics.columns)
+        stored.metrics = staging.metrics_to_store(self.profiles, self.orders)
+        stored.assessed = materialize(stored.assessed)
+        stored.metrics = stored.assessed.select(stored.metrics.columns)
         return stored
 
     @cached_property

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,7 @@ from tillwatch.risk import scoring
 from tillwatch.risk.signals import checkout_signals, with_signals
 from tillwatch.settings import Settings
 from tillwatch.sources.descriptions import Descriptions
+from tillwatch.sources.folders import Scratch
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.tables import read_table
 
@@ -80,7 +82,7 @@ class Stages:
 
     def staging(self) -> int:
         """Store the customer metrics, which tests, scoring and marts all read. The other two models stay views."""
-        metrics = staging.customer_metrics(self._model("stg_customer_profiles"), self._model("stg_orders"))
+        metrics = staging.metrics_to_store(self._model("stg_customer_profiles"), self._model("stg_orders"))
         self.store.replace("stg_customer_metrics", metrics)
         return self._rows("stg_customer_metrics")
 
@@ -127,8 +129,11 @@ class Stages:
 
 def replace_marts(store: TableStore) -> None:
     """Rebuild the marts from one join of the stored metrics and scores."""
-    with cached(marts.with_scores(store.read("stg_customer_metrics"), store.read("fraud_scores"))) as customers:
-        store.replace_all({name: mart(customers) for name, mart in marts.MARTS.items()})
+    joined = marts.with_scores(store.read("stg_customer_metrics"), store.read("fraud_scores"))
+    with Scratch(store.folder.spark) as scratch:
+        customers, count = scratch.counted(joined)
+        builders = marts.MARTS | {"customer_segmentation": partial(marts.customer_segmentation, stored_count=count)}
+        store.replace_all({name: mart(customers) for name, mart in builders.items()})
 
 
 def customer_overview(store: TableStore) -> DataFrame:
